@@ -4,6 +4,7 @@
 and the row's own keys gives the same draw on every run and on every cluster.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +24,24 @@ def draw_uniform(purpose: str, seed: int, *keys: Column | str) -> Column:
 def draw_below(limit: Column | int, purpose: str, seed: int, *keys: Column | str) -> Column:
     """A uniform integer in [0, limit)."""
     return draw_bits(purpose, seed, *keys) % limit
+
+
+def _split_mix(seeds: np.ndarray, number: int) -> np.ndarray:
+    """For each seed, output `number` of the SplitMix64 generator (Steele et al., 2014), to 63 bits."""
+    state = seeds.astype(np.uint64) + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
+    state = (state ^ (state >> 27)) * 0x94D049BB133111EB
+    return ((state ^ (state >> 31)) >> 1).astype(np.int64)
+
+
+def distinct_below(limits: np.ndarray, count: int, bits: np.ndarray) -> np.ndarray:
+    """Per row, `count` different uniform integers below its limit, ascending, by Floyd's algorithm.
+
+    Each row's result depends on its own `draw_bits` alone, not on the rows that share its batch.
+    """
+    taken = np.empty((count, len(limits)), np.int64)
+    for number in range(count):
+        largest = limits - count + number
+        candidate = _split_mix(bits, number) % (largest + 1)
+        taken[number] = np.where((taken[:number] == candidate).any(axis=0), largest, candidate)
+    return np.sort(taken.T, axis=1)

@@ -1,13 +1,14 @@
 """The graphs that are built from citations, and their degrees."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nodeprop.domain import N_CLASSES, RELATIONS
 from nodeprop.operators.skew import fits_broadcast, lookup, repeat_rows
-from nodeprop.sources.workspace import checkpoint
+from nodeprop.sources.workspace import checkpoint, checkpoint_and_measure
 
 # 2**11 registers give a distinct count with a standard error of 2.3%.
 SKETCH_BITS = 11
@@ -115,21 +116,48 @@ def degrees(edges: DataFrame, papers: DataFrame | None = None) -> DataFrame:
     return ends.groupBy("node_idx").agg(*totals)
 
 
-def with_edge_counts(nodes: DataFrame, edges: DataFrame, relations: Sequence[str]) -> DataFrame:
-    """Add the arrays `out_edges` and `in_edges`: the node's degree per relation, at least 1."""
-    ends = _edge_ends(edges.withColumn("rel", relation_number(relations)), "rel")
-    numbers = range(max(len(relations), 1))
+@dataclass(frozen=True)
+class Graph:
+    """Stored edges (src, dst[, rel][, weight]) between `nodes`, with the number of each.
 
-    def per_relation(degree: str) -> Column:
-        totals = (F.sum(F.when(F.col("rel") == number, F.col(degree))) for number in numbers)
-        return F.array(*(F.greatest(total, F.lit(1)) for total in totals))
+    Apart from loops, a relation holds a pair of nodes only once.
+    """
 
-    counts = ends.groupBy("node_idx").agg(
-        per_relation("out_deg").alias("out_edges"), per_relation("in_deg").alias("in_edges")
-    )
-    ones = F.array_repeat(F.lit(1).cast("long"), len(numbers))
-    filled = {name: F.coalesce(name, ones) for name in ("out_edges", "in_edges")}
-    return nodes.join(counts, "node_idx", "left").withColumns(filled)
+    edges: DataFrame
+    nodes: DataFrame
+    n_edges: int
+    n_nodes: int
+    relations: tuple[str, ...] = ()
+
+    @classmethod
+    def store(cls, edges: DataFrame, nodes: DataFrame, relations: tuple[str, ...] = ()) -> "Graph":
+        stored, size = checkpoint_and_measure(edges, n_edges=F.count("*"))
+        return cls(stored, nodes, size["n_edges"], nodes.count(), relations)
+
+    @property
+    def n_relations(self) -> int:
+        return max(len(self.relations), 1)
+
+    @property
+    def degree_bound(self) -> int:
+        """No node has more incoming edges. Where that is few, hubs need not be searched for."""
+        return self.n_relations * (self.n_nodes + 1)
+
+    def with_edge_counts(self, nodes: DataFrame) -> DataFrame:
+        """Add the arrays `out_edges` and `in_edges`: the node's degree per relation, at least 1."""
+        ends = _edge_ends(self.edges.withColumn("rel", relation_number(self.relations)), "rel")
+        numbers = range(self.n_relations)
+
+        def per_relation(degree: str) -> Column:
+            totals = (F.sum(F.when(F.col("rel") == number, F.col(degree))) for number in numbers)
+            return F.array(*(F.greatest(total, F.lit(1)) for total in totals))
+
+        counts = ends.groupBy("node_idx").agg(
+            per_relation("out_deg").alias("out_edges"), per_relation("in_deg").alias("in_edges")
+        )
+        ones = F.array_repeat(F.lit(1).cast("long"), self.n_relations)
+        filled = {name: F.coalesce(name, ones) for name in ("out_edges", "in_edges")}
+        return nodes.join(counts, "node_idx", "left").withColumns(filled)
 
 
 def degree_profile(citations: DataFrame, papers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nodeprop.functions.matrices import from_arrays, map_vectors, pack, to_arrays, unpack
@@ -23,7 +23,7 @@ from nodeprop.models.layers import (
     own_terms,
     update,
 )
-from nodeprop.operators.graph import with_edge_counts
+from nodeprop.operators.graph import Graph
 from nodeprop.operators.messages import TiledGraph
 from nodeprop.operators.pooling import pooling_of
 from nodeprop.operators.skew import HotKeys, lookup
@@ -42,16 +42,16 @@ def _sender(blocks: Blocks, layer: Layer, h: np.ndarray, out_edges: pa.Array) ->
     return {"message": pack(np.hstack(messages)), "own": pack(own), "out_edges": out_edges}
 
 
-def with_needed_counts(nodes: DataFrame, edges: DataFrame, network: Network) -> DataFrame:
+def with_needed_counts(nodes: DataFrame, graph: Graph, network: Network) -> DataFrame:
     """Add `out_edges` and `in_edges`, which are null unless the network normalizes by degree."""
     if network.conv == Conv.NORMALIZED:
-        return with_edge_counts(nodes, edges, network.relations)
+        return graph.with_edge_counts(nodes)
     unused = F.lit(None).cast("array<bigint>")
     return nodes.withColumns({"out_edges": unused, "in_edges": unused})
 
 
-def project_inputs(network: Network, weights: Weights, nodes: DataFrame) -> DataFrame:
-    """Each node's `message` and `own` terms for the first layer; keeps the edge counts."""
+def project_inputs(network: Network, weights: Weights, graph: Graph, nodes: DataFrame) -> DataFrame:
+    """Each node's `message` and `own` terms for the first layer, and its edge counts."""
 
     def project(batches):
         for batch in batches:
@@ -64,34 +64,22 @@ def project_inputs(network: Network, weights: Weights, nodes: DataFrame) -> Data
 
     needed = ["node_idx", "x", "out_edges", "in_edges"] + ["code"] * network.sees_labels
     schema = f"node_idx bigint, in_edges array<bigint>, {_SENDER}"
-    return nodes.select(*needed).mapInArrow(project, schema)
+    return with_needed_counts(nodes, graph, network).select(*needed).mapInArrow(project, schema)
 
 
 class GraphScorer:
     """A graph prepared for one network, to be run with any weights and inputs.
 
-    The last layer is computed only for `targets`, by default all papers.
+    The last layer is computed only for the nodes that meet the condition `targets`, if given.
     """
 
-    def __init__(
-        self,
-        network: Network,
-        edges: DataFrame,
-        papers: DataFrame,
-        targets: DataFrame | None = None,
-    ):
-        self.network = network
-        self._edges = checkpoint(edges)
+    def __init__(self, network: Network, graph: Graph, targets: Column | None = None):
+        self.network, self.graph = network, graph
         message_bytes = 8 * max(layer.message_width for layer in network.layers())
-        self._whole = self._last = TiledGraph(self._edges, papers, message_bytes, network.relations)
-        if targets is not None:
-            wanted = targets.select(F.col("node_idx").alias("dst"))
-            incoming = lookup(self._edges, wanted, ["dst"], "left_semi")
-            self._last = TiledGraph(incoming, targets, message_bytes, network.relations)
+        self._tiled = TiledGraph(graph, message_bytes, targets)
 
     def _senders(self, weights: Weights, nodes: DataFrame) -> DataFrame:
-        counted = with_needed_counts(nodes, self._edges, self.network)
-        return project_inputs(self.network, weights, counted).drop("in_edges")
+        return project_inputs(self.network, weights, self.graph, nodes).drop("in_edges")
 
     def logits(self, weights: Weights, nodes: DataFrame) -> DataFrame:
         """(node_idx, logits) of the targets."""
@@ -110,15 +98,12 @@ class GraphScorer:
 
         rows = self._senders(weights, nodes)
         for layer in layers[:-1]:
-            rows = self._whole.exchange(rows, pooling_of(layer), finish(layer), _SENDER)
-        last = layers[-1]
-        return self._last.exchange(rows, pooling_of(last), finish(last), "logits array<double>")
+            rows = self._tiled.exchange(rows, pooling_of(layer), finish(layer), _SENDER)
+        last, schema = layers[-1], "logits array<double>"
+        return self._tiled.exchange(rows, pooling_of(last), finish(last), schema, to_targets=True)
 
     def first_convolution(
-        self,
-        weights: Weights,
-        nodes: DataFrame,
-        **columns: Callable[[np.ndarray], np.ndarray],
+        self, weights: Weights, nodes: DataFrame, columns: dict[str, Callable]
     ) -> DataFrame:
         """Vector columns for all papers, each a function of the outputs [paper, branch, width]."""
         layer = self.network.layers()[0]
@@ -128,7 +113,7 @@ class GraphScorer:
             return {name: to_arrays(column(branches)) for name, column in columns.items()}
 
         schema = ", ".join(f"{name} array<double>" for name in columns)
-        return self._whole.exchange(self._senders(weights, nodes), pooling_of(layer), describe, schema)
+        return self._tiled.exchange(self._senders(weights, nodes), pooling_of(layer), describe, schema)
 
 
 def edge_attention(

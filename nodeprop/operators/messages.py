@@ -10,7 +10,7 @@ their destination:
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from nodeprop.functions.integers import ceil_div, floor_div
+from nodeprop.functions.integers import ceil_div
 from nodeprop.functions.matrices import pack, unpack
 from nodeprop.functions.segments import LocalEdges, Segments
-from nodeprop.operators.graph import relation_number, self_loops
+from nodeprop.operators.graph import Graph, relation_number
 from nodeprop.operators.pooling import Pooling
-from nodeprop.operators.skew import fits_broadcast, group_per_task, lookup
+from nodeprop.operators.skew import fits_broadcast, group_evenly, lookup
 from nodeprop.session import cores, hot_key_rows, task_bytes
-from nodeprop.sources.workspace import checkpoint_and_measure
+from nodeprop.sources.workspace import checkpoint_and_measure, temporary_table
 
 # Takes some nodes' own columns and, per relation, their pooled messages; returns the new columns.
 Update = Callable[[pa.Table, list[np.ndarray]], dict[str, pa.Array]]
@@ -35,29 +35,43 @@ HOPS_PER_PLAN = 5
 
 # A receiver's own columns reach its home tile along a loop with this relation number.
 _OWN = -1
-_SMALLEST_TILE = 2_000
+_SMALLEST_TILE = 8_000
+_EDGE_BYTES = 64
 _ROUTE_BYTES = 40
-_TILE_SCHEMA = "tile int, rel int, nodes array<bigint>, n_dst bigint, ends binary, weight binary"
+_TILE_SCHEMA = (
+    "tile int, rel int, to_targets boolean, nodes array<bigint>, n_dst bigint, ends binary, "
+    "weight binary"
+)
+
+
+def _index_edges(edges: pa.Table, to_targets: bool) -> pa.Table:
+    """One row with the nodes of one relation's edges, destinations first, and the edges by position."""
+    ends, nodes = pd.factorize(np.concatenate([edges["dst"], edges["src"]]))
+    weight = edges["weight"].to_numpy().tobytes() if "weight" in edges.column_names else None
+    row = {
+        "tile": edges["tile"][:1],
+        "rel": edges["rel"][:1],
+        "to_targets": [to_targets],
+        "nodes": [nodes],
+        "n_dst": [int(ends[len(edges) - 1]) + 1],
+        "ends": [ends.astype(np.int32).tobytes()],
+        "weight": pa.array([weight], pa.binary()),
+    }
+    return pa.table(row)
 
 
 def _index_tile(edges: pa.Table) -> pa.Table:
-    """Per relation, one row with the tile's nodes, destinations first, and its edges by position."""
+    """Index each relation of a tile twice: all its edges, and those that lead to a target."""
     edges = edges.sort_by([("dst", "ascending"), ("src", "ascending")])
-    relation = edges["rel"].to_numpy()
+    relation, dst = edges["rel"].to_numpy(), edges["dst"].to_numpy()
+    # Only its home tile knows whether a split hub is a target, so other tiles keep its edges.
+    passed_over = np.isin(dst, dst[~edges["is_target"].fill_null(True).to_numpy()])
     rows = []
     for number in np.unique(relation):
-        chosen = edges.filter(relation == number)
-        ends, nodes = pd.factorize(np.concatenate([chosen["dst"], chosen["src"]]))
-        weight = chosen["weight"].to_numpy().tobytes() if "weight" in chosen.column_names else None
-        row = {
-            "tile": chosen["tile"][:1],
-            "rel": chosen["rel"][:1],
-            "nodes": [nodes],
-            "n_dst": [int(ends[len(chosen) - 1]) + 1],
-            "ends": [ends.astype(np.int32).tobytes()],
-            "weight": pa.array([weight], pa.binary()),
-        }
-        rows.append(pa.table(row))
+        for to_targets in (False, True):
+            chosen = (relation == number) & ~(passed_over & to_targets)
+            if chosen.any():
+                rows.append(_index_edges(edges.filter(chosen), to_targets))
     return pa.concat_tables(rows)
 
 
@@ -99,70 +113,82 @@ def _update_tile(rows: pa.Table, pooling: Pooling, n_relations: int, update: Upd
     return pa.table({"node_idx": own["node_idx"], **update(own, pooled)})
 
 
+def _hubs(graph: Graph, piece_size: int) -> DataFrame | None:
+    """(dst, pieces) of the nodes with more than `piece_size` incoming edges; None if there are none."""
+    if graph.degree_bound <= piece_size:
+        return None
+    large = graph.edges.groupBy("dst").count().where(F.col("count") > piece_size)
+    hubs = temporary_table(large.select("dst", ceil_div(F.col("count"), piece_size).alias("pieces")))
+    return None if hubs.isEmpty() else hubs
+
+
 class TiledGraph:
-    """Edges (src, dst[, rel][, weight float]) prepared for passing messages to `receivers`.
+    """A graph prepared for passing messages.
 
-    `edges` is read twice, so it should be cheap to read. `message_bytes`, the size of one node's
-    message along one relation, decides how many edges go in a tile.
+    `message_bytes`, the size of one node's message along one relation, decides how many edges go in
+    a tile. The condition `targets` marks the graph's nodes to which an exchange can be restricted;
+    without it every node is a target.
     """
 
-    def __init__(
-        self,
-        edges: DataFrame,
-        receivers: DataFrame,
-        message_bytes: int,
-        relations: Sequence[str] = (),
-    ):
-        spark = edges.sparkSession
-        self._n_relations = max(len(relations), 1)
-        homeward = self_loops(receivers).withColumn("rel", F.lit(_OWN))
-        edges = edges.withColumn("rel", relation_number(relations))
-        edges = edges.unionByName(homeward, allowMissingColumns=True)
-
-        in_degrees = edges.groupBy("dst").count()
-        n_edges, largest = (n or 0 for n in in_degrees.agg(F.sum("count"), F.max("count")).first())
-        for_memory = math.ceil(n_edges * message_bytes / task_bytes(spark))
-        self._n_tiles = max(for_memory, min(cores(spark), n_edges // _SMALLEST_TILE), 1)
-
-        hub_piece = max(hot_key_rows(spark), n_edges // (2 * self._n_tiles))
-        self._has_split_hubs = largest > hub_piece
-        piece = F.lit(0)
+    def __init__(self, graph: Graph, message_bytes: int, targets: Column | None = None):
+        spark = graph.edges.sparkSession
+        self._n_relations = graph.n_relations
+        self._has_targets = targets is not None
+        n_rows = graph.n_edges + graph.n_nodes
+        for_memory = math.ceil(n_rows * _EDGE_BYTES / task_bytes(spark))
+        if graph.n_nodes * graph.n_relations * message_bytes > task_bytes(spark):
+            # A tile cannot hold all nodes' messages, so allow for a different one on every edge.
+            for_memory = math.ceil(n_rows * max(message_bytes, _EDGE_BYTES) / task_bytes(spark))
+        self._n_tiles = max(for_memory, min(cores(spark), n_rows // _SMALLEST_TILE), 1)
+
+        edges, piece = graph.edges.withColumn("rel", relation_number(graph.relations)), F.lit(0)
+        hubs = _hubs(graph, max(hot_key_rows(spark), n_rows // self._n_tiles))
+        self._has_split_hubs = hubs is not None
         if self._has_split_hubs:
-            hubs = in_degrees.where(F.col("count") > hub_piece)
-            hubs = hubs.select("dst", ceil_div(F.col("count"), hub_piece).alias("pieces"))
             edges = lookup(edges, hubs, ["dst"], "left")
             piece = F.pmod(F.xxhash64("src"), F.coalesce("pieces", F.lit(1)))
+        homeward = graph.nodes.select(
+            self._tile_of("node_idx").alias("tile"),
+            F.lit(_OWN).alias("rel"),
+            F.col("node_idx").alias("src"),
+            F.col("node_idx").alias("dst"),
+            F.lit(targets).eqNullSafe(True).alias("is_target"),
+        )
         placed = edges.withColumn("tile", self._tile_of("dst", piece)).drop("pieces")
+        placed = placed.unionByName(homeward, allowMissingColumns=True)
 
         indexed = self._by_tile(placed).applyInArrow(_index_tile, _TILE_SCHEMA)
         tiles, size = checkpoint_and_measure(indexed, n_routes=F.sum(F.size("nodes")))
-        self._tiles = tiles.where(F.col("rel") != _OWN).select(
-            "tile", "rel", F.size("nodes").alias("n_nodes"), "n_dst", "ends", "weight"
+        self._tiles = tiles.where(F.col("rel") != _OWN).withColumn("n_nodes", F.size("nodes"))
+        self._routes = tiles.select(
+            "tile", "rel", "to_targets", F.posexplode("nodes").alias("slot", "node_idx")
         )
-        self._routes = tiles.select("tile", "rel", F.posexplode("nodes").alias("slot", "node_idx"))
         if fits_broadcast(self._routes, (size["n_routes"] or 0) * _ROUTE_BYTES):
             self._routes = F.broadcast(self._routes)
 
-    def exchange(self, nodes: DataFrame, pooling: Pooling, update: Update, schema: str) -> DataFrame:
-        """Pool each receiver's incoming messages and return node_idx with the columns of `update`.
+    def exchange(
+        self, nodes: DataFrame, pooling: Pooling, update: Update, schema: str, to_targets: bool = False
+    ) -> DataFrame:
+        """Pool the messages into every node, or every target, and return what `update` makes of them.
 
         `nodes` has node_idx and `message`, a packed vector with one equal part per relation. Its
         other columns are handed to `update`, which returns the columns of `schema`.
         """
         n_relations = self._n_relations
-        is_own = F.col("rel") == _OWN
-        size = floor_div(F.length("message"), n_relations).cast("int")
-        message = F.substring("message", F.col("rel") * size + 1, size)
-        carried = nodes.drop("node_idx", "message").columns
-        delivered = self._routes.join(nodes.hint("merge"), "node_idx").select(
+        in_scope = F.col("to_targets") == (to_targets and self._has_targets)
+        size = f"int(length(message) div {n_relations})"
+        carried = [name for name in nodes.columns if name not in ("node_idx", "message")]
+        routed = self._routes.where(in_scope).join(nodes.hint("merge"), "node_idx")
+        delivered = routed.selectExpr(
             "tile",
             "slot",
             "node_idx",
             "rel",
-            F.when(~is_own, message).alias("message"),
-            *(F.when(is_own, F.col(name)).alias(name) for name in carried),
+            f"if(rel = {_OWN}, null, substring(message, rel * {size} + 1, {size})) AS message",
+            *(f"if(rel = {_OWN}, `{name}`, null) AS `{name}`" for name in carried),
         )
-        tiles = self._by_tile(self._tiles).cogroup(self._by_tile(delivered))
+        edges = self._tiles.where(in_scope).drop("nodes")
+        tiles = self._by_tile(edges).cogroup(self._by_tile(delivered))
 
         def pool(tile, rows):
             return _pool_tile(tile, rows.drop_columns("tile"), pooling)
@@ -182,4 +208,4 @@ class TiledGraph:
         return ((home + piece) % self._n_tiles).cast("int")
 
     def _by_tile(self, rows: DataFrame) -> GroupedData:
-        return group_per_task(rows, "tile", self._n_tiles)
+        return group_evenly(rows, "tile", self._n_tiles)

@@ -4,6 +4,7 @@ A plain window sorts a whole group in one task. Here a group is cut into ordered
 bucket is counted through on its own and shifted by the total of the buckets before it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 
 from nodeprop.functions.draws import DRAW_BITS
 from nodeprop.operators.skew import HotKeys
-from nodeprop.session import shuffle_partitions
+from nodeprop.session import hot_key_rows, shuffle_partitions
 from nodeprop.sources.workspace import checkpoint
 
 
 def _before(total: str, groups: Sequence[str]) -> Column:
-    """In a table with one row per bucket, the sum of `total` over the group's earlier buckets."""
+    """The sum of `total` over the group's earlier buckets.
+
+    This window sees one row per bucket, so it is small even when there are no groups.
+    """
     earlier = Window.partitionBy(*groups).orderBy("_bucket")
     so_far = F.sum(total).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return F.coalesce(so_far, F.lit(0))
@@ -44,11 +48,6 @@ def running_totals(
     return totalled.drop("_bucket", *(f"_before_{name}" for name in amounts))
 
 
-def _number(rows: DataFrame, groups: Sequence[str], bucket: Column, order: Sequence) -> DataFrame:
-    counted = running_totals(rows, groups, bucket, order, position=F.lit(1))
-    return counted.withColumn("position", F.col("position") - 1)
-
-
 def number_sorted(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """Add `position`, from 0, by ascending `order`, which is unique within each of a few groups."""
     ranges = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
@@ -74,14 +73,25 @@ def number_shuffled(
     bucket = F.shiftright(draw, DRAW_BITS - bucket_bits)
     if strata is not None:
         bucket = F.shiftleft(strata.cast("long"), bucket_bits) + bucket
-    return _number(rows, groups, bucket, [draw, *rows.columns])
+    counted = running_totals(rows, groups, bucket, [draw, *rows.columns], position=F.lit(1))
+    return counted.withColumn("position", F.col("position") - 1)
 
 
-def number_within(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Add `position`, from 0 within each of many keys, in an order that only the rows decide."""
+def number_within(rows: DataFrame, keys: list[str], size_bound: float = math.inf) -> DataFrame:
+    """Add `position`, from 0 within each of many keys, and `n_rows`, the key's number of rows.
+
+    The order depends on nothing but the rows. `size_bound` is the most rows that a key can have.
+    """
     order = [column for column in rows.columns if column not in keys]
-    hot = HotKeys(rows, keys)
-    if hot:
-        return _number(hot.salt(rows), keys, F.col("_salt"), order).drop("_salt")
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long") - 1
-    return rows.withColumn("position", position)
+    hot = size_bound > hot_key_rows(rows.sparkSession) and HotKeys(rows, keys)
+    if not hot:
+        whole_key = Window.partitionBy(*keys)
+        position = F.row_number().over(whole_key.orderBy(*order)).cast("long") - 1
+        return rows.withColumns({"position": position, "n_rows": F.count("*").over(whole_key)})
+
+    piece = [*keys, "_bucket"]
+    salted = hot.salt(rows).withColumnRenamed("_salt", "_bucket")
+    n_rows = F.sum("count").over(Window.partitionBy(*keys)).alias("n_rows")
+    offsets = salted.groupBy(*piece).count().select(*piece, _before("count", keys).alias("_offset"), n_rows)
+    position = F.col("_offset") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order)) - 1
+    return salted.join(offsets, piece).select(*rows.columns, position.alias("position"), "n_rows")

@@ -3,14 +3,18 @@
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nodeprop.functions.draws import draw_bits
+from nodeprop.functions.draws import distinct_below, draw_bits
 from nodeprop.functions.integers import floor_div
+from nodeprop.operators.graph import Graph
 from nodeprop.operators.numbering import number_within
 from nodeprop.operators.skew import lookup
-from nodeprop.sources.workspace import checkpoint, checkpoint_and_measure
+from nodeprop.session import shuffle_partitions
+from nodeprop.sources.workspace import checkpoint
 
 PAGE_SIZE = 256
 
@@ -24,16 +28,28 @@ def scoring_plan(n_layers: int) -> tuple[tuple[int, ...], int]:
     return (40,) * (n_layers - 1) + (10,), 200
 
 
-def _distinct_positions(degree: Column, fanout: int, draw: Column) -> Column:
-    """`fanout` different uniform positions below `degree`, by Floyd's algorithm."""
+def _plan_fetches(requests: pa.RecordBatch, fanout: int) -> pa.RecordBatch:
+    """Draw each request's positions and group them into one row per page.
 
-    def take_one(taken: Column, limit: Column) -> Column:
-        candidate = F.pmod(F.xxhash64(draw, limit), limit + 1)
-        chosen = F.when(F.array_contains(taken, candidate), limit).otherwise(candidate)
-        return F.array_append(taken, chosen)
-
-    limits = F.sequence(degree - fanout, degree - 1)
-    return F.sort_array(F.aggregate(limits, F.array().cast("array<bigint>"), take_one))
+    `offsets` are the positions within the page, or null where all of a node's edges are taken.
+    """
+    degree = requests["degree"].to_numpy()
+    is_cut, n_drawn = degree > fanout, np.minimum(degree, fanout)
+    request = np.repeat(np.arange(len(degree)), n_drawn)
+    slot = np.arange(len(request)) - (np.cumsum(n_drawn) - n_drawn)[request]
+    position = slot.copy()
+    drawn = distinct_below(degree[is_cut], fanout, requests["draw"].to_numpy()[is_cut])
+    position[is_cut[request]] = drawn.ravel()
+
+    page, offset = np.divmod(position, PAGE_SIZE)
+    starts = np.flatnonzero((slot == 0) | (page != np.roll(page, 1)))
+    bounds = np.append(starts, len(slot)).astype(np.int32)
+    takes_all = pa.array(~is_cut[request[starts]])
+    offsets = pa.ListArray.from_arrays(bounds, offset.astype(np.int32), mask=takes_all)
+    fetches = requests.drop_columns(["degree", "draw"]).take(request[starts])
+    fetches = fetches.append_column("page", pa.array(page[starts]))
+    fetches = fetches.append_column("first_slot", pa.array(slot[starts], pa.int32()))
+    return fetches.append_column("offsets", offsets)
 
 
 class NeighborSampler:
@@ -44,48 +60,31 @@ class NeighborSampler:
     `rel` column, each relation is sampled by itself.
     """
 
-    def __init__(self, edges: DataFrame, seed: int = 0):
-        self.seed = seed
-        self._owner = [column for column in edges.columns if column != "src"]
-        self.edges, size = checkpoint_and_measure(edges, n_edges=F.count("*"))
-        self.n_edges = size["n_edges"]
-        numbered = number_within(self.edges, self._owner)
+    def __init__(self, graph: Graph, seed: int = 0):
+        self.graph, self.seed = graph, seed
+        self._owner = [column for column in graph.edges.columns if column != "src"]
+        numbered = number_within(graph.edges, self._owner, graph.degree_bound)
         page = floor_div(F.col("position"), PAGE_SIZE).alias("page")
-        content = F.sort_array(F.collect_list("src")).alias("content")
-        self._pages = checkpoint(numbered.groupBy(*self._owner, page).agg(content))
-        degree = F.sum(F.size("content")).alias("degree")
-        self.degrees = checkpoint(self._pages.groupBy(*self._owner).agg(degree))
+        pages = numbered.groupBy(*self._owner, F.col("n_rows").alias("degree"), page)
+        self._pages = checkpoint(pages.agg(F.sort_array(F.collect_list("src")).alias("content")))
+        self._degrees = self._pages.where(F.col("page") == 0).select(*self._owner, "degree")
 
     def draw(self, requests: DataFrame, fanout: int, anew_for: Sequence[str] = ()) -> DataFrame:
         """Add `sources` and `first_slot` to each request for a `dst`, in one row per page touched.
 
         Requests get the same draw if and only if they agree in `dst` and the columns `anew_for`.
         """
-        draw = draw_bits("neighbors", self.seed, *anew_for, *self._owner)
-        degree, positions = F.col("degree"), F.col("positions")
-        # Null positions stand for all edges.
-        drawn = F.when(degree > fanout, _distinct_positions(degree, fanout, F.col("draw")))
-        every_page = F.sequence(F.lit(0), floor_div(degree - 1, PAGE_SIZE))
-        drawn_pages = F.array_distinct(F.transform(positions, lambda at: floor_div(at, PAGE_SIZE)))
-        pages = F.when(degree <= max(fanout, PAGE_SIZE), every_page).otherwise(drawn_pages)
-        fetched = (
-            requests.join(self.degrees, "dst")
-            .withColumn("draw", draw)
-            .withColumn("positions", drawn)
-            .withColumn("page", F.explode(pages))
-            .join(self._pages, [*self._owner, "page"])
-        )
-
-        start, content = F.col("page") * PAGE_SIZE, F.col("content")
-        on_page = F.filter(positions, lambda at: floor_div(at, PAGE_SIZE) == F.col("page"))
-        sources = F.coalesce(F.transform(on_page, lambda at: content[at - start]), content)
-        n_earlier = F.size(F.filter(positions, lambda at: at < start))
-        first_slot = F.when(positions.isNull() | (start == 0), start).otherwise(n_earlier)
-        return fetched.select(
-            *dict.fromkeys([*requests.columns, *self._owner]),
-            first_slot.cast("int").alias("first_slot"),
-            sources.alias("sources"),
-        )
+
+        def plan(batches):
+            return (_plan_fetches(batch, fanout) for batch in batches)
+
+        sized = requests.join(self._degrees, "dst")
+        kept = sized.drop("degree").schema
+        drawing = sized.withColumn("draw", draw_bits("neighbors", self.seed, *anew_for, *self._owner))
+        schema = f"{kept.toDDL()}, page bigint, first_slot int, offsets array<int>"
+        fetched = drawing.mapInArrow(plan, schema).join(self._pages, [*self._owner, "page"])
+        picked = F.transform("offsets", lambda offset: F.col("content")[offset])
+        return fetched.select(*kept.names, "first_slot", F.coalesce(picked, "content").alias("sources"))
 
     def blocks(self, seeds: DataFrame, fanouts: Sequence[int]) -> DataFrame:
         """The draws of all layers for seeds (batch_id, node_idx, ...), with a `layer` column.
@@ -94,27 +93,33 @@ class NeighborSampler:
         the one above. Further seed columns cut a batch into parts that share the batch's draws.
         """
         keys = [column for column in seeds.columns if column != "node_idx"]
-        frontier = seeds.withColumnRenamed("node_idx", "dst")
+        reached = seeds.withColumnRenamed("node_idx", "dst")
         layers = []
         for layer, fanout in reversed(list(enumerate(fanouts))):
-            requests = frontier.withColumn("layer", F.lit(layer))
+            # A frontier is small next to its draws, so Spark must not merge its partitions.
+            frontier = reached.repartition(shuffle_partitions(seeds.sparkSession), *keys, "dst")
+            requests = frontier.distinct().withColumn("layer", F.lit(layer))
             layers.append(self.draw(requests, fanout, anew_for=["batch_id", "layer"]))
-            reached = layers[-1].select(*keys, F.explode("sources").alias("dst"))
-            frontier = reached.unionByName(frontier).distinct()
+            reached = layers[-1].select(*keys, F.explode(touched_nodes()).alias("dst"))
         return reduce(DataFrame.unionByName, layers)
 
     def affected_nodes(self, fanouts: Sequence[int]) -> DataFrame:
         """The nodes, as node_idx, from whose `blocks` some edge would be left out."""
         affected = None
         for fanout in fanouts:
-            cut = self.degrees.where(F.col("degree") > fanout).select("dst")
+            cut = self._degrees.where(F.col("degree") > fanout).select("dst")
             if affected is not None:
-                hearing = lookup(self.edges, affected.toDF("src"), ["src"], "left_semi")
+                hearing = lookup(self.graph.edges, affected.toDF("src"), ["src"], "left_semi")
                 cut = cut.union(affected).union(hearing.select("dst"))
             affected = cut.distinct()
         return affected.toDF("node_idx")
 
 
+def touched_nodes() -> Column:
+    """The sources of a draw, and its destination."""
+    return F.array_append("sources", F.col("dst"))
+
+
 def drawn_edges(draws: DataFrame) -> DataFrame:
     """One row per drawn edge, with its `src` and a `slot` that numbers a destination's edges."""
     kept = draws.drop("first_slot", "sources").columns

@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nodeprop.functions.integers import ceil_div
-from nodeprop.session import hot_key_rows
+from nodeprop.session import cores, hot_key_rows, shuffle_partitions
 
 # At most this many keys are split, so their list can be broadcast. Any other key holds less than
 # 1 / MAX_HOT_KEYS of the rows and is joined as usual.
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 10_000
 
+# More tasks than this per core would only fragment a shuffle.
+MAX_WAVES = 16
+
 
 def fits_broadcast(rows: DataFrame, n_bytes: int | None = None) -> bool:
     """Whether the measured size, or else Spark's estimate, is within the broadcast threshold."""
@@ -70,11 +73,13 @@ def lookup(
     return HotKeys(facts if profile is None else profile, keys).join(facts, dimension, how)
 
 
-def group_per_task(rows: DataFrame, number: str, n_tasks: int) -> GroupedData:
-    """Group by a column of numbers below `n_tasks`, giving every group a task of its own.
+def group_evenly(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a column of numbers below `n_groups`, dealing the groups to the tasks in turn.
 
     Hashing so few keys would leave some tasks with several groups and others with none.
     """
+    spark = rows.sparkSession
+    n_tasks = min(n_groups, MAX_WAVES * max(cores(spark), shuffle_partitions(spark)))
     # Renaming the columns lets two groupings with a common ancestor be cogrouped.
     return rows.toDF(*rows.columns).repartitionById(n_tasks, number).groupBy(number)
 

@@ -78,16 +78,12 @@ def select_embedding_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_parts(
-    tables: Tables,
-    variants: Sequence[str] = VARIANTS[:1],
-    embeddings: DataFrame | None = None,
-    embedding_width: int = EMBEDDING_WIDTH,
+    tables: Tables, variants: Sequence[str] = VARIANTS[:1], embedding_width: int = EMBEDDING_WIDTH
 ) -> DataFrame:
     """The papers with their raw text features `x`, embedding `emb` and degrees."""
     papers = tables.papers.join(citation_degrees(tables), "node_idx")
     papers = features.with_features(papers, tables.features)
-    embeddings = tables.embeddings if embeddings is None else embeddings
-    return features.with_embeddings(papers, embeddings, variants, embedding_width)
+    return features.with_embeddings(papers, tables.embeddings, variants, embedding_width)
 
 
 def _as_floats(assembled: DataFrame) -> DataFrame:

@@ -15,6 +15,15 @@ QUANTILES_PER_MILLE = (500, 900, 990, 999)
 QUANTILE_ACCURACY = 10_000
 
 
+def load_graph(tables: Tables, relations: tuple[str, ...] = ()) -> graph.Graph:
+    """The graph that networks run on: the typed graph of `relations`, or else the training graph."""
+    if relations:
+        edges = graph.typed_edges(tables.citations, tables.papers, relations)
+    else:
+        edges = graph.training_edges(tables.citations, tables.papers)
+    return graph.Graph.store(edges, tables.papers, relations)
+
+
 def training_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the graph that networks train on: citations in both directions, and a loop per paper."""
     tables = Tables(spark, data_dir)

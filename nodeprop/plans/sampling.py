@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from nodeprop.domain import FEATURE_WIDTH
 from nodeprop.functions.labels import in_split, labelled_in
 from nodeprop.operators.features import with_features
-from nodeprop.operators.graph import training_edges
+from nodeprop.operators.graph import Graph
 from nodeprop.operators.propagation import average_sources
 from nodeprop.operators.sampling import TRAINING_FANOUTS, NeighborSampler, drawn_edges, scoring_plan
 from nodeprop.operators.splits import ordered_batches, shuffled_batches
 from nodeprop.plans.batches import TRAIN_BATCH
+from nodeprop.plans.graph import load_graph
 from nodeprop.sources.tables import Tables
-from nodeprop.sources.workspace import checkpoint
 
 FANOUT = TRAINING_FANOUTS[0]
 
 
 def _sampler(tables: Tables, seed: int) -> NeighborSampler:
-    return NeighborSampler(training_edges(tables.citations, tables.papers), seed)
+    return NeighborSampler(load_graph(tables), seed)
 
 
 def _block_edges(tables: Tables, batches: DataFrame, fanouts: Sequence[int], seed: int) -> DataFrame:
-    seeds = checkpoint(batches.select("batch_id", "node_idx"))
+    seeds = batches.select("batch_id", "node_idx")
     edges = drawn_edges(_sampler(tables, seed).blocks(seeds, fanouts))
     return edges.select("batch_id", "layer", "dst", "slot", "src")
 
@@ -46,10 +46,10 @@ def sampled_neighbor_mean(
 ) -> DataFrame:
     """Each paper's mean text features over a sample of its edges, with the sources drawn."""
     tables = Tables(spark, data_dir)
-    edges = checkpoint(_draw_for_all(tables, fanout, seed).select("src", "dst"))
+    graph = Graph.store(_draw_for_all(tables, fanout, seed).select("src", "dst"), tables.papers)
     sources = F.sort_array(F.collect_list("src")).alias("sources")
-    drawn = edges.groupBy(F.col("dst").alias("node_idx")).agg(sources)
-    means = average_sources(edges, tables.papers, with_features(drawn, tables.features), FEATURE_WIDTH)
+    drawn = graph.edges.groupBy(F.col("dst").alias("node_idx")).agg(sources)
+    means = average_sources(graph, with_features(drawn, tables.features), FEATURE_WIDTH)
     return means.select(
         "node_idx", F.size("sources").alias("n_sampled"), "sources", F.col("x").alias("mean")
     )

@@ -1,17 +1,18 @@
 """Jobs that run a stored network over the graph."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodeprop.functions.labels import in_split, label_code, labelled_in
 from nodeprop.functions.vectors import argmax, cross_entropy
 from nodeprop.models.architectures import Network, Weights, network_named, uses_structure
 from nodeprop.operators.features import assemble, with_features
-from nodeprop.operators.graph import training_edges, typed_edges
-from nodeprop.operators.inference import GraphScorer, with_needed_counts
+from nodeprop.operators.inference import GraphScorer
 from nodeprop.operators.sampling import NeighborSampler, scoring_plan
 from nodeprop.operators.subgraphs import sampled_logits
 from nodeprop.plans.features import input_parts
+from nodeprop.plans.graph import load_graph
+from nodeprop.session import together
 from nodeprop.sources.checkpoints import restore_weights
 from nodeprop.sources.stores import logits_store, publish_logits
 from nodeprop.sources.tables import Tables
@@ -23,13 +24,6 @@ def stored_model(tables: Tables, model: str) -> tuple[Network, Weights]:
     return network, restore_weights(tables.model_params, network)
 
 
-def network_edges(tables: Tables, network: Network) -> DataFrame:
-    """The graph that the network runs on."""
-    if network.relations:
-        return typed_edges(tables.citations, tables.papers, network.relations)
-    return training_edges(tables.citations, tables.papers)
-
-
 def network_inputs(tables: Tables, network: Network, *visible_splits: str) -> DataFrame:
     """(node_idx, x, code) as the stored networks expect them, showing labels of the given splits."""
     if uses_structure(network.name):
@@ -46,13 +40,19 @@ def _publish(spark: SparkSession, out_dir: str | None, run_name: str, scores: Da
     return scores
 
 
+def _exact_logits(tables: Tables, model: str, targets: Column, *visible_splits: str) -> DataFrame:
+    network, weights = stored_model(tables, model)
+    scorer, inputs = together(
+        tables.spark,
+        lambda: GraphScorer(network, load_graph(tables, network.relations), targets),
+        lambda: network_inputs(tables, network, *visible_splits),
+    )
+    return scorer.logits(weights, inputs)
+
+
 def score(spark: SparkSession, data_dir: str, out_dir: str | None, model: str) -> DataFrame:
     """Score the test papers on all edges, given train and val labels; the run is named `model`."""
-    tables = Tables(spark, data_dir)
-    network, weights = stored_model(tables, model)
-    test_papers = tables.papers.where(in_split("test"))
-    scorer = GraphScorer(network, network_edges(tables, network), tables.papers, test_papers)
-    logits = scorer.logits(weights, network_inputs(tables, network, "train", "val"))
+    logits = _exact_logits(Tables(spark, data_dir), model, in_split("test"), "train", "val")
     return _publish(spark, out_dir, model, logits)
 
 
@@ -62,25 +62,25 @@ def score_sampled(
     """Score the test papers on sampled neighbourhoods; `is_exact` where no edge was left out."""
     tables = Tables(spark, data_dir)
     network, weights = stored_model(tables, model)
+    sampler, inputs = together(
+        spark,
+        lambda: NeighborSampler(load_graph(tables, network.relations), seed),
+        lambda: network_inputs(tables, network, "train", "val"),
+    )
     fanouts, batch_size = scoring_plan(network.n_layers)
-    sampler = NeighborSampler(network_edges(tables, network), seed)
-    nodes = with_needed_counts(network_inputs(tables, network, "train", "val"), sampler.edges, network)
     test_papers = tables.papers.where(in_split("test"))
-    logits = sampled_logits(
-        network, weights, sampler, nodes, test_papers, fanouts, batch_size, tables.papers.count()
-    )
+    logits = sampled_logits(network, weights, sampler, inputs, test_papers, fanouts, batch_size)
     cut = sampler.affected_nodes(fanouts).withColumn("is_exact", F.lit(False))
     flagged = logits.join(cut, "node_idx", "left").fillna({"is_exact": True})
-    return _publish(spark, out_dir, f"{model}_sampled", flagged.select("node_idx", "is_exact", "logits"))
+    scores = flagged.select("node_idx", "is_exact", "logits")
+    return _publish(spark, out_dir, f"{model}_sampled", scores)
 
 
 def validate_checkpoint(spark: SparkSession, data_dir: str, model: str = "label_sage") -> DataFrame:
     """A stored network's cross-entropy and accuracy on the val papers, given only train labels."""
     tables = Tables(spark, data_dir)
-    network, weights = stored_model(tables, model)
     val_papers = tables.papers.where(labelled_in("val"))
-    scorer = GraphScorer(network, network_edges(tables, network), tables.papers, val_papers)
-    scored = scorer.logits(weights, network_inputs(tables, network, "train")).join(val_papers, "node_idx")
+    scored = _exact_logits(tables, model, labelled_in("val"), "train").join(val_papers, "node_idx")
     logits, label = F.col("logits"), F.col("label")
     return scored.agg(
         F.count("*").alias("n_papers"),

@@ -1,19 +1,27 @@
 """The Spark session and the settings that the library reads from it."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.nodeprop.hotKeyRows"
 TASK_BYTES = "spark.nodeprop.taskBytes"
 
+# Iterative jobs run many small plans that repeat, and leave many checkpoints behind.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def open_session(app_name: str = "nodeprop") -> SparkSession:
     """A session for the command line; master, memory and partitions come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -32,3 +40,10 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent actions, run side by side so that none leaves cores idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

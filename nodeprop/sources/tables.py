@@ -41,14 +41,17 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 class Tables:
-    """A folder with one Parquet file or folder, NAME.parquet, for each input table."""
+    """A folder with one Parquet file or folder, NAME.parquet, for each input table.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    `elsewhere` gives single tables another folder, such as the one that an earlier job wrote to.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **elsewhere: str | None):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self._folders = {name: str(elsewhere.get(name) or folder).rstrip("/") for name in SCHEMAS}
 
     def read(self, name: str) -> DataFrame:
-        return read_parquet(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name])
+        return read_parquet(self.spark, f"{self._folders[name]}/{name}.parquet", SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its present and future files."""
@@ -56,7 +59,7 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source accepts a single file only when it is named by a pattern.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self._folders[name]}/{{{name}.parquet}}")
 
     @cached_property
     def papers(self) -> DataFrame:
