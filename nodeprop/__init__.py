@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task functions travel with the job, so executors need NumPy, pandas and Arrow but not this package.
+# Task functions travel with the job, so executors need NumPy, pandas and Arrow but not this
+# package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

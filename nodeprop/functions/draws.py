@@ -27,7 +27,7 @@ def draw_below(limit: Column | int, purpose: str, seed: int, *keys: Column | str
 
 
 def _split_mix(seeds: np.ndarray, number: int) -> np.ndarray:
-    """For each seed, output `number` of the SplitMix64 generator (Steele et al., 2014), to 63 bits."""
+    """For each seed, 63 bits of output `number` of SplitMix64 (Steele et al., 2014)."""
     state = seeds.astype(np.uint64) + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64)
     state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
     state = (state ^ (state >> 27)) * 0x94D049BB133111EB

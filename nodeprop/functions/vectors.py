@@ -28,6 +28,11 @@ def or_zeros(vector: Column, width: int) -> Column:
     return F.coalesce(vector, F.array_repeat(F.lit(0).cast("float"), width))
 
 
+def no_numbers() -> Column:
+    """An empty array of longs. Spark's Arrow writer is very slow on long runs of null arrays."""
+    return F.array().cast("array<bigint>")
+
+
 def argmax(scores: Column) -> Column:
     """Position of the largest score, from 0; the lowest on ties."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")

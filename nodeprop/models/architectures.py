@@ -99,7 +99,11 @@ class Layer:
     def shapes(self) -> Shapes:
         width, n_in, heads = self.branch_width, self.n_in, self.heads
         conv = {
-            Conv.MEAN: {"self_weight": (width, n_in), "neigh_weight": (width, n_in), "bias": (width,)},
+            Conv.MEAN: {
+                "self_weight": (width, n_in),
+                "neigh_weight": (width, n_in),
+                "bias": (width,),
+            },
             Conv.NORMALIZED: {"weight": (width, n_in), "bias": (width,)},
             Conv.ATTENTION: {
                 "weight": (heads, width, n_in),
@@ -121,8 +125,8 @@ class Layer:
 class Network:
     """A stack of graph layers with a dense head that gives the class scores.
 
-    With `sees_labels`, a learned vector for each node's label code is appended to its inputs (Shi et
-    al., arXiv:2009.03509); `limits_labels` keeps those vectors within length 1.
+    With `sees_labels`, a learned vector for each node's label code is appended to its inputs (Shi
+    et al., arXiv:2009.03509); `limits_labels` keeps those vectors within length 1.
     """
 
     name: str
@@ -156,7 +160,8 @@ class Network:
         n_in = self.n_inputs + (LABEL_WIDTH if self.sees_labels else 0)
         for index in range(self.n_layers):
             is_last = index == self.n_layers - 1
-            # Heads that are otherwise concatenated are averaged at the end, which narrows the output.
+            # Heads that are otherwise concatenated are averaged at the end, which narrows the
+            # output.
             narrows = is_last and self.merge == "concat" and not self.relations
             side_by_side = len(self.relations) if self.merge == "concat" and self.relations else 1
             n_mapped = n_in if index or self.maps_labels else self.n_inputs
@@ -271,7 +276,7 @@ NETWORKS = {
 
 
 def uses_structure(name: str) -> bool:
-    """Whether a network's inputs hold a structure embedding and degrees besides the text features."""
+    """Whether a network takes a structure embedding and degrees besides the text features."""
     return network_named(name).n_inputs == ASSEMBLED_WIDTH
 
 

@@ -1,8 +1,8 @@
 """A graph layer, cut at the point where a node needs its neighbours.
 
 A node derives from its vector a message per relation (`message`) and the terms that it needs for
-itself (`own_terms`). Spark pools the messages by destination, and `update` turns pooled messages and
-own terms into the node's next vector. Steps and their `back` are explained in `blocks`.
+itself (`own_terms`). Spark pools the messages by destination, and `update` turns pooled messages
+and own terms into the node's next vector. Steps and their `back` are explained in `blocks`.
 """
 
 import numpy as np
@@ -87,7 +87,9 @@ def own_terms(blocks: Blocks, layer: Layer, learned: slice = ALL) -> Step:
     """What `update` needs of a node's own vector: self terms, mapping term and residual, if any."""
     steps = []
     if layer.conv == Conv.MEAN:
-        steps += [blocks.linear(f"{block}.self_weight", ALL, learned) for block in layer.conv_blocks]
+        steps += [
+            blocks.linear(f"{block}.self_weight", ALL, learned) for block in layer.conv_blocks
+        ]
     if layer.n_mapped:
         mapping = blocks.linear(f"map{layer.index}.weight", slice(layer.n_out, None), learned)
         steps.append(lambda h: mapping(h[:, : layer.n_mapped]))

@@ -51,7 +51,8 @@ def with_embeddings(
     for variant in variants:
         chosen = usable_embeddings(embeddings.where(F.col("variant") == variant), width)
         joined = join_vectors(nodes, chosen.select("node_idx", F.col("emb").alias("next")))
-        nodes = joined.withColumn("emb", F.concat("emb", or_zeros(F.col("next"), width))).drop("next")
+        longer = F.concat("emb", or_zeros(F.col("next"), width))
+        nodes = joined.withColumn("emb", longer).drop("next")
     return nodes
 
 
@@ -139,7 +140,9 @@ def assemble(
     if n_components:
         text = principal_components(parts, text, n_components, NEGLIGIBLE_VARIANCE)
     if scale_degrees:
-        x = standardized(parts, F.concat(text, "emb", F.array(F.log1p("out_deg"), F.log1p("in_deg"))))
+        x = standardized(
+            parts, F.concat(text, "emb", F.array(F.log1p("out_deg"), F.log1p("in_deg")))
+        )
     else:
         x = F.concat(standardized(parts, F.concat(text, "emb")), degree_vector())
     return parts.withColumn("x", x).drop("emb", "out_deg", "in_deg")

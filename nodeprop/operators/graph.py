@@ -141,7 +141,7 @@ class Graph:
     @property
     def degree_bound(self) -> int:
         """No node has more incoming edges. Where that is few, hubs need not be searched for."""
-        return self.n_relations * (self.n_nodes + 1)
+        return min(self.n_relations * (self.n_nodes + 1), self.n_edges)
 
     def with_edge_counts(self, nodes: DataFrame) -> DataFrame:
         """Add the arrays `out_edges` and `in_edges`: the node's degree per relation, at least 1."""

@@ -1,7 +1,8 @@
 """Apply a network to a whole graph, layer by layer and without sampling.
 
 `nodes` has one row per paper with node_idx, the input vector `x` and, for networks that see labels,
-the label `code`. Vectors are projected before they are sent, so only hidden-width rows are shuffled.
+the label `code`. Vectors are projected before they are sent, so only hidden-width rows are
+shuffled.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nodeprop.functions.matrices import from_arrays, map_vectors, pack, to_arrays, unpack
+from nodeprop.functions.vectors import no_numbers
 from nodeprop.models.architectures import Conv, Layer, Network, Weights
 from nodeprop.models.blocks import Blocks
 from nodeprop.models.layers import (
@@ -43,11 +45,10 @@ def _sender(blocks: Blocks, layer: Layer, h: np.ndarray, out_edges: pa.Array) ->
 
 
 def with_needed_counts(nodes: DataFrame, graph: Graph, network: Network) -> DataFrame:
-    """Add `out_edges` and `in_edges`, which are null unless the network normalizes by degree."""
+    """Add `out_edges` and `in_edges`, which are empty unless the network normalizes by degree."""
     if network.conv == Conv.NORMALIZED:
         return graph.with_edge_counts(nodes)
-    unused = F.lit(None).cast("array<bigint>")
-    return nodes.withColumns({"out_edges": unused, "in_edges": unused})
+    return nodes.withColumns({"out_edges": no_numbers(), "in_edges": no_numbers()})
 
 
 def project_inputs(network: Network, weights: Weights, graph: Graph, nodes: DataFrame) -> DataFrame:
@@ -113,7 +114,9 @@ class GraphScorer:
             return {name: to_arrays(column(branches)) for name, column in columns.items()}
 
         schema = ", ".join(f"{name} array<double>" for name in columns)
-        return self._tiled.exchange(self._senders(weights, nodes), pooling_of(layer), describe, schema)
+        return self._tiled.exchange(
+            self._senders(weights, nodes), pooling_of(layer), describe, schema
+        )
 
 
 def edge_attention(
@@ -138,7 +141,9 @@ def edge_attention(
     scores = checkpoint(nodes.select("node_idx", map_vectors(F.col("x"), both_scores).alias("s")))
     node, score = F.col("node_idx"), F.col("s")
     sources = scores.select(node.alias("src"), *per_head("source", lambda k: score[k]))
-    targets = scores.select(node.alias("dst"), *per_head("target", lambda k: score[layer.heads + k]))
+    targets = scores.select(
+        node.alias("dst"), *per_head("target", lambda k: score[layer.heads + k])
+    )
 
     pairs = checkpoint(edges.groupBy("src", "dst").agg(F.count("*").alias("copies")))
     hubs = HotKeys(pairs, ["dst"])
@@ -155,5 +160,7 @@ def edge_attention(
     powers = scored.select("src", "dst", *per_head("power", power))
     totals = powers.groupBy("dst").agg(*per_head("total", lambda k: F.sum(f"power{k}")))
     shares = F.array(*(F.col(f"power{k}") / F.col(f"total{k}") for k in heads))
-    attended = hubs.join(powers, totals).select("src", "dst", F.posexplode(shares).alias("head", "attention"))
+    attended = hubs.join(powers, totals).select(
+        "src", "dst", F.posexplode(shares).alias("head", "attention")
+    )
     return attended.select("head", "src", "dst", "attention")

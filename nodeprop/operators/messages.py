@@ -33,7 +33,7 @@ Update = Callable[[pa.Table, list[np.ndarray]], dict[str, pa.Array]]
 # Loops of exchanges cut their lineage after this many hops.
 HOPS_PER_PLAN = 5
 
-# A receiver's own columns reach its home tile along a loop with this relation number.
+# A node's own columns reach its home tile along a loop with this relation number.
 _OWN = -1
 _SMALLEST_TILE = 8_000
 _EDGE_BYTES = 64
@@ -45,7 +45,7 @@ _TILE_SCHEMA = (
 
 
 def _index_edges(edges: pa.Table, to_targets: bool) -> pa.Table:
-    """One row with the nodes of one relation's edges, destinations first, and the edges by position."""
+    """One row with a relation's nodes, destinations first, and its edges as positions in them."""
     ends, nodes = pd.factorize(np.concatenate([edges["dst"], edges["src"]]))
     weight = edges["weight"].to_numpy().tobytes() if "weight" in edges.column_names else None
     row = {
@@ -76,7 +76,7 @@ def _index_tile(edges: pa.Table) -> pa.Table:
 
 
 def _pool_tile(tile: pa.Table, delivered: pa.Table, pooling: Pooling) -> pa.Table:
-    """Turn the delivered messages into partial results; receivers' own rows pass through."""
+    """Turn the delivered messages into partial results; the nodes' own rows pass through."""
     relation, slot = delivered["rel"].to_numpy(), delivered["slot"].to_numpy()
     messages = unpack(delivered["message"], pooling.dtype)
     message_row = np.cumsum(relation != _OWN) - 1
@@ -89,14 +89,14 @@ def _pool_tile(tile: pa.Table, delivered: pa.Table, pooling: Pooling) -> pa.Tabl
             raise ValueError("every end of an edge needs exactly one row among the nodes")
         weight = part["weight"] and np.frombuffer(part["weight"], np.float32)
         edges = LocalEdges(src, dst, len(rows), part["n_dst"], weight)
-        partials = pooling.partial(edges, messages[message_row[rows]]).astype(np.float64, copy=False)
+        partials = np.asarray(pooling.partial(edges, messages[message_row[rows]]), np.float64)
         destinations = delivered.select(["node_idx", "rel"]).take(rows[: edges.n_dst])
         results.append(destinations.append_column("message", pack(partials)))
     return pa.concat_tables(results, promote_options="default")
 
 
 def _update_tile(rows: pa.Table, pooling: Pooling, n_relations: int, update: Update) -> pa.Table:
-    """Merge the partial results of the receivers whose home this is, and update them."""
+    """Merge the partial results of the nodes whose home this is, and update them."""
     relation = rows["rel"].to_numpy()
     own = rows.filter(relation == _OWN).drop_columns(["rel", "message"]).sort_by("node_idx")
     if not len(own):
@@ -113,12 +113,24 @@ def _update_tile(rows: pa.Table, pooling: Pooling, n_relations: int, update: Upd
     return pa.table({"node_idx": own["node_idx"], **update(own, pooled)})
 
 
-def _hubs(graph: Graph, piece_size: int) -> DataFrame | None:
-    """(dst, pieces) of the nodes with more than `piece_size` incoming edges; None if there are none."""
+def _count_tiles(graph: Graph, message_bytes: int) -> int:
+    """Enough tiles for each to fit in a task and, unless they would be tiny, for every core."""
+    spark = graph.edges.sparkSession
+    n_rows, row_bytes = graph.n_edges + graph.n_nodes, _EDGE_BYTES
+    if graph.n_nodes * graph.n_relations * message_bytes > task_bytes(spark):
+        # A tile cannot hold all nodes' messages, so allow for a different one on every edge.
+        row_bytes += message_bytes
+    for_memory = math.ceil(n_rows * row_bytes / task_bytes(spark))
+    return max(for_memory, min(cores(spark), n_rows // _SMALLEST_TILE), 1)
+
+
+def _find_hubs(graph: Graph, n_tiles: int) -> DataFrame | None:
+    """(dst, pieces) of the nodes with more incoming edges than an average tile, if any."""
+    piece_size = max(hot_key_rows(graph.edges.sparkSession), graph.n_edges // n_tiles)
     if graph.degree_bound <= piece_size:
         return None
-    large = graph.edges.groupBy("dst").count().where(F.col("count") > piece_size)
-    hubs = temporary_table(large.select("dst", ceil_div(F.col("count"), piece_size).alias("pieces")))
+    pieces = ceil_div(F.count("*"), piece_size).alias("pieces")
+    hubs = temporary_table(graph.edges.groupBy("dst").agg(pieces).where(F.col("pieces") > 1))
     return None if hubs.isEmpty() else hubs
 
 
@@ -131,19 +143,12 @@ class TiledGraph:
     """
 
     def __init__(self, graph: Graph, message_bytes: int, targets: Column | None = None):
-        spark = graph.edges.sparkSession
         self._n_relations = graph.n_relations
-        self._has_targets = targets is not None
-        n_rows = graph.n_edges + graph.n_nodes
-        for_memory = math.ceil(n_rows * _EDGE_BYTES / task_bytes(spark))
-        if graph.n_nodes * graph.n_relations * message_bytes > task_bytes(spark):
-            # A tile cannot hold all nodes' messages, so allow for a different one on every edge.
-            for_memory = math.ceil(n_rows * max(message_bytes, _EDGE_BYTES) / task_bytes(spark))
-        self._n_tiles = max(for_memory, min(cores(spark), n_rows // _SMALLEST_TILE), 1)
+        self._n_tiles = _count_tiles(graph, message_bytes)
+        hubs = _find_hubs(graph, self._n_tiles)
+        self._has_split_hubs, self._has_targets = hubs is not None, targets is not None
 
         edges, piece = graph.edges.withColumn("rel", relation_number(graph.relations)), F.lit(0)
-        hubs = _hubs(graph, max(hot_key_rows(spark), n_rows // self._n_tiles))
-        self._has_split_hubs = hubs is not None
         if self._has_split_hubs:
             edges = lookup(edges, hubs, ["dst"], "left")
             piece = F.pmod(F.xxhash64("src"), F.coalesce("pieces", F.lit(1)))
@@ -167,9 +172,14 @@ class TiledGraph:
             self._routes = F.broadcast(self._routes)
 
     def exchange(
-        self, nodes: DataFrame, pooling: Pooling, update: Update, schema: str, to_targets: bool = False
+        self,
+        nodes: DataFrame,
+        pooling: Pooling,
+        update: Update,
+        schema: str,
+        to_targets: bool = False,
     ) -> DataFrame:
-        """Pool the messages into every node, or every target, and return what `update` makes of them.
+        """Pool the messages into every node, or every target, and `update` it with them.
 
         `nodes` has node_idx and `message`, a packed vector with one equal part per relation. Its
         other columns are handed to `update`, which returns the columns of `schema`.
@@ -177,7 +187,12 @@ class TiledGraph:
         n_relations = self._n_relations
         in_scope = F.col("to_targets") == (to_targets and self._has_targets)
         size = f"int(length(message) div {n_relations})"
-        carried = [name for name in nodes.columns if name not in ("node_idx", "message")]
+        # Only a node's own row carries its columns. Null arrays would be slow to convert to Arrow.
+        blanks = {
+            name: "array()" if kind.startswith("array") else "null"
+            for name, kind in nodes.dtypes
+            if name not in ("node_idx", "message")
+        }
         routed = self._routes.where(in_scope).join(nodes.hint("merge"), "node_idx")
         delivered = routed.selectExpr(
             "tile",
@@ -185,7 +200,7 @@ class TiledGraph:
             "node_idx",
             "rel",
             f"if(rel = {_OWN}, null, substring(message, rel * {size} + 1, {size})) AS message",
-            *(f"if(rel = {_OWN}, `{name}`, null) AS `{name}`" for name in carried),
+            *(f"if(rel = {_OWN}, {name}, {blank}) AS {name}" for name, blank in blanks.items()),
         )
         edges = self._tiles.where(in_scope).drop("nodes")
         tiles = self._by_tile(edges).cogroup(self._by_tile(delivered))

@@ -92,6 +92,9 @@ def number_within(rows: DataFrame, keys: list[str], size_bound: float = math.inf
     piece = [*keys, "_bucket"]
     salted = hot.salt(rows).withColumnRenamed("_salt", "_bucket")
     n_rows = F.sum("count").over(Window.partitionBy(*keys)).alias("n_rows")
-    offsets = salted.groupBy(*piece).count().select(*piece, _before("count", keys).alias("_offset"), n_rows)
-    position = F.col("_offset") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order)) - 1
+    offsets = salted.groupBy(*piece).count().select(
+        *piece, _before("count", keys).alias("_offset"), n_rows
+    )
+    in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(*order)) - 1
+    position = F.col("_offset") + in_piece
     return salted.join(offsets, piece).select(*rows.columns, position.alias("position"), "n_rows")

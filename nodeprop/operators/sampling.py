@@ -56,8 +56,8 @@ class NeighborSampler:
     """Draws incoming edges without replacement, at a cost that does not depend on the degree.
 
     A node's sources are numbered once and stored in pages of PAGE_SIZE. A draw picks positions and
-    fetches just the pages that hold them, so a hub's edges are never read whole. If the edges have a
-    `rel` column, each relation is sampled by itself.
+    fetches just the pages that hold them, so a hub's edges are never read whole. If the edges have
+    a `rel` column, each relation is sampled by itself.
     """
 
     def __init__(self, graph: Graph, seed: int = 0):
@@ -80,11 +80,15 @@ class NeighborSampler:
 
         sized = requests.join(self._degrees, "dst")
         kept = sized.drop("degree").schema
-        drawing = sized.withColumn("draw", draw_bits("neighbors", self.seed, *anew_for, *self._owner))
+        drawing = sized.withColumn(
+            "draw", draw_bits("neighbors", self.seed, *anew_for, *self._owner)
+        )
         schema = f"{kept.toDDL()}, page bigint, first_slot int, offsets array<int>"
         fetched = drawing.mapInArrow(plan, schema).join(self._pages, [*self._owner, "page"])
         picked = F.transform("offsets", lambda offset: F.col("content")[offset])
-        return fetched.select(*kept.names, "first_slot", F.coalesce(picked, "content").alias("sources"))
+        return fetched.select(
+            *kept.names, "first_slot", F.coalesce(picked, "content").alias("sources")
+        )
 
     def blocks(self, seeds: DataFrame, fanouts: Sequence[int]) -> DataFrame:
         """The draws of all layers for seeds (batch_id, node_idx, ...), with a `layer` column.

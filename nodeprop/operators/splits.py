@@ -36,7 +36,10 @@ def assign_folds(labelled: DataFrame, n_folds: int = N_FOLDS, seed: int = FOLD_S
 
 def _cut(numbered: DataFrame, batch_size: Column | int) -> DataFrame:
     position = F.col("position")
-    place = {"batch_id": floor_div(position, batch_size), "slot": (position % batch_size).cast("int")}
+    place = {
+        "batch_id": floor_div(position, batch_size),
+        "slot": (position % batch_size).cast("int"),
+    }
     return numbered.withColumns(place).drop("position")
 
 

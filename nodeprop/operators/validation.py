@@ -37,7 +37,9 @@ def label_cases(papers: DataFrame) -> DataFrame:
 
 def vector_cases(vectors: DataFrame, column: str, width: int, papers: DataFrame) -> DataFrame:
     checked = vectors.select("node_idx", is_usable(F.col(column), width).alias("usable"))
-    matched = checked.join(papers.select("node_idx", F.lit(True).alias("known")), "node_idx", "full")
+    matched = checked.join(
+        papers.select("node_idx", F.lit(True).alias("known")), "node_idx", "full"
+    )
     problem = (
         F.when(F.col("known").isNull(), "unknown_paper")
         .when(F.col("usable").isNull(), "missing")

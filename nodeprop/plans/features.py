@@ -62,7 +62,9 @@ def select_embedding_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each value of the loader's embedding option, the vector that every paper would get."""
     tables = Tables(spark, data_dir)
     choices = [
-        F.struct(F.lit(choice).alias("choice"), F.lit(features.variant_name(choice)).alias("variant"))
+        F.struct(
+            F.lit(choice).alias("choice"), F.lit(features.variant_name(choice)).alias("variant")
+        )
         for choice in range(1, len(VARIANTS) + 1)
     ]
     wanted = tables.papers.select("node_idx", F.inline(F.array(*choices)))
@@ -93,7 +95,7 @@ def _as_floats(assembled: DataFrame) -> DataFrame:
 def assemble_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, variant: str = VARIANTS[0]
 ) -> DataFrame:
-    """Store every paper's inputs (scaled features and embedding, degrees), label and split masks."""
+    """Store every paper's inputs (scaled features and embedding, degrees), label and masks."""
     sizes, graph_size = Observation(), Observation()
     parts = input_parts(Tables(spark, data_dir), [variant])
     parts = parts.observe(graph_size, F.sum("out_deg").alias("citations"))

@@ -16,7 +16,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def load_graph(tables: Tables, relations: tuple[str, ...] = ()) -> graph.Graph:
-    """The graph that networks run on: the typed graph of `relations`, or else the training graph."""
+    """The graph that a network runs on: the typed graph of `relations`, or the training graph."""
     if relations:
         edges = graph.typed_edges(tables.citations, tables.papers, relations)
     else:
@@ -25,7 +25,7 @@ def load_graph(tables: Tables, relations: tuple[str, ...] = ()) -> graph.Graph:
 
 
 def training_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the graph that networks train on: citations in both directions, and a loop per paper."""
+    """Store the graph that networks train on: citations both ways, and a loop per paper."""
     tables = Tables(spark, data_dir)
     edges = graph.training_edges(tables.citations, tables.papers)
     return write_table(edges, f"{output_folder(spark, out_dir)}/training_graph.parquet")
@@ -88,7 +88,10 @@ def degree_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = [per_mille / 1000 for per_mille in QUANTILES_PER_MILLE]
     kinds = ("out", "in", "training")
     estimates = graph.degree_profile(tables.citations, tables.papers).agg(
-        *(F.percentile_approx(f"{kind}_deg", shares, QUANTILE_ACCURACY).alias(kind) for kind in kinds)
+        *(
+            F.percentile_approx(f"{kind}_deg", shares, QUANTILE_ACCURACY).alias(kind)
+            for kind in kinds
+        )
     )
     by_kind = estimates.unpivot([], list(kinds), "kind", "degree")
     labelled = by_kind.withColumn("per_mille", F.lit(list(QUANTILES_PER_MILLE)))

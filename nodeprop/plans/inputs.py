@@ -23,8 +23,12 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Papers, labels, classes, feature vectors and citations per split and in all."""
     tables = Tables(spark, data_dir)
     citing = counted_citations(tables.citations, tables.papers)
-    citing = citing.groupBy(F.col("src").alias("node_idx")).agg(F.sum("copies").alias("n_citations"))
-    featured = usable_features(tables.features).select("node_idx", F.lit(1).alias("n_with_features"))
+    citing = citing.groupBy(F.col("src").alias("node_idx")).agg(
+        F.sum("copies").alias("n_citations")
+    )
+    featured = usable_features(tables.features).select(
+        "node_idx", F.lit(1).alias("n_with_features")
+    )
     split = F.when(in_split(*SPLITS), F.col("split")).otherwise("none")
     counts = (
         tables.papers.join(citing, "node_idx", "left")

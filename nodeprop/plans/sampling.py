@@ -23,7 +23,9 @@ def _sampler(tables: Tables, seed: int) -> NeighborSampler:
     return NeighborSampler(load_graph(tables), seed)
 
 
-def _block_edges(tables: Tables, batches: DataFrame, fanouts: Sequence[int], seed: int) -> DataFrame:
+def _block_edges(
+    tables: Tables, batches: DataFrame, fanouts: Sequence[int], seed: int
+) -> DataFrame:
     seeds = batches.select("batch_id", "node_idx")
     edges = drawn_edges(_sampler(tables, seed).blocks(seeds, fanouts))
     return edges.select("batch_id", "layer", "dst", "slot", "src")
@@ -65,7 +67,9 @@ def sample_train_blocks(
     """One epoch's shuffled batches of train papers with the edges drawn for each layer."""
     tables = Tables(spark, data_dir)
     labelled = tables.papers.where(labelled_in("train")).select("node_idx")
-    return _block_edges(tables, shuffled_batches(labelled, batch_size, range(1), seed), fanouts, seed)
+    return _block_edges(
+        tables, shuffled_batches(labelled, batch_size, range(1), seed), fanouts, seed
+    )
 
 
 def inference_blocks(spark: SparkSession, data_dir: str, n_layers: int, seed: int = 0) -> DataFrame:

@@ -25,7 +25,7 @@ def stored_model(tables: Tables, model: str) -> tuple[Network, Weights]:
 
 
 def network_inputs(tables: Tables, network: Network, *visible_splits: str) -> DataFrame:
-    """(node_idx, x, code) as the stored networks expect them, showing labels of the given splits."""
+    """(node_idx, x, code) as the stored networks expect them, with the given splits' labels."""
     if uses_structure(network.name):
         papers = assemble(input_parts(tables))
     else:
@@ -33,7 +33,9 @@ def network_inputs(tables: Tables, network: Network, *visible_splits: str) -> Da
     return papers.select("node_idx", "x", label_code(labelled_in(*visible_splits)).alias("code"))
 
 
-def _publish(spark: SparkSession, out_dir: str | None, run_name: str, scores: DataFrame) -> DataFrame:
+def _publish(
+    spark: SparkSession, out_dir: str | None, run_name: str, scores: DataFrame
+) -> DataFrame:
     """Store the scores, which the store keeps as floats, and return them in full precision."""
     scores = checkpoint(scores)
     publish_logits(logits_store(spark, output_folder(spark, out_dir)), run_name, scores)
@@ -119,17 +121,23 @@ def score_plain_attn(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return score(spark, data_dir, out_dir, "plain_attn")
 
 
-def score_relation_sage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_relation_sage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score with the network that weighs one neighbour mean per relation."""
     return score(spark, data_dir, out_dir, "relation_sage")
 
 
-def score_relation_conv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_relation_conv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score with the network that has a degree-normalized layer per citation direction."""
     return score(spark, data_dir, out_dir, "relation_conv")
 
 
-def score_relation_attn(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_relation_attn(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score with the network that attends both within and across relations."""
     return score(spark, data_dir, out_dir, "relation_attn")
 

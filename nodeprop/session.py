@@ -1,7 +1,8 @@
 """The Spark session and the settings that the library reads from it."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,8 +43,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], object]) -> Iterator[Future]:
+    """Run `action` beside the block, in the caller's job group. The block's end waits for it."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))
+
+
+def together(
+    spark: SparkSession, first: Callable[[], object], *others: Callable[[], object]
+) -> list:
     """The results of independent actions, run side by side so that none leaves cores idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    with ExitStack() as stack:
+        running = [stack.enter_context(in_background(spark, action)) for action in others]
+        return [first(), *(action.result() for action in running)]

@@ -1,4 +1,4 @@
-"""Model weights as rows (model_name, tensor, shape, vals). Their size does not grow with the graph."""
+"""Model weights as rows (model_name, tensor, shape, vals). They do not grow with the graph."""
 
 import math
 import re
@@ -56,7 +56,7 @@ def weights_table(network: Network, weights: Weights) -> pa.Table:
 
 
 class RunCheckpoints:
-    """The saved weights of one run. Each save is a new file, so a stop never damages the last one."""
+    """A run's saved weights. Each save is a new file, so a stop never damages the last one."""
 
     def __init__(self, spark: SparkSession, out_dir: str, run_name: str):
         self._spark = spark

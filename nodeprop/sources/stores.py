@@ -66,9 +66,11 @@ class PartitionedTable:
     def upsert(self, changes: DataFrame, keys: list[str]) -> None:
         """Let `changes` replace the stored rows with the same keys; `changes` is read repeatedly.
 
-        Swapping partitions is not atomic, so their new content is staged first. A writer that
-        starts after a crash calls `recover` to finish the swap.
+        Swapping partitions is not atomic, so their new content is staged first, and the next upsert
+        after a crash finishes the swap. Call `recover` before deriving changes from the table
+        itself.
         """
+        self.recover()
         changes = self._partitioned(changes)
         touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
         if not touched:

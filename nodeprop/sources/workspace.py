@@ -50,7 +50,7 @@ def temporary_table(rows: DataFrame) -> DataFrame:
     root = Folder(rows.sparkSession, shared_root(rows.sparkSession))
     name = root.add_folder("table")
     root.remove(name, at_exit=True)
-    rows.write.mode("append").parquet(root.child(name))
+    rows.write.mode("append").parquet(root.child(name), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(root.child(name))
 
 

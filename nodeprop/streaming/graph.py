@@ -20,7 +20,10 @@ _INITIAL_BATCH = -1
 
 
 def stream_node_degrees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Add arriving citations to the stored degrees of the papers at their ends.
 
@@ -50,7 +53,10 @@ def stream_node_degrees(
 
 
 def stream_training_graph(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Add the edges that arriving citations bring to the stored two-way graph.
 
@@ -66,7 +72,9 @@ def stream_training_graph(
 
     def add_pairs(pairs: DataFrame, batch: int) -> None:
         edges = both_directions(counted_citations(checkpoint(pairs), tables.papers).drop("copies"))
-        table.replace_partitions(edges.withColumns({"added_loop": F.lit(False), "batch": F.lit(batch)}))
+        table.replace_partitions(
+            edges.withColumns({"added_loop": F.lit(False), "batch": F.lit(batch)})
+        )
 
     new_pairs = undirected(tables.stream("citations", options.files_per_batch)).dropDuplicates()
     follow(new_pairs, path, add_pairs, options)

@@ -1,4 +1,4 @@
-"""The graph, the features and the nine networks as dense matrices, sharing no code with the library."""
+"""The graph, the features and the nine networks as dense matrices, without any library code."""
 
 from functools import cache
 

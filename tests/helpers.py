@@ -82,7 +82,9 @@ def assert_gradients(gradients: dict, weights: dict, loss_of, tolerance: float =
     for tensor, gradient in gradients.items():
         direction = rng.normal(size=gradient.shape) / gradient.size**0.5
         above, below = (
-            loss_of(weights | {tensor: weights[tensor] + shift * direction}) for shift in (step, -step)
+            loss_of(weights | {tensor: weights[tensor] + shift * direction})
+            for shift in (step, -step)
         )
         slope = (above - below) / (2 * step)
-        assert (gradient * direction).sum() == pytest.approx(slope, tolerance, tolerance / 10), tensor
+        predicted = (gradient * direction).sum()
+        assert predicted == pytest.approx(slope, rel=tolerance, abs=tolerance / 10), tensor

@@ -1,7 +1,8 @@
 """A small data set with every kind of awkward row. All of its content is made up for the tests.
 
-Ids are sparse, negative and beyond 2**53. Most papers cite one hub, and a third of all citation rows
-are copies of a single citation. Features and links follow the class, so that networks can learn it.
+Ids are sparse, negative and beyond 2**53. Most papers cite one hub, and a third of all citation
+rows are copies of a single citation. Features and links follow the class, so that networks can
+learn it.
 """
 
 import math
@@ -82,7 +83,12 @@ def _citations(rng, ids, classes, strangers) -> list[tuple]:
         rows += [(node, alike[pick]) for pick in rng.integers(len(alike), size=rng.integers(5))]
     rows += [(node, node) for node in linked[::25]] + [(dst, src) for src, dst in rows[-200::9]]
     rows += [(ids[-1], ids[-1]), (None, hub), (hub, None), (None, None), (None, None)]
-    rows += [(strangers[0], hub), (ids[3], strangers[1]), (ids[3], strangers[1]), (strangers[0],) * 2]
+    rows += [
+        (strangers[0], hub),
+        (ids[3], strangers[1]),
+        (ids[3], strangers[1]),
+        (strangers[0],) * 2,
+    ]
     rows += [(ids[70], hub)] * (len(rows) // 2)
     return [rows[position] for position in rng.permutation(len(rows))]
 

@@ -51,7 +51,9 @@ def test_scaled_first_reduces_features_and_degrees_together(spark, odd_dir):
     data = dense(odd_dir)
     result = features.assemble_features_scaled_first(spark, odd_dir, n_components=20)
     reduced = components(np.hstack([standardize(data.x), data.degrees]), 20)
-    assert_close_up_to_sign(in_id_order(result, data.ids)["x"], np.hstack([reduced, data.emb]), 1e-5)
+    assert_close_up_to_sign(
+        in_id_order(result, data.ids)["x"], np.hstack([reduced, data.emb]), 1e-5
+    )
 
 
 def test_reduced_inputs_are_standardized_components(spark, data_dir):

@@ -92,7 +92,8 @@ def test_relation_layer_stacked(spark, data_dir):
     result = layers.relation_layer_stacked(spark, data_dir).toArrow()
     assert len(result) == 2 * len(data.ids)
     for rel in ("cite", "cite_by"):
-        found, edges = in_id_order(result.filter(pc.field("rel") == rel), data.ids), data.relations[rel]
+        found = in_id_order(result.filter(pc.field("rel") == rel), data.ids)
+        edges = data.relations[rel]
         assert (found["n_edges"] == edges.sum(axis=1)).all()
         inputs = network.inputs(data.codes("train"))
         assert_close(found["h"], network.conv(f"conv0.{rel}", edges, inputs))

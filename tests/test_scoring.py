@@ -32,7 +32,8 @@ def test_validation_hides_the_val_labels(spark, data_dir):
     judged = data.labelled("val")
     logits = DenseNetwork(data, "label_sage").logits(data.codes("train"))[judged]
     labels = data.label[judged]
-    expected = len(labels), cross_entropy(logits, labels).mean(), (logits.argmax(1) == labels).mean()
+    accuracy = (logits.argmax(axis=1) == labels).mean()
+    expected = len(labels), cross_entropy(logits, labels).mean(), accuracy
     assert_close(scoring.validate_checkpoint(spark, data_dir).first(), expected)
 
 
@@ -57,7 +58,9 @@ def test_sampled_scores_are_exact_where_no_edge_is_cut(spark, data_dir):
         ("relation_attn", {"n_layers": 1, "merge": "sum"}),
     ],
 )
-def test_other_depths_and_merges_agree_between_whole_graph_and_blocks(spark, odd_dir, model, changes):
+def test_other_depths_and_merges_agree_between_whole_graph_and_blocks(
+    spark, odd_dir, model, changes
+):
     data, tables = dense(odd_dir), Tables(spark, odd_dir)
     network = network_named(model, hidden=8, **changes)
     weights = random_weights(network, 1)
@@ -66,15 +69,20 @@ def test_other_depths_and_merges_agree_between_whole_graph_and_blocks(spark, odd
 
     whole = GraphScorer(network, graph, in_split("test")).logits(weights, nodes)
     every_edge = [len(data.ids) + 1] * network.n_layers
-    blocks = sampled_logits(network, weights, NeighborSampler(graph), nodes, targets, every_edge, 50)
+    blocks = sampled_logits(
+        network, weights, NeighborSampler(graph), nodes, targets, every_edge, 50
+    )
     ids = data.ids[data.split == "test"]
     assert_close(in_id_order(blocks, ids)["logits"], in_id_order(whole, ids)["logits"])
 
 
 def test_a_checkpoint_that_does_not_fit_is_refused(spark, small_dir, tmp_path):
     params = Tables(spark, small_dir).model_params
-    transposed = F.when(F.col("tensor") == "project.weight", F.reverse("shape")).otherwise(F.col("shape"))
+    is_projection = F.col("tensor") == "project.weight"
+    transposed = F.when(is_projection, F.reverse("shape")).otherwise(F.col("shape"))
     damaged = params.where(F.col("tensor") != "gate.bias").withColumn("shape", transposed)
     damaged.write.parquet(f"{tmp_path}/model_params.parquet")
-    with pytest.raises(ValueError, match=r"gate.bias should be \(1,\) but is absent; project.weight"):
+    with pytest.raises(
+        ValueError, match=r"gate.bias should be \(1,\) but is absent; project.weight"
+    ):
         scoring.score_plain_sage(spark, tmp_path)

@@ -1,5 +1,4 @@
 import logging
-from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +10,15 @@ from nodeprop.domain import VARIANTS
 from nodeprop.functions.labels import in_split, labelled_in
 from nodeprop.models.architectures import network_named
 from nodeprop.models.blocks import Blocks, training_loss
+from nodeprop.operators.batch_feeds import Schedule, TrainingBatches
 from nodeprop.operators.features import with_features
 from nodeprop.operators.minibatches import BatchWriter, Part, View
 from nodeprop.operators.sampling import NeighborSampler
-from nodeprop.operators.training import Learner, Schedule, TrainingBatches
+from nodeprop.operators.training import Learner
 from nodeprop.plans import monitoring, training
 from nodeprop.plans.embedding import EmbeddingOptions
 from nodeprop.plans.graph import load_graph
-from nodeprop.plans.launch import Run, TrainingOptions, launch
+from nodeprop.plans.launch import Launch, Run, TrainingOptions
 from nodeprop.sources.checkpoints import RunCheckpoints
 from nodeprop.sources.csv_files import SUBMISSION_SCHEMA, read_csv
 from nodeprop.sources.stores import logits_store
@@ -40,7 +40,7 @@ def stored_batches(spark, folder, model, schedule) -> list[list[Part]]:
     )
     writer = BatchWriter(network, NeighborSampler(load_graph(tables, network.relations)), nodes)
     batches = TrainingBatches(writer, tables.papers.where(labelled_in("train")), schedule)
-    return [list(Part.all_in(parts.toArrow())) for _, _, parts in batches]
+    return [list(Part.all_in(parts.rows.toArrow())) for _, _, parts in batches]
 
 
 @pytest.mark.parametrize("model", ["label_sage", "label_attn", "relation_conv"])
@@ -54,7 +54,9 @@ def test_parts_with_all_edges_match_the_dense_network_with_the_batch_hidden(spar
     assert len(parts) > 1
 
     in_batch = np.isin(data.ids, np.concatenate([part.seeds for part in parts]))
-    expected = DenseNetwork(data, model, weights).logits(np.where(in_batch, 1, data.codes("train")), x)
+    expected = DenseNetwork(data, model, weights).logits(
+        np.where(in_batch, 1, data.codes("train")), x
+    )
 
     def run(part, weights):
         blocks, seeds = Blocks(weights), part.seeds_in([1])
@@ -126,8 +128,9 @@ def test_other_networks_learn_to_class_held_out_papers(spark, odd_dir, model):
 def test_without_validation_val_papers_are_trained_on_too(spark, odd_dir, tmp_path):
     schedule = Schedule(epochs=1, fanouts=(3, 3, 3), validate=False)
     options = TrainingOptions(hidden=8, schedule=schedule, n_components=10)
-    (learner,) = launch(Tables(spark, odd_dir), str(tmp_path), [Run("all")], options)
-    assert sum(row["n_papers"] for row in learner.log) == dense(odd_dir).labelled("train", "val").sum()
+    (learner,) = Launch(Tables(spark, odd_dir), tmp_path, [Run("all")], options).train()
+    n_labelled = dense(odd_dir).labelled("train", "val").sum()
+    assert sum(row["n_papers"] for row in learner.log) == n_labelled
     assert RunCheckpoints(spark, tmp_path, "all").exists()
 
 
@@ -153,8 +156,7 @@ def test_a_second_launch_goes_on_from_the_checkpoint(spark, small_dir):
 
 def test_cross_validation_keeps_finished_folds(spark, odd_dir, tmp_path):
     data, options = dense(odd_dir), TrainingOptions(schedule=Schedule(epochs=11))
-    first_fold = [Run("label_sage_fold_0", fold=0)]
-    launch(Tables(spark, odd_dir), str(tmp_path), first_fold, replace(options, schedule=BRIEF.schedule))
+    Launch(Tables(spark, odd_dir), tmp_path, [Run("label_sage_fold_0", fold=0)], BRIEF).train()
     finished = {file for file in tmp_path.rglob("*") if file.is_file()}
 
     labelled = data.labelled("train", "val")
@@ -171,8 +173,10 @@ def test_a_variant_trained_beside_others_ends_as_if_trained_alone(spark, small_d
     n_judged = dense(small_dir).labelled("val").sum()
     assert found["variant"].value_counts().to_dict() == dict.fromkeys(VARIANTS, n_judged)
 
-    launch(Tables(spark, small_dir), str(tmp_path), [Run("alone", "walk_3")], BRIEF)
-    store, ids = logits_store(spark, tmp_path), dense(small_dir).ids[dense(small_dir).split == "test"]
+    Launch(Tables(spark, small_dir), tmp_path, [Run("alone", "walk_3")], BRIEF).train()
+    store, ids = logits_store(spark, tmp_path), dense(small_dir).ids[
+        dense(small_dir).split == "test"
+    ]
     alone, beside, other = (
         in_id_order(store.select(name), ids)["logits"]
         for name in ("alone", "label_sage_walk_3", "label_sage_walk_4")
@@ -198,7 +202,9 @@ def test_embed_train_submit_reuses_a_finished_embedding(spark, odd_dir, tmp_path
     assert embedded and all(map(Path.exists, embedded))
 
     data = dense(odd_dir)
-    assert {row.node_idx for row in result.collect()} == set(data.ids[np.isin(data.split, ["val", "test"])])
+    assert {row.node_idx for row in result.collect()} == set(
+        data.ids[np.isin(data.split, ["val", "test"])]
+    )
     submitted = read_csv(spark, f"{tmp_path}/submission.csv", SUBMISSION_SCHEMA)
     assert rows_of(submitted) == rows_of(result.where(in_split("test")).select("id", "label"))
 
