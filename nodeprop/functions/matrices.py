@@ -59,10 +59,11 @@ def map_vectors(vector: Column, transform: Callable[[np.ndarray], np.ndarray]) -
 
 
 def packed(vector: Column, dtype=np.float64) -> Column:
-    """An array column as packed values of `dtype`."""
+    """An array column as packed values of `dtype`; numbers beyond its range stay finite."""
+    largest = float(np.finfo(dtype).max)
 
     @F.arrow_udf("binary")
     def pack_vectors(batch: pa.Array) -> pa.Array:
-        return pack(from_arrays(batch, dtype))
+        return pack(from_arrays(batch).clip(-largest, largest).astype(dtype, copy=False))
 
     return pack_vectors(vector)

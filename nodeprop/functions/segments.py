@@ -33,9 +33,10 @@ class Segments:
 
     def sum(self, values, index=None, weights=None, dtype=None) -> np.ndarray:
         """Per owner, the sum over its rows r of `weights[r] * values[index[r]]`."""
+        values = np.ascontiguousarray(values)
         totals = np.zeros((len(self.sizes), *values.shape[1:]), dtype or values.dtype)
         for owners, rows in self.blocks:
-            gathered = values[rows if index is None else index[rows]]
+            gathered = values.take(rows if index is None else index.take(rows), axis=0)
             if weights is None:
                 totals[owners] = gathered.sum(axis=1, dtype=totals.dtype)
             else:
@@ -44,18 +45,20 @@ class Segments:
 
     def dot(self, owner_values, values, index) -> np.ndarray:
         """Per row r, the dot product of its owner's vector and `values[index[r]]`."""
+        values = np.ascontiguousarray(values)
         products = np.empty((len(self.owner), *values.shape[1:-1]), values.dtype)
         for owners, rows in self.blocks:
-            gathered = values[index[rows]]
+            gathered = values.take(index.take(rows), axis=0)
             products[rows] = np.einsum("o...d,ok...d->ok...", owner_values[owners], gathered)
         return products
 
     def softmax(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's share within its owner, and each owner's ln(sum of exp(scores))."""
+        scores = np.ascontiguousarray(scores)
         shares = np.empty_like(scores)
         log_sums = np.full((len(self.sizes), *scores.shape[1:]), -np.inf, scores.dtype)
         for owners, rows in self.blocks:
-            block = scores[rows]
+            block = scores.take(rows, axis=0)
             peak = block.max(axis=1, keepdims=True)
             powers = np.exp(block - peak)
             total = powers.sum(axis=1, keepdims=True)

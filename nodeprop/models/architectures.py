@@ -6,7 +6,7 @@ from enum import StrEnum
 
 import numpy as np
 
-from nodeprop.domain import EMBEDDING_WIDTH, FEATURE_WIDTH, N_CLASSES, RELATIONS
+from nodeprop.domain import EMBEDDING_WIDTH, FEATURE_WIDTH, HIDDEN_CODE, N_CLASSES, RELATIONS
 
 Weights = dict[str, np.ndarray]
 Shapes = dict[str, tuple[int, ...]]
@@ -125,8 +125,18 @@ class Layer:
 class Network:
     """A stack of graph layers with a dense head that gives the class scores.
 
-    With `sees_labels`, a learned vector for each node's label code is appended to its inputs (Shi
-    et al., arXiv:2009.03509); `limits_labels` keeps those vectors within length 1.
+    * `sees_labels`: a learned vector for each node's label code is appended to its inputs (Shi et
+      al., arXiv:2009.03509). `limits_labels` keeps those vectors within length 1, and `hidden_code`
+      is the code of a label that is not shown.
+    * `relations`, `heads`: a layer convolves once for each. These branches pass through a ReLU with
+      `branch_relu` and are then combined as `merge` says.
+    * `maps_input`: a dense block maps the result together with the layer's own input, in the first
+      layer including the label vector if `maps_labels`.
+    * `gated`: from the second layer on the result is added to the input, scaled by a gate or not.
+    * `relu_between`, `dropout`: applied between layers. `attention_dropout` thins an attention
+      layer's inputs and edge weights.
+    * `head_norm`, `residual_head`: the head starts with a normalization, and has two damped
+      residual blocks instead of one plain block.
     """
 
     name: str
@@ -136,6 +146,7 @@ class Network:
     n_layers: int = 2
     sees_labels: bool = True
     limits_labels: bool = True
+    hidden_code: int = HIDDEN_CODE
     relations: tuple[str, ...] = ()
     heads: int = 1
     branch_relu: bool = False

@@ -55,7 +55,7 @@ def split_heads(messages: np.ndarray, heads: int):
 
 def attention_scores(edges: LocalEdges, as_source: np.ndarray, as_target: np.ndarray):
     """Each edge's score per head, and the slope of the leaky ReLU that made it."""
-    total = as_source[edges.src] + as_target[edges.dst]
+    total = as_source.take(edges.src, axis=0) + as_target.take(edges.dst, axis=0)
     slope = np.where(total > 0, 1, ATTENTION_SLOPE).astype(total.dtype)
     return total * slope, slope
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nodeprop.domain import N_CLASSES, RELATIONS
-from nodeprop.operators.skew import fits_broadcast, lookup, repeat_rows
+from nodeprop.operators.skew import HotKeys, fits_broadcast, lookup, repeat_rows
 from nodeprop.sources.workspace import checkpoint, checkpoint_and_measure
 
 # 2**11 registers give a distinct count with a standard error of 2.3%.
@@ -67,8 +67,10 @@ def two_way_edges(citations: DataFrame, papers: DataFrame) -> DataFrame:
     return both_directions(distinct_citations(undirected(citations), papers).drop("copies"))
 
 
-def training_edges(citations: DataFrame, papers: DataFrame) -> DataFrame:
-    """`two_way_edges` plus one loop per paper; a paper that cites itself ends with two loops."""
+def training_edges(citations: DataFrame, papers: DataFrame, one_loop: bool = False) -> DataFrame:
+    """`two_way_edges` plus a loop per paper. One that cites itself has two, unless `one_loop`."""
+    if one_loop:
+        citations = citations.where(F.col("src") != F.col("dst"))
     return two_way_edges(citations, papers).unionByName(self_loops(papers))
 
 
@@ -189,13 +191,13 @@ def reach_within_two_hops(citations: DataFrame, papers: DataFrame) -> DataFrame:
     Listing the two-hop pairs takes the square of a hub's degree. Instead every paper sends a
     fixed-size HyperLogLog sketch of its neighbours along its edges.
     """
-    others = citations.where(F.col("src") != F.col("dst"))
-    edges = checkpoint(training_edges(others, papers))
+    edges = checkpoint(training_edges(citations, papers, one_loop=True))
     sketches = edges.groupBy("src").agg(F.hll_sketch_agg("dst", SKETCH_BITS).alias("sketch"))
     one_hop = F.count("*")
     two_hops = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch")), one_hop)
     return (
-        lookup(edges, sketches, ["src"])
+        HotKeys(edges, ["src"])
+        .join(edges, sketches.hint("merge"))
         .groupBy(F.col("dst").alias("node_idx"))
         .agg(one_hop.alias("one_hop"), two_hops.alias("two_hops"))
     )

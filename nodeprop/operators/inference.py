@@ -147,7 +147,7 @@ def edge_attention(
 
     pairs = checkpoint(edges.groupBy("src", "dst").agg(F.count("*").alias("copies")))
     hubs = HotKeys(pairs, ["dst"])
-    incoming = lookup(pairs, sources, ["src"])
+    incoming = lookup(pairs, sources, ["src"], profile=pairs)
     # An edge's score rises with its source's, so the top source gives the peak to subtract.
     peaks = incoming.groupBy("dst").agg(*per_head("peak", lambda k: F.max(f"source{k}")))
 

@@ -89,9 +89,9 @@ def _pool_tile(tile: pa.Table, delivered: pa.Table, pooling: Pooling) -> pa.Tabl
             raise ValueError("every end of an edge needs exactly one row among the nodes")
         weight = part["weight"] and np.frombuffer(part["weight"], np.float32)
         edges = LocalEdges(src, dst, len(rows), part["n_dst"], weight)
-        partials = np.asarray(pooling.partial(edges, messages[message_row[rows]]), np.float64)
+        partials = pooling.partial(edges, messages.take(message_row[rows], axis=0))
         destinations = delivered.select(["node_idx", "rel"]).take(rows[: edges.n_dst])
-        results.append(destinations.append_column("message", pack(partials)))
+        results.append(destinations.append_column("message", pack(np.asarray(partials, float))))
     return pa.concat_tables(results, promote_options="default")
 
 
@@ -146,11 +146,11 @@ class TiledGraph:
         self._n_relations = graph.n_relations
         self._n_tiles = _count_tiles(graph, message_bytes)
         hubs = _find_hubs(graph, self._n_tiles)
-        self._has_split_hubs, self._has_targets = hubs is not None, targets is not None
+        self._has_split_hubs = hubs is not None
 
         edges, piece = graph.edges.withColumn("rel", relation_number(graph.relations)), F.lit(0)
         if self._has_split_hubs:
-            edges = lookup(edges, hubs, ["dst"], "left")
+            edges = lookup(edges, hubs, ["dst"], "left", profile=graph.edges)
             piece = F.pmod(F.xxhash64("src"), F.coalesce("pieces", F.lit(1)))
         homeward = graph.nodes.select(
             self._tile_of("node_idx").alias("tile"),
@@ -164,12 +164,10 @@ class TiledGraph:
 
         indexed = self._by_tile(placed).applyInArrow(_index_tile, _TILE_SCHEMA)
         tiles, size = checkpoint_and_measure(indexed, n_routes=F.sum(F.size("nodes")))
-        self._tiles = tiles.where(F.col("rel") != _OWN).withColumn("n_nodes", F.size("nodes"))
-        self._routes = tiles.select(
-            "tile", "rel", "to_targets", F.posexplode("nodes").alias("slot", "node_idx")
-        )
-        if fits_broadcast(self._routes, (size["n_routes"] or 0) * _ROUTE_BYTES):
-            self._routes = F.broadcast(self._routes)
+        small_routes = fits_broadcast(tiles, (size["n_routes"] or 0) * _ROUTE_BYTES)
+        self._to_all = self._to_targets = self._scope(tiles.where("NOT to_targets"), small_routes)
+        if targets is not None:
+            self._to_targets = self._scope(tiles.where("to_targets"), small_routes)
 
     def exchange(
         self,
@@ -185,7 +183,7 @@ class TiledGraph:
         other columns are handed to `update`, which returns the columns of `schema`.
         """
         n_relations = self._n_relations
-        in_scope = F.col("to_targets") == (to_targets and self._has_targets)
+        routes, edges = self._to_targets if to_targets else self._to_all
         size = f"int(length(message) div {n_relations})"
         # Only a node's own row carries its columns. Null arrays would be slow to convert to Arrow.
         blanks = {
@@ -193,8 +191,7 @@ class TiledGraph:
             for name, kind in nodes.dtypes
             if name not in ("node_idx", "message")
         }
-        routed = self._routes.where(in_scope).join(nodes.hint("merge"), "node_idx")
-        delivered = routed.selectExpr(
+        delivered = routes.join(nodes, "node_idx").selectExpr(
             "tile",
             "slot",
             "node_idx",
@@ -202,8 +199,7 @@ class TiledGraph:
             f"if(rel = {_OWN}, null, substring(message, rel * {size} + 1, {size})) AS message",
             *(f"if(rel = {_OWN}, {name}, {blank}) AS {name}" for name, blank in blanks.items()),
         )
-        edges = self._tiles.where(in_scope).drop("nodes")
-        tiles = self._by_tile(edges).cogroup(self._by_tile(delivered))
+        tiles = edges.cogroup(self._by_tile(delivered))
 
         def pool(tile, rows):
             return _pool_tile(tile, rows.drop_columns("tile"), pooling)
@@ -218,6 +214,13 @@ class TiledGraph:
         at_home = partials.withColumn("tile", self._tile_of("node_idx"))
         return self._by_tile(at_home).applyInArrow(finish, schema)
 
+    def _scope(self, tiles: DataFrame, small_routes: bool) -> tuple[DataFrame, GroupedData]:
+        """The routes that tell each node which of `tiles` need it, and the tiles' edges."""
+        routes = tiles.select("tile", "rel", F.posexplode("nodes").alias("slot", "node_idx"))
+        edges = tiles.where(F.col("rel") != _OWN).withColumn("n_nodes", F.size("nodes"))
+        strategy = "broadcast" if small_routes else "merge"
+        return routes.hint(strategy), self._by_tile(edges.drop("nodes"))
+
     def _tile_of(self, node: str, piece: Column | int = 0) -> Column:
         home = F.pmod(F.xxhash64(node), F.lit(self._n_tiles))
         return ((home + piece) % self._n_tiles).cast("int")

@@ -78,6 +78,7 @@ class NeighborSampler:
         def plan(batches):
             return (_plan_fetches(batch, fanout) for batch in batches)
 
+        # Even a hub is requested only once per part of a batch, so these joins have no hot key.
         sized = requests.join(self._degrees, "dst")
         kept = sized.drop("degree").schema
         drawing = sized.withColumn(
@@ -109,11 +110,11 @@ class NeighborSampler:
 
     def affected_nodes(self, fanouts: Sequence[int]) -> DataFrame:
         """The nodes, as node_idx, from whose `blocks` some edge would be left out."""
-        affected = None
+        edges, affected = self.graph.edges, None
         for fanout in fanouts:
             cut = self._degrees.where(F.col("degree") > fanout).select("dst")
             if affected is not None:
-                hearing = lookup(self.graph.edges, affected.toDF("src"), ["src"], "left_semi")
+                hearing = lookup(edges, affected.toDF("src"), ["src"], "left_semi", profile=edges)
                 cut = cut.union(affected).union(hearing.select("dst"))
             affected = cut.distinct()
         return affected.toDF("node_idx")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from nodeprop.functions.integers import ceil_div
 from nodeprop.session import cores, hot_key_rows, shuffle_partitions
+from nodeprop.sources.workspace import checkpoint
 
 # At most this many keys are split, so their list can be broadcast. Any other key holds less than
 # 1 / MAX_HOT_KEYS of the rows and is joined as usual.
@@ -65,12 +66,15 @@ def lookup(
 ) -> DataFrame:
     """Join skewed `facts` with a `dimension` that has one row per key.
 
-    A small dimension is broadcast. Otherwise hot keys are counted and salted; `profile` can name a
-    cheaper table with the same skew to count them in. `how` is inner, left, left_semi or left_anti.
+    A small dimension is broadcast. Otherwise hot keys are counted and salted. They are counted in
+    `profile`, a table with the same skew that is cheap to read; without one, `facts` is stored
+    first so as not to be computed twice. `how` is inner, left, left_semi or left_anti.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    return HotKeys(facts if profile is None else profile, keys).join(facts, dimension, how)
+    if profile is None:
+        facts = profile = checkpoint(facts)
+    return HotKeys(profile, keys).join(facts, dimension, how)
 
 
 def group_evenly(rows: DataFrame, number: str, n_groups: int) -> GroupedData:

@@ -10,6 +10,7 @@ from nodeprop.functions.labels import in_split, is_labelled
 from nodeprop.functions.vectors import is_usable
 from nodeprop.operators.scores import external_ids
 from nodeprop.operators.skew import lookup, repeat_rows
+from nodeprop.sources.workspace import checkpoint
 
 CITATION_PROBLEMS = ("null_end", "unknown_paper")
 LABEL_PROBLEMS = ("unlabelled",)
@@ -18,16 +19,16 @@ ID_PROBLEMS = ("missing", "ambiguous")
 
 
 def citation_cases(citations: DataFrame, papers: DataFrame) -> DataFrame:
-    pairs = citations.groupBy("src", "dst").agg(F.count("*").alias("copies"))
     has_null_end = F.col("src").isNull() | F.col("dst").isNull()
-    checked = complete = pairs.where(~has_null_end)
+    complete = citations.where(~has_null_end)
+    pairs = complete.groupBy("src", "dst").agg(F.count("*").alias("copies"))
     for end in ("src", "dst"):
         ids = papers.select(F.col("node_idx").alias(end), F.lit(True).alias(f"known_{end}"))
-        checked = lookup(checked, ids, [end], "left", profile=complete)
-    unknown = checked.where(F.col("known_src").isNull() | F.col("known_dst").isNull())
-    bad = pairs.where(has_null_end).unionByName(unknown.select(*pairs.columns))
+        pairs = lookup(pairs, ids, [end], "left", profile=complete)
+    unknown = checkpoint(pairs.where(F.col("known_src").isNull() | F.col("known_dst").isNull()))
+    bad = citations.where(has_null_end).union(repeat_rows(unknown, "copies").select("src", "dst"))
     problem = F.when(has_null_end, "null_end").otherwise("unknown_paper")
-    return repeat_rows(bad, "copies").select(problem.alias("problem"), "src", "dst")
+    return bad.select(problem.alias("problem"), "src", "dst")
 
 
 def label_cases(papers: DataFrame) -> DataFrame:

@@ -93,11 +93,17 @@ def _as_floats(assembled: DataFrame) -> DataFrame:
 
 
 def assemble_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, variant: str = VARIANTS[0]
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    variant: str | None = VARIANTS[0],
 ) -> DataFrame:
-    """Store every paper's inputs (scaled features and embedding, degrees), label and masks."""
+    """Store every paper's inputs (scaled features and embedding, degrees), label and masks.
+
+    Without a `variant` there is no embedding.
+    """
     sizes, graph_size = Observation(), Observation()
-    parts = input_parts(Tables(spark, data_dir), [variant])
+    parts = input_parts(Tables(spark, data_dir), [variant] if variant else [])
     parts = parts.observe(graph_size, F.sum("out_deg").alias("citations"))
     masks = mask_columns()
     assembled = _as_floats(features.assemble(parts)).select(

@@ -9,7 +9,7 @@ latest AS (
     FROM run_logits WHERE {usable("logits", 23)}
     QUALIFY row_number() OVER (PARTITION BY run_name, node_idx ORDER BY written_at DESC) = 1
 ),
-judged AS (SELECT * FROM latest JOIN papers USING (node_idx) WHERE {labelled_in("val")}),
+graded AS (SELECT * FROM latest JOIN papers USING (node_idx) WHERE {labelled_in("val")}),
 tested AS (SELECT latest.* FROM latest JOIN papers USING (node_idx) WHERE split = 'test')"""
 
 PREDICTED_CLASSES = f"""
@@ -18,7 +18,7 @@ WITH {LATEST} SELECT run_name, node_idx, predicted, chr(65 + predicted) AS lette
 
 VALIDATION_METRICS = f"""
 WITH {LATEST},
-peaked AS (SELECT *, list_max(logits)::DOUBLE AS peak FROM judged),
+peaked AS (SELECT *, list_max(logits)::DOUBLE AS peak FROM graded),
 measured AS (
     SELECT run_name, predicted = label AS is_correct,
         ln(list_sum(list_transform(logits, lambda logit: exp(logit - peak))))
@@ -35,7 +35,7 @@ BATCH_ACCURACY = f"""
 WITH {LATEST},
 batched AS (
     SELECT *, (row_number() OVER (PARTITION BY run_name ORDER BY node_idx) - 1) // 32 AS batch_id
-    FROM judged
+    FROM graded
 )
 SELECT run_name, batch_id, count(*) AS n_papers, avg((predicted = label)::INT) AS accuracy
 FROM batched GROUP BY run_name, batch_id
@@ -43,7 +43,7 @@ FROM batched GROUP BY run_name, batch_id
 
 CONFUSION_COUNTS = f"""
 WITH {LATEST},
-counts AS (SELECT run_name, label, predicted AS guess, count(*) AS n FROM judged GROUP BY ALL)
+counts AS (SELECT run_name, label, predicted AS guess, count(*) AS n FROM graded GROUP BY ALL)
 SELECT run_name, chr(65 + label) AS actual, chr(65 + guess) AS predicted, n,
     n / sum(n) OVER (PARTITION BY run_name, label) AS share
 FROM counts
@@ -58,7 +58,7 @@ bands AS (
     FROM training GROUP BY dst
 )
 SELECT run_name, band, count(*) AS n_papers, avg((predicted = label)::INT) AS accuracy
-FROM judged JOIN bands USING (node_idx) GROUP BY run_name, band
+FROM graded JOIN bands USING (node_idx) GROUP BY run_name, band
 """
 
 ENSEMBLE = f"""

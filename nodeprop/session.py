@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.nodeprop.hotKeyRows"
 TASK_BYTES = "spark.nodeprop.taskBytes"
 
-# Iterative jobs run many small plans that repeat, and leave many checkpoints behind.
+# Iterative jobs run many small plans that repeat, and leave many checkpoints behind. The streams'
+# state has no watermark and can outgrow the heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.ui.retainedExecutions": "20",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

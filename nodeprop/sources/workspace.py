@@ -1,5 +1,6 @@
 """Intermediate results in the shared folder, where they outlive the loss of an executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from nodeprop.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -27,7 +30,9 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     if out_dir:
         return str(out_dir).rstrip("/")
     root = Folder(spark, shared_root(spark))
-    return root.child(root.add_folder("output"))
+    path = root.child(root.add_folder("output"))
+    logger.info("writing to %s", path)
+    return path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ def test_scores_match_the_dense_network_and_are_stored(spark, data_dir, tmp_path
 
 def test_validation_hides_the_val_labels(spark, data_dir):
     data = dense(data_dir)
-    judged = data.labelled("val")
-    logits = DenseNetwork(data, "label_sage").logits(data.codes("train"))[judged]
-    labels = data.label[judged]
+    graded = data.labelled("val")
+    logits = DenseNetwork(data, "label_sage").logits(data.codes("train"))[graded]
+    labels = data.label[graded]
     accuracy = (logits.argmax(axis=1) == labels).mean()
     expected = len(labels), cross_entropy(logits, labels).mean(), accuracy
     assert_close(scoring.validate_checkpoint(spark, data_dir).first(), expected)

@@ -93,7 +93,7 @@ def test_a_learner_keeps_the_latest_best_weights_and_stops_after_ten_worse(spark
     for epoch, n_correct in enumerate([5, 4, 5, *[3] * 10]):
         assert not learner.has_stopped
         learner.weights = network.fresh_weights(epoch)
-        learner.judge(epoch, {"n_papers": 10, "n_correct": n_correct, "loss": 1.0})
+        learner.keep_if_best(epoch, {"n_papers": 10, "n_correct": n_correct, "loss": 1.0})
     assert learner.has_stopped
     np.testing.assert_equal(learner.concluded().weights, network.fresh_weights(2))
 
@@ -127,7 +127,7 @@ def test_other_networks_learn_to_class_held_out_papers(spark, odd_dir, model):
 
 def test_without_validation_val_papers_are_trained_on_too(spark, odd_dir, tmp_path):
     schedule = Schedule(epochs=1, fanouts=(3, 3, 3), validate=False)
-    options = TrainingOptions(hidden=8, schedule=schedule, n_components=10)
+    options = TrainingOptions(hidden=8, schedule=schedule, n_components=10, hidden_code=0)
     (learner,) = Launch(Tables(spark, odd_dir), tmp_path, [Run("all")], options).train()
     n_labelled = dense(odd_dir).labelled("train", "val").sum()
     assert sum(row["n_papers"] for row in learner.log) == n_labelled
@@ -170,8 +170,8 @@ def test_cross_validation_keeps_finished_folds(spark, odd_dir, tmp_path):
 
 def test_a_variant_trained_beside_others_ends_as_if_trained_alone(spark, small_dir, tmp_path):
     found = training.compare_embedding_variants(spark, small_dir, tmp_path, BRIEF).toPandas()
-    n_judged = dense(small_dir).labelled("val").sum()
-    assert found["variant"].value_counts().to_dict() == dict.fromkeys(VARIANTS, n_judged)
+    n_labelled = dense(small_dir).labelled("val").sum()
+    assert found["variant"].value_counts().to_dict() == dict.fromkeys(VARIANTS, n_labelled)
 
     Launch(Tables(spark, small_dir), tmp_path, [Run("alone", "walk_3")], BRIEF).train()
     store, ids = logits_store(spark, tmp_path), dense(small_dir).ids[
