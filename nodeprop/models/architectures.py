@@ -166,6 +166,11 @@ class Network:
         if min(self.n_inputs, self.hidden, self.n_layers, self.heads) < 1:
             raise ValueError("inputs, hidden width, layers and heads must be positive")
 
+    @property
+    def n_relations(self) -> int:
+        """A graph without relations counts as a single one."""
+        return max(len(self.relations), 1)
+
     def layers(self) -> list[Layer]:
         layers = []
         n_in = self.n_inputs + (LABEL_WIDTH if self.sees_labels else 0)
@@ -174,7 +179,7 @@ class Network:
             # Heads that are otherwise concatenated are averaged at the end, which narrows the
             # output.
             narrows = is_last and self.merge == "concat" and not self.relations
-            side_by_side = len(self.relations) if self.merge == "concat" and self.relations else 1
+            side_by_side = self.n_relations if self.merge == "concat" else 1
             n_mapped = n_in if index or self.maps_labels else self.n_inputs
             residual = index > 0 and not narrows
             layer = Layer(

@@ -42,6 +42,20 @@ def residual(step: Step, factor: float) -> Step:
     return run
 
 
+def choose_rows(rows: np.ndarray) -> Step:
+    """Go on with only some nodes; the others get no gradient."""
+
+    def run(h):
+        def back(d):
+            d_h = np.zeros_like(h)
+            d_h[rows] = d
+            return d_h
+
+        return h[rows], back
+
+    return run
+
+
 def sigmoid(t: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * t)
 

@@ -1,8 +1,7 @@
 """Apply a network to a whole graph, layer by layer and without sampling.
 
 `nodes` has one row per paper with node_idx, the input vector `x` and, for networks that see labels,
-the label `code`. Vectors are projected before they are sent, so only hidden-width rows are
-shuffled.
+the label `code`. Vectors are projected before they are sent, so only narrow rows are shuffled.
 """
 
 from collections.abc import Callable
@@ -10,26 +9,15 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from nodeprop.functions.matrices import from_arrays, map_vectors, pack, to_arrays, unpack
+from nodeprop.functions.matrices import from_arrays, pack, to_arrays, unpack
 from nodeprop.functions.vectors import no_numbers
 from nodeprop.models.architectures import Conv, Layer, Network, Weights
 from nodeprop.models.blocks import Blocks
-from nodeprop.models.layers import (
-    ATTENTION_SLOPE,
-    branch_outputs,
-    head,
-    label_vectors,
-    message,
-    own_terms,
-    update,
-)
+from nodeprop.models.layers import branch_outputs, head, label_vectors, message, own_terms, update
 from nodeprop.operators.graph import Graph
 from nodeprop.operators.messages import TiledGraph
 from nodeprop.operators.pooling import pooling_of
-from nodeprop.operators.skew import HotKeys, lookup
-from nodeprop.sources.workspace import checkpoint
 
 _SENDER = "message binary, own binary, out_edges array<bigint>"
 
@@ -117,50 +105,3 @@ class GraphScorer:
         return self._tiled.exchange(
             self._senders(weights, nodes), pooling_of(layer), describe, schema
         )
-
-
-def edge_attention(
-    network: Network, weights: Weights, nodes: DataFrame, edges: DataFrame
-) -> DataFrame:
-    """(head, src, dst, attention) in the first layer of a network without labels or relations.
-
-    Equal edges are added up.
-    """
-    layer = network.layers()[0]
-    heads = range(layer.heads)
-
-    def both_scores(x):
-        return message(Blocks(weights), layer, "conv0")(x)[0][:, layer.pooled_width :]
-
-    def per_head(name: str, value: Callable) -> list:
-        return [value(number).alias(f"{name}{number}") for number in heads]
-
-    def leaky(total):
-        return F.greatest(total, ATTENTION_SLOPE * total)
-
-    scores = checkpoint(nodes.select("node_idx", map_vectors(F.col("x"), both_scores).alias("s")))
-    node, score = F.col("node_idx"), F.col("s")
-    sources = scores.select(node.alias("src"), *per_head("source", lambda k: score[k]))
-    targets = scores.select(
-        node.alias("dst"), *per_head("target", lambda k: score[layer.heads + k])
-    )
-
-    pairs = checkpoint(edges.groupBy("src", "dst").agg(F.count("*").alias("copies")))
-    hubs = HotKeys(pairs, ["dst"])
-    incoming = lookup(pairs, sources, ["src"], profile=pairs)
-    # An edge's score rises with its source's, so the top source gives the peak to subtract.
-    peaks = incoming.groupBy("dst").agg(*per_head("peak", lambda k: F.max(f"source{k}")))
-
-    def power(k: int):
-        target = F.col(f"target{k}")
-        below_peak = leaky(F.col(f"source{k}") + target) - leaky(F.col(f"peak{k}") + target)
-        return F.col("copies") * F.exp(below_peak)
-
-    scored = hubs.join(incoming, peaks.join(targets, "dst"))
-    powers = scored.select("src", "dst", *per_head("power", power))
-    totals = powers.groupBy("dst").agg(*per_head("total", lambda k: F.sum(f"power{k}")))
-    shares = F.array(*(F.col(f"power{k}") / F.col(f"total{k}") for k in heads))
-    attended = hubs.join(powers, totals).select(
-        "src", "dst", F.posexplode(shares).alias("head", "attention")
-    )
-    return attended.select("head", "src", "dst", "attention")

@@ -44,7 +44,8 @@ def running_totals(
         name: F.col(f"_before_{name}") + F.sum(amount).over(within)
         for name, amount in amounts.items()
     }
-    totalled = bucketed.join(offsets, keys).withColumns(totals)
+    # The window needs this shuffle anyway, so a broadcast of either side would gain nothing.
+    totalled = bucketed.join(offsets.hint("shuffle_hash"), keys).withColumns(totals)
     return totalled.drop("_bucket", *(f"_before_{name}" for name in amounts))
 
 
@@ -92,9 +93,8 @@ def number_within(rows: DataFrame, keys: list[str], size_bound: float = math.inf
     piece = [*keys, "_bucket"]
     salted = hot.salt(rows).withColumnRenamed("_salt", "_bucket")
     n_rows = F.sum("count").over(Window.partitionBy(*keys)).alias("n_rows")
-    offsets = salted.groupBy(*piece).count().select(
-        *piece, _before("count", keys).alias("_offset"), n_rows
-    )
+    sizes = salted.groupBy(*piece).count()
+    offsets = sizes.select(*piece, _before("count", keys).alias("_offset"), n_rows)
     in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(*order)) - 1
-    position = F.col("_offset") + in_piece
-    return salted.join(offsets, piece).select(*rows.columns, position.alias("position"), "n_rows")
+    position = (F.col("_offset") + in_piece).alias("position")
+    return salted.join(offsets.hint("merge"), piece).select(*rows.columns, position, "n_rows")

@@ -5,9 +5,9 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from nodeprop.models.architectures import network_named
+from nodeprop.operators.attention import edge_attention
 from nodeprop.operators.features import with_features
 from nodeprop.operators.graph import training_edges
-from nodeprop.operators.inference import edge_attention
 from nodeprop.plans import layers
 from nodeprop.sources.tables import Tables
 from tests.brute_force import DenseNetwork, dense, relu, standardize
