@@ -7,6 +7,7 @@ bucket is counted through on its own and shifted by the total of the buckets bef
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +18,7 @@ from nodeprop.sources.workspace import checkpoint
 
 
 def _before(total: str, groups: Sequence[str]) -> Column:
-    """The sum of `total` over the group's earlier buckets.
-
-    This window sees one row per bucket, so it is small even when there are no groups.
-    """
+    """In a table with one row per bucket, the sum of `total` over the group's earlier buckets."""
     earlier = Window.partitionBy(*groups).orderBy("_bucket")
     so_far = F.sum(total).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return F.coalesce(so_far, F.lit(0))
@@ -56,24 +54,21 @@ def number_sorted(rows: DataFrame, order: Sequence[str], groups: Sequence[str] =
     placed = {"_bucket": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     ranked = checkpoint(ranges.withColumns(placed))
     keys = [*groups, "_bucket"]
-    sizes = ranked.groupBy(*keys).agg(F.count("*").alias("n"), F.min("_row").alias("first_row"))
-    offsets = sizes.select(*keys, (_before("n", groups) - F.col("first_row")).alias("_offset"))
-    # The offsets have at most one row per partition and one more per group.
+    counted = ranked.groupBy(*keys).agg(F.count("*").alias("n"), F.min("_row").alias("first_row"))
+    # This has at most one row per partition and one more per group.
+    sizes = counted.toArrow().sort_by("first_row")
+    table = sizes.to_pandas()
+    up_to_here = (table.groupby(list(groups)) if groups else table)["n"].cumsum()
+    offset = pa.array(up_to_here - table["n"] - table["first_row"], pa.int64())
+    offsets = rows.sparkSession.createDataFrame(sizes.select(keys).append_column("_offset", offset))
     shifted = ranked.join(F.broadcast(offsets), keys)
     return shifted.select(*rows.columns, (F.col("_row") + F.col("_offset")).alias("position"))
 
 
-def number_shuffled(
-    rows: DataFrame, draw: Column, groups: Sequence[str] = (), strata: Column | None = None
-) -> DataFrame:
-    """Add `position`, from 0 within the group, in the random order given by `draw_bits` values.
-
-    With `strata`, a small integer, the strata follow one another and each is shuffled in itself.
-    """
+def number_shuffled(rows: DataFrame, draw: Column, groups: Sequence[str]) -> DataFrame:
+    """Add `position`, from 0 within the group, in the random order given by `draw_bits` values."""
     bucket_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
     bucket = F.shiftright(draw, DRAW_BITS - bucket_bits)
-    if strata is not None:
-        bucket = F.shiftleft(strata.cast("long"), bucket_bits) + bucket
     counted = running_totals(rows, groups, bucket, [draw, *rows.columns], position=F.lit(1))
     return counted.withColumn("position", F.col("position") - 1)
 

@@ -1,6 +1,7 @@
 """Masks, folds, batches and replica slices of the papers."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ def assign_folds(labelled: DataFrame, n_folds: int = N_FOLDS, seed: int = FOLD_S
 
     The classes are lined up one after another, each shuffled, and dealt to the folds like cards.
     """
-    dealt = number_shuffled(labelled, draw_bits("fold", seed, "node_idx"), strata=F.col("label"))
-    return dealt.withColumn("fold", (F.col("position") % n_folds).cast("int")).drop("position")
+    sizes = dict(labelled.groupBy("label").count().collect())
+    earlier = list(accumulate((sizes.get(label, 0) for label in range(N_CLASSES)), initial=0))
+    dealt = number_shuffled(labelled, draw_bits("fold", seed, "node_idx"), ["label"])
+    fold = (F.lit(earlier)[F.col("label")] + F.col("position")) % n_folds
+    return dealt.withColumn("fold", fold.cast("int")).select(*labelled.columns, "fold")
 
 
 def _cut(numbered: DataFrame, batch_size: Column | int) -> DataFrame:

@@ -14,7 +14,7 @@ TASK_BYTES = "spark.nodeprop.taskBytes"
 # state has no watermark and can outgrow the heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.cache.maxEntries": "500",
     "spark.sql.ui.retainedExecutions": "20",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
