@@ -26,11 +26,14 @@ def fits_broadcast(rows: DataFrame, n_bytes: int | None = None) -> bool:
 
 
 class HotKeys:
-    """The keys that hold too many of a table's rows, and into how many pieces each is cut."""
+    """The keys that hold too many of a table's rows, and into how many pieces each is cut.
 
-    def __init__(self, rows: DataFrame, keys: list[str]):
+    If the table is `counted` already, `rows` has one row per key, with the column `count`.
+    """
+
+    def __init__(self, rows: DataFrame, keys: list[str], counted: bool = False):
         limit = hot_key_rows(rows.sparkSession)
-        counts = rows.groupBy(*keys).count().where(F.col("count") > limit)
+        counts = (rows if counted else rows.groupBy(*keys).count()).where(F.col("count") > limit)
         pieces = F.least(ceil_div(F.col("count"), limit), F.lit(MAX_PIECES))
         largest = counts.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
         self.keys = keys
@@ -44,12 +47,16 @@ class HotKeys:
         piece = F.when(F.col("_pieces") > 1, F.pmod(F.xxhash64(*rows.columns), "_pieces"))
         return self._with_pieces(rows).withColumn("_salt", piece.otherwise(0)).drop("_pieces")
 
+    def copy_to_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add `_salt`, repeating the rows of a hot key once for each of its pieces."""
+        every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
+        return self._with_pieces(rows).withColumn("_salt", every_piece).drop("_pieces")
+
     def join(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, copying the dimension's row of a hot key to each of its pieces."""
         if not self:
             return facts.join(dimension, self.keys, how)
-        every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
-        copies = self._with_pieces(dimension).withColumn("_salt", every_piece).drop("_pieces")
+        copies = self.copy_to_pieces(dimension)
         return self.salt(facts).join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:

@@ -2,17 +2,26 @@
 
 import logging
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from nodeprop.session import shuffle_partitions
 from nodeprop.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Rows may hold megabytes of packed arrays, so a row group's size is checked from its first row on.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(32 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may go without naming one."""
@@ -50,13 +59,38 @@ def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFra
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
-def temporary_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: its size is known and its columns are read one by one."""
-    root = Folder(rows.sparkSession, shared_root(rows.sparkSession))
+def _table_path(spark: SparkSession) -> str:
+    root = Folder(spark, shared_root(spark))
     name = root.add_folder("table")
     root.remove(name, at_exit=True)
-    rows.write.mode("append").parquet(root.child(name), compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(root.child(name))
+    return root.child(name)
+
+
+def temporary_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: its size is known and its columns are read one by one."""
+    path = _table_path(rows.sparkSession)
+    rows.write.mode("append").options(**PARQUET_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def bucketed_table(rows: DataFrame, keys: list[str], gather: bool = True) -> DataFrame:
+    """A `temporary_table` that joins and groupings on `keys` read without shuffling it again.
+
+    Every task writes a file for each bucket that it holds rows of, so the rows are first gathered
+    by bucket. Turn `gather` off if each task holds only a few keys anyway.
+    """
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    n_buckets = min(shuffle_partitions(spark), most)
+    placed = rows.repartition(n_buckets, *keys) if gather else rows
+    name = f"nodeprop_{uuid.uuid4().hex}"
+    writer = placed.write.format("parquet").options(path=_table_path(spark), **PARQUET_OPTIONS)
+    writer.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name)
+    try:
+        # The DataFrame remembers files and buckets, so the catalog need not.
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
