@@ -65,7 +65,7 @@ def unpack_arrays(packed: bytes) -> dict[str, np.ndarray]:
 
 def compress(numbers: np.ndarray, dtype=np.int32) -> bytes:
     """Small integers in little space: their first bytes, then their second bytes, and so on."""
-    planes = numbers.astype(dtype).view(np.uint8).reshape(-1, np.dtype(dtype).itemsize).T
+    planes = np.asarray(numbers, dtype).view(np.uint8).reshape(-1, np.dtype(dtype).itemsize).T
     return zstandard.compress(planes.tobytes(), 1)
 
 
@@ -105,5 +105,5 @@ def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
     """The reverse of `string_bytes`."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -44,11 +44,13 @@ from nodeprop.llm.pretokens import SPLIT_PATTERN, cut_into_chunks
 from nodeprop.session import shuffle_partitions
 from nodeprop.sources.workspace import bucketed_table
 
+BLOCK_BYTES = 16 * 2**20
 MAX_VOCABULARY = 2**20
 # A bucket with more distinct words merges some of them again rather than run out of memory.
 REMEMBERED_WORDS = 2**20
 _ROWS_AT_ONCE = 512
 
+_ENCODED = "doc_id long, ids array<int>"
 _BLOCKS = """
     doc_ids array<long>, n_positions binary, positions binary, word_buckets binary,
     requests array<struct<bucket: int, lengths: binary, letters: binary>>
@@ -73,6 +75,10 @@ class Vocabulary:
         lines = (line.split() for line in content.splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
+    def token_bytes(self) -> pa.RecordBatch:
+        ids = pa.array(self.ranks.values(), pa.int32())
+        return pa.record_batch({"id": ids, "bytes": list(self.ranks)})
+
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge the adjacent parts of lowest rank, leftmost first, in O(n log n) for n bytes."""
@@ -98,7 +104,7 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 2**24
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Per row of `docs`: doc_id, and `ids`, the tokens of its whole text.
 
@@ -106,6 +112,46 @@ def encode_documents(
     and repeated doc_ids pass through. Other columns are ignored. Bytes that are not UTF-8 count as
     U+FFFD. `block_bytes` bounds a task's memory and does not change the result.
     """
+    reunited = _blocks_with_ids(docs, vocabulary, block_bytes)
+    return reunited.applyInArrow(
+        lambda block, answers: pa.Table.from_batches(_reassemble(block, answers)), _ENCODED
+    )
+
+
+def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add or replace `decoded`, the bytes that the column `ids` stands for.
+
+    The table of tokens and their bytes is broadcast and hash-joined with each batch's ids, so
+    nothing is shuffled and the order stays. Null arrays, null ids and unknown ids give no bytes.
+    """
+    tokens = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
+
+    @F.arrow_udf("binary")
+    def decode(ids: pa.Array) -> pa.Array:
+        slices = (ids.slice(start, _ROWS_AT_ONCE) for start in range(0, len(ids), _ROWS_AT_ONCE))
+        return pa.concat_arrays([_join_bytes(some, tokens.value) for some in slices])
+
+    return encoded.withColumn("decoded", decode("ids"))
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """`decode_documents` of `encode_documents`, but the ids need not enter Python a second time."""
+    tokens = docs.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
+
+    def reassemble_and_decode(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(
+            rows.append_column("decoded", _join_bytes(rows["ids"], tokens.value))
+            for rows in _reassemble(block, answers)
+        )
+
+    reunited = _blocks_with_ids(docs, vocabulary, block_bytes)
+    return reunited.applyInArrow(reassemble_and_decode, f"{_ENCODED}, decoded binary")
+
+
+def _blocks_with_ids(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int):
+    """Each exploded block, cogrouped with the ids of its words."""
     spark = docs.sparkSession
     n_buckets = shuffle_partitions(spark)
     explode = partial(_explode_blocks, n_buckets=n_buckets, block_bytes=block_bytes)
@@ -118,13 +164,14 @@ def encode_documents(
         partial(_encode_words, ranks=spark.sparkContext.broadcast(vocabulary.ranks)),
         "block long, bucket int, lengths binary, ids binary",
     )
-    reunited = blocks.drop("requests").groupBy("block").cogroup(answers.groupBy("block"))
-    return reunited.applyInArrow(_reassemble, "doc_id long, ids array<int>")
+    return blocks.drop("requests").groupBy("block").cogroup(answers.groupBy("block"))
 
 
 def _explode_blocks(batches: Batches, n_buckets: int, block_bytes: int) -> Batches:
     for block in text_blocks(batches, block_bytes):
         words, positions = _pretokenize(block["text"])
+        # Workers are reused, and would otherwise keep the hash tables' memory for later stages.
+        pa.default_memory_pool().release_unused()
         hashes = map(xxhash.xxh32_intdigest, python_values(words))
         buckets = np.fromiter(hashes, np.int64) % n_buckets
         order = np.argsort(buckets, kind="stable")
@@ -151,10 +198,16 @@ def _explode_blocks(batches: Batches, n_buckets: int, block_bytes: int) -> Batch
 def _pretokenize(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     """The distinct pre-tokens, and per text the number of the one at each position."""
     chunks, first_chunks = cut_into_chunks(texts)
-    split = regex.compile(SPLIT_PATTERN).findall
-    pieces = [split(chunk.decode(errors="replace")) for chunk in python_values(chunks.dictionary)]
-    words = pa.array(chain.from_iterable(pieces), pa.binary()).dictionary_encode()
-    of_chunk = list_array(offsets_of(np.fromiter(map(len, pieces), np.int64)), words.indices)
+    find_words, n_words = regex.compile(SPLIT_PATTERN).findall, []
+
+    def split(chunk: bytes) -> list[str]:
+        found = find_words(chunk.decode(errors="replace"))
+        n_words.append(len(found))
+        return found
+
+    pieces = chain.from_iterable(map(split, python_values(chunks.dictionary)))
+    words = pa.array(pieces, pa.binary()).dictionary_encode()
+    of_chunk = list_array(offsets_of(n_words), words.indices)
     return words.dictionary, concatenate_runs(of_chunk.take(chunks.indices), first_chunks)
 
 
@@ -178,38 +231,21 @@ def _encode_words(batches: Batches, ranks: Broadcast) -> Batches:
         )
 
 
-def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+def _reassemble(block: pa.Table, answers: pa.Table) -> Batches:
     def numbers(table: pa.Table, column: str) -> np.ndarray:
         return np.concatenate([np.empty(0, np.int32), *map(expand, table[column].to_pylist())])
 
     answers = answers.sort_by("bucket")
     as_sent = list_array(offsets_of(numbers(answers, "lengths")), numbers(answers, "ids"))
     of_word = as_sent.take(np.argsort(np.argsort(numbers(block, "word_buckets"), kind="stable")))
-    by_position = of_word.take(numbers(block, "positions"))
-    ids = concatenate_runs(by_position, offsets_of(numbers(block, "n_positions")))
-    documents = pa.table({"doc_id": block["doc_ids"][0].values, "ids": ids})
-    return pa.Table.from_batches(documents.to_batches(_ROWS_AT_ONCE))
-
-
-def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace `decoded`, the bytes that the column `ids` stands for.
-
-    The table of tokens and their bytes is broadcast and hash-joined with each batch's ids, so
-    nothing is shuffled and the order stays. Null arrays, null ids and unknown ids give no bytes.
-    """
-    all_ids = pa.array(vocabulary.ranks.values(), pa.int32())
-    token_bytes = pa.record_batch({"id": all_ids, "bytes": list(vocabulary.ranks)})
-    everywhere = encoded.sparkSession.sparkContext.broadcast(token_bytes)
+    positions = list_array(offsets_of(numbers(block, "n_positions")), numbers(block, "positions"))
+    documents = pa.table({"doc_id": block["doc_ids"][0].values, "words": positions})
+    for rows in documents.to_batches(_ROWS_AT_ONCE):
+        ids = concatenate_runs(of_word.take(rows["words"].flatten()), list_offsets(rows["words"]))
+        yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
 
-    def decode_rows(ids: pa.ListArray) -> pa.Array:
-        tokens = everywhere.value
-        joined = tokens["bytes"].take(pc.index_in(ids.flatten(), tokens["id"]))
-        data, offsets = string_bytes(joined.fill_null(b"") if joined.null_count else joined)
-        return binary_array(offsets[list_offsets(ids)], data)
 
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        starts = range(0, len(ids), _ROWS_AT_ONCE)
-        return pa.concat_arrays([decode_rows(ids.slice(start, _ROWS_AT_ONCE)) for start in starts])
-
-    return encoded.withColumn("decoded", decode("ids"))
+def _join_bytes(ids: pa.ListArray, tokens: pa.RecordBatch) -> pa.Array:
+    joined = tokens["bytes"].take(pc.index_in(ids.flatten(), tokens["id"]))
+    data, offsets = string_bytes(joined.fill_null(b"") if joined.null_count else joined)
+    return binary_array(offsets[list_offsets(ids)], data)

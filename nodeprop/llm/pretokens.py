@@ -14,6 +14,8 @@ from nodeprop.llm.arrays import binary_array, string_bytes
 # How byte-level BPE vocabularies split a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_BYTES_AT_ONCE = 2**16
+
 
 def _byte_set(members: bytes) -> bytes:
     return bytes(byte in members for byte in range(256))
@@ -32,18 +34,21 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     Splitting each chunk by SPLIT_PATTERN gives the same pre-tokens as splitting the whole text.
     """
     data, offsets = string_bytes(texts)
-    raw = data.tobytes()
+    starts = np.zeros(len(data) + 1, bool)
+    starts[offsets] = True
+    for first in range(0, len(data), _BYTES_AT_ONCE):
+        window = slice(first, min(first + _BYTES_AT_ONCE + 1, len(data)))
+        _mark_cuts(data[window], starts[window])
+    bounds = np.flatnonzero(starts).astype(np.int32)
+    return binary_array(bounds, data).dictionary_encode(), np.searchsorted(bounds, offsets)
+
 
+def _mark_cuts(data: np.ndarray, starts: np.ndarray) -> None:
     def is_in(byte_set: bytes) -> np.ndarray:
-        return np.frombuffer(raw.translate(byte_set), bool)
+        return np.frombuffer(data.tobytes().translate(byte_set), bool)
 
-    starts = np.zeros(len(data) + 1, bool)
-    starts[offsets] = True
-    starts[1:-1] |= is_in(_LETTERS)[:-1] & is_in(_PUNCTUATION)[1:]
+    starts[1:] |= is_in(_LETTERS)[:-1] & is_in(_PUNCTUATION)[1:]
     # The last of a run of white space joins what follows if it is a blank, and else stands alone.
     last_space = is_in(_SPACES)[:-1] & is_in(_VISIBLE)[1:]
-    starts[:-2] |= last_space
-    starts[1:-1] |= last_space & (data[:-1] != ord(" "))
-
-    bounds = np.flatnonzero(starts)
-    return binary_array(bounds, data).dictionary_encode(), np.searchsorted(bounds, offsets)
+    starts[:-1] |= last_space
+    starts[1:] |= last_space & (data[:-1] != ord(" "))

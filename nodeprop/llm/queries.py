@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nodeprop.llm import personal_data, secret_scan
 from nodeprop.llm.approximate_search import nearest_neighbors
-from nodeprop.llm.bpe import Vocabulary, decode_documents, encode_documents
+from nodeprop.llm.bpe import Vocabulary, encode_and_decode
 from nodeprop.llm.exact_search import exact_top_k
 from nodeprop.llm.frames import read_table, read_tokenizer_file
 from nodeprop.llm.mixing import cyclic_weights, plan_mix
@@ -119,8 +119,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Per document, its number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = standard_vocabulary(spark, tokenizer_dir)
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

@@ -68,6 +68,11 @@ def test_cuts_change_no_pre_token(text):
     assert pieces == regex.findall(SPLIT_PATTERN, text)
 
 
+def test_cuts_hold_throughout_a_long_text():
+    text = "".join(random.Random(18).choices(PIECES, k=200_000))
+    test_cuts_change_no_pre_token.hypothesis.inner_test(text)
+
+
 def test_encoding_equals_tiktoken_and_decodes_back(spark, vocabulary, by_ranks):
     rows = [*enumerate(awkward_texts()), (3, "one"), (3, "another"), (None, "no id")]
     encoded = encode_documents(documents(spark, rows), vocabulary, block_bytes=2000)
