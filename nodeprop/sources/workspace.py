@@ -66,9 +66,12 @@ def _table_path(spark: SparkSession) -> str:
     return root.child(name)
 
 
-def temporary_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: its size is known and its columns are read one by one."""
-    path = _table_path(rows.sparkSession)
+def temporary_table(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: its size is known and its columns are read one by one.
+
+    It lasts as long as the application, or as the `scratch_folder` that it is put in.
+    """
+    path = scratch or _table_path(rows.sparkSession)
     rows.write.mode("append").options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
