@@ -1,6 +1,8 @@
 """The corpus tables, and DataFrame steps that the operators share."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from nodeprop.operators.skew import HotKeys
 from nodeprop.session import settings
 from nodeprop.sources.tables import read_parquet
-from nodeprop.sources.workspace import temporary_table
+from nodeprop.sources.workspace import scratch_folder, temporary_table
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -16,7 +18,12 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark's batch sizes suit narrow rows; with whole texts, a batch would take hundreds of megabytes.
+WRITE_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,10 +45,17 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Write `rows` to the shared folder, and free the shuffle files behind them at once."""
-    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return temporary_table(rows)
+    with settings(rows.sparkSession, WRITE_SETTINGS):
+        return temporary_table(rows, scratch)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stored`, for a large table that is removed again when the block ends."""
+    with scratch_folder(rows.sparkSession) as scratch:
+        yield stored(rows, scratch)
 
 
 def wrap(docs: DataFrame, **keys: Column) -> DataFrame:

@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nodeprop.llm.arrays import Batches, list_array, offsets_of, ranges, text_blocks, unpack_arrays
-from nodeprop.llm.frames import ids_and_texts, stored, unwrap, with_repeated_key, wrap
+from nodeprop.llm.frames import (
+    ids_and_texts,
+    stored,
+    stored_briefly,
+    unwrap,
+    with_repeated_key,
+    wrap,
+)
 from nodeprop.llm.spans import around, let, merge_overlaps
 from nodeprop.llm.suffix_automaton import SuffixAutomaton
 from nodeprop.llm.words import SPACE, WORD, Words, count_words, sequence_hashes
@@ -59,12 +66,12 @@ def remove_repeated_passages(
 
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
     per_text = spans.groupBy("doc_id", "version").agg(in_order.alias("spans"))
-    maximal = per_text.withColumn("spans", merge_overlaps(F.col("spans")))
+    maximal = stored(per_text.withColumn("spans", merge_overlaps(F.col("spans"))))
     rows = wrap(docs, doc_id=F.col("doc_id"), version=F.xxhash64("text"))
     removed, text = F.coalesce("spans", F.array()), F.col("row.text")
     n_removed = F.aggregate(removed, F.lit(0), lambda n, span: n + span["end"] - span["start"])
     return unwrap(
-        rows.join(maximal, ["doc_id", "version"], "left"),
+        rows.join(maximal.hint("shuffle_hash"), ["doc_id", "version"], "left"),
         text=F.when(F.col("spans").isNull(), text).otherwise(_without(text, F.col("spans"))),
         n_words=count_words(text),
         n_removed=n_removed.cast("long"),
@@ -148,9 +155,10 @@ def _candidate_passages(texts: DataFrame, width: int) -> DataFrame:
         partial(_minimizer_runs, width=width), "key long, doc_id long, start int, n_windows int"
     )
     listed = F.collect_list(F.struct("start", "n_windows")).alias("runs")
-    suspect = stored(with_repeated_key(stored(runs)).groupBy("doc_id").agg(listed))
-    with_runs = texts.join(suspect, "doc_id").withColumn("version", F.xxhash64("text"))
-    passages = with_runs.mapInArrow(
+    with stored_briefly(runs) as all_runs:
+        suspect = stored(with_repeated_key(all_runs).groupBy("doc_id").agg(listed))
+    with_runs = texts.join(suspect.hint("shuffle_hash"), "doc_id")
+    passages = with_runs.withColumn("version", F.xxhash64("text")).mapInArrow(
         partial(_cut_passages, width=width), "doc_id long, version long, start int, text string"
     )
     return passages.withColumn("passage", F.xxhash64("doc_id", "start"))
@@ -171,9 +179,10 @@ def _shard(passages: DataFrame, width: int, shard_passages: int) -> tuple[DataFr
     )
     earliest = F.min(F.struct("doc_id", "start"))
     origin = F.xxhash64(earliest["doc_id"], earliest["start"])
-    repeated = with_repeated_key(stored(windows), origin=origin)
     passage = F.xxhash64("doc_id", "start").alias("passage")
-    routes = stored(repeated.select(passage, "origin").distinct())
+    with stored_briefly(windows) as all_windows:
+        repeated = with_repeated_key(all_windows, origin=origin)
+        routes = stored(repeated.select(passage, "origin").distinct())
 
     origins = routes.select("origin").distinct()
     shard = F.pmod("origin", F.lit(origins.count() // shard_passages + 1)).alias("shard")
@@ -228,7 +237,7 @@ def _repeated_spans(
     is_broadcast = F.col("shard").isin(list(automata))
 
     def stream_in_place(batches: Batches) -> Batches:
-        for block in text_blocks(batches, 2**23):
+        for block in text_blocks(batches):
             for shard in pc.unique(block["shard"]).to_pylist():
                 automaton = SuffixAutomaton(**everywhere.value[shard])
                 yield _stream(automaton, block.filter(pc.equal(block["shard"], shard)), width)

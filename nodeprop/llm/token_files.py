@@ -34,9 +34,9 @@ from nodeprop.llm.arrays import (
     text_blocks,
 )
 from nodeprop.llm.elias_fano import EliasFano
-from nodeprop.llm.frames import ids_and_texts
+from nodeprop.llm.frames import WRITE_SETTINGS, ids_and_texts
 from nodeprop.llm.pretokens import cut_into_chunks
-from nodeprop.session import cores
+from nodeprop.session import cores, settings
 from nodeprop.sources.workspace import PARQUET_OPTIONS
 
 # Bounds the table of parts, which one task adds up and readers broadcast.
@@ -131,7 +131,8 @@ def write_token_files(
     )
     segments = ordered.sortWithinPartitions("doc_id", "version").mapInArrow(encode, _SEGMENT)
     numbered = segments.withColumn("part", F.spark_partition_id())
-    numbered.write.options(**PARQUET_OPTIONS).parquet(f"{path}/segments")
+    with settings(spark, WRITE_SETTINGS):
+        numbered.write.options(**PARQUET_OPTIONS).parquet(f"{path}/segments")
 
     sizes = _segments(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("size"))
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nodeprop.llm.arrays import list_offsets, python_values, ranges, scramble
+from nodeprop.llm.spans import let
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,15 +18,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
+def single_spaced(text: Column) -> Column:
+    """The words joined by one space; empty for null. Two plain patterns beat one with a choice."""
+    blanks = F.regexp_replace(text, r"[\x09-\x0D]", " ")
+    return F.coalesce(F.trim(F.regexp_replace(blanks, "   *", " ")), F.lit(""))
+
+
 def count_words(text: Column) -> Column:
-    """The number of words; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    """The number of words, found without making a string of each; 0 for null."""
 
+    def count(spaced: Column) -> Column:
+        n_gaps = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+        return (n_gaps + (spaced != "").cast("int")).cast("long")
 
-def single_spaced(text: Column) -> Column:
-    """The words joined by one space; empty for null."""
-    spaced = F.regexp_replace(text, rf"{SPACE}{{2,}}|[\x09-\x0D]", " ")
-    return F.coalesce(F.trim(spaced), F.lit(""))
+    return let(single_spaced(text), count)
 
 
 @dataclass(frozen=True)
