@@ -1,7 +1,6 @@
 """Connected components by union-find within tasks and contraction between them."""
 
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,8 @@ from nodeprop.llm.arrays import Batches, scramble
 from nodeprop.llm.frames import stored
 from nodeprop.operators.skew import lookup
 
+_ROOTS = "node long, root long, priority long"
+
 
 def union_find(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 .. n_nodes - 1, the smallest node that the links reach from each."""
@@ -24,45 +25,45 @@ def union_find(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return parent
 
 
-def _local_roots(batches: Batches, seed: int) -> Batches:
-    """Each node of a task's links, with the node of lowest random priority that they join it to."""
+def _unite(batches: Batches, seed: int | None) -> Batches:
+    """Each node of a task's links, and the node of lowest priority that these join it to.
+
+    Priorities are random or, without a seed, the nodes themselves.
+    """
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if ends:
-        nodes = np.concatenate(ends, axis=1).ravel()
-        draws = scramble(scramble(nodes) + np.uint64(seed)).view(np.int64)
+        draws = nodes = np.concatenate(ends, axis=1).ravel()
+        if seed is not None:
+            draws = scramble(scramble(nodes) + np.uint64(seed)).view(np.int64)
         priority, first, numbers = np.unique(draws, return_index=True, return_inverse=True)
         root = union_find(len(priority), *numbers.reshape(2, -1))
-        distinct = nodes[first]
-        yield pa.record_batch({"old": distinct, "new": distinct[root], "priority": priority[root]})
+        node = nodes[first]
+        yield pa.record_batch({"node": node, "root": node[root], "priority": priority[root]})
 
 
 def _rename(rows: DataFrame, column: str, names: DataFrame, profile: DataFrame) -> DataFrame:
-    renamed = lookup(rows, names.withColumnRenamed("old", column), [column], "left", profile)
-    return renamed.withColumn(column, F.coalesce("new", column)).drop("new")
+    renamed = lookup(rows, names.toDF(column, "new"), [column], "left", profile)
+    return renamed.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
 
 
-def connected_components(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = 1_000_000, seed: int = 0) -> DataFrame:
     """For each end of the links (a, b): `node`, and `component`, the smallest node it reaches.
 
-    In each pass, tasks unite about `task_links` links each, and every node merges into the best
-    root that any task found for it. Random priorities shrink even a long chain by a constant
-    factor per pass. Links are dealt by both ends, so a hub's links are spread over all tasks.
+    Tasks unite about `task_links` links each. If that takes several tasks, the nodes that share
+    their best root are contracted, and the smaller graph is solved in the same way. Random
+    priorities shrink even a long chain by a constant factor each time. Links are dealt by both
+    ends, so a hub's links are spread over all tasks.
     """
     links = stored(links.select("a", "b"))
-    clusters = None
-    for seed in count():
-        n_tasks = links.count() // task_links + 1
-        roots = links.repartition(n_tasks, "a", "b").mapInArrow(
-            partial(_local_roots, seed=seed), "old long, new long, priority long"
-        )
-        names = stored(roots.groupBy("old").agg(F.min_by("new", "priority").alias("new")))
-        if clusters is None:
-            clusters = names.toDF("node", "cluster")
-        else:
-            clusters = stored(_rename(clusters, "cluster", names, clusters))
-        renamed = _rename(_rename(links, "a", names, links), "b", names, links)
-        links = stored(renamed.where(F.col("a") != F.col("b")).distinct())
-        if links.isEmpty():
-            break
-    smallest = stored(clusters.groupBy("cluster").agg(F.min("node").alias("component")))
-    return lookup(clusters, smallest, ["cluster"], profile=clusters).select("node", "component")
+    n_tasks = links.count() // task_links + 1
+    if n_tasks == 1:
+        roots = links.coalesce(1).mapInArrow(partial(_unite, seed=None), _ROOTS)
+        return stored(roots.select("node", F.col("root").alias("component")))
+
+    roots = links.repartition(n_tasks, "a", "b").mapInArrow(partial(_unite, seed=seed), _ROOTS)
+    best = stored(roots.groupBy("node").agg(F.min_by("root", "priority").alias("root")))
+    smallest = stored(best.groupBy("root").agg(F.min("node").alias("component")))
+    clusters = stored(lookup(best, smallest, ["root"], profile=best).select("node", "component"))
+    contracted = _rename(_rename(links, "a", clusters, links), "b", clusters, links)
+    merged = connected_components(contracted.where("a != b").distinct(), task_links, seed + 1)
+    return stored(_rename(clusters, "component", merged, clusters))

@@ -26,6 +26,8 @@ from nodeprop.operators.skew import HotKeys, lookup
 TILE_SHINGLES = 1_000_000
 _COLUMNS_AT_ONCE = 4096
 
+_TILE = ("pivot", "low", "high")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -66,19 +68,22 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         )
     )
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    digests = linkable.select(F.col("digest").alias("key"), F.col("doc_id").alias("a"))
-    copies = stored(with_repeated_key(digests, b=F.min("a")).where(F.col("a") != F.col("b")))
-    later = copies.select(F.col("a").alias("doc_id"), F.col("key").alias("digest"))
-    members = stored(_pivot_members(linkable.join(later, ["doc_id", "digest"], "left_anti")))
-
+    with_copies = (F.count("*") > 1).alias("has_copies")
+    first = F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")
+    distinct = stored(linkable.groupBy("digest").agg(*first, with_copies))
+    originals = distinct.where("has_copies").select("digest", F.col("doc_id").alias("b"))
+    digests = linkable.select("digest", F.col("doc_id").alias("a"))
+    copies = lookup(digests, originals, ["digest"], profile=digests).select("a", "b")
+    members = stored(_pivot_members(distinct))
+
+    # The ids grow with the corpus, so they are never broadcast; hashing them spares sorting texts.
     ends = members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
     sets = stored(
-        texts.join(ends, "doc_id", "left_semi").mapInArrow(
+        texts.join(ends.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(
             partial(_full_sets, similarity=similarity), "doc_id long, shingles array<long>"
         )
     )
-    links = stored(_verify(members, sets, similarity))
-    components = stored(connected_components(links.unionByName(copies.drop("key"))))
+    components = connected_components(_verify(members, sets, similarity).unionByName(copies))
     further = stored(_links_between_members(members, sets, components, similarity))
     if not further.isEmpty():
         components = connected_components(further.unionByName(components.toDF("a", "b")))
@@ -124,7 +129,8 @@ def _pivot_members(sketches: DataFrame) -> DataFrame:
 def _verify(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The links between members and their pivots, judged on the full sets."""
     of_pivots = sets.toDF("pivot", "other")
-    pairs = lookup(members.join(sets, "doc_id"), of_pivots, ["pivot"], profile=members)
+    of_members = members.hint("shuffle_hash").join(sets, "doc_id")
+    pairs = lookup(of_members, of_pivots, ["pivot"], profile=members)
     counted = (F.array_intersect("shingles", "other"), "shingles", "other")
     linked = pairs.where(similarity.links(*(F.size(each).cast("long") for each in counted)))
     return linked.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
@@ -160,7 +166,8 @@ def _links_between_members(
     enough = similarity.links(n_foreign, n_foreign, F.col("size"))
     contenders = stored(unsettled.join(reduced.where(enough), "doc_id"))
 
-    tiles = _tiles(contenders, similarity.tile_documents).groupBy("pivot", "low", "high")
+    # Left alone, Spark would keep a pivot's tiles in the one task that joined its plan.
+    tiles = _tiles(contenders, similarity.tile_documents).repartition(*_TILE).groupBy(*_TILE)
     return tiles.applyInArrow(lambda tile: _link_tile(tile, similarity), "a long, b long")
 
 
