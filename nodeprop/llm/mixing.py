@@ -85,7 +85,8 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs`, unchanged, as often as `plan_mix` decided."""
     taken = plan.where(F.col("copies") > 0).select("key", "unit", "copies").distinct()
-    rows = wrap(docs, key=_source_key(), unit=_unit()).join(stored(taken), ["key", "unit"])
+    keyed = wrap(docs, key=_source_key(), unit=_unit())
+    rows = keyed.join(taken.hint("shuffle_hash"), ["key", "unit"])
     return unwrap(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
@@ -124,7 +125,8 @@ def _balanced_sample(units: DataFrame, seed: int, group_units: int) -> DataFrame
             "draw", draw_bits(f"mix/{flight}", seed, "unit")
         )
         grouped = dealt.withColumn("group", F.col("draw") % F.col("n_groups"))
-        flown = stored(grouped.groupBy("key", "group").applyInArrow(_fly_group, _UNITS))
+        groups = grouped.repartition("key", "group").groupBy("key", "group")
+        flown = stored(groups.applyInArrow(_fly_group, _UNITS))
         drawn = drawn.unionByName(flown.where("chance = 1"))
         undecided = flown.where("chance > 0 AND chance < 1")
         if undecided.isEmpty():
