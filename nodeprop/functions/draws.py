@@ -34,6 +34,13 @@ def _split_mix(seeds: np.ndarray, number: int) -> np.ndarray:
     return ((state ^ (state >> 31)) >> 1).astype(np.int64)
 
 
+def uniform_by_id(ids: np.ndarray, *keys: int) -> np.ndarray:
+    """For each id, a uniform double in [0, 1) that depends on nothing but it and the keys."""
+    for key in (*keys, 0):
+        ids = _split_mix(ids, key)
+    return (ids >> (63 - DRAW_BITS)) / 2**DRAW_BITS
+
+
 def distinct_below(limits: np.ndarray, count: int, bits: np.ndarray) -> np.ndarray:
     """Per row, `count` different uniform integers below its limit, ascending, by Floyd's algorithm.
 

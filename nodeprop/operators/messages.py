@@ -6,7 +6,8 @@ their destination:
 
 * a vector is sent once to each tile that needs it, however many of the tile's edges use it;
 * a hub's incoming edges are dealt to several tiles, whose partial results are merged afterwards;
-* a tile is one stored row, so further hops neither shuffle nor sort single edges again.
+* a tile is one stored row and the routes to it are bucketed by node, so further hops do not shuffle
+  single edges again.
 """
 
 import math
@@ -25,7 +26,7 @@ from nodeprop.operators.graph import Graph, relation_number
 from nodeprop.operators.pooling import Pooling
 from nodeprop.operators.skew import fits_broadcast, group_evenly, lookup
 from nodeprop.session import cores, hot_key_rows, task_bytes
-from nodeprop.sources.workspace import checkpoint_and_measure, temporary_table
+from nodeprop.sources.workspace import bucketed_table, checkpoint_and_measure, temporary_table
 
 # Takes some nodes' own columns and, per relation, their pooled messages; returns the new columns.
 Update = Callable[[pa.Table, list[np.ndarray]], dict[str, pa.Array]]
@@ -33,8 +34,9 @@ Update = Callable[[pa.Table, list[np.ndarray]], dict[str, pa.Array]]
 # Loops of exchanges cut their lineage after this many hops.
 HOPS_PER_PLAN = 5
 
-# A node's own columns reach its home tile along a loop with this relation number.
-_OWN = -1
+# Relation numbers of the routes that bring a node's own columns to its home tile, and that bring a
+# guest's message to every tile.
+_OWN, _GUEST = -1, -2
 _SMALLEST_TILE = 8_000
 _EDGE_BYTES = 64
 _ROUTE_BYTES = 40
@@ -81,15 +83,20 @@ def _pool_tile(tile: pa.Table, delivered: pa.Table, pooling: Pooling) -> pa.Tabl
     messages = unpack(delivered["message"], pooling.dtype)
     message_row = np.cumsum(relation != _OWN) - 1
     results = [delivered.filter(relation == _OWN).drop_columns("slot")]
+
+    def by_slot(number: int) -> np.ndarray:
+        chosen = np.flatnonzero(relation == number)
+        return chosen[np.argsort(slot[chosen])]
+
     for part in tile.to_pylist():
-        rows = np.flatnonzero(relation == part["rel"])
-        rows = rows[np.argsort(slot[rows])]
+        rows = by_slot(part["rel"])
         dst, src = np.frombuffer(part["ends"], np.int32).reshape(2, -1)
         if len(rows) != part["n_nodes"]:
             raise ValueError("every end of an edge needs exactly one row among the nodes")
         weight = part["weight"] and np.frombuffer(part["weight"], np.float32)
         edges = LocalEdges(src, dst, len(rows), part["n_dst"], weight)
-        partials = pooling.partial(edges, messages.take(message_row[rows], axis=0))
+        heard = message_row[np.append(rows, by_slot(_GUEST))]
+        partials = pooling.partial(edges, messages.take(heard, axis=0))
         destinations = delivered.select(["node_idx", "rel"]).take(rows[: edges.n_dst])
         results.append(destinations.append_column("message", pack(np.asarray(partials, float))))
     return pa.concat_tables(results, promote_options="default")
@@ -139,11 +146,18 @@ class TiledGraph:
 
     `message_bytes`, the size of one node's message along one relation, decides how many edges go in
     a tile. The condition `targets` marks the graph's nodes to which an exchange can be restricted;
-    without it every node is a target.
+    without it every node is a target. `guests` (hop, slot, node_idx) are a few nodes per hop whose
+    messages every tile is given after those of its own nodes, in the order of their slots.
     """
 
-    def __init__(self, graph: Graph, message_bytes: int, targets: Column | None = None):
-        self._n_relations = graph.n_relations
+    def __init__(
+        self,
+        graph: Graph,
+        message_bytes: int,
+        targets: Column | None = None,
+        guests: DataFrame | None = None,
+    ):
+        self._n_relations, self._guests = graph.n_relations, guests
         self._n_tiles = _count_tiles(graph, message_bytes)
         hubs = _find_hubs(graph, self._n_tiles)
         self._has_split_hubs = hubs is not None
@@ -176,6 +190,7 @@ class TiledGraph:
         update: Update,
         schema: str,
         to_targets: bool = False,
+        hop: int = 0,
     ) -> DataFrame:
         """Pool the messages into every node, or every target, and `update` it with them.
 
@@ -184,7 +199,10 @@ class TiledGraph:
         """
         n_relations = self._n_relations
         routes, edges = self._to_targets if to_targets else self._to_all
+        if self._guests is not None:
+            routes = routes.where(f"hop IS NULL OR hop = {hop}")
         size = f"int(length(message) div {n_relations})"
+        sent = f"substring(message, greatest(rel, 0) * {size} + 1, {size})"
         # Only a node's own row carries its columns. Null arrays would be slow to convert to Arrow.
         blanks = {
             name: "array()" if kind.startswith("array") else "null"
@@ -196,7 +214,7 @@ class TiledGraph:
             "slot",
             "node_idx",
             "rel",
-            f"if(rel = {_OWN}, null, substring(message, rel * {size} + 1, {size})) AS message",
+            f"if(rel = {_OWN}, null, {sent}) AS message",
             *(f"if(rel = {_OWN}, {name}, {blank}) AS {name}" for name, blank in blanks.items()),
         )
         tiles = edges.cogroup(self._by_tile(delivered))
@@ -218,8 +236,15 @@ class TiledGraph:
         """The routes that tell each node which of `tiles` need it, and the tiles' edges."""
         routes = tiles.select("tile", "rel", F.posexplode("nodes").alias("slot", "node_idx"))
         edges = tiles.where(F.col("rel") != _OWN).withColumn("n_nodes", F.size("nodes"))
-        strategy = "broadcast" if small_routes else "merge"
-        return routes.hint(strategy), self._by_tile(edges.drop("nodes"))
+        if self._guests is not None:
+            every_tile = F.explode(F.sequence(F.lit(0), F.lit(self._n_tiles - 1))).alias("tile")
+            visits = self._guests.select("*", every_tile, F.lit(_GUEST).alias("rel"))
+            routes = routes.unionByName(visits, allowMissingColumns=True)
+        if small_routes:
+            routes = routes.hint("broadcast")
+        else:
+            routes = bucketed_table(routes, ["node_idx"]).hint("merge")
+        return routes, self._by_tile(edges.drop("nodes"))
 
     def _tile_of(self, node: str, piece: Column | int = 0) -> Column:
         home = F.pmod(F.xxhash64(node), F.lit(self._n_tiles))
