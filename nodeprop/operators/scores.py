@@ -30,10 +30,12 @@ def latest_predictions(run_logits: DataFrame) -> DataFrame:
 def merge_newer(table: PartitionedTable, load: DataFrame) -> None:
     """Upsert the rows of `load`, one per run and node, that are newer than the stored ones.
 
-    Loads may come in any order and any number of times; one with nothing new writes nothing.
+    Loads may come in any order and any number of times; one with nothing new writes nothing. Only
+    the runs in the load are read.
     """
     table.recover()
-    stored = table.read().select(*SCORE_KEY, F.col("written_at").alias("stored_at"))
+    load = checkpoint(load)
+    stored = table.read_around(load).select(*SCORE_KEY, F.col("written_at").alias("stored_at"))
     is_newer = F.col("stored_at").isNull() | (F.col("written_at") > F.col("stored_at"))
     newer = load.join(stored, SCORE_KEY, "left").where(is_newer).drop("stored_at")
     table.upsert(checkpoint(newer), SCORE_KEY)

@@ -1,6 +1,7 @@
 """Small files on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -33,21 +34,22 @@ class Folder:
         entries = self._fs.listStatus(self._hadoop_path(self.path)) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def mark(self, name: str) -> None:
-        """Leave an empty marker file."""
-        self._fs.create(self._entry(name), True).close()
+    def read(self, name: str) -> bytes:
+        with closing(self._fs.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def mark(self, name: str, content: bytes = b"") -> None:
+        """Leave a marker file."""
+        with closing(self._fs.create(self._entry(name), True)) as stream:
+            stream.write(content)
 
     def add_table(self, name: str, table: pa.Table) -> None:
         """Add a small Parquet file. It gets its name only once it is complete."""
         content = pa.BufferOutputStream()
         pq.write_table(table, content, use_dictionary=False)
-        unfinished = self._entry(f"_unfinished-{uuid.uuid4().hex}")
-        stream = self._fs.create(unfinished, False)
-        try:
-            stream.write(content.getvalue().to_pybytes())
-        finally:
-            stream.close()
-        if self.has(name) or not self._fs.rename(unfinished, self._entry(name)):
+        unfinished = f"_unfinished-{uuid.uuid4().hex}"
+        self.mark(unfinished, content.getvalue().to_pybytes())
+        if self.has(name) or not self._fs.rename(self._entry(unfinished), self._entry(name)):
             raise OSError(f"could not add {self.child(name)}")
         self._created.add(name)
 

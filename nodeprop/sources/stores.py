@@ -1,6 +1,7 @@
 """Output tables. All are plain partitioned Parquet that any reader can open."""
 
 import hashlib
+import json
 import re
 from collections.abc import Sequence
 
@@ -53,6 +54,12 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return self._stored().drop(self.partition_by)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` fall in; no others are read."""
+        touched = self._partitioned(rows).select(self.partition_by).distinct().collect()
+        chosen = F.col(self.partition_by).isin([row[0] for row in touched])
+        return self._stored().where(chosen).drop(self.partition_by)
+
     def initialize(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless an earlier call has done so."""
         if not self.folder.has("_INITIALIZED"):
@@ -71,12 +78,10 @@ class PartitionedTable:
         itself.
         """
         self.recover()
-        changes = self._partitioned(changes)
-        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-        if not touched:
+        if changes.isEmpty():
             return
-        stored = self._stored().where(F.col(self.partition_by).isin(touched))
-        merged = stored.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
+        unchanged = self.read_around(changes).join(changes.select(*keys), keys, "left_anti")
+        merged = self._partitioned(unchanged.unionByName(changes))
         stage = self._staging.add_folder("merge")
         balanced = merged.hint("rebalance", self.partition_by)
         balanced.write.mode("append").parquet(self._staging.child(stage))
@@ -119,31 +124,27 @@ class NamedStore(PartitionedTable):
         chosen = F.col(self.partition_by).isin([folder_name(name) for name in names])
         return self._stored().where(chosen).drop(self.partition_by)
 
-    def publish(self, name: str, rows: DataFrame) -> None:
+    def publish(self, name: str, rows: DataFrame, options: dict | None = None) -> None:
         """Store `rows` under `name` in place of what was there, leaving other names alone."""
         named = rows.withColumn(self.name_column, F.lit(name))
         written = Observation()
         self.replace_partitions(named.observe(written, F.count("*").alias("n_rows")))
         if not written.get["n_rows"]:
             named.limit(0).write.mode("overwrite").parquet(self.folder.child(self._partition(name)))
-        self.folder.mark(f"{self._partition(name)}/_SUCCESS")
+        self.folder.mark(f"{self._partition(name)}/_SUCCESS", json.dumps(options or {}).encode())
 
     def is_published(self, name: str) -> bool:
         """Whether `publish` ran to its end for `name`."""
         return self.folder.has(f"{self._partition(name)}/_SUCCESS")
 
+    def published_options(self, name: str) -> dict:
+        """The options that `publish` was told the rows were made with."""
+        return json.loads(self.folder.read(f"{self._partition(name)}/_SUCCESS") or "{}")
+
     def _partition(self, name: str) -> str:
         return f"{self.partition_by}={folder_name(name)}"
 
 
-def bucketed_table(
-    spark: SparkSession, path: str, schema: str, key: str, n_buckets: int
-) -> PartitionedTable:
-    """A table partitioned by a hash of `key`. Keep `n_buckets` fixed for the life of the table."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets))
-    return PartitionedTable(spark, path, schema, "bucket", bucket)
-
-
 def embedding_store(spark: SparkSession, out_dir: str) -> NamedStore:
     """Structure vectors by variant, in the form of the input table `paper_embeddings`."""
     path = f"{out_dir}/paper_embeddings.parquet"

@@ -10,7 +10,8 @@ from nodeprop.operators.graph import (
     self_loops,
     undirected,
 )
-from nodeprop.sources.stores import PartitionedTable, bucketed_table
+from nodeprop.sources.change_logs import ChangeLog
+from nodeprop.sources.stores import PartitionedTable
 from nodeprop.sources.tables import Tables
 from nodeprop.sources.workspace import checkpoint, output_folder
 from nodeprop.streaming.runner import CATCH_UP, StreamOptions, follow
@@ -27,29 +28,26 @@ def stream_node_degrees(
 ) -> DataFrame:
     """Add arriving citations to the stored degrees of the papers at their ends.
 
-    Each row remembers the last micro-batch that changed it, so a repeated batch adds nothing.
+    A micro-batch stores what it adds to each paper, so it need not read the table.
     """
     tables = Tables(spark, data_dir)
-    path = f"{output_folder(spark, out_dir)}/live_degrees.parquet"
-    schema = "node_idx bigint, out_deg bigint, in_deg bigint, last_batch bigint"
-    table = bucketed_table(spark, path, schema, "node_idx", options.n_buckets)
+    path = f"{output_folder(spark, out_dir)}/live_degrees"
+    schema = "node_idx bigint, out_deg bigint, in_deg bigint"
+    table = ChangeLog(spark, path, schema, _add_degrees, options.compact_after)
     zero = F.lit(0).cast("long")
-    start = {"out_deg": zero, "in_deg": zero, "last_batch": zero + _INITIAL_BATCH}
-    table.initialize(tables.papers.select("node_idx").withColumns(start))
+    start = tables.papers.select("node_idx").withColumns({"out_deg": zero, "in_deg": zero})
+    table.upsert(start, _INITIAL_BATCH)
 
     def add_citations(citations: DataFrame, batch: int) -> None:
-        table.recover()
-        added = degrees(counted_citations(citations, tables.papers)).toDF("node_idx", "gave", "got")
-        changed = added.join(table.read().where(F.col("last_batch") < batch), "node_idx").select(
-            "node_idx",
-            (F.col("out_deg") + F.col("gave")).alias("out_deg"),
-            (F.col("in_deg") + F.col("got")).alias("in_deg"),
-            (zero + batch).alias("last_batch"),
-        )
-        table.upsert(checkpoint(changed), ["node_idx"])
+        table.upsert(degrees(counted_citations(citations, tables.papers)), batch)
 
     follow(tables.stream("citations", options.files_per_batch), path, add_citations, options)
-    return table.read().drop("last_batch")
+    return table.read()
+
+
+def _add_degrees(gains: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("out_deg", "in_deg"))
+    return gains.groupBy("node_idx").agg(*totals)
 
 
 def stream_training_graph(
