@@ -9,8 +9,6 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nodeprop.session import cores
-
 Summary = TypeVar("Summary")
 
 FAN_IN = 32
@@ -32,6 +30,7 @@ def fold(
     """Summarize each Arrow batch and merge the summaries; None if there are no rows.
 
     Summaries are merged in each task and then in a tree, so at most FAN_IN of them are collected.
+    Without `n_tasks`, there is a task for each partition of the scan.
     """
 
     def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +44,7 @@ def fold(
     def fold_summaries(batches):
         return merged(pickle.loads(value.as_buffer()) for batch in batches for value in batch[0])
 
-    n_tasks = n_tasks or 4 * cores(rows.sparkSession)
+    n_tasks = n_tasks or max(rows.rdd.getNumPartitions(), 1)
     summaries = rows.coalesce(n_tasks).mapInArrow(fold_rows, "summary binary")
     while n_tasks > FAN_IN:
         n_tasks = math.ceil(n_tasks / FAN_IN)
