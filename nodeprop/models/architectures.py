@@ -20,6 +20,10 @@ ASSEMBLED_WIDTH = FEATURE_WIDTH + EMBEDDING_WIDTH + 2
 # How the outputs of a layer's heads or relations become one vector. `mix` weighs them by a softmax.
 MERGES = ("mean", "sum", "max", "min", "concat", "mix")
 
+# In a normalized sum, an edge is divided by its source's out-degree and its target's in-degree, to
+# these powers.
+DEGREE_POWERS = {"both": (0.5, 0.5), "left": (1.0, 0.0), "right": (0.0, 1.0), "none": (0.0, 0.0)}
+
 
 class Conv(StrEnum):
     MEAN = "mean"  # Hamilton et al., 2017
@@ -60,7 +64,9 @@ class Layer:
     residual: bool
     gated: bool
     relu: bool
+    normalization: str
     dropout: float
+    feature_dropout: float
     attention_dropout: float
 
     @property
@@ -90,11 +96,11 @@ class Layer:
     @property
     def out_degree_power(self) -> float:
         """An edge weighs 1 / (source's out-degree ** this * target's in-degree ** the other)."""
-        return 0.5 if self.conv == Conv.NORMALIZED else 0.0
+        return DEGREE_POWERS[self.normalization][0]
 
     @property
     def in_degree_power(self) -> float:
-        return 1 - self.out_degree_power
+        return DEGREE_POWERS[self.normalization][1]
 
     def shapes(self) -> Shapes:
         width, n_in, heads = self.branch_width, self.n_in, self.heads
@@ -129,12 +135,13 @@ class Network:
       al., arXiv:2009.03509). `limits_labels` keeps those vectors within length 1, and `hidden_code`
       is the code of a label that is not shown.
     * `relations`, `heads`: a layer convolves once for each. These branches pass through a ReLU with
-      `branch_relu` and are then combined as `merge` says.
+      `branch_relu` and are then combined as `merge` says. `heads` has one number for all layers,
+      or one for each. `normalization` picks the DEGREE_POWERS of a normalized sum.
     * `maps_input`: a dense block maps the result together with the layer's own input, in the first
       layer including the label vector if `maps_labels`.
     * `gated`: from the second layer on the result is added to the input, scaled by a gate or not.
-    * `relu_between`, `dropout`: applied between layers. `attention_dropout` thins an attention
-      layer's inputs and edge weights.
+    * `relu_between`, `dropout`: applied between layers. In an attention layer, `feature_dropout`
+      thins the inputs and `attention_dropout` the edge weights.
     * `head_norm`, `residual_head`: the head starts with a normalization, and has two damped
       residual blocks instead of one plain block.
     """
@@ -148,7 +155,8 @@ class Network:
     limits_labels: bool = True
     hidden_code: int = HIDDEN_CODE
     relations: tuple[str, ...] = ()
-    heads: int = 1
+    heads: tuple[int, ...] = (1,)
+    normalization: str = "both"
     branch_relu: bool = False
     merge: str = "mean"
     maps_input: bool = False
@@ -156,6 +164,7 @@ class Network:
     gated: bool = True
     relu_between: bool = True
     dropout: float = 0.0
+    feature_dropout: float = 0.0
     attention_dropout: float = 0.0
     head_norm: bool = True
     residual_head: bool = True
@@ -163,8 +172,19 @@ class Network:
     def __post_init__(self):
         if self.merge not in MERGES:
             raise ValueError(f"unknown merge {self.merge!r}; choose from {', '.join(MERGES)}")
-        if min(self.n_inputs, self.hidden, self.n_layers, self.heads) < 1:
+        if min(self.n_inputs, self.hidden, self.n_layers, *self.heads) < 1:
             raise ValueError("inputs, hidden width, layers and heads must be positive")
+        if self.normalization not in DEGREE_POWERS:
+            raise ValueError(f"choose a normalization from {', '.join(DEGREE_POWERS)}")
+        if len(self.heads) not in (1, self.n_layers):
+            raise ValueError("give one number of heads, or one for each layer")
+        if max(self.heads) > 1 and self.conv != Conv.ATTENTION:
+            raise ValueError("only attention layers have several heads")
+        rates = self.dropout, self.feature_dropout, self.attention_dropout
+        if not 0 <= min(rates) <= max(rates) < 1:
+            raise ValueError("a dropout rate must be at least 0 and below 1")
+        if any(layer.residual and layer.n_out != layer.n_in for layer in self.layers()):
+            raise ValueError("a layer that adds its input must be as wide as the one before")
 
     @property
     def n_relations(self) -> int:
@@ -186,7 +206,7 @@ class Network:
                 index=index,
                 conv=self.conv,
                 relations=self.relations,
-                heads=self.heads,
+                heads=self.heads[index % len(self.heads)],
                 n_in=n_in,
                 branch_width=self.hidden // side_by_side,
                 branch_relu=self.branch_relu,
@@ -195,7 +215,9 @@ class Network:
                 residual=residual,
                 gated=residual and self.gated,
                 relu=self.relu_between and not is_last,
+                normalization=self.normalization if self.conv == Conv.NORMALIZED else "right",
                 dropout=0.0 if is_last else self.dropout,
+                feature_dropout=self.feature_dropout,
                 attention_dropout=self.attention_dropout,
             )
             layers.append(layer)
@@ -246,7 +268,7 @@ NETWORKS = {
             Conv.ATTENTION,
             ASSEMBLED_WIDTH,
             limits_labels=False,
-            heads=2,
+            heads=(2,),
             branch_relu=True,
             maps_input=True,
             relu_between=False,
@@ -258,7 +280,7 @@ NETWORKS = {
             "plain_attn",
             Conv.ATTENTION,
             sees_labels=False,
-            heads=2,
+            heads=(2,),
             branch_relu=True,
             merge="concat",
             relu_between=False,
@@ -284,6 +306,7 @@ NETWORKS = {
             merge="mix",
             maps_input=True,
             relu_between=False,
+            feature_dropout=0.2,
             attention_dropout=0.2,
             head_norm=False,
         ),

@@ -219,7 +219,7 @@ def sampled_layer(
     def pool(block: str, edges: LocalEdges) -> Step:
         project = message(blocks, layer, block, learned)
         if layer.conv == Conv.ATTENTION:
-            thinned = blocks.dropout(layer.attention_dropout, learned)
+            thinned = blocks.dropout(layer.feature_dropout, learned)
             return chain(thinned, project, attend(blocks, layer, edges))
 
         def weighted_sum(h):

@@ -1,6 +1,7 @@
 """Scaling, dimension reduction and assembly of the papers' input vectors."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,12 @@ def with_embeddings(
     return nodes
 
 
+def embedding_coverage(papers: DataFrame, embeddings: DataFrame, variant: str, width: int) -> int:
+    """How many papers have a usable vector. It is 0 if the name or the width is wrong."""
+    chosen = usable_embeddings(embeddings.where(F.col("variant") == variant), width)
+    return papers.join(chosen.select("node_idx"), "node_idx", "left_semi").count()
+
+
 def column_moments(rows: DataFrame, vector: Column, pairwise: bool = False):
     """(count, column means, sums of squared deviations) in one pass; None without rows.
 
@@ -107,45 +114,93 @@ def principal_axes(rows: DataFrame, vector: Column):
     return mean, np.maximum(variances[::-1], 0), axes[:, ::-1]
 
 
-def principal_components(
-    rows: DataFrame, vector: Column, n_components: int, negligible: float = 1e-15
-) -> Column:
-    """The centred coordinates of `vector` on the leading principal axes of `rows`.
+def _leading_axes(rows: DataFrame, vector: Column, n_components: int, negligible: float):
+    """(column means, leading axes); None without rows.
 
-    An axis with less than the share `negligible` of the first one's variance gives 0.
+    An axis with less than the share `negligible` of the first one's variance is all zeros.
     """
     fitted = principal_axes(rows, vector)
     if fitted is None:
-        return vector.cast("array<double>")
+        return None
     mean, variances, axes = fitted
-    kept = (axes * (variances >= negligible * variances[0]))[:, :n_components]
-    return map_vectors(vector, lambda x: (x - mean) @ kept)
+    return mean, (axes * (variances >= negligible * variances[0]))[:, :n_components]
+
+
+def _projected(vector: Column, mean: np.ndarray, axes: np.ndarray) -> Column:
+    return map_vectors(vector, lambda x: (x - mean) @ axes)
+
+
+def principal_components(rows: DataFrame, vector: Column, n_components: int) -> Column:
+    """The centred coordinates of `vector` on the leading principal axes of `rows`."""
+    fitted = _leading_axes(rows, vector, n_components, negligible=1e-15)
+    return _projected(vector, *fitted) if fitted else vector.cast("array<double>")
 
 
 def degree_vector() -> Column:
     return F.array("out_deg", "in_deg").cast("array<double>")
 
 
-def assemble(
-    parts: DataFrame, n_components: int | None = None, scale_degrees: bool = False
-) -> DataFrame:
+@dataclass(frozen=True)
+class InputScaling:
+    """How a paper's parts become its inputs, as plain lists that can be saved with the weights.
+
+    The parts are the text features x and, for networks that take them, emb, out_deg and in_deg.
+    `reduction` holds the means and axes that reduce the text features, if any. With
+    `scale_degrees` the degrees enter as standardized logarithms, so that a hub's count does not
+    drown the other inputs in training; without, they enter as they are. A column whose deviation is
+    0 gives 0.
+    """
+
+    reduction: list | None
+    scale_degrees: bool
+    means: list[float]
+    deviations: list[float]
+
+    @classmethod
+    def fit(cls, parts: DataFrame, n_components: int | None, scale_degrees: bool) -> "InputScaling":
+        axes = n_components and _leading_axes(parts, F.col("x"), n_components, NEGLIGIBLE_VARIANCE)
+        unscaled = cls([each.tolist() for each in axes] if axes else None, scale_degrees, [], [])
+        moments = column_moments(parts, unscaled._joined(parts))
+        if moments is None:
+            return unscaled
+        n, means, squares = moments
+        means, deviations = means.tolist(), np.sqrt(squares / n).tolist()
+        if "in_deg" in parts.columns and not scale_degrees:
+            means[-2:], deviations[-2:] = [0.0, 0.0], [1.0, 1.0]
+        return replace(unscaled, means=means, deviations=deviations)
+
+    def apply(self, parts: DataFrame) -> DataFrame:
+        """Replace the parts by the inputs `x`."""
+        means, deviations = np.array(self.means), np.array(self.deviations)
+        divisors = np.where(deviations > 0, deviations, np.inf)
+        x = map_vectors(self._joined(parts), lambda joined: (joined - means) / divisors)
+        return parts.withColumn("x", x).drop("emb", "out_deg", "in_deg")
+
+    def of_columns(self, columns: np.ndarray | slice) -> "InputScaling":
+        """The scaling of a model that takes only some of the inputs."""
+        if not self.means:
+            return self
+        means, deviations = np.array([self.means, self.deviations])[:, columns].tolist()
+        return replace(self, means=means, deviations=deviations)
+
+    def _joined(self, parts: DataFrame) -> Column:
+        text = F.col("x")
+        if self.reduction:
+            text = _projected(text, *map(np.array, self.reduction))
+        if "in_deg" not in parts.columns:
+            return text
+        logarithms = F.array(F.log1p("out_deg"), F.log1p("in_deg"))
+        return F.concat(text, "emb", logarithms if self.scale_degrees else degree_vector())
+
+
+def assemble(parts: DataFrame, n_components: int | None = None) -> DataFrame:
     """Make `x` the standardized text features and embedding, followed by the two degrees.
 
     `parts` has the columns x, emb, out_deg and in_deg. With `n_components` the text features are
-    reduced first. With `scale_degrees` the degrees enter as standardized logarithms, so that a
-    hub's count does not drown the other inputs in training.
+    reduced first.
     """
     parts = checkpoint(parts)
-    text = F.col("x")
-    if n_components:
-        text = principal_components(parts, text, n_components, NEGLIGIBLE_VARIANCE)
-    if scale_degrees:
-        x = standardized(
-            parts, F.concat(text, "emb", F.array(F.log1p("out_deg"), F.log1p("in_deg")))
-        )
-    else:
-        x = F.concat(standardized(parts, F.concat(text, "emb")), degree_vector())
-    return parts.withColumn("x", x).drop("emb", "out_deg", "in_deg")
+    return InputScaling.fit(parts, n_components, scale_degrees=False).apply(parts)
 
 
 def assemble_scaled_first(parts: DataFrame, n_components: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from nodeprop.operators.graph import Graph
 from nodeprop.operators.numbering import number_within
 from nodeprop.operators.skew import lookup
 from nodeprop.session import shuffle_partitions
-from nodeprop.sources.workspace import checkpoint
+from nodeprop.sources.workspace import bucketed_table
 
 PAGE_SIZE = 256
 
@@ -56,7 +56,8 @@ class NeighborSampler:
     """Draws incoming edges without replacement, at a cost that does not depend on the degree.
 
     A node's sources are numbered once and stored in pages of PAGE_SIZE. A draw picks positions and
-    fetches just the pages that hold them, so a hub's edges are never read whole. If the edges have
+    fetches just the pages that hold them, so a hub's edges are never read whole. Pages are
+    bucketed, so only the requests are shuffled. If the edges have
     a `rel` column, each relation is sampled by itself.
     """
 
@@ -66,8 +67,10 @@ class NeighborSampler:
         numbered = number_within(graph.edges, self._owner, graph.degree_bound)
         page = floor_div(F.col("position"), PAGE_SIZE).alias("page")
         pages = numbered.groupBy(*self._owner, F.col("n_rows").alias("degree"), page)
-        self._pages = checkpoint(pages.agg(F.sort_array(F.collect_list("src")).alias("content")))
-        self._degrees = self._pages.where(F.col("page") == 0).select(*self._owner, "degree")
+        filled = pages.agg(F.sort_array(F.collect_list("src")).alias("content"))
+        self._pages = bucketed_table(filled, [*self._owner, "page"])
+        degrees = self._pages.where(F.col("page") == 0).select(*self._owner, "degree")
+        self._degrees = bucketed_table(degrees, ["dst"])
 
     def draw(self, requests: DataFrame, fanout: int, anew_for: Sequence[str] = ()) -> DataFrame:
         """Add `sources` and `first_slot` to each request for a `dst`, in one row per page touched.

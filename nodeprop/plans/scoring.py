@@ -52,9 +52,19 @@ def _exact_logits(tables: Tables, model: str, targets: Column, *visible_splits:
     return scorer.logits(weights, inputs)
 
 
-def score(spark: SparkSession, data_dir: str, out_dir: str | None, model: str) -> DataFrame:
-    """Score the test papers on all edges, given train and val labels; the run is named `model`."""
-    logits = _exact_logits(Tables(spark, data_dir), model, in_split("test"), "train", "val")
+def score(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    model: str,
+    params_dir: str | None = None,
+) -> DataFrame:
+    """Score the test papers on all edges, given train and val labels; the run is named `model`.
+
+    `params_dir` names another folder for the table model_params.
+    """
+    tables = Tables(spark, data_dir, model_params=params_dir)
+    logits = _exact_logits(tables, model, in_split("test"), "train", "val")
     return _publish(spark, out_dir, model, logits)
 
 

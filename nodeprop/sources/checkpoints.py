@@ -1,10 +1,12 @@
 """Model weights as rows (model_name, tensor, shape, vals). They do not grow with the graph."""
 
+import json
 import math
 import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +58,13 @@ def weights_table(network: Network, weights: Weights) -> pa.Table:
 
 
 class RunCheckpoints:
-    """A run's saved weights. Each save is a new file, so a stop never damages the last one."""
+    """A run's saved weights. Each save is a new file, so a stop never damages the last one.
 
-    def __init__(self, spark: SparkSession, out_dir: str, run_name: str):
-        self._spark = spark
+    `notes`, such as options and input scaling, go into the same file's footer as JSON.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, run_name: str, notes: dict | None = None):
+        self._spark, self._footer = spark, {"notes": json.dumps(notes)}
         self._folder = Folder(spark, f"{out_dir}/checkpoints/{folder_name(run_name)}")
         self._last_saved: str | None = None
 
@@ -73,14 +78,24 @@ class RunCheckpoints:
     def save(self, network: Network, weights: Weights) -> None:
         """Add a version, and drop the one that this object saved before."""
         name = f"version-{self._latest() + 1}.parquet"
-        self._folder.add_table(name, weights_table(network, weights))
+        table = weights_table(network, weights)
+        self._folder.add_table(name, table.replace_schema_metadata(self._footer))
         if self._last_saved:
             self._folder.remove(self._last_saved)
         self._last_saved = name
 
     def restore(self, network: Network, dtype=np.float64) -> Weights:
-        if not self.exists():
-            raise CheckpointError(f"no checkpoint in {self._folder.path}")
-        path = self._folder.child(f"version-{self._latest()}.parquet")
+        path = self._folder.child(self._latest_name())
         params = self._spark.read.schema(SCHEMAS["model_params"]).parquet(path)
         return restore_weights(params, network, dtype)
+
+    def saved_notes(self) -> dict:
+        footer = pq.read_metadata(pa.BufferReader(self._folder.read(self._latest_name()))).metadata
+        if not (notes := json.loads(footer.get(b"notes", "null"))):
+            raise CheckpointError(f"the checkpoint in {self._folder.path} holds only weights")
+        return notes
+
+    def _latest_name(self) -> str:
+        if not self.exists():
+            raise CheckpointError(f"no checkpoint in {self._folder.path}")
+        return f"version-{self._latest()}.parquet"

@@ -50,6 +50,14 @@ class Tables:
         self.spark = spark
         self._folders = {name: str(elsewhere.get(name) or folder).rstrip("/") for name in SCHEMAS}
 
+    @classmethod
+    def choose(
+        cls, spark: SparkSession, folder: str, graph_dir: str | None, embeddings_dir: str | None
+    ) -> "Tables":
+        """With papers and citations from `graph_dir`, and embeddings from theirs, where given."""
+        graph = {"papers": graph_dir, "citations": graph_dir}
+        return cls(spark, folder, paper_embeddings=embeddings_dir, **graph)
+
     def read(self, name: str) -> DataFrame:
         return read_parquet(self.spark, f"{self._folders[name]}/{name}.parquet", SCHEMAS[name])
 

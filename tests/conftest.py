@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from nodeprop.session import HOT_KEY_ROWS, RECOMMENDED_SETTINGS, TASK_BYTES
-from tests.helpers import settings
+from nodeprop.session import HOT_KEY_ROWS, RECOMMENDED_SETTINGS, TASK_BYTES, settings
 from tests.odd_tables import write_odd_tables
 
 # With these, small tables take the paths of large ones: salted joins, split hubs and many tiles.
@@ -34,14 +33,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def supplied_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

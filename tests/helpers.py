@@ -1,7 +1,5 @@
 """Comparisons that many tests share."""
 
-from contextlib import contextmanager
-
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -11,21 +9,6 @@ from pyspark.sql import DataFrame
 from nodeprop.sources.tables import SCHEMAS
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

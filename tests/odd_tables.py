@@ -41,11 +41,11 @@ _TYPES = {
 }
 
 
-def write_rows(folder: Path, name: str, rows: list[tuple]) -> None:
+def write_rows(folder: Path, name: str, rows: list[tuple], file: str | None = None) -> None:
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in columns])
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(table, folder / f"{name}.parquet", row_group_size=500)
+    pq.write_table(table, folder / (file or f"{name}.parquet"), row_group_size=500)
 
 
 def random_weights(network, seed: int) -> dict[str, np.ndarray]:

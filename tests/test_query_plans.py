@@ -1,9 +1,16 @@
-"""Filters and column choices reach the files."""
+"""Filters and column choices reach the files, and tables that loops join with stay in place."""
+
+import re
+
+from pyspark.sql import functions as F
 
 from nodeprop.operators.features import with_embeddings
-from nodeprop.plans import graph, monitoring
+from nodeprop.operators.skipgram import learn_vectors
+from nodeprop.plans import batches, embedding, graph, monitoring
+from nodeprop.session import settings
 from nodeprop.sources.stores import embedding_store
 from nodeprop.sources.tables import Tables
+from tests.test_training import batch_writer
 
 
 def plan_of(result, capsys) -> str:
@@ -30,3 +37,35 @@ def test_only_the_chosen_variant_is_read(spark, small_dir, tmp_path, capsys):
 
     store.replace_partitions(tables.embeddings)
     assert "PartitionFilters" in plan_of(store.select("walk_2"), capsys)
+
+
+def scans_in_place(result) -> int:
+    """How often the plan reads a bucketed table, once it is shown never to shuffle one."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: false" not in plan
+    return len(re.findall("Bucketed: true", plan))
+
+
+def test_walks_never_shuffle_a_large_index(spark, odd_dir, as_if_large):
+    options = embedding.EmbeddingOptions(p=4, q=2, walk_length=3)
+    assert scans_in_place(embedding.random_walks(spark, odd_dir, options)) == 3 + 2
+
+
+def test_embedding_epochs_never_shuffle_the_routes(spark, as_if_large):
+    pairs = spark.createDataFrame([(1, 2, 3), (2, 1, 3)], "center long, context long, n long")
+    assert scans_in_place(learn_vectors(pairs, 2, n_epochs=3)) == 3
+
+
+def test_batches_never_shuffle_the_nodes_or_their_edges(spark, odd_dir, as_if_large):
+    tables = Tables(spark, odd_dir)
+    writer = batch_writer(tables, "plain_sage")
+    seeds = tables.papers.selectExpr("0L AS batch_id", "0L AS part", "node_idx")
+    assert scans_in_place(writer._sampler.blocks(seeds, [2])) == 2
+    assert scans_in_place(writer.parts(seeds, [2, 2], n_tasks=2, hide_labels=True)) == 1
+
+
+def test_a_hub_is_gathered_by_several_tasks(spark, odd_dir, as_if_large):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        gathered = batches.gather_batch_inputs(spark, odd_dir, batch_size=1)
+        rows = gathered.select("node_idx", F.spark_partition_id().alias("task")).toPandas()
+    assert rows[rows["node_idx"] == rows["node_idx"].mode()[0]]["task"].nunique() > 1

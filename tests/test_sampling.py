@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from nodeprop.operators.graph import Graph
 from nodeprop.operators.sampling import NeighborSampler, drawn_edges
 from nodeprop.plans import sampling
+from nodeprop.session import settings
 from tests.brute_force import dense
-from tests.helpers import assert_close, assert_plausible, rows_of, settings
+from tests.helpers import assert_close, assert_plausible, rows_of
 
 
 def checked_draw(data, rows, destinations, fanout):

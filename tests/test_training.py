@@ -1,54 +1,73 @@
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from nodeprop.domain import VARIANTS
 from nodeprop.functions.labels import in_split, labelled_in
 from nodeprop.models.architectures import network_named
 from nodeprop.models.blocks import Blocks, training_loss
-from nodeprop.operators.batch_feeds import Schedule, TrainingBatches
+from nodeprop.operators.batch_feeds import HeldOutPapers, Schedule, TrainingBatches
 from nodeprop.operators.features import with_features
 from nodeprop.operators.minibatches import BatchWriter, Part, View
 from nodeprop.operators.sampling import NeighborSampler
-from nodeprop.operators.training import Learner
+from nodeprop.operators.training import Learner, Stopping, noisy_codes, part_gradient
 from nodeprop.plans import monitoring, training
 from nodeprop.plans.embedding import EmbeddingOptions
 from nodeprop.plans.graph import load_graph
-from nodeprop.plans.launch import Launch, Run, TrainingOptions
+from nodeprop.plans.launch import Launch
+from nodeprop.plans.options import LayerOptions, Run, TrainingOptions
+from nodeprop.session import TASK_BYTES, settings
 from nodeprop.sources.checkpoints import RunCheckpoints
 from nodeprop.sources.csv_files import SUBMISSION_SCHEMA, read_csv
 from nodeprop.sources.stores import logits_store
 from nodeprop.sources.tables import Tables
-from tests.brute_force import DenseNetwork, dense
-from tests.helpers import assert_close, assert_gradients, in_id_order, rows_of
+from tests.brute_force import DenseNetwork, cross_entropy, damped_loss, dense
+from tests.helpers import assert_close, assert_gradients, assert_plausible, in_id_order, rows_of
 
 BRIEF = TrainingOptions(hidden=16, schedule=Schedule(epochs=2, fanouts=(5, 5)))
 TRAIN_PAPERS = View(train_groups=(1,), val_groups=(0,), columns=slice(None))
 
 
-def stored_batches(spark, folder, model, schedule) -> list[list[Part]]:
-    tables, network = Tables(spark, folder), network_named(model)
+def batch_writer(tables, model) -> BatchWriter:
+    network = network_named(model)
     nodes = with_features(tables.papers, tables.features).select(
         "node_idx",
         F.slice(F.concat("x", "x"), 1, network.n_inputs).alias("x"),
         F.when(labelled_in("train", "val"), F.col("label")).alias("label"),
         in_split("train").cast("int").alias("group"),
     )
-    writer = BatchWriter(network, NeighborSampler(load_graph(tables, network.relations)), nodes)
-    batches = TrainingBatches(writer, tables.papers.where(labelled_in("train")), schedule)
+    return BatchWriter(network, NeighborSampler(load_graph(tables, network.relations)), nodes)
+
+
+def stored_batches(spark, folder, model, schedule) -> list[list[Part]]:
+    tables = Tables(spark, folder)
+    trained = tables.papers.where(labelled_in("train"))
+    batches = TrainingBatches(batch_writer(tables, model), trained, schedule)
     return [list(Part.all_in(parts.rows.toArrow())) for _, _, parts in batches]
 
 
+def change_launches(monkeypatch, layers: LayerOptions = LayerOptions(), **schedule) -> None:
+    """Let the named training jobs run with another schedule."""
+
+    def launch(tables, out_dir, runs, options, **others):
+        changed = replace(options, schedule=replace(options.schedule, **schedule), layers=layers)
+        return Launch(tables, out_dir, runs, changed, **others)
+
+    monkeypatch.setattr(training, "Launch", launch)
+
+
 @pytest.mark.parametrize("model", ["label_sage", "label_attn", "relation_conv"])
 def test_parts_with_all_edges_match_the_dense_network_with_the_batch_hidden(spark, odd_dir, model):
     data, network = dense(odd_dir), network_named(model)
     # Short label vectors, since the length limit is not differentiated.
     weights = data.weights[model] | {"label_emb": data.weights[model]["label_emb"] / 2}
-    x = np.tile(data.x, 2)[:, : network.n_inputs].astype(np.float16).astype(float)
+    x = np.tile(data.x, 2)[:, : network.n_inputs]
     every_edge = Schedule(epochs=1, fanouts=(600, 600), batch_size=40, replicas=2)
     parts = stored_batches(spark, odd_dir, model, every_edge)[0]
     assert len(parts) > 1
@@ -66,7 +85,7 @@ def test_parts_with_all_edges_match_the_dense_network_with_the_batch_hidden(spar
         return logits, loss, blocks.gradients
 
     for part in parts:
-        assert_close(run(part, weights)[0], expected[data.positions(part.seeds)], 0.01)
+        assert_close(run(part, weights)[0], expected[data.positions(part.seeds)], 1e-4)
         assert (part.codes([1])[part.in_batch | (part.group == 0)] == 1).all()
         assert part.in_batch.sum() > len(part.seeds)
     gradients = run(parts[0], weights)[2]
@@ -87,6 +106,69 @@ def test_replicas_reshuffle_their_own_slices(spark, odd_dir, as_if_large):
         assert np.isin(slices, epoch[0]).sum(axis=1).tolist() == [30] * 4
 
 
+def test_what_is_learned_depends_on_neither_cores_nor_memory(spark, odd_dir, tmp_path, monkeypatch):
+    schedule = Schedule(epochs=2, fanouts=(5, 5), norm_group=40, label_noise=0.15)
+
+    def learn(n_cores: int, task_bytes: int) -> Learner:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": n_cores, TASK_BYTES: task_bytes}):
+            runs, options = [Run(f"on_{n_cores}")], replace(BRIEF, schedule=schedule)
+            return Launch(Tables(spark, odd_dir), tmp_path, runs, options).train(score=False)[0]
+
+    large, small = learn(9, 2**28), learn(1, 2**20)
+    assert [row["n_papers"] for row in large.log] == [row["n_papers"] for row in small.log]
+    assert_close([row["loss"] for row in large.log], [row["loss"] for row in small.log], 1e-5)
+    # A bias just before a normalization has no gradient but rounding, which Adam magnifies.
+    for tensor in (name for name in large.weights if name.endswith(("weight", "emb", "scale"))):
+        assert_close(large.weights[tensor], small.weights[tensor], 1e-4)
+
+
+def test_a_paper_has_one_noisy_code_per_batch():
+    ids = np.random.default_rng(1).integers(-(2**62), 2**62, 40_000)
+    codes = noisy_codes(0 * ids, ids, 0.15, (0, 3, 1))
+    assert (noisy_codes(0 * ids[::-7], ids[::-7], 0.15, (0, 3, 1)) == codes[::-7]).all()
+    expected = len(ids) * np.array([0.85, *[0.15 / 23] * 23])
+    assert_plausible(np.bincount(codes), expected, expected)
+    twice = ((codes > 0) & (noisy_codes(0 * ids, ids, 0.15, (0, 3, 2)) > 0)).sum()
+    assert_plausible(twice, len(ids) * 0.15**2, len(ids) * 0.15**2)
+
+
+def test_noise_and_every_dropout_reach_the_gradient(spark, odd_dir):
+    ((part,), _) = stored_batches(spark, odd_dir, "label_attn", Schedule(epochs=1, fanouts=(3, 3)))
+
+    def gradient(noise=0.0, **changes):
+        network = network_named("label_attn", **changes)
+        sums = part_gradient(noise, (0, 0, 0), part, network, TRAIN_PAPERS, network.fresh_weights())
+        return sums["gradients"]["label_emb"]
+
+    assert (gradient() == gradient()).all()
+    for disturbance in ("noise", "dropout", "feature_dropout", "attention_dropout"):
+        assert not np.allclose(gradient(), gradient(**{disturbance: 0.15}), atol=1e-3), disturbance
+
+
+def test_dropout_zeroes_its_share_and_keeps_the_mean():
+    ones = np.ones((200, 100))
+    thinned, _ = Blocks({}, np.random.default_rng(2)).dropout(0.1)(ones)
+    assert_plausible((thinned == 0).sum(), 2000, 1800)
+    assert_close(np.unique(thinned), [0, 1 / 0.9])
+    assert (Blocks({}).dropout(0.1)(ones)[0] == 1).all()
+
+
+def test_held_out_papers_get_new_neighbourhoods_in_every_draw(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    papers = tables.papers.where(in_split("val")).withColumn("group", F.lit(0))
+    sizes = {0: papers.count()}
+    held_out = HeldOutPapers(batch_writer(tables, "plain_sage"), papers, sizes, (2, 2), 40)
+
+    def reached(parts):
+        opened = Part.all_in(parts([0]).rows.toArrow())
+        return {tuple(part.seeds): set(part.nodes) for part in opened}
+
+    first, second = map(reached, held_out.draws(range(10, 12)))
+    assert first.keys() == second.keys() and max(map(len, first)) == 40
+    assert all(first[seeds] != second[seeds] for seeds in first)
+
+
 def test_a_learner_keeps_the_latest_best_weights_and_stops_after_ten_worse(spark, tmp_path):
     network = network_named("plain_sage", hidden=4)
     learner = Learner("run", network, TRAIN_PAPERS, {}, RunCheckpoints(spark, tmp_path, "run"))
@@ -98,6 +180,16 @@ def test_a_learner_keeps_the_latest_best_weights_and_stops_after_ten_worse(spark
     np.testing.assert_equal(learner.concluded().weights, network.fresh_weights(2))
 
 
+def test_a_learner_can_stop_on_loss_with_a_least_gain(spark, tmp_path):
+    network, stopping = network_named("plain_sage", hidden=4), Stopping("loss", 2, min_gain=0.25)
+    checkpoints = RunCheckpoints(spark, tmp_path, "run")
+    learner = Learner("run", network, TRAIN_PAPERS, network.fresh_weights(), checkpoints, stopping)
+    for epoch, loss in enumerate([2.0, 1.9, 1.75, 1.6, 3.0]):
+        assert not learner.has_stopped
+        learner.keep_if_best(epoch, {"n_papers": 1, "n_correct": 1, "loss": loss})
+    assert learner.has_stopped and learner.best_epoch == 2
+
+
 def val_accuracy(data, result) -> float:
     """The accuracy on the labelled val papers, once the result is shown to be well-formed."""
     shown = np.isin(data.split, ["val", "test"])
@@ -113,16 +205,74 @@ def test_the_whole_training_job(spark, medium_dir, tmp_path, caplog):
         accuracy = val_accuracy(data, training.train_sage_validated(spark, medium_dir, tmp_path))
     assert accuracy > 0.75
     in_id_order(logits_store(spark, tmp_path).select("sage"), data.ids[data.split == "test"])
-    assert monitoring.early_stop_on_accuracy(spark, tmp_path).first().best_accuracy == accuracy
+    best = monitoring.early_stop_on_accuracy(spark, tmp_path).first()
+    last_saved = [line for line in caplog.messages if ", 0 of 10 strikes" in line][-1]
+    assert f"epoch {best.best_epoch}: validation accuracy {best.best_accuracy:.4f}" in last_saved
+    # The returned rows come from a draw that had no say in choosing the epoch.
+    assert accuracy == pytest.approx(best.best_accuracy, abs=0.03)
     assert "running loss" in caplog.text and "epoch 10: validation accuracy" in caplog.text
     assert "epoch 9: validation" not in caplog.text
 
 
-@pytest.mark.parametrize("model", ["label_conv", "label_attn", "relation_sage"])
-def test_other_networks_learn_to_class_held_out_papers(spark, odd_dir, model):
-    options = TrainingOptions(model, schedule=Schedule(epochs=12))
-    result = training.train(spark, odd_dir, None, Run(model), options)
-    assert val_accuracy(dense(odd_dir), result) > 0.8
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.train_conv_validated,
+        training.train_attn_validated,
+        training.train_relation_sage,
+        training.train_on_all_labels,
+    ],
+)
+def test_other_jobs_learn_to_class_the_val_papers(spark, odd_dir, monkeypatch, job):
+    change_launches(monkeypatch, epochs=12)
+    assert val_accuracy(dense(odd_dir), job(spark, odd_dir)) > 0.8
+
+
+def test_stopping_on_loss_keeps_the_best_epochs_logits(spark, odd_dir):
+    data, stopping = dense(odd_dir), Stopping("loss", patience=2, min_gain=5.0)
+    options = TrainingOptions(schedule=Schedule(epochs=15, fanouts=(3, 3)), stopping=stopping)
+    result = training.train_stop_on_loss(spark, odd_dir, None, options)
+    found = in_id_order(result, data.ids[data.labelled("val")])
+    assert set(found["best_epoch"]) == {10} and found["val_losses"].shape[1] == 3
+    loss = cross_entropy(found["logits"], found["label"]).mean()
+    assert_close(found["val_losses"][:, 0], loss, 1e-6)
+
+
+def test_every_relation_merge_learns_something_of_its_own(spark, odd_dir):
+    options = TrainingOptions(schedule=Schedule(epochs=11, fanouts=(5, 5)))
+    found = training.compare_relation_merges(spark, odd_dir, None, options).toArrow().to_pandas()
+    models = [rows for _, rows in found.groupby(["model_name", "merge_mode"])]
+    assert [len(rows) for rows in models] == [dense(odd_dir).labelled("val").sum()] * 6
+    assert all((rows["predicted"] == rows["label"]).mean() > 0.8 for rows in models)
+    assert len({np.stack(rows["logits"]).max() for rows in models}) == 6
+
+
+def test_new_papers_are_scaled_as_the_snapshot_was(spark, odd_dir):
+    data, options = dense(odd_dir), TrainingOptions(schedule=Schedule(epochs=11), embedding_width=0)
+    result = training.train_then_score_new_papers(spark, odd_dir, None, options).toArrow()
+    assert val_accuracy(data, result) > 0.8
+    is_new = np.isin(data.split, ["val", "test"])
+    known = data.x[~is_new]
+    deviations = np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), np.inf)
+    expected = (data.x[is_new] - known.mean(axis=0)) / deviations
+    assert_close(in_id_order(result, data.ids[is_new])["x"], expected, 1e-5)
+
+
+def test_isolated_papers_leave_rescored_logits_alone(spark, odd_dir, tmp_path):
+    tables, options = Tables(spark, odd_dir), replace(BRIEF, n_components=10)
+    Launch(tables, tmp_path, [Run("run")], options).train(score=False)
+    isolated = spark.range(10**6, 10**6 + 400).selectExpr("id", "int(null)", "string(null)")
+    tables.papers.union(isolated).write.parquet(f"{tmp_path}/grown/papers.parquet")
+    tables.citations.write.parquet(f"{tmp_path}/grown/citations.parquet")
+
+    tested = dense(odd_dir).ids[dense(odd_dir).split == "test"]
+    before, after = (
+        in_id_order(training.rescore(spark, odd_dir, tmp_path, "run", graph_dir=graph), tested)
+        for graph in (None, f"{tmp_path}/grown")
+    )
+    assert_close(before["logits"], after["logits"], 1e-6)
+    with pytest.raises(ValueError, match="variant was walk_1 and is walk_2"):
+        Launch(tables, tmp_path, [Run("run", "walk_2")], replace(options, resume=True))
 
 
 def test_without_validation_val_papers_are_trained_on_too(spark, odd_dir, tmp_path):
@@ -134,11 +284,12 @@ def test_without_validation_val_papers_are_trained_on_too(spark, odd_dir, tmp_pa
     assert RunCheckpoints(spark, tmp_path, "all").exists()
 
 
-def test_a_fold_is_held_out_despite_label_noise(spark, odd_dir):
+def test_a_fold_is_held_out_despite_label_noise(spark, odd_dir, monkeypatch):
     data = dense(odd_dir)
-    options = TrainingOptions(schedule=Schedule(epochs=12, label_noise=0.15))
-    found = training.train(spark, odd_dir, None, Run("noisy", "walk_2", 3), options).toPandas()
-    held_out = found[found["split"] == "val"]
+    change_launches(monkeypatch, epochs=12)
+    found = training.train_fold_with_label_noise(spark, odd_dir).toPandas()
+    held_out, tested = (found[found["role"] == role] for role in ("held_out", "test"))
+    assert sorted(tested["node_idx"]) == data.ids[data.split == "test"].tolist()
     assert abs(len(held_out) - data.labelled("train", "val").sum() / 10) < 1
     assert (held_out["predicted"] == data.label[data.positions(held_out["node_idx"])]).mean() > 0.8
 
@@ -156,7 +307,9 @@ def test_a_second_launch_goes_on_from_the_checkpoint(spark, small_dir):
 
 def test_cross_validation_keeps_finished_folds(spark, odd_dir, tmp_path):
     data, options = dense(odd_dir), TrainingOptions(schedule=Schedule(epochs=11))
-    Launch(Tables(spark, odd_dir), tmp_path, [Run("label_sage_fold_0", fold=0)], BRIEF).train()
+    Launch(Tables(spark, odd_dir), tmp_path, [Run("label_sage_fold_0", fold=0)], options).train()
+    with pytest.raises(ValueError, match="hidden was 64 and is 128"):
+        training.cross_validate_ten_folds(spark, odd_dir, tmp_path, replace(options, hidden=128))
     finished = {file for file in tmp_path.rglob("*") if file.is_file()}
 
     labelled = data.labelled("train", "val")
@@ -164,7 +317,7 @@ def test_cross_validation_keeps_finished_folds(spark, odd_dir, tmp_path):
     found = in_id_order(result, data.ids[labelled])
     assert all(map(Path.exists, finished)) and len(list(tmp_path.rglob("version-*"))) == 10
     assert np.ptp(np.bincount(found["fold"], minlength=10)) <= 1
-    assert (found["predicted"] == data.label[labelled])[found["fold"] > 0].mean() > 0.8
+    assert (found["predicted"] == data.label[labelled]).mean() > 0.8
     assert logits_store(spark, tmp_path).read().count() == 10 * (data.split == "test").sum()
 
 
@@ -194,12 +347,46 @@ def test_a_data_parallel_epoch_moves_the_stored_weights_a_little(spark, small_di
             assert 0 < np.abs(row.vals - stored[row.tensor].ravel()).max() < 0.0021
 
 
+class DenseReplica(DenseNetwork):
+    """Normalizes by the statistics of one replica's papers, `own`."""
+
+    def __init__(self, data, weights, own):
+        super().__init__(data, "label_sage", weights)
+        self.tensors, self.own = weights, own
+
+    def norm(self, block, h):
+        unit = (h - h[self.own].mean(axis=0)) / np.sqrt(h[self.own].var(axis=0) + 1e-5)
+        return unit * self.tensors[f"{block}.scale"] + self.tensors[f"{block}.shift"]
+
+
+def test_replicas_add_up_to_the_dense_gradient_on_the_scoring_inputs(spark, odd_dir, monkeypatch):
+    data, steps = dense(odd_dir), []
+    change_launches(monkeypatch, LayerOptions(dropout=0.0), fanouts=(600, 600), batch_size=999)
+    monkeypatch.setattr(Learner, "learn", lambda self, epoch, step, totals: steps.append(totals))
+    training.data_parallel_epoch(spark, odd_dir, replicas=2)
+
+    trained = np.flatnonzero(data.labelled("train"))
+    slices, codes = trained[: len(trained) // 2 * 2].reshape(2, -1), data.codes("train").copy()
+    codes[slices] = 1
+
+    def loss_of(weights):
+        logits = [DenseReplica(data, weights, own).logits(codes)[own] for own in slices]
+        labels = data.label[slices.ravel()].astype(int)
+        return np.mean(damped_loss(np.vstack(logits), labels)) * len(labels)
+
+    (totals,) = steps
+    some = {name: totals["gradients"][name] for name in ("conv0.self_weight", "project.weight")}
+    assert_gradients(some, data.weights["label_sage"], loss_of, 1e-2)
+
+
 def test_embed_train_submit_reuses_a_finished_embedding(spark, odd_dir, tmp_path):
     embedding = EmbeddingOptions(walk_length=2, dimensions=8, epochs=2)
     training.embed_train_submit(spark, odd_dir, tmp_path, embedding, BRIEF)
     embedded = set((tmp_path / "paper_embeddings.parquet").rglob("part-*"))
     result = training.embed_train_submit(spark, odd_dir, tmp_path, embedding, BRIEF)
     assert embedded and all(map(Path.exists, embedded))
+    with pytest.raises(ValueError, match="p was 1.0 and is 4"):
+        training.embed_train_submit(spark, odd_dir, tmp_path, replace(embedding, p=4), BRIEF)
 
     data = dense(odd_dir)
     assert {row.node_idx for row in result.collect()} == set(
@@ -217,6 +404,9 @@ def test_embed_train_submit_reuses_a_finished_embedding(spark, odd_dir, tmp_path
         lambda: Run("run", fold=-2),
         lambda: Schedule(fanouts=(20, 0)),
         lambda: Schedule(label_noise=1.5),
+        lambda: Stopping("luck"),
+        lambda: network_named("label_attn", heads=(1, 2, 3)),
+        lambda: network_named("label_conv", normalization="middle"),
     ],
 )
 def test_impossible_options_are_refused(make):
