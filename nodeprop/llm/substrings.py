@@ -12,6 +12,7 @@ first decide what belongs in the reference and which shards a passage has to vis
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,11 @@ def _without(text: Column, spans: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), kept)
 
 
+def _place() -> Column:
+    """doc_id and start as one number, whose minimum, unlike a struct's, needs no sorting."""
+    return F.col("doc_id").cast("decimal(19, 0)") * (2**31 - 1) + F.col("start")
+
+
 def _run_bounds(*labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and last index of each run of elements that agree in all the labels."""
     changes = np.ones(len(labels[0]) + 1, bool)
@@ -161,28 +167,37 @@ def _candidate_passages(texts: DataFrame, width: int) -> DataFrame:
     passages = with_runs.withColumn("version", F.xxhash64("text")).mapInArrow(
         partial(_cut_passages, width=width), "doc_id long, version long, start int, text string"
     )
-    return passages.withColumn("passage", F.xxhash64("doc_id", "start"))
+    return passages.withColumn("passage", F.xxhash64(_place()))
 
 
 def _window_keys(batches: Batches, width: int) -> Batches:
+    """Each passage's distinct windows and, if it repeats one, its own `key` to lead it home."""
     for block in text_blocks(batches):
         words = Words.of(block["text"])
-        row, window = words.windows(width)
-        keys = pa.array(sequence_hashes(words.hashes(), width)[window])
-        yield block.select(["doc_id", "start"]).take(row).append_column("key", keys)
+        hashes, keys = sequence_hashes(words.hashes(), width), []
+        for own_key, (start, end) in zip(block["key"].to_numpy(), pairwise(words.offsets)):
+            ordered = np.sort(hashes[start : end - width + 1])
+            is_new = np.append(True, ordered[1:] != ordered[:-1])
+            keys.append(ordered if is_new.all() else np.append(ordered[is_new], own_key))
+        row = np.repeat(np.arange(len(keys)), list(map(len, keys)))
+        places = block.select(["doc_id", "start"]).take(row)
+        yield places.append_column("key", pa.array(np.concatenate(keys)))
 
 
 def _shard(passages: DataFrame, width: int, shard_passages: int) -> tuple[DataFrame, DataFrame]:
-    """The reference passages with their shard, and the pairs of passage and shard to visit."""
-    windows = passages.select("doc_id", "start", "text").mapInArrow(
+    """The reference passages with their shard, and the pairs of passage and shard to visit.
+
+    A passage visits the first holder of each key that it shares. Its whole text is one key, which
+    leads a copy to its original, so only originals need keys for their windows too.
+    """
+    whole = F.xxhash64("text").alias("key")
+    originals = passages.groupBy("text").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    windows = originals.select("first.*", "text", whole).mapInArrow(
         partial(_window_keys, width=width), "doc_id long, start int, key long"
     )
-    earliest = F.min(F.struct("doc_id", "start"))
-    origin = F.xxhash64(earliest["doc_id"], earliest["start"])
-    passage = F.xxhash64("doc_id", "start").alias("passage")
-    with stored_briefly(windows) as all_windows:
-        repeated = with_repeated_key(all_windows, origin=origin)
-        routes = stored(repeated.select(passage, "origin").distinct())
+    with stored_briefly(windows.union(passages.select("doc_id", "start", whole))) as keys:
+        shared = with_repeated_key(keys, origin=F.xxhash64(F.min(_place()))).drop("key").distinct()
+        routes = stored(shared.select(F.xxhash64(_place()).alias("passage"), "origin"))
 
     origins = routes.select("origin").distinct()
     shard = F.pmod("origin", F.lit(origins.count() // shard_passages + 1)).alias("shard")
