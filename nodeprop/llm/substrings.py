@@ -15,12 +15,21 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nodeprop.llm.arrays import Batches, list_array, offsets_of, ranges, text_blocks, unpack_arrays
+from nodeprop.llm.arrays import (
+    Batches,
+    list_array,
+    offsets_of,
+    ranges,
+    scramble,
+    text_blocks,
+    unpack_arrays,
+)
 from nodeprop.llm.frames import (
     ids_and_texts,
     stored,
@@ -113,7 +122,12 @@ def _leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _minimizer_runs(batches: Batches, width: int) -> Batches:
-    """One row per run of windows that share an occurrence of their smallest half-width sequence."""
+    """One row per run of windows that share an occurrence of their smallest half-width sequence.
+
+    `run` is the first window's start times `width`, plus the number of further windows. Where a
+    block repeats a key, its runs are known to be `shared`. Only one of them keeps the key, to tell
+    other blocks, so even the most frequent key has just one row per block.
+    """
     anchor_width = (width + 1) // 2
     for block in text_blocks(batches):
         words = Words.of(block["text"])
@@ -121,23 +135,38 @@ def _minimizer_runs(batches: Batches, width: int) -> Batches:
         row, window = words.windows(width)
         chosen = _leftmost_minima(anchors, width - anchor_width + 1)[window]
         first, last = _run_bounds(chosen)
-        base = words.offsets[row[first]]
+        doc_id, keys = block["doc_id"].to_numpy()[row[first]], anchors[chosen[first]]
+        run = (window[first] - words.offsets[row[first]]) * width + (last - first)
+        occurrences = pd.Series(keys)
+        scattered = scramble(scramble(doc_id).view(np.int64) + first).view(np.int64)
         yield pa.record_batch({
-            "key": anchors[chosen[first]],
-            "doc_id": block["doc_id"].take(row[first]),
-            "start": (window[first] - base).astype(np.int32),
-            "n_windows": (last - first + 1).astype(np.int32),
+            "key": np.where(occurrences.duplicated(), scattered, keys),
+            "doc_id": doc_id,
+            "run": run,
+            "shared": occurrences.duplicated(keep=False).to_numpy(),
         })
 
 
+def _shared_runs(batches: Batches) -> Batches:
+    """Of runs sorted by key, those whose minimizer occurs again. Some may come out twice."""
+    last_run = []
+    for batch in batches:
+        runs = pa.concat_batches([*last_run, batch])
+        keys, shared = runs["key"].to_numpy(), np.array(runs["shared"])
+        like_next = np.flatnonzero(keys[1:] == keys[:-1])
+        shared[like_next] = shared[like_next + 1] = True
+        yield runs.select(["doc_id", "run"]).filter(shared)
+        last_run = [runs[-1:]]
+
+
 def _cut_passages(batches: Batches, width: int) -> Batches:
     """The text of the listed runs of windows; adjacent runs are joined up to PASSAGE_WINDOWS."""
     for block in text_blocks(batches):
         words, runs = Words.of(block["text"]), block["runs"].flatten()
         row = pc.list_parent_indices(block["runs"]).to_numpy()
-        starts = runs.field("start").to_numpy()
+        starts, n_further = np.divmod(runs.to_numpy(), width)
         room = np.maximum(words.counts[row] - width + 1 - starts, 0)
-        n_windows = np.minimum(runs.field("n_windows").to_numpy(), room)
+        n_windows = np.minimum(n_further + 1, room)
         listed = np.zeros(len(words.values), bool)
         listed[ranges(words.offsets[row] + starts, n_windows)] = True
         window = np.flatnonzero(listed)
@@ -158,11 +187,12 @@ def _cut_passages(batches: Batches, width: int) -> Batches:
 def _candidate_passages(texts: DataFrame, width: int) -> DataFrame:
     """Passages that hold every window with an equal elsewhere; `passage` is a hash of the place."""
     runs = texts.mapInArrow(
-        partial(_minimizer_runs, width=width), "key long, doc_id long, start int, n_windows int"
+        partial(_minimizer_runs, width=width), "key long, doc_id long, run long, shared boolean"
     )
-    listed = F.collect_list(F.struct("start", "n_windows")).alias("runs")
-    with stored_briefly(runs) as all_runs:
-        suspect = stored(with_repeated_key(all_runs).groupBy("doc_id").agg(listed))
+    # Nearly all keys are unique, so one sort is much cheaper than counting them and joining back.
+    by_key = runs.repartition("key").sortWithinPartitions("key")
+    shared = by_key.mapInArrow(_shared_runs, "doc_id long, run long")
+    suspect = stored(shared.groupBy("doc_id").agg(F.collect_set("run").alias("runs")))
     with_runs = texts.join(suspect.hint("shuffle_hash"), "doc_id")
     passages = with_runs.withColumn("version", F.xxhash64("text")).mapInArrow(
         partial(_cut_passages, width=width), "doc_id long, version long, start int, text string"

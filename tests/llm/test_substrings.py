@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nodeprop.llm import queries, queries_sql
-from nodeprop.llm.substrings import remove_repeated_passages
+from nodeprop.llm.substrings import _minimizer_runs, _shared_runs, remove_repeated_passages
 from nodeprop.llm.suffix_automaton import SuffixAutomaton
 from nodeprop.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, documents, edited, prose, words_of
@@ -61,6 +61,27 @@ def test_removal_equals_brute_force(spark, as_if_large, width, broadcast_shards)
         assert all(a.end <= b.start for a, b in zip(row.removed_spans, row.removed_spans[1:]))
 
 
+def test_a_block_sends_a_frequent_minimizer_only_once():
+    passage = prose(random.Random(2), 200)
+
+    def runs_of(doc_ids):
+        block = pa.record_batch({"doc_id": doc_ids, "text": [passage] * len(doc_ids)})
+        return next(_minimizer_runs([block], 20)).to_pydict()
+
+    single, copies = runs_of([7]), runs_of([1, 1, *range(2, 500)])
+    assert not any(single["shared"]) and all(copies["shared"])
+    assert len(set(copies["key"])) == len(copies["key"])
+    assert set(single["key"]) < set(copies["key"])
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 3, 9])
+def test_equal_minimizers_meet_across_batches(batch_rows):
+    keys, known = [1, 2, 2, 3, 4, 4, 4, 5, 6], [False] * 8 + [True]
+    runs = pa.table({"key": keys, "doc_id": range(9), "run": [0] * 9, "shared": known})
+    found = pa.Table.from_batches(_shared_runs(runs.to_batches(batch_rows)))
+    assert set(found["doc_id"].to_pylist()) == {1, 2, 4, 5, 6, 8}
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
