@@ -5,7 +5,8 @@ first decide what belongs in the reference and which shards a passage has to vis
 
 1. Equal windows have the same minimizer. Runs of windows whose minimizer occurs more than once
    become *passages*; the rest of the corpus cannot repeat.
-2. The passages in which a repeated window first appears are the *reference*, cut into shards.
+2. Every repeated window is traced to an earlier passage that holds it. Those passages are the
+   *reference*, cut into shards.
 3. Passages stream through the automata of their shards. A window is a repeat if its matching
    statistic reaches the threshold and the automaton knows an earlier occurrence. Automata compare
    the words themselves, so a hash collision never removes anything.
@@ -30,14 +31,7 @@ from nodeprop.llm.arrays import (
     text_blocks,
     unpack_arrays,
 )
-from nodeprop.llm.frames import (
-    ids_and_texts,
-    stored,
-    stored_briefly,
-    unwrap,
-    with_repeated_key,
-    wrap,
-)
+from nodeprop.llm.frames import ids_and_texts, stored, unwrap, with_repeated_key, wrap
 from nodeprop.llm.spans import around, let, merge_overlaps
 from nodeprop.llm.suffix_automaton import SuffixAutomaton
 from nodeprop.llm.words import SPACE, WORD, Words, count_words, sequence_hashes
@@ -48,6 +42,7 @@ MAX_BROADCAST_SHARD_BYTES = 8 * 2**20
 
 # `version` is a hash of the text; it tells apart rows that share a doc_id.
 _SPANS = "doc_id long, version long, start int, end int"
+_PLACE = "struct<doc_id: long, start: int>"
 
 
 def remove_repeated_passages(
@@ -98,8 +93,7 @@ def _without(text: Column, spans: Column) -> Column:
 
 
 def _place() -> Column:
-    """doc_id and start as one number, whose minimum, unlike a struct's, needs no sorting."""
-    return F.col("doc_id").cast("decimal(19, 0)") * (2**31 - 1) + F.col("start")
+    return F.struct("doc_id", "start")
 
 
 def _run_bounds(*labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +179,10 @@ def _cut_passages(batches: Batches, width: int) -> Batches:
 
 
 def _candidate_passages(texts: DataFrame, width: int) -> DataFrame:
-    """Passages that hold every window with an equal elsewhere; `passage` is a hash of the place."""
+    """Passages that hold every window with an equal elsewhere.
+
+    `passage` is a hash of the place, and `key` one of the text.
+    """
     runs = texts.mapInArrow(
         partial(_minimizer_runs, width=width), "key long, doc_id long, run long, shared boolean"
     )
@@ -197,21 +194,44 @@ def _candidate_passages(texts: DataFrame, width: int) -> DataFrame:
     passages = with_runs.withColumn("version", F.xxhash64("text")).mapInArrow(
         partial(_cut_passages, width=width), "doc_id long, version long, start int, text string"
     )
-    return passages.withColumn("passage", F.xxhash64(_place()))
+    return passages.withColumns({"passage": F.xxhash64(_place()), "key": F.xxhash64("text")})
 
 
 def _window_keys(batches: Batches, width: int) -> Batches:
-    """Each passage's distinct windows and, if it repeats one, its own `key` to lead it home."""
+    """Keys by which each passage meets an earlier holder of each of its repeated windows.
+
+    A window's key is its hash. If the block itself has an earlier holder, the two passages share
+    that holder's own `key` instead, so a frequent window is not sent once per document.
+    """
     for block in text_blocks(batches):
-        words = Words.of(block["text"])
-        hashes, keys = sequence_hashes(words.hashes(), width), []
-        for own_key, (start, end) in zip(block["key"].to_numpy(), pairwise(words.offsets)):
-            ordered = np.sort(hashes[start : end - width + 1])
-            is_new = np.append(True, ordered[1:] != ordered[:-1])
-            keys.append(ordered if is_new.all() else np.append(ordered[is_new], own_key))
-        row = np.repeat(np.arange(len(keys)), list(map(len, keys)))
-        places = block.select(["doc_id", "start"]).take(row)
-        yield places.append_column("key", pa.array(np.concatenate(keys)))
+        block = block.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        words, doc_id = Words.of(block["text"]), block["doc_id"].to_numpy()
+        row, window = words.windows(width)
+        hashes = sequence_hashes(words.hashes(), width)[window]
+        is_again = pd.Series(hashes).duplicated().to_numpy()
+        holder = row[~is_again][pd.factorize(hashes)[0]]
+        is_settled = is_again & ((holder == row) | (doc_id[holder] < doc_id[row]))
+        pairs = np.unique(row[is_settled] * block.num_rows + holder[is_settled])
+        guests, hosts = np.divmod(pairs, block.num_rows)
+        host_keys = block["key"].to_numpy()[hosts]
+        rows = np.concatenate([row[~is_settled], guests, hosts])
+        keys = np.concatenate([hashes[~is_settled], host_keys, host_keys])
+        yield block.select(["doc_id", "start"]).take(rows).append_column("key", pa.array(keys))
+
+
+def _first_holders(batches: Batches) -> Batches:
+    """Of places sorted by key and place, those that share their key, with its first as `origin`."""
+    opener = []
+    for batch in batches:
+        rows = pa.concat_batches([*opener, batch])
+        first, last = _run_bounds(rows["key"].to_numpy())
+        sizes = np.where(last > first, last - first + 1, 0)
+        places = rows.select(["doc_id", "start"]).to_struct_array()
+        yield pa.record_batch({
+            "place": places.take(ranges(first, sizes)),
+            "origin": places.take(np.repeat(first, sizes)),
+        })
+        opener = [rows.slice(first[-1], 1)]
 
 
 def _shard(passages: DataFrame, width: int, shard_passages: int) -> tuple[DataFrame, DataFrame]:
@@ -220,14 +240,15 @@ def _shard(passages: DataFrame, width: int, shard_passages: int) -> tuple[DataFr
     A passage visits the first holder of each key that it shares. Its whole text is one key, which
     leads a copy to its original, so only originals need keys for their windows too.
     """
-    whole = F.xxhash64("text").alias("key")
-    originals = passages.groupBy("text").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    windows = originals.select("first.*", "text", whole).mapInArrow(
+    copies = with_repeated_key(passages.drop("text"), origin=F.xxhash64(F.min(_place())))
+    originals = passages.groupBy("key", "text").agg(F.min(_place()).alias("first"))
+    windows = originals.select("first.*", "text", "key").mapInArrow(
         partial(_window_keys, width=width), "doc_id long, start int, key long"
     )
-    with stored_briefly(windows.union(passages.select("doc_id", "start", whole))) as keys:
-        shared = with_repeated_key(keys, origin=F.xxhash64(F.min(_place()))).drop("key").distinct()
-        routes = stored(shared.select(F.xxhash64(_place()).alias("passage"), "origin"))
+    by_key = windows.repartition("key").sortWithinPartitions("key", "doc_id", "start")
+    overlaps = by_key.mapInArrow(_first_holders, f"place {_PLACE}, origin {_PLACE}")
+    hashed = overlaps.select(F.xxhash64("place"), F.xxhash64("origin"))
+    routes = stored(copies.select("passage", "origin").union(hashed).distinct())
 
     origins = routes.select("origin").distinct()
     shard = F.pmod("origin", F.lit(origins.count() // shard_passages + 1)).alias("shard")

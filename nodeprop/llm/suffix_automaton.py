@@ -1,8 +1,7 @@
 """The suffix automaton (Blumer et al., 1985) over the words of one shard of passages."""
 
-from bisect import bisect_left
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow.compute as pc
@@ -48,14 +47,17 @@ def _grow_states(symbols: list[int]) -> tuple[list[dict], list[int], list[int],
     return moves, link, length, first_end
 
 
+def _move_key(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return states.astype(np.int64) << 32 | symbols
+
+
 @dataclass(frozen=True)
 class SuffixAutomaton:
     """Flat arrays, so that the automaton is small to send and ready to use when it arrives."""
 
     word_bytes: np.ndarray
     word_offsets: np.ndarray
-    move_offsets: np.ndarray
-    move_symbols: np.ndarray
+    move_keys: np.ndarray
     move_targets: np.ndarray
     link: np.ndarray
     length: np.ndarray
@@ -74,11 +76,11 @@ class SuffixAutomaton:
         n_moves = np.fromiter(map(len, moves), np.int64)
         move_symbols = np.fromiter(chain.from_iterable(moves), np.int32)
         move_targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32)
-        order = np.lexsort((move_symbols, np.repeat(np.arange(len(moves)), n_moves)))
+        move_keys = _move_key(np.repeat(np.arange(len(moves)), n_moves), move_symbols)
+        order = np.argsort(move_keys)
         return cls(
             *string_bytes(coded.dictionary),
-            offsets_of(n_moves).astype(np.int32),
-            move_symbols[order],
+            move_keys[order],
             move_targets[order],
             *(np.array(values, np.int32) for values in of_states),
             offsets_of(passages.counts + 1),
@@ -100,36 +102,36 @@ class SuffixAutomaton:
         """
         vocabulary = binary_array(self.word_offsets, self.word_bytes)
         symbols = pc.index_in(texts.values, vocabulary).fill_null(-1).to_numpy()
-        states = self._full_match_states(symbols.tolist(), texts.offsets.tolist(), width)
+        states = self._full_match_states(symbols, texts.offsets, width)
         ends = np.flatnonzero(states)
         found_at = self.first_end[states[ends]] - width + 1
         passage = np.searchsorted(self.passage_offsets, found_at, side="right") - 1
         start = self.starts[passage] + found_at - self.passage_offsets[passage]
         return ends - width + 1, self.doc_ids[passage], start
 
-    def _full_match_states(self, symbols: list[int], offsets: list[int], width: int) -> np.ndarray:
-        """Matching statistics cut off at `width`: the state at words that reach it, else 0."""
-        arrays = self.move_offsets, self.move_symbols, self.move_targets, self.link, self.length
-        move_offsets, move_symbols, move_targets, link, length = map(memoryview, arrays)
-        states = [0] * len(symbols)
-        for first, stop in pairwise(offsets):
-            state = matched = 0
-            for position in range(first, stop):
-                symbol = symbols[position]
-                while True:
-                    end = move_offsets[state + 1]
-                    move = bisect_left(move_symbols, symbol, move_offsets[state], end)
-                    if move < end and move_symbols[move] == symbol:
-                        state = move_targets[move]
-                        matched += 1
-                        break
-                    if state == 0:
-                        break
-                    state = link[state]
-                    matched = length[state]
-                if matched >= width:
-                    while length[link[state]] >= width:
-                        state = link[state]
-                    matched = width
-                    states[position] = state
-        return np.array(states, np.int32)
+    def _full_match_states(self, symbols: np.ndarray, offsets: np.ndarray, width: int):
+        """Matching statistics cut off at `width`: the state at words that reach it, else 0.
+
+        No match crosses a word that the shard lacks, so the stretches between such words are
+        streamed side by side, each taking one move or one suffix link at a time.
+        """
+        unknown = np.flatnonzero(symbols < 0)
+        position = np.sort(np.append(offsets[:-1], unknown + 1))
+        stop = np.sort(np.append(offsets[1:], unknown))
+        state = matched = np.zeros(len(stop), np.int32)
+        states, going = np.zeros(len(symbols), np.int32), stop - position >= width
+        while going.any():
+            position, stop = position[going], stop[going]
+            state, matched = state[going], matched[going]
+            wanted = _move_key(state, symbols[position])
+            move = np.searchsorted(self.move_keys, wanted, side="right") - 1
+            moves_on = self.move_keys[move] == wanted
+            state = np.where(moves_on, self.move_targets[move], self.link[state])
+            matched = np.where(moves_on, matched + 1, self.length[state])
+            # A match grows by one word at a time, so one link leads back to `width` words.
+            is_full, shorter = matched >= width, self.link[state]
+            state = np.where(is_full & (self.length[shorter] >= width), shorter, state)
+            states[position[is_full]] = state[is_full]
+            position = position + moves_on
+            going = position < stop
+        return states

@@ -6,8 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from nodeprop import session
 from nodeprop.llm import queries, queries_sql
-from nodeprop.llm.substrings import _minimizer_runs, _shared_runs, remove_repeated_passages
+from nodeprop.llm.substrings import (
+    _first_holders,
+    _minimizer_runs,
+    _shared_runs,
+    remove_repeated_passages,
+)
 from nodeprop.llm.suffix_automaton import SuffixAutomaton
 from nodeprop.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, documents, edited, prose, words_of
@@ -82,13 +88,23 @@ def test_equal_minimizers_meet_across_batches(batch_rows):
     assert set(found["doc_id"].to_pylist()) == {1, 2, 4, 5, 6, 8}
 
 
+@pytest.mark.parametrize("batch_rows", [1, 2, 7])
+def test_a_key_keeps_its_first_holder_across_batches(batch_rows):
+    places = pa.table({"doc_id": range(7), "start": [0] * 7, "key": [1, 2, 2, 2, 2, 3, 4]})
+    found = pa.Table.from_batches(_first_holders(places.to_batches(batch_rows))).to_pylist()
+    routes = {(row["place"]["doc_id"], row["origin"]["doc_id"]) for row in found}
+    assert routes == {(1, 1), (2, 1), (3, 1), (4, 1)}
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
 
-def test_query_equals_its_sql(spark, small_dir):
-    found = queries.substring_dedup(spark, small_dir)
-    assert_matches_sql(found, small_dir, queries_sql.WORDS_LEFT_WITHOUT_REPEATS)
+def test_query_equals_its_sql(spark, medium_dir):
+    # Unmerged partitions make repeats meet across blocks as well as within them.
+    with session.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = queries.substring_dedup(spark, medium_dir)
+    assert_matches_sql(found, medium_dir, queries_sql.WORDS_LEFT_WITHOUT_REPEATS)
 
 
 short_text = st.lists(st.sampled_from("abc"), max_size=25).map(" ".join)
