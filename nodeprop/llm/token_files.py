@@ -12,6 +12,7 @@ leaves nothing behind. A store is a folder of two tables:
 
 import json
 import os
+from collections.abc import Iterable
 from functools import partial
 from itertools import chain
 
@@ -22,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from nodeprop.llm.arrays import (
     Batches,
@@ -31,6 +33,7 @@ from nodeprop.llm.arrays import (
     list_offsets,
     offsets_of,
     python_values,
+    string_bytes,
     text_blocks,
 )
 from nodeprop.llm.elias_fano import EliasFano
@@ -42,7 +45,7 @@ from nodeprop.sources.workspace import PARQUET_OPTIONS
 # Bounds the table of parts, which one task adds up and readers broadcast.
 MAX_PARTS = 2**20
 REMEMBERED_CHUNKS = 2**21
-_CHUNKS_AT_ONCE = 1024
+_CHUNKS_AT_ONCE = 256
 
 _SEGMENT = """
     offset long, first_doc_id long, last_doc_id long, doc_ids array<long>,
@@ -61,7 +64,10 @@ class ChunkEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder()
         self._added = [token.content for token in added.values()]
-        self._splits_as_expected = _splits_by_pattern(json.loads(definition))
+        self._splits_as_expected = _is_plain_byte_level(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def _forget(self) -> None:
@@ -73,7 +79,7 @@ class ChunkEncoder:
         whole = np.full(len(texts), not self._splits_as_expected)
         for token in self._added:
             whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
-        in_one_piece = self._ask_library(texts.filter(whole).cast(pa.binary()))
+        in_one_piece = self._encode_whole(texts.filter(whole).cast(pa.binary()))
         ids = pa.concat_arrays([self._encode_in_chunks(texts.filter(~whole)), in_one_piece])
         return ids.take(np.argsort(np.argsort(whole, kind="stable"))) if whole.any() else ids
 
@@ -85,23 +91,43 @@ class ChunkEncoder:
         new = chunks.dictionary.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(new))
         self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, self._ask_library(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new)])
         return concatenate_runs(self._ids.take(places).take(chunks.indices), first_chunks)
 
-    def _ask_library(self, pieces: pa.BinaryArray) -> pa.ListArray:
-        texts = [piece.decode(errors="replace") for piece in python_values(pieces)]
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        groups = (texts[at : at + _CHUNKS_AT_ONCE] for at in range(0, len(texts), _CHUNKS_AT_ONCE))
-        ids = [each.ids for group in groups for each in encode(group)]
+    def _encode_whole(self, texts: pa.BinaryArray) -> pa.ListArray:
+        return self._ask_library(_decoded(texts), is_pretokenized=False)
+
+    def _encode_chunks(self, chunks: pa.BinaryArray) -> pa.ListArray:
+        """Many chunks share a call; their tokens' lengths in bytes show where each one ends."""
+        words = _decoded(chunks)
+        groups = (words[at : at + _CHUNKS_AT_ONCE] for at in range(0, len(words), _CHUNKS_AT_ONCE))
+        ids = self._ask_library(groups, is_pretokenized=True).flatten()
+        _, chunk_starts = string_bytes(pa.array(words, pa.string()))
+        token_starts = offsets_of(self._token_bytes[ids.to_numpy()])
+        return list_array(np.searchsorted(token_starts, chunk_starts), ids)
+
+    def _ask_library(self, inputs: Iterable, is_pretokenized: bool) -> pa.ListArray:
+        options = {"is_pretokenized": is_pretokenized, "add_special_tokens": False}
+        ids = [self._tokenizer.encode_batch_fast([each], **options)[0].ids for each in inputs]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
         return list_array(offsets, np.fromiter(chain.from_iterable(ids), np.int32))
 
 
-def _splits_by_pattern(definition: dict) -> bool:
-    """Whether the tokenizer splits the unchanged text by the byte-level pattern."""
-    split = definition.get("pre_tokenizer") or {}
-    plain = split.get("use_regex", True) and not split.get("add_prefix_space", True)
-    return split.get("type") == "ByteLevel" and plain and not definition.get("normalizer")
+def _decoded(pieces: pa.BinaryArray) -> list[str]:
+    return [piece.decode(errors="replace") for piece in python_values(pieces)]
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether the unchanged text is split by the byte-level pattern, and its tokens spell it."""
+    split, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    return (
+        split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split.get("add_prefix_space", True)
+        and not definition.get("normalizer")
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+    )
 
 
 def write_token_files(

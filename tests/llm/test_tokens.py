@@ -123,6 +123,14 @@ def test_other_tokenizers_see_whole_texts():
     assert found.to_pylist() == [each.ids for each in expected]
 
 
+def test_chunks_end_in_the_right_place_beside_broken_bytes(with_end_id):
+    # These byte strings are deliberately corrupted for the test.
+    texts = [b"a \xff\xfe cut \xe8\xaa", b"whole again"]
+    encoder = ChunkEncoder(definition_of("byte_bpe_50k.json"))
+    found = encoder.encode(pa.array(texts).view(pa.string())).to_pylist()
+    assert found == [with_end_id(text.decode(errors="replace"))[:-1].tolist() for text in texts]
+
+
 def test_queries_report_the_libraries_ids(spark, small_dir, by_ranks, with_end_id):
     rows = sorted(read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
     ids = [by_ranks(text) for _, text in rows]
