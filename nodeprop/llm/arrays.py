@@ -22,6 +22,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def run_bounds(*labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last index of each run of elements that agree in all the labels."""
+    changes = np.ones(len(labels[0]) + 1, bool)
+    changes[1:-1] = np.any([label[1:] != label[:-1] for label in labels], axis=0)
+    bounds = np.flatnonzero(changes)
+    return bounds[:-1], bounds[1:] - 1
+
+
 def list_array(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
@@ -75,12 +83,15 @@ def expand(compressed: bytes, dtype=np.int32) -> np.ndarray:
 
 
 def text_blocks(
-    batches: Iterable[pa.RecordBatch], n_bytes: int = 2**21, n_rows: int = 2**16
+    batches: Iterable[pa.RecordBatch],
+    n_bytes: int = 2**21,
+    n_rows: int = 2**16,
+    column: str = "text",
 ) -> Batches:
-    """Regroup rows into blocks that end with the row that reaches `n_bytes` of text or `n_rows`."""
+    """Regroup rows into blocks that end on reaching `n_bytes` of `column`, or `n_rows`."""
     held, bytes_left, rows_left = [], n_bytes, n_rows
     for batch in batches:
-        ends = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+        ends = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         start = 0
         while start < batch.num_rows:
             filling = int(np.searchsorted(ends, ends[start] + bytes_left))

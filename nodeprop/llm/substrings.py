@@ -24,17 +24,20 @@ from pyspark.sql import functions as F
 
 from nodeprop.llm.arrays import (
     Batches,
+    binary_array,
     list_array,
     offsets_of,
     ranges,
-    scramble,
+    run_bounds,
+    string_bytes,
     text_blocks,
     unpack_arrays,
 )
 from nodeprop.llm.frames import ids_and_texts, stored, unwrap, with_repeated_key, wrap
-from nodeprop.llm.spans import around, let, merge_overlaps
+from nodeprop.llm.parcels import PARCELS, count_buckets, in_parcels, repeated_records
+from nodeprop.llm.spans import merge_overlaps
 from nodeprop.llm.suffix_automaton import SuffixAutomaton
-from nodeprop.llm.words import SPACE, WORD, Words, count_words, sequence_hashes
+from nodeprop.llm.words import Words, sequence_hashes, word_starts
 from nodeprop.operators.skew import HotKeys
 
 PASSAGE_WINDOWS = 512
@@ -73,35 +76,48 @@ def remove_repeated_passages(
     per_text = spans.groupBy("doc_id", "version").agg(in_order.alias("spans"))
     maximal = stored(per_text.withColumn("spans", merge_overlaps(F.col("spans"))))
     rows = wrap(docs, doc_id=F.col("doc_id"), version=F.xxhash64("text"))
-    removed, text = F.coalesce("spans", F.array()), F.col("row.text")
+    removed = F.coalesce("spans", F.array())
+    cut = F.arrow_udf(_cut_texts, "text string, n_words long")("row.text", removed)
     n_removed = F.aggregate(removed, F.lit(0), lambda n, span: n + span["end"] - span["start"])
     return unwrap(
         rows.join(maximal.hint("shuffle_hash"), ["doc_id", "version"], "left"),
-        text=F.when(F.col("spans").isNull(), text).otherwise(_without(text, F.col("spans"))),
-        n_words=count_words(text),
+        text=cut["text"],
+        n_words=cut["n_words"],
         n_removed=n_removed.cast("long"),
         removed_spans=removed,
     )
 
 
-def _without(text: Column, spans: Column) -> Column:
-    def kept(words: Column) -> Column:
-        stretches = around(spans, F.size(words), lambda start, n: F.slice(words, start + 1, n))
-        return F.array_join(F.flatten(stretches), "")
+def _cut_block(block: pa.RecordBatch) -> pa.StructArray:
+    """Each text without its disjoint `spans` of words, and how many words it had."""
+    data, bounds = string_bytes(block["text"].fill_null(""))
+    # The end of the data stands for the start of one more word.
+    starts = np.append(word_starts(data, bounds), len(data))
+    first_word = np.searchsorted(starts, bounds)
+    row, spans = pc.list_parent_indices(block["spans"]).to_numpy(), block["spans"].flatten()
+    places = np.column_stack([spans.field("start"), spans.field("end")]) + first_word[row, None]
+    cuts = np.minimum(starts[places], bounds[row + 1, None]).ravel()
+    # A text that is cut also loses the white space before its first word.
+    changed = np.unique(row)
+    cuts = np.sort(np.concatenate([cuts, bounds[changed], starts[first_word[changed]]]))
 
-    return let(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), kept)
+    edges = np.concatenate([[0], cuts, [len(data)]])
+    sizes = np.diff(edges)
+    is_kept = np.arange(len(sizes)) % 2 == 0
+    stretch = np.searchsorted(cuts, bounds, side="right")
+    offsets = offsets_of(sizes * is_kept)[stretch] + (bounds - edges[stretch]) * is_kept[stretch]
+    kept = binary_array(offsets, data[np.repeat(is_kept, sizes)]).view(pa.string())
+    kept = pc.if_else(block["text"].is_valid(), kept, None)
+    return pa.StructArray.from_arrays([kept, np.diff(first_word)], ["text", "n_words"])
 
 
-def _place() -> Column:
-    return F.struct("doc_id", "start")
+def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = pa.record_batch({"text": texts, "spans": spans})
+    return pa.concat_arrays([_cut_block(block) for block in text_blocks([rows])])
 
 
-def _run_bounds(*labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last index of each run of elements that agree in all the labels."""
-    changes = np.ones(len(labels[0]) + 1, bool)
-    changes[1:-1] = np.any([label[1:] != label[:-1] for label in labels], axis=0)
-    bounds = np.flatnonzero(changes)
-    return bounds[:-1], bounds[1:] - 1
+def _place() -> Column:
+    return F.struct("doc_id", "start")
 
 
 def _leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -115,12 +131,22 @@ def _leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
     return where
 
 
-def _minimizer_runs(batches: Batches, width: int) -> Batches:
-    """One row per run of windows that share an occurrence of their smallest half-width sequence.
+def _in_pairs(keys: np.ndarray) -> np.ndarray:
+    """Give every two or three holders of a repeated key one of their own; the first keep it."""
+    repeated = np.flatnonzero(pd.Series(keys).duplicated(keep=False))
+    repeated = repeated[np.argsort(keys[repeated], kind="stable")]
+    first, last = run_bounds(keys[repeated])
+    sizes = last - first + 1
+    paired = keys.copy()
+    paired[repeated] += np.minimum(ranges(0 * sizes, sizes), np.repeat(sizes - 2, sizes)) // 2
+    return paired
 
-    `run` is the first window's start times `width`, plus the number of further windows. Where a
-    block repeats a key, its runs are known to be `shared`. Only one of them keeps the key, to tell
-    other blocks, so even the most frequent key has just one row per block.
+
+def _minimizer_runs(batches: Batches, width: int, n_buckets: int) -> Batches:
+    """A record per run of windows that share an occurrence of their smallest half-width sequence.
+
+    Its position is the first window's start times `width`, plus the number of further windows. One
+    partner is enough to show that a run is shared, so a block sends no key more than three times.
     """
     anchor_width = (width + 1) // 2
     for block in text_blocks(batches):
@@ -128,29 +154,19 @@ def _minimizer_runs(batches: Batches, width: int) -> Batches:
         anchors = sequence_hashes(words.hashes(), anchor_width)
         row, window = words.windows(width)
         chosen = _leftmost_minima(anchors, width - anchor_width + 1)[window]
-        first, last = _run_bounds(chosen)
+        first, last = run_bounds(chosen)
         doc_id, keys = block["doc_id"].to_numpy()[row[first]], anchors[chosen[first]]
         run = (window[first] - words.offsets[row[first]]) * width + (last - first)
-        occurrences = pd.Series(keys)
-        scattered = scramble(scramble(doc_id).view(np.int64) + first).view(np.int64)
-        yield pa.record_batch({
-            "key": np.where(occurrences.duplicated(), scattered, keys),
-            "doc_id": doc_id,
-            "run": run,
-            "shared": occurrences.duplicated(keep=False).to_numpy(),
-        })
+        yield in_parcels(_in_pairs(keys), doc_id, run, n_buckets)
 
 
-def _shared_runs(batches: Batches) -> Batches:
-    """Of runs sorted by key, those whose minimizer occurs again. Some may come out twice."""
-    last_run = []
-    for batch in batches:
-        runs = pa.concat_batches([*last_run, batch])
-        keys, shared = runs["key"].to_numpy(), np.array(runs["shared"])
-        like_next = np.flatnonzero(keys[1:] == keys[:-1])
-        shared[like_next] = shared[like_next + 1] = True
-        yield runs.select(["doc_id", "run"]).filter(shared)
-        last_run = [runs[-1:]]
+def _shared_runs(bucket: Batches) -> Batches:
+    """By document, the runs of a bucket whose minimizer occurs again. Some may come out twice."""
+    for shared, _ in repeated_records(bucket):
+        _, doc_id, run = shared[np.argsort(shared[:, 1])].T.copy()
+        first, _ = run_bounds(doc_id)
+        runs = list_array(np.append(first, len(run)), run)
+        yield pa.record_batch({"doc_id": doc_id[first], "runs": runs})
 
 
 def _cut_passages(batches: Batches, width: int) -> Batches:
@@ -167,7 +183,7 @@ def _cut_passages(batches: Batches, width: int) -> Batches:
 
         row = np.searchsorted(words.offsets, window, side="right") - 1
         place = window - words.offsets[row]
-        first, last = _run_bounds(row, window - np.arange(len(window)), place // PASSAGE_WINDOWS)
+        first, last = run_bounds(row, window - np.arange(len(window)), place // PASSAGE_WINDOWS)
         sizes = last - first + width
         pieces = list_array(offsets_of(sizes), words.values.take(ranges(window[first], sizes)))
         yield pa.record_batch({
@@ -183,13 +199,10 @@ def _candidate_passages(texts: DataFrame, width: int) -> DataFrame:
 
     `passage` is a hash of the place, and `key` one of the text.
     """
-    runs = texts.mapInArrow(
-        partial(_minimizer_runs, width=width), "key long, doc_id long, run long, shared boolean"
-    )
-    # Nearly all keys are unique, so one sort is much cheaper than counting them and joining back.
-    by_key = runs.repartition("key").sortWithinPartitions("key")
-    shared = by_key.mapInArrow(_shared_runs, "doc_id long, run long")
-    suspect = stored(shared.groupBy("doc_id").agg(F.collect_set("run").alias("runs")))
+    find_runs = partial(_minimizer_runs, width=width, n_buckets=count_buckets(texts))
+    buckets = texts.mapInArrow(find_runs, PARCELS).groupBy("bucket")
+    shared = buckets.applyInArrow(_shared_runs, "doc_id long, runs array<long>")
+    suspect = stored(shared.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs")))
     with_runs = texts.join(suspect.hint("shuffle_hash"), "doc_id")
     passages = with_runs.withColumn("version", F.xxhash64("text")).mapInArrow(
         partial(_cut_passages, width=width), "doc_id long, version long, start int, text string"
@@ -197,7 +210,7 @@ def _candidate_passages(texts: DataFrame, width: int) -> DataFrame:
     return passages.withColumns({"passage": F.xxhash64(_place()), "key": F.xxhash64("text")})
 
 
-def _window_keys(batches: Batches, width: int) -> Batches:
+def _window_keys(batches: Batches, width: int, n_buckets: int) -> Batches:
     """Keys by which each passage meets an earlier holder of each of its repeated windows.
 
     A window's key is its hash. If the block itself has an earlier holder, the two passages share
@@ -216,37 +229,32 @@ def _window_keys(batches: Batches, width: int) -> Batches:
         host_keys = block["key"].to_numpy()[hosts]
         rows = np.concatenate([row[~is_settled], guests, hosts])
         keys = np.concatenate([hashes[~is_settled], host_keys, host_keys])
-        yield block.select(["doc_id", "start"]).take(rows).append_column("key", pa.array(keys))
+        yield in_parcels(keys, doc_id[rows], block["start"].to_numpy()[rows], n_buckets)
 
 
-def _first_holders(batches: Batches) -> Batches:
-    """Of places sorted by key and place, those that share their key, with its first as `origin`."""
-    opener = []
-    for batch in batches:
-        rows = pa.concat_batches([*opener, batch])
-        first, last = _run_bounds(rows["key"].to_numpy())
-        sizes = np.where(last > first, last - first + 1, 0)
-        places = rows.select(["doc_id", "start"]).to_struct_array()
-        yield pa.record_batch({
-            "place": places.take(ranges(first, sizes)),
-            "origin": places.take(np.repeat(first, sizes)),
-        })
-        opener = [rows.slice(first[-1], 1)]
+def _first_holders(bucket: Batches) -> Batches:
+    """The places in a bucket that share their key, each with an early holder as `origin`."""
+
+    def places(records: np.ndarray) -> pa.StructArray:
+        fields = [records[:, 1].copy(), records[:, 2].astype(np.int32)]
+        return pa.StructArray.from_arrays(fields, ["doc_id", "start"])
+
+    for shared, holders in repeated_records(bucket):
+        yield pa.record_batch({"place": places(shared), "origin": places(holders)})
 
 
 def _shard(passages: DataFrame, width: int, shard_passages: int) -> tuple[DataFrame, DataFrame]:
     """The reference passages with their shard, and the pairs of passage and shard to visit.
 
-    A passage visits the first holder of each key that it shares. Its whole text is one key, which
+    A passage visits an earlier holder of each key that it shares. Its whole text is one key, which
     leads a copy to its original, so only originals need keys for their windows too.
     """
     copies = with_repeated_key(passages.drop("text"), origin=F.xxhash64(F.min(_place())))
     originals = passages.groupBy("key", "text").agg(F.min(_place()).alias("first"))
-    windows = originals.select("first.*", "text", "key").mapInArrow(
-        partial(_window_keys, width=width), "doc_id long, start int, key long"
-    )
-    by_key = windows.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    overlaps = by_key.mapInArrow(_first_holders, f"place {_PLACE}, origin {_PLACE}")
+    find_keys = partial(_window_keys, width=width, n_buckets=count_buckets(passages))
+    windows = originals.select("first.*", "text", "key").mapInArrow(find_keys, PARCELS)
+    buckets = windows.groupBy("bucket")
+    overlaps = buckets.applyInArrow(_first_holders, f"place {_PLACE}, origin {_PLACE}")
     hashed = overlaps.select(F.xxhash64("place"), F.xxhash64("origin"))
     routes = stored(copies.select("passage", "origin").union(hashed).distinct())
 
@@ -271,7 +279,7 @@ def _stream(automaton: SuffixAutomaton, passages: pa.RecordBatch, width: int) ->
     start = (passages["start"].to_numpy()[row] + window - words.offsets[row]).astype(np.int32)
     repeats = (first_doc < doc_id) | ((first_doc == doc_id) & (first_start < start))
     row, start = row[repeats], start[repeats]
-    first, last = _run_bounds(row, start - np.arange(len(start)))
+    first, last = run_bounds(row, start - np.arange(len(start)))
     return pa.record_batch({
         "doc_id": passages["doc_id"].take(row[first]),
         "version": passages["version"].take(row[first]),

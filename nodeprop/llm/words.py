@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from nodeprop.llm.arrays import list_offsets, python_values, ranges, scramble
 from nodeprop.llm.spans import let
 
-SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -34,6 +33,14 @@ def count_words(text: Column) -> Column:
     return let(single_spaced(text), count)
 
 
+def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the words begin in the bytes of texts that lie end to end, from their `bounds` on."""
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    may_start = np.append(True, is_space)
+    may_start[bounds] = True
+    return np.flatnonzero(may_start[:-1] & ~is_space)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts in one array; text i has those from offsets[i] on."""

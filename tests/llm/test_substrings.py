@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,9 @@ from hypothesis import strategies as st
 
 from nodeprop import session
 from nodeprop.llm import queries, queries_sql
+from nodeprop.llm.parcels import in_parcels, repeated_records
 from nodeprop.llm.substrings import (
+    _cut_texts,
     _first_holders,
     _minimizer_runs,
     _shared_runs,
@@ -67,35 +71,65 @@ def test_removal_equals_brute_force(spark, as_if_large, width, broadcast_shards)
         assert all(a.end <= b.start for a, b in zip(row.removed_spans, row.removed_spans[1:]))
 
 
-def test_a_block_sends_a_frequent_minimizer_only_once():
+def test_a_block_spreads_a_frequent_minimizer_over_many_keys():
     passage = prose(random.Random(2), 200)
 
-    def runs_of(doc_ids):
+    def key_counts(doc_ids):
         block = pa.record_batch({"doc_id": doc_ids, "text": [passage] * len(doc_ids)})
-        return next(_minimizer_runs([block], 20)).to_pydict()
+        parcels = next(_minimizer_runs([block], 20, n_buckets=7))["records"].to_pylist()
+        return Counter(np.frombuffer(b"".join(parcels), np.int64)[::3].tolist())
 
-    single, copies = runs_of([7]), runs_of([1, 1, *range(2, 500)])
-    assert not any(single["shared"]) and all(copies["shared"])
-    assert len(set(copies["key"])) == len(copies["key"])
-    assert set(single["key"]) < set(copies["key"])
+    single, copies = key_counts([7]), key_counts([1, 1, *range(2, 501)])
+    assert set(single.values()) == {1} and set(copies.values()) == {2, 3}
+    assert set(single) < set(copies) and copies.total() == 501 * single.total()
 
 
-@pytest.mark.parametrize("batch_rows", [1, 2, 3, 9])
-def test_equal_minimizers_meet_across_batches(batch_rows):
-    keys, known = [1, 2, 2, 3, 4, 4, 4, 5, 6], [False] * 8 + [True]
-    runs = pa.table({"key": keys, "doc_id": range(9), "run": [0] * 9, "shared": known})
-    found = pa.Table.from_batches(_shared_runs(runs.to_batches(batch_rows)))
-    assert set(found["doc_id"].to_pylist()) == {1, 2, 4, 5, 6, 8}
+def one_parcel_each(keys, doc_ids):
+    return [in_parcels(*np.array([[key], [doc_id], [0]]), 1) for key, doc_id in zip(keys, doc_ids)]
 
 
-@pytest.mark.parametrize("batch_rows", [1, 2, 7])
-def test_a_key_keeps_its_first_holder_across_batches(batch_rows):
-    places = pa.table({"doc_id": range(7), "start": [0] * 7, "key": [1, 2, 2, 2, 2, 3, 4]})
-    found = pa.Table.from_batches(_first_holders(places.to_batches(batch_rows))).to_pylist()
+def test_equal_minimizers_meet_across_parcels():
+    bucket = one_parcel_each([4, 2, -6, 3, 4, 2, 4, 5, -6], range(9))
+    found = pa.Table.from_batches(_shared_runs(bucket))
+    assert set(found["doc_id"].to_pylist()) == {0, 1, 2, 4, 5, 6, 8}
+
+
+def test_a_key_keeps_its_first_holder_across_parcels():
+    bucket = one_parcel_each([1, 2, 2, 2, 2, 3, 4], [0, 3, 1, 4, 2, 5, 6])
+    found = pa.Table.from_batches(_first_holders(bucket)).to_pylist()
     routes = {(row["place"]["doc_id"], row["origin"]["doc_id"]) for row in found}
     assert routes == {(1, 1), (2, 1), (3, 1), (4, 1)}
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(-4, 4), max_size=12), st.permutations(range(12)), st.integers(1, 12))
+def test_a_repeat_gets_an_earlier_holder_however_its_bucket_is_read(keys, doc_ids, portion):
+    key_of = dict(zip(doc_ids, keys))
+    found = repeated_records(one_parcel_each(keys, doc_ids), portion)
+    routes = {pair for shared, holders in found for pair in zip(shared[:, 1], holders[:, 1])}
+    assert all(key_of[place] == key_of[holder] for place, holder in routes)
+    assert {place for place, _ in routes} == {d for d in key_of if keys.count(key_of[d]) > 1}
+    later = {d for d in key_of for other in key_of if other < d and key_of[other] == key_of[d]}
+    assert {place for place, holder in routes if holder < place} == later
+
+
+spaced_text = st.none() | st.text("ab\u00e9\u00a0\x1c \t\n\x0b\r", max_size=20)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.tuples(spaced_text, st.sets(st.integers(0, 6))), min_size=1, max_size=5))
+def test_kept_words_keep_the_white_space_after_them(cases):
+    spans, expected = [], []
+    for text, removed in cases:
+        words = re.findall(r"\S+\s*", text or "", re.ASCII)
+        spans.append([(at, at + 1) for at in range(len(words)) if at in removed])
+        kept = "".join(word for at, word in enumerate(words) if at not in removed)
+        expected.append({"text": kept if spans[-1] else text, "n_words": len(words)})
+    texts = pa.array([text for text, _ in cases], pa.string())
+    span_lists = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+    assert _cut_texts(texts, pa.array(spans, span_lists)).to_pylist() == expected
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
