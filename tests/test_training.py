@@ -49,7 +49,7 @@ def stored_batches(spark, folder, model, schedule) -> list[list[Part]]:
     tables = Tables(spark, folder)
     trained = tables.papers.where(labelled_in("train"))
     batches = TrainingBatches(batch_writer(tables, model), trained, schedule)
-    return [list(Part.all_in(parts.rows.toArrow())) for _, _, parts in batches]
+    return [list(parts.open(parts.rows.toArrow())) for _, _, parts in batches]
 
 
 def change_launches(monkeypatch, layers: LayerOptions = LayerOptions(), **schedule) -> None:
@@ -93,6 +93,25 @@ def test_parts_with_all_edges_match_the_dense_network_with_the_batch_hidden(spar
     assert_gradients(gradients, weights, lambda changed: run(parts[0], changed)[1])
 
 
+@pytest.mark.parametrize("model", ["label_attn", "relation_conv"])
+def test_stored_and_broadcast_inputs_give_the_same_scores(spark, odd_dir, model):
+    tables, network = Tables(spark, odd_dir), network_named(model)
+    trained, blocks = tables.papers.where(labelled_in("train")), Blocks(network.fresh_weights())
+
+    def scores(task_bytes: int, broadcast: bool) -> np.ndarray:
+        with settings(spark, {TASK_BYTES: task_bytes}):
+            writer = batch_writer(tables, model)
+            assert writer.broadcasts_inputs == broadcast
+            batches = TrainingBatches(writer, trained, Schedule(epochs=1, fanouts=(3, 3)))
+            parts = [part for *_, stored in batches for part in stored.open(stored.rows.toArrow())]
+        return np.vstack([
+            part.logits(blocks, network, TRAIN_PAPERS, part.codes([1]), part.seeds_in([1]))[0]
+            for part in parts
+        ])
+
+    np.testing.assert_array_equal(scores(2**28, broadcast=True), scores(2**18, broadcast=False))
+
+
 def test_replicas_reshuffle_their_own_slices(spark, odd_dir, as_if_large):
     data = dense(odd_dir)
     schedule = Schedule(epochs=2, fanouts=(2, 2), batch_size=30, replicas=4)
@@ -161,7 +180,8 @@ def test_held_out_papers_get_new_neighbourhoods_in_every_draw(spark, odd_dir):
     held_out = HeldOutPapers(batch_writer(tables, "plain_sage"), papers, sizes, (2, 2), 40)
 
     def reached(parts):
-        opened = Part.all_in(parts([0]).rows.toArrow())
+        stored = parts([0])
+        opened = stored.open(stored.rows.toArrow())
         return {tuple(part.seeds): set(part.nodes) for part in opened}
 
     first, second = map(reached, held_out.draws(range(10, 12)))
