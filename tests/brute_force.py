@@ -93,8 +93,8 @@ def dense(folder: str) -> DenseData:
 
 
 class DenseNetwork:
-    def __init__(self, data, name, weights=None):
-        self.data, self.name = data, name
+    def __init__(self, data, name, weights=None, normalization="both"):
+        self.data, self.name, self.normalization = data, name, normalization
         self.w = weights or data.weights[name]
 
     def inputs(self, codes, x=None):
@@ -133,8 +133,9 @@ class DenseNetwork:
         return own + mean @ self.w[f"{block}.neigh_weight"].T + self.w[f"{block}.bias"]
 
     def conv(self, block, edges, h):
-        scale = np.sqrt(np.maximum(np.outer(edges.sum(axis=1), edges.sum(axis=0)), 1))
-        return self.affine(block, edges / scale @ h)
+        into, out_of = edges.sum(axis=1, keepdims=True), edges.sum(axis=0)
+        scales = {"both": np.sqrt(into * out_of), "left": out_of, "right": into, "none": 1}
+        return self.affine(block, edges / np.maximum(scales[self.normalization], 1) @ h)
 
     def attention(self, block, edges, h, head):
         z = h @ self.w[f"{block}.weight"][head].T

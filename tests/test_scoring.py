@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from nodeprop.functions.labels import in_split
 from nodeprop.models.architectures import NETWORKS, network_named
+from nodeprop.operators.features import with_features
 from nodeprop.operators.inference import GraphScorer
 from nodeprop.operators.sampling import NeighborSampler
 from nodeprop.operators.subgraphs import sampled_logits
@@ -27,6 +28,20 @@ def test_scores_match_the_dense_network_and_are_stored(spark, data_dir, tmp_path
     assert_close(in_id_order(stored, data.ids[tested])["logits"], expected, 1e-6)
 
 
+@pytest.mark.parametrize("normalization", ["left", "right", "none"])
+def test_other_normalizations_match_the_dense_network(spark, odd_dir, normalization):
+    data, tables, model = dense(odd_dir), Tables(spark, odd_dir), "relation_conv"
+    network, weights = network_named(model, normalization=normalization), data.weights[model]
+    expected = DenseNetwork(data, model, weights, normalization).logits(data.codes())
+    graph = load_graph(tables, network.relations)
+    papers = with_features(tables.papers, tables.features)
+    nodes = papers.select("node_idx", "x", F.lit(1).alias("code"))
+    whole = GraphScorer(network, graph).logits(weights, nodes)
+    uncut = sampled_logits(network, weights, NeighborSampler(graph), nodes, nodes, (600, 600), 600)
+    for scored in (whole, uncut):
+        assert_close(in_id_order(scored, data.ids)["logits"], expected)
+
+
 def test_validation_hides_the_val_labels(spark, data_dir):
     data = dense(data_dir)
     graded = data.labelled("val")
