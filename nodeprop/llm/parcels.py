@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nodeprop.llm.arrays import Batches, binary_array, run_bounds, string_bytes, text_blocks
-from nodeprop.session import shuffle_partitions
 
 PARCELS = "bucket long, records binary"
 
@@ -25,9 +24,9 @@ _PORTION_RECORDS = 2**20
 
 
 def count_buckets(texts: DataFrame) -> int:
-    """Enough buckets for the records of all `text`, and several for each partition."""
+    """Enough buckets for the records of all `text`. More would only make the parcels smaller."""
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    return max((n_bytes or 0) // TEXT_BYTES_PER_BUCKET, 8 * shuffle_partitions(texts.sparkSession))
+    return (n_bytes or 0) // TEXT_BYTES_PER_BUCKET + 1
 
 
 def in_parcels(keys, doc_ids, positions, n_buckets: int) -> pa.RecordBatch:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nodeprop import session
-from nodeprop.llm import queries, queries_sql
+from nodeprop.llm import parcels, queries, queries_sql
 from nodeprop.llm.parcels import in_parcels, repeated_records
 from nodeprop.llm.substrings import (
     _cut_texts,
@@ -60,7 +60,8 @@ def awkward_corpus():
 
 
 @pytest.mark.parametrize(("width", "broadcast_shards"), [(20, 2), (3, 0)])
-def test_removal_equals_brute_force(spark, as_if_large, width, broadcast_shards):
+def test_removal_equals_brute_force(spark, as_if_large, monkeypatch, width, broadcast_shards):
+    monkeypatch.setattr(parcels, "TEXT_BYTES_PER_BUCKET", 2**13)
     rows = awkward_corpus()
     cleaned = remove_repeated_passages(documents(spark, rows), width, 3, broadcast_shards).collect()
     found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cleaned]
