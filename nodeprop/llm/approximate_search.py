@@ -1,9 +1,10 @@
 """Nearest neighbours by inner product, with a vantage-point tree (Yianilos, 1993) per shard.
 
-Inner products obey no triangle inequality, so a shard's vectors are scaled into the unit ball and
-lifted onto the sphere by one more coordinate (Bachrach et al., 2014). There, the distance to a
-query's direction falls exactly as the inner product rises. Shards are the blocks of Voronoi cells,
-so a query skips the shards that cannot hold a result, and enters the others with a radius.
+Inner products obey no triangle inequality, but distances between directions do. So a tree first
+cuts its shard into bands of nearly equal length, and then each band by direction. A subtree's
+lengths turn the score that a query needs into a radius around its direction. Shards are the blocks
+of Voronoi cells, so a query skips the shards that cannot hold a result, and enters the others with
+a score to reach.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,13 @@ from nodeprop.llm.cells import CellIndex, Hits, all_finite
 
 # Distances come from inner products, which costs half of a double's digits near zero.
 _ROUNDING = 1e-6
+# Within a band, the longest vector is at most so many times as long as the shortest.
+_BAND_RATIO = 1.25
+
+
+def _lengths_and_directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(float).tiny)
+    return lengths, vectors / lengths[:, None]
 
 
 def _distances(points: np.ndarray, vantage: np.ndarray) -> np.ndarray:
@@ -23,12 +31,27 @@ def _distances(points: np.ndarray, vantage: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * np.einsum("pd,d->p", points, vantage), 0))
 
 
+def _largest_factor(points: np.ndarray) -> float:
+    """The square root of the number of dimensions over which the points spread, but at least 1.
+
+    A gap shows a distance along one dimension only, so it is typically this many times too short.
+    A larger factor would skip the typical neighbour, and not just the unlucky one.
+    """
+    if len(points) < 2:
+        return 1.0
+    centered = points - points.mean(axis=0)
+    variance = np.einsum("pd,pd->p", centered, centered).mean()
+    overlap = np.sqrt((np.einsum("pd,pd->p", centered[1:], centered[:-1]) ** 2).mean())
+    return max(variance / overlap, 1.0) if overlap else 1.0
+
+
 @dataclass(frozen=True)
 class VantageTrees:
     """Balanced trees in arrays: node n covers a range of rows, and has children 2n and 2n + 1.
 
-    A node's rows are halved by their distance from its vantage point. `shells[n]` is the smallest
-    and largest distance of n's rows from its parent's vantage point.
+    A node's rows are halved by length, longer ones first, until they form a band; from there on,
+    by their direction's distance from the node's vantage point. `shells[n]` bounds the distance of
+    n's directions from its parent's vantage point, and `lengths[n]` the lengths of n's rows.
     """
 
     factor: float
@@ -36,26 +59,33 @@ class VantageTrees:
     score_type = "double"
 
     def prepare(self, ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
-        norms = np.linalg.norm(vectors, axis=1)
-        longest = norms.max(initial=np.finfo(float).tiny)
-        points = np.column_stack([vectors / longest, np.sqrt(1 - (norms / longest) ** 2)])
+        norms, points = _lengths_and_directions(vectors)
         n_leaves = 1 << (max(len(ids) - 1, 0) // self.leaf_rows).bit_length()
         order = np.arange(len(ids))
         vantages = np.zeros((n_leaves, points.shape[1]))
         shells, ranges = np.zeros((2 * n_leaves, 2)), np.zeros((2 * n_leaves, 2), int)
+        lengths = np.zeros((2 * n_leaves, 2))
         ranges[1] = 0, len(ids)
         for node in range(1, n_leaves):
             first, stop = ranges[node]
-            own = points[order[first:stop]]
-            # Seen from the rim, distances spread more than seen from the middle.
-            vantages[node] = own[np.argmin(own @ own.mean(axis=0))]
-            distances = _distances(own, vantages[node])
-            nearest_first = np.argsort(distances, kind="stable")
-            order[first:stop] = order[first:stop][nearest_first]
-            half = len(own) // 2
-            ranges[2 * node : 2 * node + 2] = (first, first + half), (first + half, stop)
-            shells[2 * node : 2 * node + 2] = distances[nearest_first[[[0, half - 1], [half, -1]]]]
-        tree = {"vantages": vantages, "shells": shells, "ranges": ranges, "longest": longest}
+            rows, half = order[first:stop], (stop - first) // 2
+            children = slice(2 * node, 2 * node + 2)
+            if norms[rows].max() > _BAND_RATIO * norms[rows].min():
+                ranking = np.argsort(-norms[rows], kind="stable")
+                shells[children] = 0, 2
+            else:
+                own = points[rows]
+                # Seen from the rim, distances spread more than seen from the middle.
+                vantages[node] = own[np.argmin(own @ own.mean(axis=0))]
+                distances = _distances(own, vantages[node])
+                ranking = np.argsort(distances, kind="stable")
+                shells[children] = distances[ranking[[[0, half - 1], [half, -1]]]]
+            order[first:stop] = rows[ranking]
+            ranges[children] = (first, first + half), (first + half, stop)
+            halves = np.split(norms[order[first:stop]], [half])
+            lengths[children] = [(some.min(), some.max()) for some in halves]
+        tree = {"vantages": vantages, "shells": shells, "ranges": ranges, "lengths": lengths}
+        tree["largest_factor"] = _largest_factor(points)
         return tree | {"ids": ids[order], "vectors": vectors[order]}
 
     def search(
@@ -70,8 +100,7 @@ class _TreeSearch:
     def __init__(self, tree: dict, query_ids, queries, floors, k: int, factor: float):
         self.tree, self.query_ids, self.queries = tree, query_ids, queries
         self.floors, self.factor = floors.copy(), factor
-        self.lengths = np.maximum(np.linalg.norm(queries, axis=1), np.finfo(float).tiny)
-        self.points = np.column_stack([queries / self.lengths[:, None], np.zeros(len(queries))])
+        self.lengths, self.points = _lengths_and_directions(queries)
         self.scores = np.full((len(queries), k), -np.inf)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.first_leaves = np.zeros(len(queries), int)
@@ -90,6 +119,14 @@ class _TreeSearch:
         shells = self.tree["shells"][2 * node : 2 * node + 2]
         return np.maximum(shells[:, :1] - distances, distances - shells[:, 1:])
 
+    def _radii(self, node: int, asking: np.ndarray) -> np.ndarray:
+        """Per query, how far off the node's rows may point to reach its floor; -inf if none can."""
+        shortest, longest = self.tree["lengths"][node]
+        needed = self.floors[asking] / self.lengths[asking]
+        # Among rows that point away from the query, the shortest scores best.
+        cosines = needed / np.where(needed > 0, longest, shortest)
+        return np.where(cosines > 1 + _ROUNDING, -np.inf, np.sqrt(np.maximum(2 - 2 * cosines, 0)))
+
     def _descend(self, node: int, asking: np.ndarray) -> None:
         """Scan the leaf that each query falls into, so that it has a radius early."""
         if node >= self.n_leaves:
@@ -104,10 +141,10 @@ class _TreeSearch:
         if node >= self.n_leaves:
             self._scan(node, asking[self.first_leaves[asking] != node])
         elif len(asking):
+            factor = min(self.factor, self.tree["largest_factor"])
             for side, gaps in enumerate(self._gaps(node, asking)):
-                cosines = self.floors[asking] / self.lengths[asking] / self.tree["longest"]
-                radii = np.sqrt(np.maximum(2 - 2 * cosines, 0))
-                self._backtrack(2 * node + side, asking[self.factor * gaps <= radii + _ROUNDING])
+                radii = self._radii(2 * node + side, asking)
+                self._backtrack(2 * node + side, asking[factor * gaps <= radii + _ROUNDING])
 
     def _scan(self, leaf: int, asking: np.ndarray) -> None:
         rows = slice(*self.tree["ranges"][leaf])
@@ -146,6 +183,7 @@ def nearest_neighbors(
 
     Every row of `data` is indexed. A subtree is skipped if `factor` times its least possible
     distance exceeds the query's radius. Factor 1 is exact; larger ones trade recall for time.
+    To keep recall up, a shard whose directions spread over d dimensions uses at most sqrt(d).
     Scores are exact in either case, and ties go to the smaller vec_id.
 
     Both tables have vec_id and embedding; other columns are ignored. Rows with the query's own id

@@ -78,6 +78,41 @@ def test_approximate_query_has_high_recall(spark, small_dir):
     assert len({row[::2] for row in found} & {row[::2] for row in expected}) >= 0.9 * len(expected)
 
 
+def skewed_vectors(kind, width, n=2000):
+    rng = np.random.default_rng(15)
+    lengths = {
+        "one long": np.append(np.ones(n - 1), 3),
+        "uneven": rng.uniform(0.5, 1.5, n),
+        "heavy tail": 1 + rng.pareto(1.5, n),
+    }[kind]
+    vectors = rng.normal(size=(n, width))
+    return vectors * (lengths / np.linalg.norm(vectors, axis=1))[:, None]
+
+
+def recall(pairs, vectors, asked, k):
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-scores)[:, :k]
+    return len(set(pairs) & set(zip(np.repeat(asked, k), best.ravel()))) / best.size
+
+
+@pytest.mark.parametrize("width", [4, 16, 64])
+@pytest.mark.parametrize("kind", ["one long", "uneven", "heavy tail"])
+def test_default_factor_has_high_recall_with_unequal_lengths(spark, kind, width):
+    vectors = skewed_vectors(kind, width)
+    data = documents(spark, list(enumerate(vectors.tolist())), COLUMNS)
+    found = nearest_neighbors(data.where("vec_id % 20 = 0"), data, 20).select("query_id", "vec_id")
+    assert recall(rows_of(found), vectors, np.arange(0, len(vectors), 20), 20) >= 0.9
+
+
+def test_trees_find_the_best_of_negative_scores():
+    vectors, ids = np.abs(skewed_vectors("heavy tail", 8)), np.arange(2000)
+    vectors[0] *= -1
+    trees = VantageTrees(1, 16)
+    hits = trees.search(trees.prepare(ids, vectors), ids[:1], vectors[:1], np.full(1, -np.inf), 20)
+    assert recall(zip(*hits[:2]), vectors, ids[:1], 20) == 1
+
+
 def test_far_cells_are_not_visited():
     pivots = np.array([[1.0, 0], [-1.0, 0]])
     summaries = Summaries(np.arange(2), pivots, radii=np.full(2, 0.1), norms=np.full(2, 1.1))
