@@ -7,7 +7,7 @@ last return the columns of `docs`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodeprop.llm.bpe import encode_documents
+from nodeprop.llm.bpe import encode_and_decode
 from nodeprop.llm.frames import read_table, stored
 from nodeprop.llm.mixing import apply_mix
 from nodeprop.llm.near_duplicates import drop_near_duplicates
@@ -39,9 +39,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row of the mix: doc_id, ids and n_tokens."""
-    encoded = encode_documents(docs, standard_vocabulary(spark))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Per row of the mix: doc_id, ids, n_tokens, and a digest of what the ids decode to."""
+    return encode_and_decode(docs, standard_vocabulary(spark)).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

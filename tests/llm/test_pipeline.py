@@ -1,9 +1,11 @@
 from collections import Counter
+from hashlib import sha256
 
 import corpus_pipeline
 from nodeprop.llm.bpe import decode_documents
 from nodeprop.llm.frames import read_table
 from nodeprop.llm.queries import standard_vocabulary
+from tests.llm.corpora import documents
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_personal_data import base_spans
 
@@ -42,3 +44,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir, monkeypa
     assert set(Counter(mixed).values()) == {1, 2}
     decoded = decode_documents(tokens, standard_vocabulary(spark)).collect()
     assert sorted((r.doc_id, r.decoded.decode()) for r in decoded) == sorted(r[:2] for r in mixed)
+
+
+def test_tokens_come_with_a_digest_of_their_decoded_bytes(spark):
+    rows = [(1, "two words"), (1, "two words"), (2, "naïve 文字\n"), (3, ""), (4, None)]
+    tokens = corpus_pipeline.tokenize(spark, documents(spark, rows), "")
+    assert tokens.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"]
+    expected = [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in rows]
+    assert sorted((row.doc_id, row.decoded_sha256) for row in tokens.collect()) == expected
