@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 
 from nodeprop.llm.cells import CellIndex, Hits, all_finite
 
-# Below this squared length, every inner product fits a long; below the next, a double holds it too.
-MAX_SQUARED_NORM = 2.0**62
+# Below this product of two lengths, the inner product fits a long; below the next, a double too.
+_EXACT_IN_LONGS = 2.0**62
 _EXACT_IN_DOUBLES = 2.0**52
+# Far beyond the largest float. From here on, squared distances could overflow a double.
+_MAX_COMPONENT = 2.0**480
 _QUERIES_AT_ONCE = 256
 _NO_SCORE = np.iinfo(np.int64).min
+_SCORE_LIMIT = np.iinfo(np.int64).max
 
 
 class FullScan:
@@ -20,17 +23,16 @@ class FullScan:
 
     def prepare(self, ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
         narrowest = np.min_scalar_type(-int(np.abs(vectors).max(initial=0)) - 1)
-        return {"ids": ids, "vectors": vectors.astype(narrowest)}
+        fits_a_long = np.issubdtype(narrowest, np.integer)
+        return {"ids": ids, "vectors": vectors.astype(narrowest) if fits_a_long else vectors}
 
     def search(
         self, block: dict, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
     ) -> Hits:
         ids, vectors = block["ids"], block["vectors"].astype(np.float64)
-        if any(((side**2).sum(axis=1) > _EXACT_IN_DOUBLES).any() for side in (queries, vectors)):
-            queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
         found = []
         for part in np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_AT_ONCE + 1):
-            scores = (queries[part] @ vectors.T).astype(np.int64)
+            scores = _inner_products(queries[part], vectors)
             eligible = (scores >= floors[part, None]) & (ids != query_ids[part, None])
             best = _first_best(np.where(eligible, scores, _NO_SCORE), k)
             rows, columns = np.nonzero(eligible & best)
@@ -38,6 +40,24 @@ class FullScan:
         return tuple(map(np.concatenate, zip(*found)))
 
 
+def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact for whole numbers. A product too large for a long becomes the limit of its sign."""
+    query_lengths, lengths = (np.linalg.norm(side, axis=1) for side in (queries, vectors))
+    if query_lengths.max(initial=0) * lengths.max(initial=0) < _EXACT_IN_DOUBLES:
+        return (queries @ vectors.T).astype(np.int64)
+
+    def longs(side: np.ndarray) -> np.ndarray:
+        # A clipped vector meets either a zero vector or one that is multiplied again below.
+        return side.clip(-_EXACT_IN_LONGS, _EXACT_IN_LONGS).astype(np.int64)
+
+    scores, unbounded = longs(queries) @ longs(vectors).T, np.frompyfunc(int, 1, 1)
+    could_overflow = np.outer(query_lengths, lengths) >= _EXACT_IN_LONGS
+    for row in np.flatnonzero(could_overflow.any(axis=1)):
+        exact = unbounded(vectors[could_overflow[row]]) @ unbounded(queries[row])
+        scores[row, could_overflow[row]] = exact.clip(-_SCORE_LIMIT, _SCORE_LIMIT)
+    return scores
+
+
 def _first_best(scores: np.ndarray, k: int) -> np.ndarray:
     """Marks the k highest scores of each row, the leftmost ones on ties."""
     if scores.shape[1] <= k:
@@ -49,17 +69,19 @@ def _first_best(scores: np.ndarray, k: int) -> np.ndarray:
 
 def _quantized(rows: DataFrame, scale: float) -> DataFrame:
     def rounded_down(number):
-        # A component that reaches this limit rules its vector out; beyond it, floor could fail.
-        scaled, limit = number.cast("double") * scale, F.lit(MAX_SQUARED_NORM**0.5)
-        return F.floor(F.greatest(F.least(scaled, limit), -limit)).cast("double")
+        # Large doubles are whole already, and floor would have to fit them into a long.
+        scaled = number.cast("double") * scale
+        return (
+            F.when(F.abs(scaled) < _EXACT_IN_DOUBLES, F.floor(scaled).cast("double"))
+            .when(F.abs(scaled) < _MAX_COMPONENT, scaled)
+            .otherwise(F.raise_error("a scaled component is too large to measure distances"))
+        )
 
     usable = rows.where(F.col("vec_id").isNotNull() & all_finite(F.col("embedding")))
-    vectors = usable.select(
+    return usable.select(
         F.col("vec_id").cast("long").alias("id"),
         F.transform("embedding", rounded_down).alias("vector"),
     )
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, number: total + number * number)
-    return vectors.where(squared_norm < MAX_SQUARED_NORM)
 
 
 def exact_top_k(
@@ -71,10 +93,17 @@ def exact_top_k(
     floor(scale * x), and the score is the integer inner product. Ties go to the smaller vec_id.
     Rows with the query's own id are no candidates. With fewer than k candidates, all are returned.
 
-    Rows without id, null vectors, vectors with a null or non-finite component, and vectors so long
-    that a score could overflow take no part. Shorter vectors are padded with zeros. Repeated rows
-    of `data` each count. Of queries that share an id, the smallest vector is asked. `block_rows`
-    bounds a task's memory and does not change the result.
+    Rows without id, null vectors, and vectors with a null or non-finite component take no part.
+    Shorter vectors are padded with zeros. Repeated rows of `data` each count. Of queries that share
+    an id, the smallest vector is asked. `block_rows` bounds a task's memory and does not change the
+    result.
+
+    No vector is left out for its length. The job fails if one of the scores to be returned reaches
+    2^63 - 1 in magnitude, the limit of a long, or if a scaled component reaches 2^480.
     """
     index = CellIndex(_quantized(data, scale), FullScan(), block_rows)
-    return index.top_k(_quantized(queries, scale), k)
+    best = index.top_k(_quantized(queries, scale), k)
+    # Spark may merge this filter with the one on rank, and scores that lose must not fail the job.
+    overflows = (F.col("rank") <= k) & (F.abs("score") == _SCORE_LIMIT)
+    failure = F.raise_error("a score overflows a long; use a smaller scale")
+    return best.where(F.when(overflows, failure).otherwise(True))

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from nodeprop.llm import queries, queries_sql
 from nodeprop.llm.approximate_search import VantageTrees, _TreeSearch, nearest_neighbors
@@ -49,6 +50,29 @@ def test_exact_join_equals_brute_force(spark, as_if_large):
     assert sorted(rows_of(found)) == list(brute_force(rows, 2, 5, quantized))
 
 
+@pytest.mark.parametrize(
+    "long_vectors",
+    [
+        pytest.param([[1e7, 0.0, 0.0, 0.0], [1e7, 3.0, 0.0, 0.0]], id="every score fits"),
+        pytest.param([[1e9, 0.0, 0.0, 0.0], [-1e9, 3.0, 0.0, 0.0]], id="only losers overflow"),
+        pytest.param([[9.0, 1.0, 2.0**99, 2.0**99], [9.0, 1.0, 2.0**99, -(2.0**99)]], id="cancel"),
+    ],
+)
+def test_exact_join_keeps_long_vectors(spark, long_vectors):
+    short = np.random.default_rng(16).normal(size=(30, 2)).astype(np.float32).tolist()
+    rows = list(enumerate(short + long_vectors))
+    data = documents(spark, rows, COLUMNS)
+    found = exact_top_k(data, data, 3, block_rows=8)
+    assert sorted(rows_of(found)) == list(brute_force(rows, 1, 3, quantized))
+
+
+@pytest.mark.parametrize("other", [1e9, -1e9])
+def test_exact_join_fails_if_a_returned_score_overflows(spark, other):
+    data = documents(spark, [(1, [1e9]), (2, [other])], COLUMNS)
+    with pytest.raises(PySparkException, match="overflows a long"):
+        exact_top_k(data, data, 1).drop("score").collect()
+
+
 def test_trees_are_exact_at_factor_one(spark):
     rows = awkward_vectors()
     data = documents(spark, rows, COLUMNS)
