@@ -34,13 +34,17 @@ from nodeprop.llm.trigram_queries import AllOf, AnyOf, Query, trigram_query
 # A document's number within its segment takes one byte.
 SEGMENT_DOCUMENTS = 256
 
-_FINDINGS = "doc_id long, spans array<struct<kind: string, start: int, end: int>>"
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+_FINDINGS = """
+    doc_id long,
+    spans array<struct<kind: string, start: int, end: int, secret_start: int, secret_end: int>>
+"""
+_BOUNDS = dict.fromkeys(("start", "end", "secret_start", "secret_end"), pa.int32())
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), **_BOUNDS}))
 
 
 @dataclass(frozen=True)
 class Rule:
-    """The secret is `group` of each leftmost non-overlapping match, if it has `min_length`."""
+    """A leftmost non-overlapping match counts if its secret, `group`, has `min_length`."""
 
     kind: str
     pattern: str
@@ -118,8 +122,11 @@ def _search(segments: Iterator[Segment], searches: list[tuple[Rule, re.Pattern,
         found = [[] for _ in texts]
         for rule, pattern, query in searches:
             for number in segment.candidates(query):
-                spans = (match.span(rule.group) for match in pattern.finditer(texts[number]))
-                found[number] += [(rule.kind, a, b) for a, b in spans if b - a >= rule.min_length]
+                found[number] += [
+                    (rule.kind, *match.span(), *match.span(rule.group))
+                    for match in pattern.finditer(texts[number])
+                    if len(match[rule.group] or "") >= rule.min_length
+                ]
         by_start = [sorted(spans, key=lambda span: span[1]) for spans in found]
         yield pa.record_batch({"doc_id": segment.doc_ids, "spans": pa.array(by_start, _SPANS)})
 
@@ -130,10 +137,12 @@ def _searcher(rules: Sequence[Rule]):
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Per row of `docs`: doc_id and spans (kind, start, end in code points), by start, then rule.
+    """Per row of `docs`: doc_id and spans, by start, then rule.
 
-    Null and empty texts have no spans. Rows are scanned one by one, so null and repeated doc_ids
-    pass through. Other columns are ignored.
+    A span has its `kind`, the `start` and `end` of the whole match in code points, and those of the
+    secret within it. Texts of any length are scanned whole; null and empty ones have no spans. Rows
+    are scanned one by one, so null and repeated doc_ids pass through, and an empty table gives no
+    rows. Other columns are ignored.
     """
     search = _searcher(rules)
     return ids_and_texts(docs).mapInArrow(lambda rows: search(_build_segments(rows)), _FINDINGS)

@@ -32,7 +32,7 @@ PLAIN_RULES = {
 
 def base_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(), *match.span(group))
         for kind, (pattern, group, shortest) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -54,12 +54,23 @@ def test_direct_and_stored_index_equal_a_full_scan(spark):
         assert sorted(results, key=repr) == expected
 
 
-def test_further_rules_add_spans(spark):
-    text = f"ghp_{'x' * 36} at https://user:hunter2@example.org"
-    assert [tuple(s) for s in find_secrets(documents(spark, [(1, text)])).first().spans] == [
-        ("github_token", 0, 40),
-        ("url_password", 57, 64),
-    ]
+def test_each_rule_spans_its_match_and_its_secret(spark):
+    # Each example is (what leads the secret, the secret, what closes the match).
+    examples = {
+        "assign": ("Api_Key' = '", "letmein", ""),
+        "private_key": ("", "-----BEGIN RSA PRIVATE KEY-----\nxyz=\n-----END RSA KEY-----", ""),
+        "github_token": ("", f"ghp_{'x' * 36}", ""),
+        "slack_token": ("", f"xoxb-{'x' * 10}", ""),
+        "google_key": ("", f"AIza{'x' * 35}", ""),
+        "web_token": ("", f"eyJ{'x' * 8}.eyJ{'y' * 8}.{'z' * 8}", ""),
+        "url_password": ("://user:", "hunter2", "@"),
+    }
+    padding = "😀 word " * 300_000
+    rows = list(enumerate(f"{padding}{''.join(parts)} end" for parts in examples.values()))
+    found = sorted(find_secrets(documents(spark, rows)).collect())
+    for (_, text), (_, (span,)), (kind, parts) in zip(rows, found, examples.items(), strict=True):
+        assert (span.kind, text[span.start : span.end]) == (kind, "".join(parts))
+        assert text[span.secret_start : span.secret_end] == parts[1]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
@@ -71,7 +82,7 @@ def test_query_reports_counts_and_digests(spark, medium_dir):
     texts = dict(read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
     for doc_id, *found in queries.secret_spans(spark, medium_dir).collect():
         spans = base_spans(texts.pop(doc_id))
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        listed = ",".join(":".join(map(str, span[:3])) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         assert found == [*counts, hashlib.sha256(listed.encode()).hexdigest(), listed]
     assert not texts
