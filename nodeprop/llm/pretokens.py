@@ -5,15 +5,18 @@ each distinct chunk only once.
 """
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from nodeprop.llm.arrays import binary_array, string_bytes
+from nodeprop.llm.arrays import binary_array, concatenate_runs, string_bytes
 
 # How byte-level BPE vocabularies split a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+REMEMBERED_CHUNKS = 2**21
 _BYTES_AT_ONCE = 2**16
 
 
@@ -52,3 +55,30 @@ def _mark_cuts(data: np.ndarray, starts: np.ndarray) -> None:
     last_space = is_in(_SPACES)[:-1] & is_in(_VISIBLE)[1:]
     starts[:-1] |= last_space
     starts[1:] |= last_space & (data[:-1] != ord(" "))
+
+
+class ChunkMemory:
+    """The ids of the chunks that a task has met, up to about REMEMBERED_CHUNKS of them."""
+
+    def __init__(self):
+        self._forget()
+
+    def _forget(self) -> None:
+        self._chunks = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def encode(
+        self,
+        chunks: pa.DictionaryArray,
+        first_chunks: np.ndarray,
+        encode_new: Callable[[pa.BinaryArray], pa.ListArray],
+    ) -> pa.ListArray:
+        """The ids of each text. Only chunks that are not remembered go to `encode_new`."""
+        if len(self._chunks) > REMEMBERED_CHUNKS:
+            self._forget()
+        places = pc.index_in(chunks.dictionary, self._chunks).fill_null(-1).to_numpy().copy()
+        new = chunks.dictionary.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._ids = pa.concat_arrays([self._ids, encode_new(new)])
+        return concatenate_runs(self._ids.take(places).take(chunks.indices), first_chunks)

@@ -28,7 +28,6 @@ from tokenizers.pre_tokenizers import ByteLevel
 from nodeprop.llm.arrays import (
     Batches,
     binary_array,
-    concatenate_runs,
     list_array,
     list_offsets,
     offsets_of,
@@ -38,13 +37,12 @@ from nodeprop.llm.arrays import (
 )
 from nodeprop.llm.elias_fano import EliasFano
 from nodeprop.llm.frames import WRITE_SETTINGS, ids_and_texts
-from nodeprop.llm.pretokens import cut_into_chunks
+from nodeprop.llm.pretokens import ChunkMemory, cut_into_chunks
 from nodeprop.session import cores, settings
 from nodeprop.sources.workspace import PARQUET_OPTIONS
 
 # Bounds the table of parts, which one task adds up and readers broadcast.
 MAX_PARTS = 2**20
-REMEMBERED_CHUNKS = 2**21
 _CHUNKS_AT_ONCE = 256
 
 _SEGMENT = """
@@ -68,11 +66,7 @@ class ChunkEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
-
-    def _forget(self) -> None:
-        self._chunks = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._memory = ChunkMemory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Texts that cannot be cut safely, such as those with an added token, are encoded whole."""
@@ -84,15 +78,7 @@ class ChunkEncoder:
         return ids.take(np.argsort(np.argsort(whole, kind="stable"))) if whole.any() else ids
 
     def _encode_in_chunks(self, texts: pa.Array) -> pa.ListArray:
-        if len(self._chunks) > REMEMBERED_CHUNKS:
-            self._forget()
-        chunks, first_chunks = cut_into_chunks(texts)
-        places = pc.index_in(chunks.dictionary, self._chunks).fill_null(-1).to_numpy().copy()
-        new = chunks.dictionary.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new)])
-        return concatenate_runs(self._ids.take(places).take(chunks.indices), first_chunks)
+        return self._memory.encode(*cut_into_chunks(texts), self._encode_chunks)
 
     def _encode_whole(self, texts: pa.BinaryArray) -> pa.ListArray:
         return self._ask_library(_decoded(texts), is_pretokenized=False)
