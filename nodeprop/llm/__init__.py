@@ -1,6 +1,7 @@
 """Preparation of text corpora for language-model training.
 
-Cleaning (`substrings`, `near_duplicates`, `quality`, `personal_data`, `secret_scan`), mixing
-(`mixing`), tokenizing (`bpe`, `token_files`) and vector search (`exact_search`,
-`approximate_search`). `queries` applies each of them to a folder of tables.
+Cleaning (`substrings`, `near_duplicates`, `quality`, `personal_data`, `secret_scan`,
+`decontamination`), mixing (`mixing`), tokenizing (`bpe`, `token_files`, `token_alignment`), vector
+search (`exact_search`, `approximate_search`) and proofs of content (`manifest`). `queries` applies
+them to a folder of tables.
 """

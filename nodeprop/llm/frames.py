@@ -12,6 +12,7 @@ from nodeprop.sources.workspace import temporary_table
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int",
     "embeddings": "vec_id bigint, embedding array<float>",
 }

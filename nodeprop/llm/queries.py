@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from nodeprop.llm import personal_data, secret_scan
 from nodeprop.llm.approximate_search import nearest_neighbors
 from nodeprop.llm.bpe import Vocabulary, encode_and_decode
+from nodeprop.llm.decontamination import find_contamination, index_corpus
 from nodeprop.llm.exact_search import exact_top_k
-from nodeprop.llm.frames import read_table, read_tokenizer_file
+from nodeprop.llm.frames import read_table, read_tokenizer_file, stored
 from nodeprop.llm.mixing import cyclic_weights, plan_mix
 from nodeprop.llm.near_duplicates import group_near_duplicates
 from nodeprop.llm.quality import fit_quality_rules, quality_score
 from nodeprop.llm.spans import describe_spans, sort_spans
+from nodeprop.llm.spellers import ByteLevelSpeller, PieceSpeller, Speller
 from nodeprop.llm.substrings import remove_repeated_passages
+from nodeprop.llm.token_alignment import align_tokens, count_links, with_groups, with_link_support
 from nodeprop.llm.token_files import read_token_files, write_token_files
 from nodeprop.llm.words import single_spaced
 from nodeprop.sources.workspace import output_folder
@@ -44,6 +47,15 @@ def standard_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -
     return Vocabulary.from_rank_file(rank_file)
 
 
+def standard_spellers(
+    spark: SparkSession, tokenizer_dir: str | None = None
+) -> tuple[Speller, Speller]:
+    return (
+        ByteLevelSpeller(read_tokenizer_file(spark, "byte_bpe_50k.json", tokenizer_dir)),
+        PieceSpeller(read_tokenizer_file(spark, "piece_bpe_32k.model", tokenizer_dir)),
+    )
+
+
 def is_held_out() -> Column:
     """A fixed fifth of all doc_ids, whose labels are never learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -140,3 +152,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality_score(F.col("text"), rules).alias("score")
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its words within 10-word matches of the benchmark, and the items matched."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(index_corpus(docs), benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, how two tokenizers' tokens align, and how usual its links are in the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = stored(align_tokens(docs, *standard_spellers(spark, tokenizer_dir)))
+    described = with_groups(with_link_support(aligned, count_links(aligned)))
+    digest = F.when(F.col("n_links") > 0, _sha256(F.col("groups"))).otherwise("")
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return described.select("doc_id", *counts, digest.alias("groups_sha256"))

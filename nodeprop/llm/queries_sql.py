@@ -44,3 +44,39 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scored
 QUALIFY rank <= 5
 """
+
+WORDS_IN_BENCHMARK_WINDOWS = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL
+    SELECT NULL, item_id::VARCHAR, text FROM benchmark
+), split AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM texts
+), items AS (
+    SELECT *, least(len(words), 10) AS width FROM split WHERE doc_id IS NULL AND len(words) > 0
+), sized AS (
+    SELECT * FROM items
+    UNION ALL
+    SELECT * FROM split, (SELECT DISTINCT width FROM items) WHERE doc_id IS NOT NULL
+), windows AS (
+    SELECT doc_id, item_id, width, start,
+        array_to_string(words[start : start + width - 1], ' ') AS passage
+    FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS start FROM sized)
+), hits AS (
+    SELECT seen.doc_id, asked.item_id, unnest(range(seen.start, seen.start + seen.width)) AS place
+    FROM windows AS seen JOIN windows AS asked USING (passage)
+    WHERE seen.doc_id IS NOT NULL AND asked.doc_id IS NULL
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
+    count(DISTINCT hits.item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), ''))
+        AS items_sha256,
+    count(place) > 0 AS contaminated
+FROM split LEFT JOIN hits USING (doc_id)
+WHERE doc_id IS NOT NULL
+GROUP BY doc_id
+"""

@@ -48,7 +48,7 @@ def documents(spark, rows, columns: str = "doc_id long, text string") -> DataFra
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     connection = duckdb.connect()
-    for name in ("documents", "embeddings"):
+    for name in ("documents", "embeddings", "benchmark"):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     expected = connection.sql(statement)
     assert result.columns == expected.columns
