@@ -18,7 +18,7 @@ from nodeprop.llm.quality import fit_quality_rules, quality_score
 from nodeprop.llm.spans import describe_spans, sort_spans
 from nodeprop.llm.spellers import ByteLevelSpeller, PieceSpeller, Speller
 from nodeprop.llm.substrings import remove_repeated_passages
-from nodeprop.llm.token_alignment import align_tokens, count_links, with_groups, with_link_support
+from nodeprop.llm.token_alignment import align_tokens, count_links, with_link_support
 from nodeprop.llm.token_files import read_token_files, write_token_files
 from nodeprop.llm.words import single_spaced
 from nodeprop.sources.workspace import output_folder
@@ -173,7 +173,7 @@ def tokenizer_alignment(
     """Per document, how two tokenizers' tokens align, and how usual its links are in the corpus."""
     docs = read_table(spark, data_dir, "documents")
     aligned = stored(align_tokens(docs, *standard_spellers(spark, tokenizer_dir)))
-    described = with_groups(with_link_support(aligned, count_links(aligned)))
+    described = with_link_support(aligned, count_links(aligned), add_groups=True)
     digest = F.when(F.col("n_links") > 0, _sha256(F.col("groups"))).otherwise("")
     counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
-    return described.select("doc_id", *counts, digest.alias("groups_sha256"))
+    return stored(described.select("doc_id", *counts, digest.alias("groups_sha256")))

@@ -97,9 +97,12 @@ def align_tokens(docs: DataFrame, a: Speller, b: Speller) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((a, b))
 
     def align(batches: Batches) -> Batches:
-        # What the copies load and remember is freed when the task ends.
         spellers = [copy(speller) for speller in shared.value]
-        return (_align_block(block, spellers) for block in text_blocks(batches, _BLOCK_BYTES))
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            yield _align_block(block, spellers)
+        # The worker lives on, and would keep the memory of all that the copies have loaded.
+        spellers.clear()
+        pa.default_memory_pool().release_unused()
 
     return ids_and_texts(docs).mapInArrow(align, _ALIGNED)
 
@@ -133,15 +136,17 @@ class _Links:
         return self.a.ids[self.a.linked].astype(np.int64) << 32 | self.b.ids[self.b.linked]
 
 
-def _extended(aligned: DataFrame, compute: Callable[[_Links], dict], columns: str) -> DataFrame:
-    """Add the `columns` that `compute` returns, in place of any with the same names."""
-    added = StructType.fromDDL(columns)
+def _extended(aligned: DataFrame, additions: dict[str, Callable[[_Links], dict]]) -> DataFrame:
+    """Add the columns that each function is listed under, in place of any with the same names."""
+    added = StructType.fromDDL(", ".join(additions))
     kept = [field for field in aligned.schema if field.name.lower() not in added.names]
 
     def extend(batches: Batches) -> Batches:
         for block in text_blocks(batches, _BLOCK_LINKS, column="steps"):
-            passed = {field.name: block[field.name] for field in kept}
-            yield pa.record_batch(passed | compute(_Links(block)))
+            links, columns = _Links(block), {field.name: block[field.name] for field in kept}
+            for compute in additions.values():
+                columns |= compute(links)
+            yield pa.record_batch(columns)
 
     return aligned.mapInArrow(extend, StructType([*kept, *added]))
 
@@ -158,7 +163,8 @@ def with_links(aligned: DataFrame) -> DataFrame:
         return {"a_ids": a_ids, "b_ids": b_ids, "links": list_array(links.offsets, each)}
 
     links = "links array<struct<a: int, b: int, cut: boolean>>"
-    return _extended(aligned, unpack, f"a_ids array<int>, b_ids array<int>, {links}").drop("steps")
+    unpacked = _extended(aligned, {f"a_ids array<int>, b_ids array<int>, {links}": unpack})
+    return unpacked.drop("steps")
 
 
 @cache
@@ -185,7 +191,7 @@ def _write_groups(links: _Links) -> dict:
 
 def with_groups(aligned: DataFrame) -> DataFrame:
     """Add `groups`: the ids of each group as text, as in `a1,a2|b1;a3|b2,b3`. It may be empty."""
-    return _extended(aligned, _write_groups, "groups string")
+    return _extended(aligned, {"groups string": _write_groups})
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -195,7 +201,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Batches) -> Batches:
-        for block in text_blocks(batches, 4 * _BLOCK_LINKS, column="steps"):
+        for block in text_blocks(batches, 2 * _BLOCK_LINKS, column="steps"):
             pairs, counts = pc.value_counts(_Links(block).pairs).flatten()
             a_id, b_id = np.divmod(pairs.to_numpy(), 2**32)
             yield pa.record_batch({"a_id": a_id, "b_id": b_id, "count": counts})
@@ -233,12 +239,16 @@ def _support(links: _Links, frequent: Broadcast) -> dict:
 
 
 def with_link_support(
-    aligned: DataFrame, counts: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS
+    aligned: DataFrame,
+    counts: DataFrame,
+    broadcast_pairs: int = BROADCAST_PAIRS,
+    add_groups: bool = False,
 ) -> DataFrame:
     """Add `n_best`, the links whose pair is best in `counts`, and `count_sum`, over all links.
 
     `counts` comes from `count_links`; a pair that it lacks adds nothing. The most frequent pairs
     are broadcast. Only the links of the others are shuffled, and none of those is a hot key.
+    `add_groups` does the work of `with_groups` in the same pass, with one Python worker per task.
     """
     pair = (F.shiftleft("a_id", 32) + F.col("b_id")).alias("pair")
     counts = stored(counts.select(pair, "count", "is_best"))
@@ -246,7 +256,8 @@ def with_link_support(
     values = (np.append(table[name].to_numpy(), False) for name in ("count", "is_best"))
     frequent = aligned.sparkSession.sparkContext.broadcast((pd.Index(table["pair"]), *values))
     columns = "n_best long, count_sum long, _rare array<long>"
-    supported = _extended(aligned, partial(_support, frequent=frequent), columns)
+    groups = {"groups string": _write_groups} if add_groups else {}
+    supported = _extended(aligned, {columns: partial(_support, frequent=frequent), **groups})
     if is_complete:
         return supported.drop("_rare")
 

@@ -108,7 +108,7 @@ def test_links_and_groups_equal_brute_force(aligned, odd_rows):
 
 @pytest.mark.parametrize("broadcast_pairs", [BROADCAST_PAIRS, 50, 0])
 def test_support_is_the_same_however_few_counts_are_broadcast(aligned, odd_rows, broadcast_pairs):
-    supported = with_groups(with_link_support(aligned, count_links(aligned), broadcast_pairs))
+    supported = with_link_support(aligned, count_links(aligned), broadcast_pairs, add_groups=True)
     found = rows_of(supported.drop("a_ids", "b_ids", "steps"))
     assert found == sorted(expected_reports(odd_rows), key=repr)
 
@@ -116,7 +116,8 @@ def test_support_is_the_same_however_few_counts_are_broadcast(aligned, odd_rows,
 def test_a_text_of_megabytes_is_aligned_whole(spark):
     phrase, times = "unbelievably 12345 naïve", 120_000
     docs = documents(spark, [(1, phrase), (2, " ".join([phrase] * times))])
-    once, long = sorted(with_groups(align_tokens(docs, *queries.standard_spellers(spark))).collect())
+    grouped = with_groups(align_tokens(docs, *queries.standard_spellers(spark)))
+    once, long = sorted(grouped.collect())
     assert (long.n_links, long.steps) == (times * once.n_links, times * once.steps)
     assert long.groups == ";".join([once.groups] * times)
 
