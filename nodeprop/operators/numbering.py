@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nodeprop.functions.draws import DRAW_BITS
+from nodeprop.functions.draws import DRAW_BITS, draw_bits
 from nodeprop.operators.skew import HotKeys
 from nodeprop.session import hot_key_rows, shuffle_partitions
 from nodeprop.sources.workspace import checkpoint
@@ -65,20 +65,33 @@ def number_sorted(rows: DataFrame, order: Sequence[str], groups: Sequence[str] =
     return shifted.select(*rows.columns, (F.col("_row") + F.col("_offset")).alias("position"))
 
 
-def number_shuffled(rows: DataFrame, draw: Column, groups: Sequence[str]) -> DataFrame:
-    """Add `position`, from 0 within the group, in the random order given by `draw_bits` values."""
+def shuffled_totals(
+    rows: DataFrame,
+    draw: Column,
+    ties: Sequence[str],
+    groups: Sequence[str] = (),
+    **amounts: Column,
+) -> DataFrame:
+    """`running_totals` in the random order given by `draw_bits` values, and then by `ties`."""
     bucket_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
     bucket = F.shiftright(draw, DRAW_BITS - bucket_bits)
-    counted = running_totals(rows, groups, bucket, [draw, *rows.columns], position=F.lit(1))
+    return running_totals(rows, groups, bucket, [draw, *ties], **amounts)
+
+
+def number_shuffled(rows: DataFrame, draw: Column, groups: Sequence[str]) -> DataFrame:
+    """Add `position`, from 0 within the group, in the random order given by `draw_bits` values."""
+    counted = shuffled_totals(rows, draw, rows.columns, groups, position=F.lit(1))
     return counted.withColumn("position", F.col("position") - 1)
 
 
 def number_within(rows: DataFrame, keys: list[str], size_bound: float = math.inf) -> DataFrame:
     """Add `position`, from 0 within each of many keys, and `n_rows`, the key's number of rows.
 
-    The order depends on nothing but the rows. `size_bound` is the most rows that a key can have.
+    Rows are ordered by a hash of their content, and a hot key is cut into ranges of that hash, so
+    positions depend on nothing but the rows. `size_bound` is the most rows that a key can have.
     """
-    order = [column for column in rows.columns if column not in keys]
+    draw = draw_bits("numbering", 0, *rows.columns)
+    order = [draw, *(column for column in rows.columns if column not in keys)]
     hot = size_bound > hot_key_rows(rows.sparkSession) and HotKeys(rows, keys)
     if not hot:
         whole_key = Window.partitionBy(*keys)
@@ -86,7 +99,7 @@ def number_within(rows: DataFrame, keys: list[str], size_bound: float = math.inf
         return rows.withColumns({"position": position, "n_rows": F.count("*").over(whole_key)})
 
     piece = [*keys, "_bucket"]
-    salted = hot.salt(rows).withColumnRenamed("_salt", "_bucket")
+    salted = hot.cut_in_order(rows, draw).withColumnRenamed("_salt", "_bucket")
     n_rows = F.sum("count").over(Window.partitionBy(*keys)).alias("n_rows")
     sizes = salted.groupBy(*piece).count()
     offsets = sizes.select(*piece, _before("count", keys).alias("_offset"), n_rows)

@@ -1,9 +1,10 @@
 """Joins and expansions that stay balanced when one key holds a large share of all rows."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from nodeprop.functions.draws import DRAW_BITS
 from nodeprop.functions.integers import ceil_div
 from nodeprop.session import cores, hot_key_rows, shuffle_partitions
 from nodeprop.sources.workspace import checkpoint
@@ -47,6 +48,15 @@ class HotKeys:
         piece = F.when(F.col("_pieces") > 1, F.pmod(F.xxhash64(*rows.columns), "_pieces"))
         return self._with_pieces(rows).withColumn("_salt", piece.otherwise(0)).drop("_pieces")
 
+    def cut_in_order(self, rows: DataFrame, draw: Column) -> DataFrame:
+        """Like `salt`, but the pieces are ranges of `draw_bits` values.
+
+        Rows that are sorted by piece and `draw` have one order however many pieces there are.
+        """
+        leading = F.shiftright(draw, DRAW_BITS - 32)
+        piece = F.shiftright(leading * F.coalesce("_pieces", F.lit(1)), 32)
+        return self._with_pieces(rows).withColumn("_salt", piece).drop("_pieces")
+
     def copy_to_pieces(self, rows: DataFrame) -> DataFrame:
         """Add `_salt`, repeating the rows of a hot key once for each of its pieces."""
         every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from nodeprop.operators.graph import Graph
 from nodeprop.operators.sampling import NeighborSampler, drawn_edges
 from nodeprop.plans import sampling
-from nodeprop.session import settings
+from nodeprop.session import HOT_KEY_ROWS, settings
 from tests.brute_force import dense
 from tests.helpers import assert_close, assert_plausible, rows_of
 
@@ -42,10 +42,11 @@ def test_every_paper_gets_a_uniform_sample(spark, data_dir):
     assert_plausible(drawn.sum(axis=0), expected.sum(axis=0), (expected * (1 - chance)).sum(axis=0))
 
 
-def test_draws_do_not_depend_on_partitioning(spark, odd_dir, as_if_large):
+def test_draws_depend_on_neither_partitioning_nor_hub_splitting(spark, odd_dir, as_if_large):
     first = rows_of(sampling.sample_neighbors(spark, odd_dir))
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert rows_of(sampling.sample_neighbors(spark, odd_dir)) == first
+    for hot_key_rows in ("20", "25000"):
+        with settings(spark, {"spark.sql.shuffle.partitions": "3", HOT_KEY_ROWS: hot_key_rows}):
+            assert rows_of(sampling.sample_neighbors(spark, odd_dir)) == first
 
 
 @pytest.mark.parametrize("degree", [21, 256, 700])

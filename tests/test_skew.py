@@ -48,6 +48,7 @@ def test_numbering_splits_a_hot_key(facts):
         assert sorted(rows["position"]) == list(range(len(rows)))
         assert (rows["n_rows"] == len(rows)).all()
     assert largest_share(numbered) < 0.25
+    assert rows_of(numbered) == rows_of(number_within(facts, ["key"], size_bound=0))
 
 
 def test_sorted_numbering_runs_through_all_partitions(facts):
