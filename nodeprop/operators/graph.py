@@ -122,7 +122,8 @@ def degrees(edges: DataFrame, papers: DataFrame | None = None) -> DataFrame:
 class Graph:
     """Stored edges (src, dst[, rel][, weight]) between `nodes`, with the number of each.
 
-    Apart from loops, a relation holds a pair of nodes only once.
+    Apart from loops, a relation holds a pair of nodes only once. If the graph has `clusters`
+    (node_idx, cluster), work on it is divided along them.
     """
 
     edges: DataFrame
@@ -130,6 +131,7 @@ class Graph:
     n_edges: int
     n_nodes: int
     relations: tuple[str, ...] = ()
+    clusters: DataFrame | None = None
 
     @classmethod
     def store(cls, edges: DataFrame, nodes: DataFrame, relations: tuple[str, ...] = ()) -> "Graph":

@@ -1,8 +1,8 @@
 """Message passing over a whole graph.
 
 Joining vectors to edges and grouping by destination would shuffle one vector per edge and pile a
-hub's edges on one task. Instead the edges are grouped once into tiles of bounded size, by a hash of
-their destination:
+hub's edges on one task. Instead the edges are grouped once into tiles of bounded size, by their
+destination's cluster if the graph has clusters, and else by its hash:
 
 * a vector is sent once to each tile that needs it, however many of the tile's edges use it;
 * a hub's incoming edges are dealt to several tiles, whose partial results are merged afterwards;
@@ -12,17 +12,21 @@ their destination:
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from nodeprop.functions.integers import ceil_div
+from nodeprop.functions.integers import ceil_div, floor_div
 from nodeprop.functions.matrices import pack, unpack
 from nodeprop.functions.segments import LocalEdges, Segments
+from nodeprop.functions.vectors import no_numbers
 from nodeprop.operators.graph import Graph, relation_number
+from nodeprop.operators.locality import Cells
 from nodeprop.operators.pooling import Pooling
 from nodeprop.operators.skew import fits_broadcast, group_evenly, lookup
 from nodeprop.session import cores, hot_key_rows, task_bytes
@@ -35,8 +39,9 @@ Update = Callable[[pa.Table, list[np.ndarray]], dict[str, pa.Array]]
 HOPS_PER_PLAN = 5
 
 # Relation numbers of the routes that bring a node's own columns to its home tile, and that bring a
-# guest's message to every tile.
+# guest's message to a tile.
 _OWN, _GUEST = -1, -2
+_EVERY_HOP = -1
 _SMALLEST_TILE = 8_000
 _EDGE_BYTES = 64
 _ROUTE_BYTES = 40
@@ -46,6 +51,19 @@ _TILE_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Guests:
+    """Nodes whose messages a cell gets in a single hop, without an edge.
+
+    `visits` has the columns hop, cell, seat and node_idx. Before a tile's nodes are updated,
+    `receive` takes their own columns, the tile's ascending seats and a message for each, and
+    returns own columns to replace.
+    """
+
+    visits: DataFrame
+    receive: Callable[[pa.Table, np.ndarray, np.ndarray], dict[str, pa.Array]]
+
+
 def _index_edges(edges: pa.Table, to_targets: bool) -> pa.Table:
     """One row with a relation's nodes, destinations first, and its edges as positions in them."""
     ends, nodes = pd.factorize(np.concatenate([edges["dst"], edges["src"]]))
@@ -77,33 +95,38 @@ def _index_tile(edges: pa.Table) -> pa.Table:
     return pa.concat_tables(rows)
 
 
-def _pool_tile(tile: pa.Table, delivered: pa.Table, pooling: Pooling) -> pa.Table:
+def _pool_tile(
+    tile: pa.Table, delivered: pa.Table, pooling: Pooling, receive: Callable | None
+) -> pa.Table:
     """Turn the delivered messages into partial results; the nodes' own rows pass through."""
     relation, slot = delivered["rel"].to_numpy(), delivered["slot"].to_numpy()
     messages = unpack(delivered["message"], pooling.dtype)
     message_row = np.cumsum(relation != _OWN) - 1
-    results = [delivered.filter(relation == _OWN).drop_columns("slot")]
-
-    def by_slot(number: int) -> np.ndarray:
-        chosen = np.flatnonzero(relation == number)
-        return chosen[np.argsort(slot[chosen])]
-
+    own = delivered.filter(relation == _OWN).drop_columns("slot")
+    if receive:
+        lists, own = delivered["seats"].combine_chunks(), own.drop_columns("seats")
+        seats, guests = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+        order = np.argsort(seats)
+        changes = receive(own, seats[order], messages[message_row[guests[order]]]) if own else {}
+        own = pa.table(dict(zip(own.column_names, own.columns)) | changes)
+
+    results = [own]
     for part in tile.to_pylist():
-        rows = by_slot(part["rel"])
+        rows = np.flatnonzero(relation == part["rel"])
+        rows = rows[np.argsort(slot[rows])]
         dst, src = np.frombuffer(part["ends"], np.int32).reshape(2, -1)
         if len(rows) != part["n_nodes"]:
             raise ValueError("every end of an edge needs exactly one row among the nodes")
         weight = part["weight"] and np.frombuffer(part["weight"], np.float32)
         edges = LocalEdges(src, dst, len(rows), part["n_dst"], weight)
-        heard = message_row[np.append(rows, by_slot(_GUEST))]
-        partials = pooling.partial(edges, messages.take(heard, axis=0))
+        partials = pooling.partial(edges, messages.take(message_row[rows], axis=0))
         destinations = delivered.select(["node_idx", "rel"]).take(rows[: edges.n_dst])
         results.append(destinations.append_column("message", pack(np.asarray(partials, float))))
     return pa.concat_tables(results, promote_options="default")
 
 
 def _update_tile(rows: pa.Table, pooling: Pooling, n_relations: int, update: Update) -> pa.Table:
-    """Merge the partial results of the nodes whose home this is, and update them."""
+    """Merge the partial results of the nodes whose own rows are here, and update them."""
     relation = rows["rel"].to_numpy()
     own = rows.filter(relation == _OWN).drop_columns(["rel", "message"]).sort_by("node_idx")
     if not len(own):
@@ -146,8 +169,7 @@ class TiledGraph:
 
     `message_bytes`, the size of one node's message along one relation, decides how many edges go in
     a tile. The condition `targets` marks the graph's nodes to which an exchange can be restricted;
-    without it every node is a target. `guests` (hop, slot, node_idx) are a few nodes per hop whose
-    messages every tile is given after those of its own nodes, in the order of their slots.
+    without it every node is a target. Each of the `cells`, which `guests` need, stays in one tile.
     """
 
     def __init__(
@@ -155,7 +177,8 @@ class TiledGraph:
         graph: Graph,
         message_bytes: int,
         targets: Column | None = None,
-        guests: DataFrame | None = None,
+        cells: Cells | None = None,
+        guests: Guests | None = None,
     ):
         self._n_relations, self._guests = graph.n_relations, guests
         self._n_tiles = _count_tiles(graph, message_bytes)
@@ -166,19 +189,31 @@ class TiledGraph:
         if self._has_split_hubs:
             edges = lookup(edges, hubs, ["dst"], "left", profile=graph.edges)
             piece = F.pmod(F.xxhash64("src"), F.coalesce("pieces", F.lit(1)))
-        homeward = graph.nodes.select(
-            self._tile_of("node_idx").alias("tile"),
+        if cells is None and graph.clusters is not None:
+            cells = Cells.cut(graph, self._n_tiles)
+        if cells is None:
+            nodes = graph.nodes.withColumn("tile", self._hashed("node_idx"))
+            edges = edges.withColumn("tile", self._hashed("dst"))
+        else:
+            self._tile_of_cell = floor_div(F.col("cell") * self._n_tiles, cells.count).cast("int")
+            nodes = cells.nodes.withColumn("tile", self._tile_of_cell)
+            homes = nodes.selectExpr("node_idx AS dst", "tile")
+            edges = lookup(edges, homes, ["dst"], profile=graph.edges)
+        homeward = nodes.select(
+            "tile",
             F.lit(_OWN).alias("rel"),
             F.col("node_idx").alias("src"),
             F.col("node_idx").alias("dst"),
             F.lit(targets).eqNullSafe(True).alias("is_target"),
         )
-        placed = edges.withColumn("tile", self._tile_of("dst", piece)).drop("pieces")
+        tile = ((F.col("tile") + piece) % self._n_tiles).cast("int")
+        placed = edges.withColumn("tile", tile).drop("pieces")
         placed = placed.unionByName(homeward, allowMissingColumns=True)
 
         indexed = self._by_tile(placed).applyInArrow(_index_tile, _TILE_SCHEMA)
         tiles, size = checkpoint_and_measure(indexed, n_routes=F.sum(F.size("nodes")))
-        small_routes = fits_broadcast(tiles, (size["n_routes"] or 0) * _ROUTE_BYTES)
+        # Routes that change with every hop would have to be broadcast anew for each.
+        small_routes = not guests and fits_broadcast(tiles, (size["n_routes"] or 0) * _ROUTE_BYTES)
         self._to_all = self._to_targets = self._scope(tiles.where("NOT to_targets"), small_routes)
         if targets is not None:
             self._to_targets = self._scope(tiles.where("to_targets"), small_routes)
@@ -199,8 +234,9 @@ class TiledGraph:
         """
         n_relations = self._n_relations
         routes, edges = self._to_targets if to_targets else self._to_all
-        if self._guests is not None:
-            routes = routes.where(f"hop IS NULL OR hop = {hop}")
+        receive = self._guests and self._guests.receive
+        if receive:
+            routes = routes.where(F.col("hop").isin(_EVERY_HOP, hop))
         size = f"int(length(message) div {n_relations})"
         sent = f"substring(message, greatest(rel, 0) * {size} + 1, {size})"
         # Only a node's own row carries its columns. Null arrays would be slow to convert to Arrow.
@@ -212,6 +248,7 @@ class TiledGraph:
         delivered = routes.join(nodes, "node_idx").selectExpr(
             "tile",
             "slot",
+            *(["seats"] if receive else []),
             "node_idx",
             "rel",
             f"if(rel = {_OWN}, null, {sent}) AS message",
@@ -220,7 +257,7 @@ class TiledGraph:
         tiles = edges.cogroup(self._by_tile(delivered))
 
         def pool(tile, rows):
-            return _pool_tile(tile, rows.drop_columns("tile"), pooling)
+            return _pool_tile(tile, rows.drop_columns("tile"), pooling, receive)
 
         def finish(rows):
             return _update_tile(rows, pooling, n_relations, update)
@@ -228,27 +265,37 @@ class TiledGraph:
         schema = f"node_idx bigint, {schema}"
         if not self._has_split_hubs:
             return tiles.applyInArrow(lambda tile, rows: finish(pool(tile, rows)), schema)
-        partials = tiles.applyInArrow(pool, delivered.drop("tile", "slot").schema.toNullable())
-        at_home = partials.withColumn("tile", self._tile_of("node_idx"))
-        return self._by_tile(at_home).applyInArrow(finish, schema)
+        passed_on = delivered.drop("tile", "slot", "seats").schema.toNullable()
+        partials = tiles.applyInArrow(pool, passed_on).withColumn("tile", self._hashed("node_idx"))
+        return self._by_tile(partials).applyInArrow(finish, schema)
 
     def _scope(self, tiles: DataFrame, small_routes: bool) -> tuple[DataFrame, GroupedData]:
         """The routes that tell each node which of `tiles` need it, and the tiles' edges."""
         routes = tiles.select("tile", "rel", F.posexplode("nodes").alias("slot", "node_idx"))
         edges = tiles.where(F.col("rel") != _OWN).withColumn("n_nodes", F.size("nodes"))
-        if self._guests is not None:
-            every_tile = F.explode(F.sequence(F.lit(0), F.lit(self._n_tiles - 1))).alias("tile")
-            visits = self._guests.select("*", every_tile, F.lit(_GUEST).alias("rel"))
-            routes = routes.unionByName(visits, allowMissingColumns=True)
         if small_routes:
             routes = routes.hint("broadcast")
+        elif self._guests:
+            # Sorted by hop, the files let a scan skip the guests of all other hops.
+            routes = bucketed_table(self._with_guests(routes), ["node_idx"], order=["hop"])
+            routes = routes.hint("shuffle_hash")
         else:
             routes = bucketed_table(routes, ["node_idx"]).hint("merge")
         return routes, self._by_tile(edges.drop("nodes"))
 
-    def _tile_of(self, node: str, piece: Column | int = 0) -> Column:
-        home = F.pmod(F.xxhash64(node), F.lit(self._n_tiles))
-        return ((home + piece) % self._n_tiles).cast("int")
+    def _with_guests(self, routes: DataFrame) -> DataFrame:
+        """Add a route for each hop, tile and guest, however many `seats` it has in that tile."""
+        placed = self._guests.visits.withColumn("tile", self._tile_of_cell)
+        visits = placed.groupBy("hop", "tile", "node_idx").agg(
+            F.collect_list("seat").alias("seats"),
+            F.lit(_GUEST).alias("rel"),
+            F.lit(0).alias("slot"),
+        )
+        lasting = routes.withColumns({"hop": F.lit(_EVERY_HOP), "seats": no_numbers()})
+        return lasting.unionByName(visits)
+
+    def _hashed(self, node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(self._n_tiles)).cast("int")
 
     def _by_tile(self, rows: DataFrame) -> GroupedData:
         return group_evenly(rows, "tile", self._n_tiles)

@@ -1,10 +1,13 @@
 """Jobs that build and describe the citation graph."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodeprop.functions.labels import labelled_in
 from nodeprop.operators import graph
+from nodeprop.operators.locality import CLUSTER_SIZE, find_clusters
 from nodeprop.sources.stores import write_table
 from nodeprop.sources.tables import Tables
 from nodeprop.sources.workspace import output_folder
@@ -21,7 +24,8 @@ def load_graph(tables: Tables, relations: tuple[str, ...] = ()) -> graph.Graph:
         edges = graph.typed_edges(tables.citations, tables.papers, relations)
     else:
         edges = graph.training_edges(tables.citations, tables.papers)
-    return graph.Graph.store(edges, tables.papers, relations)
+    stored = graph.Graph.store(edges, tables.papers, relations)
+    return replace(stored, clusters=tables.node_clusters)
 
 
 def training_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,6 +49,14 @@ def typed_relations(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_table(edges, f"{output_folder(spark, out_dir)}/typed_graph.parquet", ["rel"])
 
 
+def partition_graph(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, most: int = CLUSTER_SIZE
+) -> DataFrame:
+    """Store each paper's `cluster` of at most `most` linked papers, for jobs to divide work by."""
+    clusters = find_clusters(load_graph(Tables(spark, data_dir)), most)
+    return write_table(clusters, f"{output_folder(spark, out_dir)}/node_clusters.parquet")
+
+
 def citation_degrees(tables: Tables) -> DataFrame:
     """(node_idx, out_deg, in_deg) of every paper, counting repeated citations."""
     return graph.degrees(graph.counted_citations(tables.citations, tables.papers), tables.papers)

@@ -44,11 +44,13 @@ class Tables:
     """A folder with one Parquet file or folder, NAME.parquet, for each input table.
 
     `elsewhere` gives single tables another folder, such as the one that an earlier job wrote to.
+    The optional table node_clusters is read only if it is given one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **elsewhere: str | None):
         self.spark = spark
         self._folders = {name: str(elsewhere.get(name) or folder).rstrip("/") for name in SCHEMAS}
+        self._clusters_dir = elsewhere.get("node_clusters")
 
     @classmethod
     def choose(
@@ -104,3 +106,10 @@ class Tables:
     @cached_property
     def model_params(self) -> DataFrame:
         return self.read("model_params")
+
+    @cached_property
+    def node_clusters(self) -> DataFrame | None:
+        if self._clusters_dir is None:
+            return None
+        path = f"{self._clusters_dir}/node_clusters.parquet"
+        return read_parquet(self.spark, path, "node_idx bigint, cluster bigint")

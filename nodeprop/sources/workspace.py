@@ -73,11 +73,14 @@ def temporary_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def bucketed_table(rows: DataFrame, keys: list[str], gather: bool = True) -> DataFrame:
+def bucketed_table(
+    rows: DataFrame, keys: list[str], gather: bool = True, order: list[str] | None = None
+) -> DataFrame:
     """A `temporary_table` that joins and groupings on `keys` read without shuffling it again.
 
     Every task writes a file for each bucket that it holds rows of, so the rows are first gathered
-    by bucket. Turn `gather` off if each task holds only a few keys anyway.
+    by bucket. Turn `gather` off if each task holds only a few keys anyway. Files are sorted by
+    `order`, or else by the keys.
     """
     spark = rows.sparkSession
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
@@ -85,7 +88,7 @@ def bucketed_table(rows: DataFrame, keys: list[str], gather: bool = True) -> Dat
     placed = rows.repartition(n_buckets, *keys) if gather else rows
     name = f"nodeprop_{uuid.uuid4().hex}"
     writer = placed.write.format("parquet").options(path=_table_path(spark), **PARQUET_OPTIONS)
-    writer.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name)
+    writer.bucketBy(n_buckets, *keys).sortBy(*order or keys).saveAsTable(name)
     try:
         # The DataFrame remembers files and buckets, so the catalog need not.
         return spark.table(name)

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from nodeprop.operators.features import with_embeddings
-from nodeprop.operators.skipgram import learn_vectors
+from nodeprop.operators.skipgram import SkipGram
 from nodeprop.plans import batches, embedding, graph, monitoring
 from nodeprop.session import settings
 from nodeprop.sources.stores import embedding_store
@@ -46,14 +46,15 @@ def scans_in_place(result) -> int:
     return len(re.findall("Bucketed: true", plan))
 
 
-def test_walks_never_shuffle_a_large_index(spark, odd_dir, as_if_large):
+def test_a_biased_step_is_one_join_with_an_index_that_stays_in_place(spark, odd_dir, as_if_large):
     options = embedding.EmbeddingOptions(p=4, q=2, walk_length=3)
-    assert scans_in_place(embedding.random_walks(spark, odd_dir, options)) == 3 + 2
+    assert scans_in_place(embedding.random_walks(spark, odd_dir, options)) == 3
 
 
 def test_embedding_epochs_never_shuffle_the_routes(spark, as_if_large):
     pairs = spark.createDataFrame([(1, 2, 3), (2, 1, 3)], "center long, context long, n long")
-    assert scans_in_place(learn_vectors(pairs, 2, n_epochs=3)) == 3
+    visits = pairs.selectExpr("center AS node_idx", "n AS visits")
+    assert scans_in_place(SkipGram(pairs, visits, n_epochs=3).vectors(2)) == 3
 
 
 def test_batches_never_shuffle_the_nodes_or_their_edges(spark, odd_dir, as_if_large):
