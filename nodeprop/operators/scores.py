@@ -31,7 +31,7 @@ def merge_newer(table: PartitionedTable, load: DataFrame) -> None:
     """Upsert the rows of `load`, one per run and node, that are newer than the stored ones.
 
     Loads may come in any order and any number of times; one with nothing new writes nothing. Only
-    the runs in the load are read.
+    the partitions that the load falls in are read.
     """
     table.recover()
     load = checkpoint(load)

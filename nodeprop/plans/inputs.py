@@ -11,7 +11,7 @@ from nodeprop.operators import validation
 from nodeprop.operators.features import usable_features
 from nodeprop.operators.graph import counted_citations
 from nodeprop.operators.scores import is_complete_id
-from nodeprop.sources.csv_files import read_csv, write_csv
+from nodeprop.sources.csv_files import read_csv_columns, write_csv
 from nodeprop.sources.stores import write_table
 from nodeprop.sources.tables import SCHEMAS, Tables
 from nodeprop.sources.workspace import output_folder
@@ -88,7 +88,7 @@ def validate_inputs(
 
 def read_id_map(spark: SparkSession, csv_dir: str, quarantine_dir: str) -> DataFrame:
     """(node_idx, paper_id, n_records) from a CSV id map; incomplete records go to quarantine."""
-    records = read_csv(spark, csv_dir, SCHEMAS["paper_ids"])
+    records = read_csv_columns(spark, csv_dir, SCHEMAS["paper_ids"])
     write_table(records.where(~is_complete_id()), quarantine_dir)
     complete = records.where(is_complete_id())
     return complete.groupBy("node_idx", "paper_id").agg(F.count("*").alias("n_records"))

@@ -5,11 +5,16 @@ import json
 import re
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from nodeprop.functions.integers import ceil_div
+from nodeprop.operators.numbering import number_sorted
 from nodeprop.sources.files import Folder
 from nodeprop.sources.tables import SCHEMAS
+from nodeprop.sources.workspace import checkpoint_and_measure
 
 # A folder is named by the harmless characters of a name and by a digest of the whole name, so
 # names that differ only in case or Unicode stay apart on every file system.
@@ -17,6 +22,10 @@ _UNSAFE = "[^A-Za-z0-9_]+"
 _READABLE_LENGTH = 40
 _DIGEST_LENGTH = 16
 
+# The most scores in one partition: about 100 MB.
+RANGE_ROWS = 2**20
+_LEAST_NODE = -(2**63)
+
 
 def folder_name(name: str) -> str:
     readable = re.sub(_UNSAFE, "-", name)[:_READABLE_LENGTH]
@@ -47,18 +56,18 @@ class PartitionedTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
-        self._partition_of = partition_of
+        self._partition_of, self._levels = partition_of, [partition_by]
         self._schema = f"{schema}, {partition_by} string"
         self._staging = Folder(spark, f"{self.folder.path}.staging")
 
     def read(self) -> DataFrame:
-        return self._stored().drop(self.partition_by)
+        return self._stored().drop(*self._levels)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in; no others are read."""
-        touched = self._partitioned(rows).select(self.partition_by).distinct().collect()
-        chosen = F.col(self.partition_by).isin([row[0] for row in touched])
-        return self._stored().where(chosen).drop(self.partition_by)
+        partition = F.concat_ws("/", *self._levels)
+        touched = self._partitioned(rows).select(partition).distinct().collect()
+        return self._stored().where(partition.isin([row[0] for row in touched])).drop(*self._levels)
 
     def initialize(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless an earlier call has done so."""
@@ -81,9 +90,9 @@ class PartitionedTable:
         if changes.isEmpty():
             return
         unchanged = self.read_around(changes).join(changes.select(*keys), keys, "left_anti")
-        merged = self._partitioned(unchanged.unionByName(changes))
+        merged = self._laid_out(unchanged.unionByName(changes))
         stage = self._staging.add_folder("merge")
-        balanced = merged.hint("rebalance", self.partition_by)
+        balanced = merged.hint("rebalance", *self._levels)
         balanced.write.mode("append").parquet(self._staging.child(stage))
         self._staging.mark(f"{stage}/_STAGED")
         self._publish_stage(stage)
@@ -103,9 +112,13 @@ class PartitionedTable:
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_by, self._partition_of.cast("string"))
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """`_partitioned`, for rows that are the whole new content of their partitions."""
+        return self._partitioned(rows)
+
     def _publish(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_by).parquet(self.folder.path)
+        writer.partitionBy(*self._levels).parquet(self.folder.path)
 
     def _publish_stage(self, stage: str) -> None:
         self._publish(self.spark.read.schema(self._schema).parquet(self._staging.child(stage)))
@@ -122,15 +135,11 @@ class NamedStore(PartitionedTable):
     def select(self, *names: str) -> DataFrame:
         """The rows stored under `names`; other partitions are not read."""
         chosen = F.col(self.partition_by).isin([folder_name(name) for name in names])
-        return self._stored().where(chosen).drop(self.partition_by)
+        return self._stored().where(chosen).drop(*self._levels)
 
     def publish(self, name: str, rows: DataFrame, options: dict | None = None) -> None:
         """Store `rows` under `name` in place of what was there, leaving other names alone."""
-        named = rows.withColumn(self.name_column, F.lit(name))
-        written = Observation()
-        self.replace_partitions(named.observe(written, F.count("*").alias("n_rows")))
-        if not written.get["n_rows"]:
-            named.limit(0).write.mode("overwrite").parquet(self.folder.child(self._partition(name)))
+        self._replace(name, rows.withColumn(self.name_column, F.lit(name)))
         self.folder.mark(f"{self._partition(name)}/_SUCCESS", json.dumps(options or {}).encode())
 
     def is_published(self, name: str) -> bool:
@@ -144,6 +153,83 @@ class NamedStore(PartitionedTable):
     def _partition(self, name: str) -> str:
         return f"{self.partition_by}={folder_name(name)}"
 
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        written = Observation()
+        self.replace_partitions(rows.observe(written, F.count("*").alias("n_rows")))
+        if not written.get["n_rows"]:
+            rows.limit(0).write.mode("overwrite").parquet(self.folder.child(self._partition(name)))
+
+
+class ScoreStore(NamedStore):
+    """Scores by run and, within a run, by ranges of node_idx; an upsert rewrites only its ranges.
+
+    A range is a partition named by its `first_node`. One that outgrows `range_rows` is cut into
+    equal pieces when it is written, and the first piece keeps the name.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, range_rows: int = RANGE_ROWS):
+        super().__init__(spark, path, SCHEMAS["run_logits"], "run_name")
+        self._range_rows = range_rows
+        self._levels.append("first_node")
+        self._schema += ", first_node string"
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return _in_ranges(super()._partitioned(rows), self._stored_cuts())
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self._cut_to_size(super()._partitioned(rows), self._stored_cuts())
+
+    def _stored_cuts(self) -> list[tuple[str, int]]:
+        """(run key, first node) of all ranges but each run's first."""
+        runs = [name for name in self.folder.names() if name.startswith(self.partition_by)]
+        return [
+            (run.partition("=")[2], int(name.partition("=")[2]))
+            for run in runs
+            for name in Folder(self.spark, self.folder.child(run)).names()
+            if name.startswith("first_node=") and name != f"first_node={_LEAST_NODE}"
+        ]
+
+    def _cut_to_size(self, keyed: DataFrame, cuts: list[tuple[str, int]]) -> DataFrame:
+        placed = _in_ranges(keyed, cuts)
+        sizes = placed.groupBy(*self._levels).count().where(F.col("count") > self._range_rows)
+        if not (overfull := sizes.toArrow()):
+            return placed
+        # These lists have a row per partition, as Spark's own listing of the table has.
+        nodes = placed.join(F.broadcast(self.spark.createDataFrame(overfull)), self._levels)
+        ranked = number_sorted(nodes[["node_idx", *sizes.columns]], ["node_idx"], self._levels)
+        piece_rows = F.ceil(F.col("count") / ceil_div(F.col("count"), self._range_rows))
+        starts = ranked.where((F.col("position") > 0) & (F.col("position") % piece_rows == 0))
+        return _in_ranges(keyed, cuts + starts.select(self.partition_by, "node_idx").collect())
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        # The old ranges go before the new ones come, so nothing may be left to compute by then.
+        rows, size = checkpoint_and_measure(rows, n_rows=F.count("*"))
+        self.recover()
+        keyed, path = super()._partitioned(rows), self.folder.child(self._partition(name))
+        lay_out = self._cut_to_size if size["n_rows"] > self._range_rows else _in_ranges
+        placed = lay_out(keyed, []).drop(self.partition_by).hint("rebalance", "first_node")
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("first_node").parquet(path)
+        if not size["n_rows"]:
+            rows.write.parquet(f"{path}/first_node={_LEAST_NODE}")
+
+
+def _in_ranges(scores: DataFrame, cuts: list[tuple[str, int]]) -> DataFrame:
+    """Add `first_node`: the run's last cut at or before node_idx."""
+    firsts = pd.DataFrame(cuts, columns=["run", "node"]).groupby("run")["node"]
+    bounds = {run: np.append(_LEAST_NODE, np.sort(nodes)) for run, nodes in firsts}
+
+    @F.pandas_udf("bigint")
+    def last_cut(runs: pd.Series, nodes: pd.Series) -> pd.Series:
+        found = np.full(len(nodes), _LEAST_NODE)
+        for run, rows in runs.groupby(runs).indices.items():
+            if run in bounds:
+                found[rows] = bounds[run][bounds[run].searchsorted(nodes.iloc[rows], "right") - 1]
+        return pd.Series(found)
+
+    first_node = last_cut("run_name_key", "node_idx") if cuts else F.lit(_LEAST_NODE)
+    return scores.withColumn("first_node", first_node.cast("string"))
+
 
 def embedding_store(spark: SparkSession, out_dir: str) -> NamedStore:
     """Structure vectors by variant, in the form of the input table `paper_embeddings`."""
@@ -151,9 +237,9 @@ def embedding_store(spark: SparkSession, out_dir: str) -> NamedStore:
     return NamedStore(spark, path, SCHEMAS["paper_embeddings"], "variant")
 
 
-def logits_store(spark: SparkSession, out_dir: str, table: str = "run_logits") -> NamedStore:
+def logits_store(spark: SparkSession, out_dir: str, table: str = "run_logits") -> ScoreStore:
     """Class scores by run, in the form of the input table `run_logits`."""
-    return NamedStore(spark, f"{out_dir}/{table}.parquet", SCHEMAS["run_logits"], "run_name")
+    return ScoreStore(spark, f"{out_dir}/{table}.parquet")
 
 
 def publish_logits(store: NamedStore, run_name: str, scores: DataFrame) -> None:
