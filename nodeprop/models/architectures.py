@@ -20,6 +20,8 @@ ASSEMBLED_WIDTH = FEATURE_WIDTH + EMBEDDING_WIDTH + 2
 # How the outputs of a layer's heads or relations become one vector. `mix` weighs them by a softmax.
 MERGES = ("mean", "sum", "max", "min", "concat", "mix")
 
+ACTIVATIONS = ("relu", "elu", "leaky_relu", "silu", "tanh")
+
 # In a normalized sum, an edge is divided by its source's out-degree and its target's in-degree, to
 # these powers.
 DEGREE_POWERS = {"both": (0.5, 0.5), "left": (1.0, 0.0), "right": (0.0, 1.0), "none": (0.0, 0.0)}
@@ -58,12 +60,13 @@ class Layer:
     heads: int
     n_in: int
     branch_width: int
-    branch_relu: bool
+    activates_branches: bool
     merge: str
     n_mapped: int
     residual: bool
     gated: bool
-    relu: bool
+    activates_output: bool
+    activation: str
     normalization: str
     dropout: float
     feature_dropout: float
@@ -134,14 +137,16 @@ class Network:
     * `sees_labels`: a learned vector for each node's label code is appended to its inputs (Shi et
       al., arXiv:2009.03509). `limits_labels` keeps those vectors within length 1, and `hidden_code`
       is the code of a label that is not shown.
-    * `relations`, `heads`: a layer convolves once for each. These branches pass through a ReLU with
-      `branch_relu` and are then combined as `merge` says. `heads` has one number for all layers,
-      or one for each. `normalization` picks the DEGREE_POWERS of a normalized sum.
+    * `relations`, `heads`: a layer convolves once for each. With `activates_branches` these branches
+      pass through the `activation`, and they are then combined as `merge` says. `heads` has one
+      number for all layers, or one for each.
+    * `normalization` picks the DEGREE_POWERS of a normalized sum. On sampled edges the degrees are
+      those of the whole graph or, with `block_degrees`, count only a batch's edges in that layer.
     * `maps_input`: a dense block maps the result together with the layer's own input, in the first
       layer including the label vector if `maps_labels`.
     * `gated`: from the second layer on the result is added to the input, scaled by a gate or not.
-    * `relu_between`, `dropout`: applied between layers. In an attention layer, `feature_dropout`
-      thins the inputs and `attention_dropout` the edge weights.
+    * `activates_between`, `dropout`: applied between layers. In an attention layer,
+      `feature_dropout` thins the inputs and `attention_dropout` the edge weights.
     * `head_norm`, `residual_head`: the head starts with a normalization, and has two damped
       residual blocks instead of one plain block.
     """
@@ -157,12 +162,14 @@ class Network:
     relations: tuple[str, ...] = ()
     heads: tuple[int, ...] = (1,)
     normalization: str = "both"
-    branch_relu: bool = False
+    block_degrees: bool = False
+    activation: str = "relu"
+    activates_branches: bool = False
     merge: str = "mean"
     maps_input: bool = False
     maps_labels: bool = True
     gated: bool = True
-    relu_between: bool = True
+    activates_between: bool = True
     dropout: float = 0.0
     feature_dropout: float = 0.0
     attention_dropout: float = 0.0
@@ -176,6 +183,10 @@ class Network:
             raise ValueError("inputs, hidden width, layers and heads must be positive")
         if self.normalization not in DEGREE_POWERS:
             raise ValueError(f"choose a normalization from {', '.join(DEGREE_POWERS)}")
+        if self.block_degrees and self.conv != Conv.NORMALIZED:
+            raise ValueError("only a normalized sum counts degrees")
+        if self.activation not in ACTIVATIONS:
+            raise ValueError(f"choose an activation from {', '.join(ACTIVATIONS)}")
         if len(self.heads) not in (1, self.n_layers):
             raise ValueError("give one number of heads, or one for each layer")
         if max(self.heads) > 1 and self.conv != Conv.ATTENTION:
@@ -209,12 +220,13 @@ class Network:
                 heads=self.heads[index % len(self.heads)],
                 n_in=n_in,
                 branch_width=self.hidden // side_by_side,
-                branch_relu=self.branch_relu,
+                activates_branches=self.activates_branches,
                 merge="mean" if narrows else self.merge,
                 n_mapped=n_mapped if self.maps_input else 0,
                 residual=residual,
                 gated=residual and self.gated,
-                relu=self.relu_between and not is_last,
+                activates_output=self.activates_between and not is_last,
+                activation=self.activation,
                 normalization=self.normalization if self.conv == Conv.NORMALIZED else "right",
                 dropout=0.0 if is_last else self.dropout,
                 feature_dropout=self.feature_dropout,
@@ -259,7 +271,7 @@ NETWORKS = {
             "label_conv",
             Conv.NORMALIZED,
             ASSEMBLED_WIDTH,
-            branch_relu=True,
+            activates_branches=True,
             maps_input=True,
             dropout=0.1,
         ),
@@ -269,21 +281,21 @@ NETWORKS = {
             ASSEMBLED_WIDTH,
             limits_labels=False,
             heads=(2,),
-            branch_relu=True,
+            activates_branches=True,
             maps_input=True,
-            relu_between=False,
+            activates_between=False,
             residual_head=False,
         ),
         Network("plain_sage", Conv.MEAN, sees_labels=False, dropout=0.1),
-        Network("plain_conv", Conv.NORMALIZED, sees_labels=False, branch_relu=True, dropout=0.1),
+        Network("plain_conv", Conv.NORMALIZED, sees_labels=False, activates_branches=True, dropout=0.1),
         Network(
             "plain_attn",
             Conv.ATTENTION,
             sees_labels=False,
             heads=(2,),
-            branch_relu=True,
+            activates_branches=True,
             merge="concat",
-            relu_between=False,
+            activates_between=False,
         ),
         Network("relation_sage", Conv.MEAN, relations=RELATIONS, merge="mix", head_norm=False),
         Network(
@@ -294,7 +306,7 @@ NETWORKS = {
             maps_input=True,
             maps_labels=False,
             gated=False,
-            relu_between=False,
+            activates_between=False,
             dropout=0.1,
             head_norm=False,
             residual_head=False,
@@ -305,7 +317,7 @@ NETWORKS = {
             relations=RELATIONS,
             merge="mix",
             maps_input=True,
-            relu_between=False,
+            activates_between=False,
             feature_dropout=0.2,
             attention_dropout=0.2,
             head_norm=False,

@@ -14,6 +14,7 @@ from nodeprop.models.architectures import Weights
 Step = Callable[[np.ndarray], tuple[np.ndarray, Callable]]
 
 NORM_EPSILON = 1e-5
+LEAK = 0.01
 ALL = slice(None)
 
 
@@ -74,6 +75,24 @@ def elu(h: np.ndarray):
     return np.maximum(h, 0) + (slope - 1), lambda d: d * slope
 
 
+def leaky_relu(h: np.ndarray):
+    slope = np.where(h > 0, 1, LEAK).astype(h.dtype)
+    return h * slope, lambda d: d * slope
+
+
+def silu(h: np.ndarray):
+    share = sigmoid(h)
+    return h * share, lambda d: d * share * (1 + h * (1 - share))
+
+
+def tanh(h: np.ndarray):
+    out = np.tanh(h)
+    return out, lambda d: d * (1 - out**2)
+
+
+ACTIVATION_STEPS = {step.__name__: step for step in (relu, elu, leaky_relu, silu, tanh)}
+
+
 def cross_entropies(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=1, keepdims=True)
     return np.log(np.exp(shifted).sum(axis=1)) - shifted[np.arange(len(labels)), labels]

@@ -9,7 +9,7 @@ import numpy as np
 
 from nodeprop.functions.segments import LocalEdges
 from nodeprop.models.architectures import Conv, Layer, Network, Weights
-from nodeprop.models.blocks import ALL, Blocks, Step, chain, elu, relu, residual
+from nodeprop.models.blocks import ACTIVATION_STEPS, ALL, Blocks, Step, chain, elu, residual
 
 ATTENTION_SLOPE = 0.2
 
@@ -135,8 +135,8 @@ def _convolution(blocks: Blocks, layer: Layer, terms: _Terms) -> Step:
     steps = [blocks.bias(*(f"{block}.bias" for block in layer.conv_blocks))]
     if layer.conv == Conv.MEAN:
         steps.append(terms.add_next)
-    if layer.branch_relu:
-        steps.append(relu)
+    if layer.activates_branches:
+        steps.append(ACTIVATION_STEPS[layer.activation])
     return chain(*steps)
 
 
@@ -161,8 +161,8 @@ def update(blocks: Blocks, layer: Layer, pooled: list[np.ndarray], own: np.ndarr
         steps.append(blocks.gate(layer.gate_block))
     if layer.residual:
         steps.append(terms.add_next)
-    if layer.relu:
-        steps.append(relu)
+    if layer.activates_output:
+        steps.append(ACTIVATION_STEPS[layer.activation])
     h, back = chain(*steps, blocks.dropout(layer.dropout))(np.hstack(pooled))
     return h, lambda d: (np.hsplit(back(d), len(pooled)), terms.gradient)
 

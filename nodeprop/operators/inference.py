@@ -39,8 +39,11 @@ def with_needed_counts(nodes: DataFrame, graph: Graph, network: Network) -> Data
     return nodes.withColumns({"out_edges": no_numbers(), "in_edges": no_numbers()})
 
 
-def project_inputs(network: Network, weights: Weights, graph: Graph, nodes: DataFrame) -> DataFrame:
-    """Each node's `message` and `own` terms for the first layer, and its edge counts."""
+def project_inputs(
+    network: Network, weights: Weights, graph: Graph, nodes: DataFrame, *carried: str
+) -> DataFrame:
+    """Each node's `message` and `own` terms for the first layer, edge counts and `carried`."""
+    kept = ["node_idx", "in_edges", *carried]
 
     def project(batches):
         for batch in batches:
@@ -48,12 +51,12 @@ def project_inputs(network: Network, weights: Weights, graph: Graph, nodes: Data
             if network.sees_labels:
                 h = np.hstack([h, label_vectors(network, weights)[batch["code"].to_numpy()]])
             sender = _sender(Blocks(weights), network.layers()[0], h, batch["out_edges"])
-            ends = {"node_idx": batch["node_idx"], "in_edges": batch["in_edges"]}
-            yield pa.record_batch(ends | sender)
+            yield pa.record_batch({name: batch[name] for name in kept} | sender)
 
-    needed = ["node_idx", "x", "out_edges", "in_edges"] + ["code"] * network.sees_labels
-    schema = f"node_idx bigint, in_edges array<bigint>, {_SENDER}"
-    return with_needed_counts(nodes, graph, network).select(*needed).mapInArrow(project, schema)
+    needed = dict.fromkeys([*kept, "x", "out_edges"] + ["code"] * network.sees_labels)
+    counted = with_needed_counts(nodes, graph, network).select(*needed)
+    kept_schema = counted.select(*kept).schema.toNullable().toDDL()
+    return counted.mapInArrow(project, f"{kept_schema}, {_SENDER}")
 
 
 class GraphScorer:

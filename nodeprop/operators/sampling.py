@@ -133,3 +133,14 @@ def drawn_edges(draws: DataFrame) -> DataFrame:
     kept = draws.drop("first_slot", "sources").columns
     edges = draws.select("*", F.posexplode("sources").alias("offset", "src"))
     return edges.select(*kept, (F.col("first_slot") + F.col("offset")).alias("slot"), "src")
+
+
+def block_degrees(draws: DataFrame) -> DataFrame:
+    """(batch_id, layer, rel, src, part, leaving): the drawn edges that leave a source in its block.
+
+    A block is one layer and relation of a whole batch. Every part that draws the source gets a row,
+    unless only one edge leaves it. An edge that several parts share counts once.
+    """
+    edges, source = drawn_edges(draws), ["batch_id", "layer", "rel", "src"]
+    counts = edges.groupBy(*source).agg(F.count_distinct("dst", "slot").alias("leaving"))
+    return edges.select(*source, "part").distinct().join(counts.where("leaving > 1"), source)

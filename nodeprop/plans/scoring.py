@@ -1,5 +1,7 @@
 """Jobs that run a stored network over the graph."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from nodeprop.functions.vectors import argmax, cross_entropy
 from nodeprop.models.architectures import Network, Weights, network_named, uses_structure
 from nodeprop.operators.features import assemble, with_features
 from nodeprop.operators.inference import GraphScorer
-from nodeprop.operators.sampling import NeighborSampler, scoring_plan
-from nodeprop.operators.subgraphs import sampled_logits
+from nodeprop.operators.sampling import TRAINING_FANOUTS, NeighborSampler, scoring_plan
+from nodeprop.operators.splits import shuffled_batches
+from nodeprop.operators.subgraphs import block_outputs, sampled_logits
+from nodeprop.plans.batches import TRAIN_BATCH
 from nodeprop.plans.features import input_parts
 from nodeprop.plans.graph import load_graph
 from nodeprop.session import together
@@ -58,12 +62,14 @@ def score(
     out_dir: str | None,
     model: str,
     params_dir: str | None = None,
+    clusters_dir: str | None = None,
 ) -> DataFrame:
     """Score the test papers on all edges, given train and val labels; the run is named `model`.
 
-    `params_dir` names another folder for the table model_params.
+    `params_dir` names another folder for the table model_params. `clusters_dir` is the output of
+    `partition_graph`; with it fewer vectors are shuffled, and the scores are the same.
     """
-    tables = Tables(spark, data_dir, model_params=params_dir)
+    tables = Tables(spark, data_dir, model_params=params_dir, node_clusters=clusters_dir)
     logits = _exact_logits(tables, model, in_split("test"), "train", "val")
     return _publish(spark, out_dir, model, logits)
 
@@ -101,6 +107,31 @@ def validate_checkpoint(spark: SparkSession, data_dir: str, model: str = "label_
     )
 
 
+def conv_on_train_blocks(
+    spark: SparkSession,
+    data_dir: str,
+    model: str = "label_conv",
+    batch_size: int = TRAIN_BATCH,
+    seed: int = 0,
+) -> DataFrame:
+    """A stored degree-normalized network's layer outputs on one epoch's sampled training batches.
+
+    Degrees are counted within each sampled block, and a batch sees only the train labels of other
+    batches. Each row lists the `sources` that were drawn, so its output `h` can be retraced.
+    """
+    tables = Tables(spark, data_dir)
+    network, weights = stored_model(tables, model)
+    labelled = tables.papers.where(labelled_in("train")).select("node_idx")
+    sampler, inputs, batches = together(
+        spark,
+        lambda: NeighborSampler(load_graph(tables, network.relations), seed),
+        lambda: network_inputs(tables, network, "train"),
+        lambda: checkpoint(shuffled_batches(labelled, batch_size, range(1), seed)),
+    )
+    by_block = replace(network, block_degrees=True)
+    return block_outputs(by_block, weights, sampler, inputs, batches, TRAINING_FANOUTS)
+
+
 def score_label_sage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score with the label-aware neighbour-mean network."""
     return score(spark, data_dir, out_dir, "label_sage")

@@ -10,11 +10,13 @@ from nodeprop.operators.sampling import NeighborSampler
 from nodeprop.operators.subgraphs import sampled_logits
 from nodeprop.plans import scoring
 from nodeprop.plans.graph import load_graph
+from nodeprop.session import TASK_BYTES, settings
 from nodeprop.sources.stores import logits_store
 from nodeprop.sources.tables import Tables
-from tests.brute_force import DenseNetwork, cross_entropy, dense
+from tests.brute_force import DenseNetwork, cross_entropy, dense, relu
 from tests.helpers import assert_close, in_id_order
 from tests.odd_tables import random_weights
+from tests.test_sampling import checked_batches
 
 
 @pytest.mark.parametrize("model", NETWORKS)
@@ -91,6 +93,28 @@ def test_other_depths_and_merges_agree_between_whole_graph_and_blocks(
     assert_close(in_id_order(blocks, ids)["logits"], in_id_order(whole, ids)["logits"])
 
 
+@pytest.mark.parametrize("task_bytes", [2**28, 2**19])
+def test_block_degrees_match_dense_blocks_however_a_batch_is_cut(spark, odd_dir, task_bytes):
+    data, net = dense(odd_dir), DenseNetwork(dense(odd_dir), "label_conv")
+    with settings(spark, {TASK_BYTES: task_bytes}):
+        found = scoring.conv_on_train_blocks(spark, odd_dir, batch_size=128).toArrow()
+    drawn = F.col("node_idx").alias("dst"), F.posexplode("sources").alias("slot", "src")
+    edges = spark.createDataFrame(found).select("batch_id", "layer", *drawn)
+    batches, rows = checked_batches(data, edges, (20, 20)), found.to_pandas()
+    assert sorted(sum(batches, [])) == data.ids[data.labelled("train")].tolist()
+
+    for batch_id, seeds in enumerate(batches):
+        h = net.inputs(np.where(np.isin(data.ids, seeds), 1, data.codes("train")))
+        for layer, own in rows[rows["batch_id"] == batch_id].groupby("layer"):
+            block, destinations = np.zeros_like(data.training), data.positions(own["node_idx"])
+            for dst, sources in zip(destinations, own["sources"]):
+                assert sources.tolist() == sorted(sources)
+                np.add.at(block[dst], data.positions(sources), 1)
+            g = net.mapped(layer, relu(net.conv(f"conv{layer}", block, h)), h)
+            h = net.decayed_head(net.norm("norm", net.gated(h, g))) if layer else relu(g)
+            assert_close(np.stack(own["h"]), h[destinations])
+
+
 def test_a_checkpoint_that_does_not_fit_is_refused(spark, small_dir, tmp_path):
     params = Tables(spark, small_dir).model_params
     is_projection = F.col("tensor") == "project.weight"
