@@ -15,6 +15,8 @@ from nodeprop.sources.workspace import checkpoint
 
 N_COMPONENTS = 196
 
+DEGREE_SCALINGS = ("log", "linear", "none")
+
 # Standardizing would blow up the numerical noise on an axis with less than this share of the
 # first axis's variance, so the loaders set such axes to zero.
 NEGLIGIBLE_VARIANCE = 1e-9
@@ -145,28 +147,30 @@ class InputScaling:
     """How a paper's parts become its inputs, as plain lists that can be saved with the weights.
 
     The parts are the text features x and, for networks that take them, emb, out_deg and in_deg.
-    `reduction` holds the means and axes that reduce the text features, if any. With
-    `scale_degrees` the degrees enter as standardized logarithms, so that a hub's count does not
-    drown the other inputs in training; without, they enter as they are. A column whose deviation is
-    0 gives 0.
+    `reduction` holds the means and axes that reduce the text features, if any. A hub's counts
+    would drown the other inputs in training, so `degree_scaling` can make the degrees standardized
+    logarithms (`log`) or divide them by their deviation (`linear`). A column whose deviation is 0
+    gives 0.
     """
 
     reduction: list | None
-    scale_degrees: bool
+    degree_scaling: str
     means: list[float]
     deviations: list[float]
 
     @classmethod
-    def fit(cls, parts: DataFrame, n_components: int | None, scale_degrees: bool) -> "InputScaling":
+    def fit(cls, parts: DataFrame, n_components: int | None, degree_scaling: str) -> "InputScaling":
         axes = n_components and _leading_axes(parts, F.col("x"), n_components, NEGLIGIBLE_VARIANCE)
-        unscaled = cls([each.tolist() for each in axes] if axes else None, scale_degrees, [], [])
+        unscaled = cls([each.tolist() for each in axes] if axes else None, degree_scaling, [], [])
         moments = column_moments(parts, unscaled._joined(parts))
         if moments is None:
             return unscaled
         n, means, squares = moments
         means, deviations = means.tolist(), np.sqrt(squares / n).tolist()
-        if "in_deg" in parts.columns and not scale_degrees:
-            means[-2:], deviations[-2:] = [0.0, 0.0], [1.0, 1.0]
+        if "in_deg" in parts.columns and degree_scaling != "log":
+            means[-2:] = [0.0, 0.0]
+            if degree_scaling == "none":
+                deviations[-2:] = [1.0, 1.0]
         return replace(unscaled, means=means, deviations=deviations)
 
     def apply(self, parts: DataFrame) -> DataFrame:
@@ -190,7 +194,8 @@ class InputScaling:
         if "in_deg" not in parts.columns:
             return text
         logarithms = F.array(F.log1p("out_deg"), F.log1p("in_deg"))
-        return F.concat(text, "emb", logarithms if self.scale_degrees else degree_vector())
+        degrees = logarithms if self.degree_scaling == "log" else degree_vector()
+        return F.concat(text, "emb", degrees)
 
 
 def assemble(parts: DataFrame, n_components: int | None = None) -> DataFrame:
@@ -200,7 +205,7 @@ def assemble(parts: DataFrame, n_components: int | None = None) -> DataFrame:
     reduced first.
     """
     parts = checkpoint(parts)
-    return InputScaling.fit(parts, n_components, scale_degrees=False).apply(parts)
+    return InputScaling.fit(parts, n_components, degree_scaling="none").apply(parts)
 
 
 def assemble_scaled_first(parts: DataFrame, n_components: int | None = None) -> DataFrame:

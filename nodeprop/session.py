@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.nodeprop.hotKeyRows"
 TASK_BYTES = "spark.nodeprop.taskBytes"
+STEPS_PER_JOB = "spark.nodeprop.stepsPerJob"
 
 # Iterative jobs run many small plans that repeat, and leave many checkpoints behind. The streams'
 # state has no watermark and can outgrow the heap.
@@ -39,6 +40,11 @@ def task_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BYTES, str(256 * 2**20)))
 
 
+def steps_per_job(spark: SparkSession) -> int:
+    """At most so many training steps share a job. The log is stored after each such stretch."""
+    return int(spark.conf.get(STEPS_PER_JOB, "128"))
+
+
 def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 

@@ -23,3 +23,15 @@ FROM decided
 LATEST_PREDICTIONS = f"""
 WITH {LATEST} SELECT run_name, node_idx, written_at, chr(65 + predicted) AS letter FROM tested
 """
+
+TRAINING_PROGRESS = f"""
+WITH sizes AS (
+    SELECT run_id, phase, epoch, sum(n_papers)::BIGINT AS n_papers
+    FROM (SELECT DISTINCT run_id, phase, epoch, step, n_papers FROM batch_log) GROUP BY ALL
+), actions AS (
+    SELECT run_id, 'val' AS phase, epoch, action FROM ({STOPPING_DECISIONS})
+)
+SELECT run_id, phase, epoch, n_batches, n_papers, mean_loss, accuracy, action
+FROM ({EPOCH_METRICS})
+JOIN sizes USING (run_id, phase, epoch) LEFT JOIN actions USING (run_id, phase, epoch)
+"""

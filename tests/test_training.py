@@ -16,13 +16,13 @@ from nodeprop.operators.batch_feeds import HeldOutPapers, Schedule, TrainingBatc
 from nodeprop.operators.features import with_features
 from nodeprop.operators.minibatches import BatchWriter, Part, View
 from nodeprop.operators.sampling import NeighborSampler
-from nodeprop.operators.training import Learner, Stopping, noisy_codes, part_gradient
+from nodeprop.operators.training import Learner, Replica, Stopping, noisy_codes, part_gradient
 from nodeprop.plans import monitoring, training
 from nodeprop.plans.embedding import EmbeddingOptions
 from nodeprop.plans.graph import load_graph
 from nodeprop.plans.launch import Launch
 from nodeprop.plans.options import LayerOptions, Run, TrainingOptions
-from nodeprop.session import TASK_BYTES, settings
+from nodeprop.session import STEPS_PER_JOB, TASK_BYTES, settings
 from nodeprop.sources.checkpoints import RunCheckpoints
 from nodeprop.sources.csv_files import SUBMISSION_SCHEMA, read_csv
 from nodeprop.sources.stores import logits_store
@@ -49,7 +49,13 @@ def stored_batches(spark, folder, model, schedule) -> list[list[Part]]:
     tables = Tables(spark, folder)
     trained = tables.papers.where(labelled_in("train"))
     batches = TrainingBatches(batch_writer(tables, model), trained, schedule)
-    return [list(parts.open(parts.rows.toArrow())) for _, _, parts in batches]
+    steps = (parts for _, stretch in batches for parts in stretch.values())
+    return [list(parts.open(parts.rows.toArrow())) for parts in steps]
+
+
+def logged(spark, folder, learner: Learner) -> list:
+    rows = Tables(spark, folder).batch_log.where(F.col("run_id") == learner.run_id)
+    return rows.orderBy("epoch", "phase", "step").collect()
 
 
 def change_launches(monkeypatch, layers: LayerOptions = LayerOptions(), **schedule) -> None:
@@ -94,22 +100,26 @@ def test_parts_with_all_edges_match_the_dense_network_with_the_batch_hidden(spar
 
 
 @pytest.mark.parametrize("model", ["label_attn", "relation_conv"])
-def test_stored_and_broadcast_inputs_give_the_same_scores(spark, odd_dir, model):
+def test_broadcast_gathered_and_pooled_inputs_give_the_same_scores(spark, odd_dir, model):
     tables, network = Tables(spark, odd_dir), network_named(model)
     trained, blocks = tables.papers.where(labelled_in("train")), Blocks(network.fresh_weights())
 
-    def scores(task_bytes: int, broadcast: bool) -> np.ndarray:
+    def scores(task_bytes: int, broadcast: bool, pooled: bool = False) -> np.ndarray:
         with settings(spark, {TASK_BYTES: task_bytes}):
             writer = batch_writer(tables, model)
-            assert writer.broadcasts_inputs == broadcast
+            assert (writer.broadcasts_inputs, writer.pools_locally) == (broadcast, pooled)
             batches = TrainingBatches(writer, trained, Schedule(epochs=1, fanouts=(3, 3)))
-            parts = [part for *_, stored in batches for part in stored.open(stored.rows.toArrow())]
+            steps = (stored for _, stretch in batches for stored in stretch.values())
+            parts = [part for stored in steps for part in stored.open(stored.rows.toArrow())]
         return np.vstack([
             part.logits(blocks, network, TRAIN_PAPERS, part.codes([1]), part.seeds_in([1]))[0]
             for part in parts
         ])
 
-    np.testing.assert_array_equal(scores(2**28, broadcast=True), scores(2**18, broadcast=False))
+    expected = scores(2**28, broadcast=True)
+    np.testing.assert_array_equal(scores(2**18, False, pooled=model != "label_attn"), expected)
+    if model != "label_attn":
+        np.testing.assert_array_equal(scores(2**20, broadcast=False), expected)
 
 
 def test_replicas_reshuffle_their_own_slices(spark, odd_dir, as_if_large):
@@ -135,13 +145,27 @@ def test_what_is_learned_depends_on_neither_cores_nor_memory(spark, odd_dir, tmp
             return Launch(Tables(spark, odd_dir), tmp_path, runs, options).train(score=False)[0]
 
     large, small = learn(9, 2**28), learn(1, 2**20)
-    assert [row["n_papers"] for row in large.log] == [row["n_papers"] for row in small.log]
-    assert_close([row["loss"] for row in large.log], [row["loss"] for row in small.log], 1e-5)
+    large_log, small_log = (logged(spark, tmp_path, learner) for learner in (large, small))
+    assert [row.n_papers for row in large_log] == [row.n_papers for row in small_log]
+    assert_close([row.loss for row in large_log], [row.loss for row in small_log], 1e-5)
     # A bias just before a normalization has no gradient but rounding, which Adam magnifies.
     for tensor in (name for name in large.weights if name.endswith(("weight", "emb", "scale"))):
         assert_close(large.weights[tensor], small.weights[tensor], 1e-4)
 
 
+def test_steps_that_share_a_job_learn_what_separate_jobs_do(spark, odd_dir, tmp_path):
+    schedule = Schedule(epochs=2, fanouts=(5, 5), batch_size=60, norm_group=20)
+
+    def learn(steps_per_job: int) -> dict:
+        with settings(spark, {STEPS_PER_JOB: steps_per_job}):
+            runs, options = [Run(f"by_{steps_per_job}")], replace(BRIEF, schedule=schedule)
+            return Launch(Tables(spark, odd_dir), tmp_path, runs, options).train(False)[0].weights
+
+    shared, separate = learn(3), learn(1)
+    for tensor in (name for name in shared if name.endswith(("weight", "emb", "scale"))):
+        assert_close(shared[tensor], separate[tensor], 1e-4)
+
+
 def test_a_paper_has_one_noisy_code_per_batch():
     ids = np.random.default_rng(1).integers(-(2**62), 2**62, 40_000)
     codes = noisy_codes(0 * ids, ids, 0.15, (0, 3, 1))
@@ -195,7 +219,7 @@ def test_a_learner_keeps_the_latest_best_weights_and_stops_after_ten_worse(spark
     for epoch, n_correct in enumerate([5, 4, 5, *[3] * 10]):
         assert not learner.has_stopped
         learner.weights = network.fresh_weights(epoch)
-        learner.keep_if_best(epoch, {"n_papers": 10, "n_correct": n_correct, "loss": 1.0})
+        learner.keep_if_best(epoch, {0: {"n_papers": 10, "n_correct": n_correct, "loss": 1.0}})
     assert learner.has_stopped
     np.testing.assert_equal(learner.concluded().weights, network.fresh_weights(2))
 
@@ -206,7 +230,7 @@ def test_a_learner_can_stop_on_loss_with_a_least_gain(spark, tmp_path):
     learner = Learner("run", network, TRAIN_PAPERS, network.fresh_weights(), checkpoints, stopping)
     for epoch, loss in enumerate([2.0, 1.9, 1.75, 1.6, 3.0]):
         assert not learner.has_stopped
-        learner.keep_if_best(epoch, {"n_papers": 1, "n_correct": 1, "loss": loss})
+        learner.keep_if_best(epoch, {0: {"n_papers": 1, "n_correct": 1, "loss": loss}})
     assert learner.has_stopped and learner.best_epoch == 2
 
 
@@ -300,7 +324,7 @@ def test_without_validation_val_papers_are_trained_on_too(spark, odd_dir, tmp_pa
     options = TrainingOptions(hidden=8, schedule=schedule, n_components=10, hidden_code=0)
     (learner,) = Launch(Tables(spark, odd_dir), tmp_path, [Run("all")], options).train()
     n_labelled = dense(odd_dir).labelled("train", "val").sum()
-    assert sum(row["n_papers"] for row in learner.log) == n_labelled
+    assert sum(row.n_papers for row in logged(spark, tmp_path, learner)) == n_labelled
     assert RunCheckpoints(spark, tmp_path, "all").exists()
 
 
@@ -382,7 +406,7 @@ class DenseReplica(DenseNetwork):
 def test_replicas_add_up_to_the_dense_gradient_on_the_scoring_inputs(spark, odd_dir, monkeypatch):
     data, steps = dense(odd_dir), []
     change_launches(monkeypatch, LayerOptions(dropout=0.0), fanouts=(600, 600), batch_size=999)
-    monkeypatch.setattr(Learner, "learn", lambda self, epoch, step, totals: steps.append(totals))
+    monkeypatch.setattr(Replica, "learn", lambda self, totals: steps.append(totals))
     training.data_parallel_epoch(spark, odd_dir, replicas=2)
 
     trained = np.flatnonzero(data.labelled("train"))
@@ -425,6 +449,9 @@ def test_embed_train_submit_reuses_a_finished_embedding(spark, odd_dir, tmp_path
         lambda: Schedule(fanouts=(20, 0)),
         lambda: Schedule(label_noise=1.5),
         lambda: Stopping("luck"),
+        lambda: TrainingOptions(degree_scaling="cubic"),
+        lambda: network_named("label_sage", activation="step"),
+        lambda: network_named("label_sage", block_degrees=True),
         lambda: network_named("label_attn", heads=(1, 2, 3)),
         lambda: network_named("label_conv", normalization="middle"),
     ],
