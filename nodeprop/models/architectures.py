@@ -137,9 +137,9 @@ class Network:
     * `sees_labels`: a learned vector for each node's label code is appended to its inputs (Shi et
       al., arXiv:2009.03509). `limits_labels` keeps those vectors within length 1, and `hidden_code`
       is the code of a label that is not shown.
-    * `relations`, `heads`: a layer convolves once for each. With `activates_branches` these branches
-      pass through the `activation`, and they are then combined as `merge` says. `heads` has one
-      number for all layers, or one for each.
+    * `relations`, `heads`: a layer convolves once for each. With `activates_branches` these
+      branches pass through the `activation`. They are then combined as `merge` says. `heads` has
+      one number for all layers, or one for each.
     * `normalization` picks the DEGREE_POWERS of a normalized sum. On sampled edges the degrees are
       those of the whole graph or, with `block_degrees`, count only a batch's edges in that layer.
     * `maps_input`: a dense block maps the result together with the layer's own input, in the first
@@ -287,7 +287,9 @@ NETWORKS = {
             residual_head=False,
         ),
         Network("plain_sage", Conv.MEAN, sees_labels=False, dropout=0.1),
-        Network("plain_conv", Conv.NORMALIZED, sees_labels=False, activates_branches=True, dropout=0.1),
+        Network(
+            "plain_conv", Conv.NORMALIZED, sees_labels=False, activates_branches=True, dropout=0.1
+        ),
         Network(
             "plain_attn",
             Conv.ATTENTION,

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,14 +12,15 @@ HOT_KEY_ROWS = "spark.nodeprop.hotKeyRows"
 TASK_BYTES = "spark.nodeprop.taskBytes"
 STEPS_PER_JOB = "spark.nodeprop.stepsPerJob"
 
-# Iterative jobs run many small plans that repeat, and leave many checkpoints behind. The streams'
-# state has no watermark and can outgrow the heap.
+# Iterative jobs run many small plans that repeat, and leave many checkpoints behind. Their bucketed
+# tables are sorted already. The streams' state has no watermark and can outgrow the heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "500",
     "spark.sql.ui.retainedExecutions": "20",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -73,7 +75,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def in_background(spark: SparkSession, action: Callable[[], object]) -> Iterator[Future]:
     """Run `action` beside the block, in the caller's job group. The block's end waits for it."""
     with ThreadPoolExecutor(1) as pool:
-        yield pool.submit(inheritable_thread_target(spark)(action))
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
 
 
 def together(

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,6 +23,8 @@ PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_scope: ContextVar[Folder | None] = ContextVar("table_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may go without naming one."""
@@ -60,6 +63,8 @@ def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFra
 
 
 def _table_path(spark: SparkSession) -> str:
+    if scope := _scope.get():
+        return scope.child(scope.add_folder("table"))
     root = Folder(spark, shared_root(spark))
     name = root.add_folder("table")
     root.remove(name, at_exit=True)
@@ -105,3 +110,14 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield root.child(name)
     finally:
         root.remove(name)
+
+
+@contextmanager
+def table_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's temporary tables when it ends, and not only when the application does."""
+    with scratch_folder(spark) as path:
+        before = _scope.set(Folder(spark, path))
+        try:
+            yield
+        finally:
+            _scope.reset(before)

@@ -20,7 +20,7 @@ from nodeprop.operators.training import Learner, Replica, Stopping, noisy_codes,
 from nodeprop.plans import monitoring, training
 from nodeprop.plans.embedding import EmbeddingOptions
 from nodeprop.plans.graph import load_graph
-from nodeprop.plans.launch import Launch
+from nodeprop.plans.launch import Launch, launch
 from nodeprop.plans.options import LayerOptions, Run, TrainingOptions
 from nodeprop.session import STEPS_PER_JOB, TASK_BYTES, settings
 from nodeprop.sources.checkpoints import RunCheckpoints
@@ -61,11 +61,11 @@ def logged(spark, folder, learner: Learner) -> list:
 def change_launches(monkeypatch, layers: LayerOptions = LayerOptions(), **schedule) -> None:
     """Let the named training jobs run with another schedule."""
 
-    def launch(tables, out_dir, runs, options, **others):
+    def changed_launch(tables, out_dir, runs, options, **others):
         changed = replace(options, schedule=replace(options.schedule, **schedule), layers=layers)
-        return Launch(tables, out_dir, runs, changed, **others)
+        return launch(tables, out_dir, runs, changed, **others)
 
-    monkeypatch.setattr(training, "Launch", launch)
+    monkeypatch.setattr(training, "launch", changed_launch)
 
 
 @pytest.mark.parametrize("model", ["label_sage", "label_attn", "relation_conv"])
