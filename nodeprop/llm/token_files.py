@@ -2,12 +2,13 @@
 
 The array is cut by doc_id into *parts*, one per task, and these into *segments* of a few megabytes.
 Parquet is only the container, so that Spark commits the files on any store and a retried task
-leaves nothing behind. A store is a folder of two tables:
+leaves nothing behind. Each attempt to write a store gets a folder of its own in it, and only the
+one that is marked as complete is read. It holds two tables:
 
 - `segments`: part, offset (ids before it in its part), first_doc_id, last_doc_id, doc_ids,
   id_bytes (2 or 4), ids (little-endian, unsigned) and boundaries (`EliasFano.to_bytes` of where
   each document starts and the last one ends).
-- `parts`: part and part_start (ids before it). It is written last and marks the store as complete.
+- `parts`: part and part_start (ids before it).
 """
 
 import json
@@ -39,11 +40,13 @@ from nodeprop.llm.elias_fano import EliasFano
 from nodeprop.llm.frames import WRITE_SETTINGS, ids_and_texts
 from nodeprop.llm.pretokens import ChunkMemory, cut_into_chunks
 from nodeprop.session import cores, settings
+from nodeprop.sources.files import Folder
 from nodeprop.sources.workspace import PARQUET_OPTIONS
 
 # Bounds the table of parts, which one task adds up and readers broadcast.
 MAX_PARTS = 2**20
 _CHUNKS_AT_ONCE = 256
+_COMPLETE = "_COMPLETE"
 
 _SEGMENT = """
     offset long, first_doc_id long, last_doc_id long, doc_ids array<long>,
@@ -128,9 +131,14 @@ def write_token_files(
 
     Parts and segments hold about `part_bytes` and `segment_bytes` of text. Null and empty texts
     are just `end_id`. Every row is written: null doc_ids come first, and rows that share one are
-    ordered by a hash of their text. Other columns are ignored. An existing store is refused.
+    ordered by a hash of their text. A text is never cut, and an empty table gives an empty store.
+    Other columns are ignored. A complete store is refused, but a failed write can be repeated.
     """
     spark, texts = docs.sparkSession, ids_and_texts(docs)
+    store = Folder(spark, path)
+    if _complete_attempt(store):
+        raise FileExistsError(f"{path} already holds token files")
+    attempt = Folder(spark, store.child(store.add_folder("attempt")))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = min(max(n_bytes // part_bytes + 1, cores(spark)), MAX_PARTS)
     keyed = texts.withColumn("version", F.xxhash64("text"))
@@ -144,11 +152,17 @@ def write_token_files(
     segments = ordered.sortWithinPartitions("doc_id", "version").mapInArrow(encode, _SEGMENT)
     numbered = segments.withColumn("part", F.spark_partition_id())
     with settings(spark, WRITE_SETTINGS):
-        numbered.write.options(**PARQUET_OPTIONS).parquet(f"{path}/segments")
+        numbered.write.options(**PARQUET_OPTIONS).parquet(attempt.child("segments"))
 
-    sizes = _segments(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    sizes = _segments(spark, attempt.path).groupBy("part").agg(F.sum("n_tokens").alias("size"))
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    sizes.select("part", part_start.alias("part_start")).write.parquet(f"{path}/parts")
+    sizes.select("part", part_start.alias("part_start")).write.parquet(attempt.child("parts"))
+    attempt.mark(_COMPLETE)
+
+
+def _complete_attempt(store: Folder) -> str | None:
+    complete = (name for name in store.names() if store.has(f"{name}/{_COMPLETE}"))
+    return next(map(store.child, complete), None)
 
 
 def _encode_segments(
@@ -185,11 +199,14 @@ def read_token_files(
     `between` gives the lowest and highest doc_id wanted. Other segments are then skipped, and only
     those documents' boundaries are decoded.
     """
-    segments = _segments(spark, path)
+    attempt = _complete_attempt(Folder(spark, path))
+    if attempt is None:
+        raise FileNotFoundError(f"{path} holds no complete token files")
+    segments = _segments(spark, attempt)
     if between:
         reaches = (F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1])
         segments = segments.where(reaches)
-    parts = spark.read.schema("part int, part_start long").parquet(f"{path}/parts")
+    parts = spark.read.schema("part int, part_start long").parquet(f"{attempt}/parts")
     return segments.join(F.broadcast(parts), "part").mapInArrow(
         partial(_split_segments, between=between),
         "doc_id long, start long, n_tokens long, ids binary",

@@ -12,7 +12,7 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nodeprop.llm import queries
@@ -112,10 +112,25 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path, with_end_id):
     assert rows_of(read_token_files(spark, path)) == sorted(expected, key=repr)
     some = read_token_files(spark, path, between=(-5, 150))
     assert rows_of(some) == sorted(expected[1:154], key=repr)
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         write_token_files(docs, path, definition)
 
 
+def test_a_failed_write_can_be_repeated(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("crash made up for the test")
+
+    docs, path = documents(spark, [(1, "one"), (2, "two")]), str(tmp_path)
+    definition = definition_of("byte_bpe_50k.json")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr("nodeprop.llm.token_files._segments", crash)
+        write_token_files(docs.withColumn("text", F.lit("lost words")), path, definition)
+    with pytest.raises(FileNotFoundError):
+        read_token_files(spark, path)
+    write_token_files(docs, path, definition)
+    assert rows_of(read_token_files(spark, path).drop("ids")) == [(1, 0, 2), (2, 2, 2)]
+
+
 def test_other_tokenizers_see_whole_texts():
     definition, texts = definition_of("word_bpe_49k.json"), ["Two  Words, it's", ""]
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
