@@ -1,45 +1,68 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns of `docs`.
+last return the columns of `docs`, whatever their names. Every stage takes texts of any length
+whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodeprop.llm.bpe import encode_and_decode
-from nodeprop.llm.frames import read_table, stored
+from nodeprop.llm.frames import WRITE_SETTINGS, read_table
 from nodeprop.llm.mixing import apply_mix
 from nodeprop.llm.near_duplicates import drop_near_duplicates
 from nodeprop.llm.personal_data import mask_personal_data
 from nodeprop.llm.quality import fit_quality_rules, keep_good_documents
 from nodeprop.llm.queries import QUALITY_THRESHOLD, is_held_out, standard_mix, standard_vocabulary
+from nodeprop.session import settings
+from nodeprop.sources.files import Folder
+from nodeprop.sources.workspace import PARQUET_OPTIONS, output_folder, table_scope
+
+_FINISHED = "_FINISHED"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn rules from the folder's labelled documents, and drop the `docs` that they reject."""
+    """Learn rules from the folder's labelled documents, and drop the `docs` that they reject.
+
+    Rows are judged one by one and by their text alone; a null text counts as the empty one.
+    """
     examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     rules = fit_quality_rules(examples, labels.where(~is_held_out()))
     return keep_good_documents(docs, rules, QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    Rows without words or without a doc_id all stay. Rows that share a doc_id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def anonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data, and count the characters anew."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask personal data, and count `n_chars` anew if there is such a column.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
+    recounted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return mask_personal_data(docs).withColumns(recounted)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source meets its target. Repeats keep their id."""
+    """Leave out or repeat documents until each source meets its target. Repeats keep their id.
+
+    Null is a source like any other, and null and empty texts have size 0. Equal rows are taken
+    equally often.
+    """
     return apply_mix(docs, standard_mix(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row of the mix: doc_id, ids, n_tokens, and a digest of what the ids decode to."""
+    """Per row of the mix: doc_id, ids, n_tokens, and a digest of what the ids decode to.
+
+    Null and empty texts have no ids. Null and repeated doc_ids pass through.
+    """
     return encode_and_decode(docs, standard_vocabulary(spark)).select(
         "doc_id",
         "ids",
@@ -57,9 +80,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the STAGES to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the STAGES to the folder's documents, and return the last one's result.
+
+    Each result stays as NAME.parquet in `out_dir`, by default a new folder in the shared folder.
+    A restart with the same `out_dir` skips the stages that are finished, and refuses another input.
+    """
+    folder, origin = Folder(spark, output_folder(spark, out_dir)), str(sf_dir).rstrip("/").encode()
+    docs, has_run = read_table(spark, sf_dir, "documents"), False
+    for name, stage in STAGES:
+        path, mark = folder.child(f"{name}.parquet"), f"{name}.parquet/{_FINISHED}"
+        made_from = folder.read(mark) if folder.has(mark) else b""
+        if made_from not in (b"", origin):
+            raise ValueError(f"{path} was made from {made_from.decode()}")
+        if has_run := has_run or not made_from:
+            with table_scope(spark):
+                writer = stage(spark, docs, sf_dir).write.mode("overwrite")
+                with settings(spark, WRITE_SETTINGS):
+                    writer.options(**PARQUET_OPTIONS).parquet(path)
+            folder.mark(mark, origin)
+        docs = spark.read.parquet(path)
     return docs
