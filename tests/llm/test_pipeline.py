@@ -1,11 +1,13 @@
 from collections import Counter
 from hashlib import sha256
 
+import pytest
+
 import corpus_pipeline
 from nodeprop.llm.bpe import decode_documents
-from nodeprop.llm.frames import read_table
+from nodeprop.llm.frames import read_table, stored
 from nodeprop.llm.queries import standard_vocabulary
-from tests.llm.corpora import documents
+from tests.llm.corpora import ODD_TEXTS, documents
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_personal_data import base_spans
 
@@ -52,3 +54,43 @@ def test_tokens_come_with_a_digest_of_their_decoded_bytes(spark):
     assert tokens.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"]
     expected = [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in rows]
     assert sorted((row.doc_id, row.decoded_sha256) for row in tokens.collect()) == expected
+    assert corpus_pipeline.tokenize(spark, documents(spark, []), "").count() == 0
+
+
+def test_a_restart_goes_on_after_the_last_finished_stage(spark, small_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def halving(name: str):
+        def run_stage(session, docs, folder):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                return docs.where("raise_error('crash made up for the test') IS NULL")
+            return docs.where("doc_id % 2 = 0").selectExpr("doc_id div 2 AS doc_id")
+
+        return name, run_stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [halving("first"), halving("second")])
+    with pytest.raises(Exception, match="made up for the test"):
+        corpus_pipeline.run(spark, small_dir, tmp_path)
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, small_dir, tmp_path).count() == 50
+    assert calls == ["first", "second", "second"]
+    assert spark.read.parquet(f"{tmp_path}/second.parquet").count() == 50
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run(spark, f"{small_dir}/.", tmp_path)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
+def test_stages_keep_their_columns_on_odd_rows_and_on_none(spark, small_dir, name, stage):
+    texts = [*ODD_TEXTS, None, "one", "many words " * 200_000]
+    rows = [(doc_id, text, None) for doc_id, text in [*enumerate(texts), (3, "one"), (None, "one")]]
+    docs = documents(spark, rows, "doc_id long, text string, source string")
+    result, nothing = (stored(stage(spark, given, small_dir)) for given in (docs, docs.limit(0)))
+    assert result.columns == nothing.columns == docs.columns and nothing.count() == 0
+
+    given, found = Counter(rows), Counter(row[:3] for row in result.collect())
+    if name == "near_duplicates":
+        assert given - found == {(8, "one", None): 1} and found < given
+    else:
+        allowed = {"quality": {0, 1}, "personal_data": {1}, "mix": {1, 2}}[name]
+        assert set(found) <= set(given) and {found[row] / given[row] for row in given} <= allowed
