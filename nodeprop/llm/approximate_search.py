@@ -190,7 +190,7 @@ def nearest_neighbors(
     are no candidates. With fewer than k candidates, all are returned. Rows without id, and vectors
     that are null, zero or have a null or non-finite component, take no part. Shorter vectors are
     padded with zeros. Repeated rows of `data` each count. Of queries that share an id, the smallest
-    vector is asked.
+    vector is asked. If either table is empty, so is the result.
     """
     if factor < 1 or leaf_rows < 2:
         raise ValueError("factor must be at least 1, and leaf_rows at least 2")

@@ -1,14 +1,18 @@
 """A top-k inner-product join over Voronoi cells, after Lu et al. (2012).
 
-1. Data and queries are grouped by their nearest pivot. Large cells are cut into blocks by id.
-2. Each group of queries searches one block of its own cell. That gives every query a *floor*, a
-   score that its k-th result is sure to reach.
-3. A cell's summary bounds the score of all its rows. A block is replicated only to the queries
-   whose floor that bound reaches, and is searched where they meet.
+1. Data and queries are grouped by their nearest pivot, and each cell is cut into *rings* by the
+   distance from it. Neighbouring rings are packed into *regions* of one block each. A ring that is
+   too large for a block is a region by itself, and is cut into blocks by id.
+2. Each query searches one block of its own region. That gives it a *floor*, a score that its k-th
+   result is sure to reach.
+3. A ring's summary bounds the score of all its rows. Each query goes only to the regions where
+   such a bound reaches its floor, and their blocks are searched where the two meet.
 
 How a block is laid out and searched is up to a `BlockSearch`.
 """
 
+import logging
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -25,17 +29,28 @@ from nodeprop.functions.vectors import is_finite
 from nodeprop.llm.arrays import Batches, list_array, list_offsets, pack_arrays, unpack_arrays
 from nodeprop.llm.frames import stored
 
-# These bound what is broadcast, and the sample on which the pivots are fitted.
+logger = logging.getLogger(__name__)
+
+# These bound what is collected and broadcast, and the sample on which the pivots are fitted.
 MAX_PIVOTS = 4096
+CELL_RINGS = 16
 SAMPLE_PER_PIVOT = 16
 MIN_SAMPLE = 2048
-# Queries travel in groups, and a block meets at most a lane of groups in one task.
+# A table that would fill fewer blocks gets smaller ones, so that there are blocks to skip.
+MIN_BLOCKS = 32
+MIN_BLOCK_ROWS = 512
+# Queries search their home in groups, and a block meets about a lane of them at most in one task.
 GROUP_QUERIES = 512
-LANE_GROUPS = 64
+LANE_QUERIES = 32_768
 _ROWS_AT_ONCE = 1024
+_BOUNDS_AT_ONCE = 2**20
+
+# Where rings end, as shares of the largest distance that a vector's and its pivot's lengths allow.
+_RING_ENDS = 2.0 ** (np.arange(1 - CELL_RINGS, 0) / 2)
 
-_BLOCK = "cell long, block long, arrays binary"
-_GROUP = "home array<long>, queries binary, cells array<long>"
+_BLOCK = "region long, block long, arrays binary"
+_GROUP = "home array<long>, queries binary, routes array<struct<region: long, n_queries: long>>"
+_VISIT = "home array<long>, region long, queries binary"
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -59,19 +74,29 @@ def all_finite(vector: Column) -> Column:
 
 @dataclass(frozen=True)
 class Summaries:
-    """Per cell that has data: number, pivot, farthest distance from it, and longest vector."""
+    """All that is needed to route a query.
+
+    Per ring that has data: its cell, its farthest distance from the pivot and its longest vector.
+    Per region: the place of its first ring among those, and its number of blocks.
+    """
 
-    cells: np.ndarray
     pivots: np.ndarray
+    cells: np.ndarray
     radii: np.ndarray
     norms: np.ndarray
+    first_rings: np.ndarray
+    n_blocks: np.ndarray
 
-    def reaches(self, queries: np.ndarray, floors: np.ndarray, which=slice(None)) -> np.ndarray:
-        """Per query and cell, whether a row could reach the floor: q.x <= q.p + |q| |x - p|."""
-        lengths, norms = np.linalg.norm(queries, axis=1)[:, None], self.norms[which]
-        in_ball = queries @ self.pivots[which].T + lengths * self.radii[which]
-        rounding = 1e-9 * lengths * (norms + self.radii[which])
-        return np.minimum(in_ball, lengths * norms) + rounding >= floors[:, None]
+    def reaches(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """Per query and region, whether a row could reach the floor: q.x <= q.p + |q| |x - p|."""
+        n_parts, reached = len(queries) * len(self.cells) // _BOUNDS_AT_ONCE + 1, []
+        for part in np.array_split(np.arange(len(queries)), n_parts):
+            lengths = np.linalg.norm(queries[part], axis=1)[:, None]
+            in_ball = (queries[part] @ self.pivots.T)[:, self.cells] + lengths * self.radii
+            rounding = 1e-9 * lengths * (self.norms + self.radii)
+            by_ring = np.minimum(in_ball, lengths * self.norms) + rounding >= floors[part, None]
+            reached.append(np.logical_or.reduceat(by_ring, self.first_rings, axis=1))
+        return np.concatenate(reached)
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -98,36 +123,54 @@ def _fit_pivots(data: DataFrame, n_pivots: int, width: int) -> np.ndarray:
         np.add.at(sums, cells, sample)
         sizes = np.bincount(cells, minlength=len(pivots))[:, None]
         np.divide(sums, sizes, out=pivots, where=sizes > 0)
-    return pivots
+    return _chained(pivots)
+
+
+def _chained(pivots: np.ndarray) -> np.ndarray:
+    """The pivots, each followed by the nearest one left, so that close cells get close numbers."""
+    half_squares, order = (pivots**2).sum(axis=1) / 2, [0]
+    while len(order) < len(pivots):
+        half_squares[order[-1]] = np.inf
+        order.append(np.argmin(half_squares - pivots @ pivots[order[-1]]))
+    return pivots[order]
 
 
 def _assign(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """id, the packed vector, its cell, its distance from the cell's pivot, and its norm."""
+    """id, the packed vector, its ring among all cells' rings, distance from the pivot, and norm."""
     everywhere = rows.sparkSession.sparkContext.broadcast(pivots)
 
     def assign(batches: Batches) -> Batches:
         for batch in batches:
             vectors = _matrix(batch["vector"], everywhere.value.shape[1])
             cells = _nearest(vectors, everywhere.value)
+            own = everywhere.value[cells]
+            distances, norms, own_norms = (
+                np.linalg.norm(each, axis=1) for each in (vectors - own, vectors, own)
+            )
+            shares = distances / np.maximum(norms + own_norms, np.finfo(float).tiny)
             yield pa.record_batch({
                 "id": batch["id"],
                 "vector": pack(vectors),
-                "cell": cells,
-                "distance": np.linalg.norm(vectors - everywhere.value[cells], axis=1),
-                "norm": np.linalg.norm(vectors, axis=1),
+                "ring": cells * CELL_RINGS + np.searchsorted(_RING_ENDS, shares),
+                "distance": distances,
+                "norm": norms,
             })
 
     cut = rows.withColumn("vector", F.slice("vector", 1, pivots.shape[1]))
     return stored(
-        cut.mapInArrow(assign, "id long, vector binary, cell long, distance double, norm double")
+        cut.mapInArrow(assign, "id long, vector binary, ring long, distance double, norm double")
     )
 
 
-def _deal(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Add `name`, which cuts every cell into pieces of about `size` rows."""
-    pieces = rows.groupBy("cell").agg(ceil_div(F.count("*"), size).alias("pieces"))
-    piece = F.pmod(F.xxhash64("id"), "pieces").alias(name)
-    return rows.join(F.broadcast(pieces), "cell").select("cell", piece, "id", "vector")
+def _pack_rings(sizes: np.ndarray, block_rows: int) -> np.ndarray:
+    """Where regions begin if each takes consecutive rings for as long as they fit in a block."""
+    firsts, room = [], 0
+    for ring, size in enumerate(sizes.tolist()):
+        if size > room:
+            firsts.append(ring)
+            room = block_rows
+        room -= size
+    return np.array(firsts, np.int64)
 
 
 def _meet(left: DataFrame, right: DataFrame, *keys: str):
@@ -137,33 +180,53 @@ def _meet(left: DataFrame, right: DataFrame, *keys: str):
 
 
 class CellIndex:
-    """Rows (id, vector) in the blocks of their cells. Shorter vectors are padded with zeros."""
+    """Rows (id, vector) in the blocks of their regions. Shorter vectors are padded with zeros."""
 
     def __init__(self, data: DataFrame, method: BlockSearch, block_rows: int):
-        spark, self._method = data.sparkSession, method
+        self._spark, self._method = data.sparkSession, method
         n_rows, width = data.agg(F.count("*"), F.max(F.size("vector"))).first()
-        self._pivots = _fit_pivots(data, min(2 * n_rows // block_rows + 1, MAX_PIVOTS), width or 1)
+        n_pivots = min(n_rows // SAMPLE_PER_PIVOT + 1, 8 * math.isqrt(n_rows) + 1, MAX_PIVOTS)
+        block_rows = min(block_rows, max(n_rows // MIN_BLOCKS, MIN_BLOCK_ROWS))
+        self._pivots = _fit_pivots(data, n_pivots, width or 1)
         rows = _assign(data, self._pivots)
 
-        n_blocks = ceil_div(F.count("*"), block_rows).alias("n_blocks")
-        summary = rows.groupBy("cell").agg(F.max("distance"), F.max("norm"), n_blocks).toArrow()
-        cells, radii, norms, _ = (column.to_numpy() for column in summary.columns)
-        self._summaries = spark.sparkContext.broadcast((cells, self._pivots[cells], radii, norms))
-        self._block_counts = F.broadcast(spark.createDataFrame(summary.select([0, 3])))
+        summary = rows.groupBy("ring").agg(F.max("distance"), F.max("norm"), F.count("*")).toArrow()
+        rings, radii, norms, sizes = (each.to_numpy() for each in summary.sort_by("ring").columns)
+        firsts = _pack_rings(sizes, block_rows)
+        self._n_blocks = -(-np.add.reduceat(sizes, firsts) // block_rows)
+        self._summaries = self._spark.sparkContext.broadcast(
+            (self._pivots, rings // CELL_RINGS, radii, norms, firsts, self._n_blocks)
+        )
+        # Queries also fall into rings without data. Those belong to the region before them.
+        every_ring = np.arange(len(self._pivots) * CELL_RINGS)
+        regions = np.searchsorted(rings[firsts[1:]], every_ring, side="right")
+        self._regions = self._everywhere(ring=every_ring, region=regions)
+        self._block_counts = self._everywhere(
+            region=np.arange(len(firsts)), n_blocks=self._n_blocks
+        )
 
-        dealt = _deal(rows, block_rows, "block").groupBy("cell", "block")
-        self._blocks = stored(dealt.applyInArrow(lambda own: _prepare_block(own, method), _BLOCK))
+        dealt = self._placed(rows).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+        blocks = dealt.groupBy("region", "block")
+        self._blocks = stored(blocks.applyInArrow(lambda own: _prepare_block(own, method), _BLOCK))
 
     def top_k(self, queries: DataFrame, k: int) -> DataFrame:
-        """query_id, rank, vec_id and score for queries (id, vector); ties go to smaller ids."""
+        """query_id, rank, vec_id and score for queries (id, vector); ties go to smaller ids.
+
+        The share of all query-block pairs that the bounds leave to be searched is logged.
+        """
         if k < 1:
             raise ValueError("k must be at least 1")
         hit = f"query_id long, vec_id long, score {self._method.score_type}"
-        task = {"method": self._method, "k": k, "summaries": self._summaries}
+        task = {"method": self._method, "k": k}
         searched = self._with_home_block(queries).applyInArrow(
-            partial(_search_home, **task), f"{_GROUP}, hits array<struct<{hit}>>"
+            partial(_search_home, summaries=self._summaries, **task),
+            f"{_GROUP}, n_queries long, n_pairs long, hits array<struct<{hit}>>",
         )
         groups = stored(searched)
+        if logger.isEnabledFor(logging.INFO):
+            (per_query,) = groups.agg(F.sum("n_pairs") / F.sum("n_queries")).first()
+            share = (per_query or 0) / max(self._n_blocks.sum(), 1)
+            logger.info("%.1f%% of all query-block pairs are searched", 100 * share)
         abroad = self._with_needed_blocks(groups).applyInArrow(partial(_search_abroad, **task), hit)
 
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -171,27 +234,50 @@ class CellIndex:
         hits = groups.select(F.inline("hits")).unionByName(abroad)
         return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
+    def _everywhere(self, **columns: np.ndarray) -> DataFrame:
+        """A table with at most one row per ring, to be broadcast."""
+        return F.broadcast(self._spark.createDataFrame(pa.table(columns)))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        placed = rows.join(self._regions, "ring").join(self._block_counts, "region")
+        return placed.select("region", "n_blocks", "id", "vector")
+
     def _with_home_block(self, queries: DataFrame):
         distinct = queries.groupBy("id").agg(F.min("vector").alias("vector"))
-        grouped = _deal(_assign(distinct, self._pivots), GROUP_QUERIES, "group")
-        homes = grouped.select("cell", "group").distinct().join(self._block_counts, "cell")
-        homes = homes.withColumn("block", F.pmod("group", "n_blocks"))
-        return _meet(grouped, homes.join(self._blocks, ["cell", "block"]), "cell", "group")
+        placed = self._placed(_assign(distinct, self._pivots))
+        n_groups = ceil_div(F.count("*"), GROUP_QUERIES).alias("n_groups")
+        counted = placed.join(F.broadcast(placed.groupBy("region").agg(n_groups)), "region")
+        grouped = counted.withColumn("group", F.pmod(F.xxhash64("id"), "n_groups"))
+        homes = grouped.select("region", "group", F.pmod("group", "n_blocks").alias("block"))
+        blocks = homes.distinct().join(self._blocks, ["region", "block"])
+        return _meet(grouped, blocks, "region", "group")
 
     def _with_needed_blocks(self, groups: DataFrame):
-        lane = F.pmod(F.xxhash64("queries"), F.lit(groups.count() // LANE_GROUPS + 1)).alias("lane")
-        wanted = groups.select("home", "queries", lane, F.explode("cells").alias("cell"))
-        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-        visits = wanted.join(self._block_counts, "cell").withColumn("block", every_block)
-        visits = visits.where(F.array("cell", "block") != F.col("home")).drop("home")
-        needed = visits.select("cell", "block", "lane").distinct()
-        return _meet(visits, needed.join(self._blocks, ["cell", "block"]), "cell", "block", "lane")
+        loads = groups.select(F.inline("routes")).groupBy("region").sum("n_queries").toArrow()
+        regions, n_queries = (column.to_numpy() for column in loads.columns)
+        lanes = self._everywhere(region=regions, n_lanes=-(-n_queries // LANE_QUERIES))
+
+        def below(count: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+        routed = groups.select("home", "queries", "routes").mapInArrow(
+            partial(_route, summaries=self._summaries), _VISIT
+        )
+        visits = (
+            routed.join(lanes, "region")
+            .join(self._block_counts, "region")
+            .withColumn("lane", F.pmod(F.xxhash64("queries"), "n_lanes"))
+            .withColumn("block", below("n_blocks"))
+            .where(F.array("region", "block") != F.col("home"))
+        )
+        needed = self._blocks.join(lanes, "region").withColumn("lane", below("n_lanes"))
+        return _meet(visits, needed, "region", "block", "lane")
 
 
 def _prepare_block(rows: pa.Table, method: BlockSearch) -> pa.Table:
     rows = rows.sort_by([("id", "ascending"), ("vector", "ascending")])
     arrays = method.prepare(rows["id"].to_numpy(), unpack(rows["vector"]))
-    return rows.select(["cell", "block"])[:1].append_column("arrays", [[pack_arrays(**arrays)]])
+    return rows.select(["region", "block"])[:1].append_column("arrays", [[pack_arrays(**arrays)]])
 
 
 def _hit_rows(query_ids: np.ndarray, hits: Hits) -> pa.RecordBatch:
@@ -201,9 +287,9 @@ def _hit_rows(query_ids: np.ndarray, hits: Hits) -> pa.RecordBatch:
 def _search_home(
     group: pa.Table, block: pa.Table, method: BlockSearch, k: int, summaries: Broadcast
 ) -> pa.Table:
-    """The group's queries with their floors, the cells that they need, and their first hits."""
+    """The group's queries with their floors, the regions that they need, and their first hits."""
     group = group.sort_by("id")
-    ids, vectors = group["id"].to_numpy(), unpack(group["vector"])
+    home, ids, vectors = group["region"][0].as_py(), group["id"].to_numpy(), unpack(group["vector"])
     if block.num_rows:
         number, arrays = block["block"][0].as_py(), unpack_arrays(block["arrays"][0].as_py())
     else:
@@ -212,24 +298,40 @@ def _search_home(
 
     floors = np.where(np.bincount(asker, minlength=len(ids)) == k, np.inf, -np.inf)
     np.minimum.at(floors, asker, np.nextafter(scores.astype(float), -np.inf))
-    of_cells = Summaries(*summaries.value)
-    needed = of_cells.cells[of_cells.reaches(vectors, floors).any(axis=0)]
+    known = Summaries(*summaries.value)
+    visitors = known.reaches(vectors, floors).sum(axis=0)
+    pairs = visitors * (known.n_blocks - block.num_rows * (np.arange(len(visitors)) == home))
+    needed = np.flatnonzero(pairs)
+    routes = pa.record_batch({"region": needed, "n_queries": visitors[needed]})
     row = {
-        "home": [[group["cell"][0].as_py(), number]],
+        "home": [[home, number]],
         "queries": [pack_arrays(ids=ids, vectors=vectors, floors=floors)],
-        "cells": list_array([0, len(needed)], needed),
+        "routes": list_array([0, len(needed)], routes.to_struct_array()),
+        "n_queries": [len(ids)],
+        "n_pairs": [len(ids) * block.num_rows + pairs.sum()],
         "hits": list_array([0, len(scores)], _hit_rows(ids, hits).to_struct_array()),
     }
     return pa.table(row)
 
 
-def _search_abroad(
-    visits: pa.Table, block: pa.Table, method: BlockSearch, k: int, summaries: Broadcast
-) -> pa.Table:
+def _route(groups: Batches, summaries: Broadcast) -> Batches:
+    """Per group and region that it needs, only the queries that need that region."""
+    known = Summaries(*summaries.value)
+    for batch in groups:
+        for home, queries, routes in zip(*batch.columns):
+            arrays = unpack_arrays(queries.as_py())
+            reached = known.reaches(arrays["vectors"], arrays["floors"])
+            for region in routes.values.field("region").to_pylist():
+                going = {name: values[reached[:, region]] for name, values in arrays.items()}
+                visit = {"home": home.as_py(), "region": region, "queries": pack_arrays(**going)}
+                yield pa.RecordBatch.from_pylist([visit])
+
+
+def _search_abroad(visits: pa.Table, block: pa.Table, method: BlockSearch, k: int) -> pa.Table:
+    # Hashing may leave a lane without visits, or a block without rows.
+    if not (visits.num_rows and block.num_rows):
+        return pa.table({})
     groups = [unpack_arrays(group).values() for group in visits["queries"].to_pylist()]
     ids, vectors, floors = map(np.concatenate, zip(*groups))
-    of_cells = Summaries(*summaries.value)
-    here = of_cells.reaches(vectors, floors, of_cells.cells == block["cell"][0].as_py())[:, 0]
-    arrays = unpack_arrays(block["arrays"][0].as_py())
-    hits = method.search(arrays, ids[here], vectors[here], floors[here], k)
-    return pa.table(_hit_rows(ids[here], hits))
+    hits = method.search(unpack_arrays(block["arrays"][0].as_py()), ids, vectors, floors, k)
+    return pa.table(_hit_rows(ids, hits))

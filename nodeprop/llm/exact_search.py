@@ -96,7 +96,7 @@ def exact_top_k(
     Rows without id, null vectors, and vectors with a null or non-finite component take no part.
     Shorter vectors are padded with zeros. Repeated rows of `data` each count. Of queries that share
     an id, the smallest vector is asked. `block_rows` bounds a task's memory and does not change the
-    result.
+    result. If either table is empty, so is the result.
 
     No vector is left out for its length. The job fails if one of the scores to be returned reaches
     2^63 - 1 in magnitude, the limit of a long, or if a scaled component reaches 2^480.

@@ -1,10 +1,13 @@
+import logging
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
-from nodeprop.llm import queries, queries_sql
+from nodeprop.functions.matrices import to_arrays
+from nodeprop.llm import cells, queries, queries_sql
 from nodeprop.llm.approximate_search import VantageTrees, _TreeSearch, nearest_neighbors
 from nodeprop.llm.cells import Summaries
 from nodeprop.llm.exact_search import exact_top_k
@@ -89,8 +92,10 @@ def test_fewer_candidates_than_k(spark, search):
     assert search(two, none, 5).count() == search(none, two, 5).count() == 0
 
 
-def test_exact_query_equals_its_sql(spark, small_dir):
+def test_exact_query_equals_brute_force_and_its_sql(spark, small_dir):
+    rows = rows_of(read_table(spark, small_dir, "embeddings"))
     found = queries.exact_neighbors(spark, small_dir)
+    assert sorted(rows_of(found)) == list(brute_force(rows, 50, 5, quantized))
     assert_matches_sql(found, small_dir, queries_sql.HIGHEST_INTEGER_PRODUCTS)
 
 
@@ -101,6 +106,12 @@ def test_approximate_query_has_high_recall(spark, small_dir):
     assert len(found) == len(expected)
     assert len({row[::2] for row in found} & {row[::2] for row in expected}) >= 0.9 * len(expected)
 
+    vectors = dict(rows)
+    for query_id, _, vec_id, score in found:
+        assert score == pytest.approx(np.dot(vectors[query_id], vectors[vec_id]), abs=1e-12)
+    best_first = sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
+    assert [row[:2] for row in best_first] == [row[:2] for row in expected]
+
 
 def skewed_vectors(kind, width, n=2000):
     rng = np.random.default_rng(15)
@@ -139,10 +150,41 @@ def test_trees_find_the_best_of_negative_scores():
 
 def test_far_cells_are_not_visited():
     pivots = np.array([[1.0, 0], [-1.0, 0]])
-    summaries = Summaries(np.arange(2), pivots, radii=np.full(2, 0.1), norms=np.full(2, 1.1))
+    both, radii, norms = np.arange(2), np.full(2, 0.1), np.full(2, 1.1)
+    summaries = Summaries(pivots, both, radii, norms, first_rings=both, n_blocks=np.ones(2, int))
     assert summaries.reaches(np.array([[1.0, 0]]), np.array([0.9])).tolist() == [[True, False]]
 
 
+@pytest.mark.parametrize(("search", "k"), [(exact_top_k, 5), (nearest_neighbors, 20)])
+def test_clustered_queries_meet_few_blocks(spark, caplog, search, k):
+    rng = np.random.default_rng(17)
+    centres = rng.normal(size=(200, 64))[rng.integers(200, size=20_000)]
+    vectors = centres + 0.1 * rng.normal(size=centres.shape)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids = np.arange(len(vectors))
+    data = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": to_arrays(vectors)}))
+    with caplog.at_level(logging.INFO, cells.__name__):
+        found = sorted(rows_of(search(data.where("vec_id % 50 = 0"), data, k)))
+    (percent,) = next(record.args for record in caplog.records if record.name == cells.__name__)
+    assert 0 < percent < 10
+
+    if search is exact_top_k:
+        whole = np.floor(256 * vectors)
+        scores = np.where(ids[::50, None] == ids, -np.inf, whole[::50] @ whole.T)
+        best = np.argsort(-scores, kind="stable")[:, :k]
+        assert [row[2] for row in found] == best.ravel().tolist()
+    else:
+        assert recall((row[::2] for row in found), vectors, ids[::50], k) >= 0.9
+
+
+def test_blocks_without_rows_and_lanes_without_visits(spark, monkeypatch):
+    monkeypatch.setattr(cells, "LANE_QUERIES", 2)
+    rows = [(1, [1.0, 2.0])] * 30 + [(i, [i / 8, 1 - i / 8]) for i in range(2, 20)]
+    data = documents(spark, rows, COLUMNS)
+    found = exact_top_k(data, data, 3, block_rows=2)
+    assert sorted(rows_of(found)) == list(brute_force(rows, 1, 3, quantized))
+
+
 def test_larger_factors_scan_fewer_leaves(monkeypatch):
     vectors, ids = np.random.default_rng(14).normal(size=(4000, 8)), np.arange(4000)
     tree, scan, scanned = VantageTrees(1, 16).prepare(ids, vectors), _TreeSearch._scan, {1: 0, 3: 0}
