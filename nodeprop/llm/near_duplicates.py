@@ -3,7 +3,8 @@
 No bucket is expanded into its pairs. Equal shingle sets are merged first. Each member of a bucket
 is then verified against the bucket's *pivot*, its smallest id, which settles most buckets. Where a
 pivot's members are still in several components, the pairs across components are compared exactly,
-in tiles of bounded size, from which only the links that merge components come back.
+in tiles of bounded size, from which only the links that merge components come back. Large pivots
+with much the same members are pooled first, so that a pair is not compared once per band.
 """
 
 from dataclasses import dataclass
@@ -13,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nodeprop.functions.integers import ceil_div
 from nodeprop.llm.arrays import Batches, list_array, text_blocks
 from nodeprop.llm.components import connected_components, union_find
 from nodeprop.llm.frames import ids_and_texts, stored, unwrap, with_repeated_key, wrap
@@ -35,7 +37,7 @@ class Similarity:
 
     A pair of similarity s shares no band with a chance of about (1 - s ** band_slots) ** n_bands:
     by default 5 in a million at the threshold, and 5 in 100 million at 0.8. `tile_documents` is
-    the planned size of one side of a tile and does not change the result.
+    the planned size of one side of a tile; pairs that share a band are found with any value.
     """
 
     percent: int = 75
@@ -58,7 +60,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     than a shingle is one shingle. Null and empty texts have none and are linked with nothing.
 
     Rows that share a doc_id are one document with the links of all its texts. A row without doc_id
-    is linked with nothing, has a null component_id and is kept. Other columns are ignored.
+    is linked with nothing, has a null component_id and is kept. Other columns are ignored. A text
+    of any length is taken whole, by one task. An empty table gives an empty result.
     """
     texts = ids_and_texts(docs)
     sketches = stored(
@@ -164,13 +167,45 @@ def _links_between_members(
     reduced = foreign.agg(F.collect_set("shingle").alias("shingles")).drop("version")
     n_foreign = F.size("shingles").cast("long")
     enough = similarity.links(n_foreign, n_foreign, F.col("size"))
-    contenders = stored(unsettled.join(reduced.where(enough), "doc_id"))
+    able = stored(reduced.where(enough))
+    entries = stored(unsettled.join(able.select("doc_id"), "doc_id", "left_semi"))
+    contenders = _pool_pivots(entries, similarity.tile_documents).join(able, "doc_id")
 
     # Left alone, Spark would keep a pivot's tiles in the one task that joined its plan.
     tiles = _tiles(contenders, similarity.tile_documents).repartition(*_TILE).groupBy(*_TILE)
     return tiles.applyInArrow(lambda tile: _link_tile(tile, similarity), "a long, b long")
 
 
+def _pool_pivots(entries: DataFrame, tile_documents: int) -> DataFrame:
+    """Put the rows (pivot, doc_id, component) of overlapping pivots under one, if that saves work.
+
+    Variants of one template meet under a pivot in every band. Each pivot that fills an eighth of a
+    tile's side proposes as its *host* the largest pivot with which it shares a member. A host takes
+    its guests only if their union needs fewer tile rows than they do apart. Either way, the members
+    of a pivot stay together, so no pair is lost.
+    """
+
+    def tile_rows(n_members: Column) -> Column:
+        return n_members * ceil_div(n_members, tile_documents)
+
+    sizes = stored(entries.groupBy("pivot").count().where(8 * F.col("count") >= tile_documents))
+    if sizes.isEmpty():
+        return entries
+    hot = HotKeys(sizes, ["pivot"], counted=True)
+    sized = hot.join(entries, sizes)
+    largest = sized.groupBy("doc_id").agg(F.max(F.struct("count", "pivot")).alias("largest"))
+    host = F.max("largest")["pivot"].alias("host")
+    guests = stored(sized.join(largest, "doc_id").groupBy("pivot", "count").agg(host))
+
+    apart = guests.groupBy("host").agg(F.sum(tile_rows(F.col("count"))).alias("apart"))
+    pooled = tile_rows(F.count_distinct("doc_id")).alias("pooled")
+    costs = hot.join(entries, guests).groupBy("host").agg(pooled).join(apart, "host")
+    hosts = costs.where(F.col("pooled") < F.col("apart")).select("host")
+    moves = lookup(guests, hosts, ["host"], "left_semi", profile=guests)
+    moved = hot.join(entries, moves, "left").withColumn("pivot", F.coalesce("host", "pivot"))
+    return stored(moved.select(*entries.columns).distinct())
+
+
 def _tiles(contenders: DataFrame, tile_documents: int) -> DataFrame:
     """Cut each pivot's members into blocks, and copy each to the tiles (low, high) of its block.
 
@@ -180,13 +215,18 @@ def _tiles(contenders: DataFrame, tile_documents: int) -> DataFrame:
     load = F.greatest(F.lit(1 / tile_documents), F.size("shingles") / TILE_SHINGLES)
     # Whole numbers add up alike in any order, so a retried task cuts the same blocks.
     unit = 2**20
-    loads = contenders.groupBy("pivot", "component").agg(F.sum(F.ceil(load * unit)).alias("load"))
+    loads = contenders.groupBy("pivot", "component").agg(
+        F.sum(F.ceil(load * unit)).alias("load"), F.sum(F.size("shingles")).alias("count")
+    )
     plans = loads.groupBy("pivot").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
         F.ceil(F.max("load") / unit).alias("n_last"),
         F.ceil((F.sum("load") - F.max("load")) / unit).alias("n_first"),
+        # The rows are wide, so each of their shingles counts as a row towards a hot pivot.
+        F.sum("count").alias("count"),
     )
-    planned = lookup(contenders, plans.where(F.col("n_first") > 0), ["pivot"], profile=contenders)
+    plans = stored(plans.where(F.col("n_first") > 0))
+    planned = HotKeys(plans, ["pivot"], counted=True).join(contenders, plans)
 
     in_largest, n_first = F.col("component") == F.col("largest"), F.col("n_first")
     draw = F.xxhash64("doc_id")

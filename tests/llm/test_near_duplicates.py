@@ -66,6 +66,25 @@ def test_members_that_are_unlike_their_pivot_still_meet(spark):
     assert set(rows_of(links)) == {(2, 1), (4, 3)}
 
 
+def test_pivots_are_pooled_only_where_that_saves_work(spark, as_if_large):
+    rng = random.Random(6)
+    overlapping = [(pivot, i) for pivot in range(10) for i in rng.sample(range(100, 200), 70)]
+    touching = [(20, i) for i in range(300, 340)] + [(21, i) for i in range(339, 380)]
+    rows = [(pivot, doc_id, doc_id) for pivot, doc_id in overlapping + touching]
+    entries = spark.createDataFrame(rows, "pivot long, doc_id long, component long")
+    pooled = near_duplicates._pool_pivots(entries, tile_documents=16).select("pivot", "doc_id")
+    once_each = {(9, doc_id) for _, doc_id in overlapping}
+    assert sorted(rows_of(pooled)) == sorted([*once_each, *touching])
+
+
+def test_variants_of_one_template_lose_no_link(spark):
+    rng = random.Random(7)
+    template = prose(rng, 150)
+    rows = [(doc_id, edited(rng, template, rng.randrange(4, 9))) for doc_id in range(400)]
+    found = group_near_duplicates(documents(spark, rows), Similarity(tile_documents=64))
+    assert rows_of(found) == brute_force(rows)
+
+
 def test_query_equals_brute_force(spark, small_dir):
     rows = rows_of(read_table(spark, small_dir, "documents").select("doc_id", "text"))
     assert rows_of(queries.near_dedup(spark, small_dir)) == brute_force(rows)
