@@ -14,6 +14,9 @@ from nodeprop.llm.spans import let, running
 LABELERS = ("format", "gazetteer", "cue", "counter_cue", "boundary")
 CONTEXT_CHARS = 32
 
+# Whether an array of words holds a given name.
+NameTest = Callable[[Column], Column]
+
 # Gazetteers: common given names, mail domain endings, card issuers' prefixes, calling codes, kinds
 # of street, countries with IBANs, and words that end the names of things rather than people.
 GIVEN_NAMES = (
@@ -82,11 +85,20 @@ class Finder:
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _NUMBER_START = "[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])"
-_CAPITALIZED = r"\p{Lu}\p{Ll}++"
+CAPITALIZED = r"\p{Lu}\p{Ll}++"
 _MAIL_CUE = "contact|correo|courriel|e-?mail|mail|write"
 _CARD_CUE = "amex|card|carte|credit|karte|mastercard|tarjeta|visa"
 _PHONE_CUE = "call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone"
 
+# Its gazetteer is a table, which reaches the labelers as a `NameTest`.
+NAME_FINDER = Finder(
+    "name",
+    rf"{CAPITALIZED}(?= \p{{Lu}})(?<!{TITLES})(?: {CAPITALIZED})++",
+    f"{TITLES}|name|signed|sincerely",
+    unlisted=f" (?:{THINGS}|{STREET_KINDS})$",
+    needs=" ",
+)
+
 FINDERS = (
     Finder(
         "email",
@@ -155,22 +167,22 @@ FINDERS = (
     ),
     Finder(
         "address",
-        rf"[0-9](?<![0-9]{{2}})[0-9]{{0,4}}(?: {_CAPITALIZED}){{2,4}}+",
+        rf"[0-9](?<![0-9]{{2}})[0-9]{{0,4}}(?: {CAPITALIZED}){{2,4}}+",
         "address|lives|resides|ship to",
         listed=f" (?:{STREET_KINDS})$",
     ),
-    Finder(
-        "name",
-        rf"{_CAPITALIZED}(?= \p{{Lu}})(?<!{TITLES})(?: {_CAPITALIZED})++",
-        f"{TITLES}|name|signed|sincerely",
-        listed=rf"(?<!\p{{L}})(?:{GIVEN_NAMES}) ",
-        unlisted=f" (?:{THINGS}|{STREET_KINDS})$",
-        needs=" ",
-    ),
+    NAME_FINDER,
 )
 
 
-def _votes(finder: Finder, value: Column, before: Column, after: Column) -> Column:
+def leading_words(run: Column) -> Column:
+    """Of a run of capitalized words, those that could be given names: all but the last."""
+    return F.split(F.regexp_replace(run, " [^ ]++$", ""), " ")
+
+
+def _votes(
+    finder: Finder, value: Column, before: Column, after: Column, has_name: NameTest
+) -> Column:
     """The votes of the LABELERS, in their order. A gazetteer vouches only for well-formed spans."""
 
     def mentions(words: str) -> Column:
@@ -181,10 +193,13 @@ def _votes(finder: Finder, value: Column, before: Column, after: Column) -> Colu
         return value.rlike(gazetteer) if gazetteer else F.lit(False)
 
     well_formed = finder.well_formed(value) if finder.well_formed else F.lit(True)
+    listed = is_in(finder.listed)
+    if finder is NAME_FINDER:
+        listed = has_name(leading_words(value))
     within_a_word = before.rlike(r"[\p{L}\p{N}_]\z") | after.rlike(r"^[\p{L}\p{N}_]")
     return F.array(
         F.when(well_formed, 1).otherwise(-1) if finder.well_formed else F.lit(0),
-        (is_in(finder.listed) & well_formed).cast("int") - is_in(finder.unlisted).cast("int"),
+        (listed & well_formed).cast("int") - is_in(finder.unlisted).cast("int"),
         mentions(finder.cue).cast("int"),
         -mentions(COUNTER_CUES).cast("int"),
         -within_a_word.cast("int"),
@@ -202,18 +217,18 @@ def _shape(value: Column, before: Column) -> Column:
     return F.array(*(feature.cast("int") for feature in features))
 
 
-def _proposals(number: int, text: Column) -> Column:
+def _proposals(number: int, text: Column, has_name: NameTest) -> Column:
     """One finder's spans. Their positions add up from the matches and the gaps between them."""
     finder = FINDERS[number]
 
     def describe(matches: Column, gaps: Column, ends: Column) -> Column:
         def candidate(value: Column, at: Column) -> Column:
-            before = F.right(gaps[at], F.lit(CONTEXT_CHARS))
+            before, after = F.right(gaps[at], F.lit(CONTEXT_CHARS)), F.left(gaps[at + 1], F.lit(1))
             return F.struct(
                 (ends[at + 1] - F.length(value)).alias("start"),
                 ends[at + 1].alias("end"),
                 F.lit(number).alias("finder"),
-                _votes(finder, value, before, F.left(gaps[at + 1], F.lit(1))).alias("votes"),
+                _votes(finder, value, before, after, has_name).alias("votes"),
                 _shape(value, before).alias("shape"),
             )
 
@@ -231,12 +246,12 @@ def _proposals(number: int, text: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(finder.pattern), 0), propose)
 
 
-def candidate_spans(text: Column) -> Column:
+def candidate_spans(text: Column, has_name: NameTest) -> Column:
     """All finders' spans: start, end (code points), finder (its number), votes and shape."""
 
     def searched(needs: str) -> Column:
         numbers = [number for number, finder in enumerate(FINDERS) if finder.needs == needs]
-        found = F.concat(*(_proposals(number, text) for number in numbers))
+        found = F.concat(*(_proposals(number, text, has_name) for number in numbers))
         return F.when(text.rlike(needs), found).otherwise(F.array())
 
     return F.concat(*map(searched, dict.fromkeys(finder.needs for finder in FINDERS)))

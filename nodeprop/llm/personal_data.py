@@ -1,9 +1,10 @@
 """Find and mask personal data by weak supervision, with SQL functions only.
 
-A first pass counts how often each pattern of votes and shape occurs in the whole corpus. That table
-has a fixed bound (finders x 3 ** labelers x shapes), so the labelers' reliabilities and the final
-span classifier are fitted on it directly. A second pass applies the classifier as a column
-expression. No text is shuffled, and no Python runs on the executors.
+A first pass learns given names for the gazetteer. A second counts how often each pattern of votes
+and shape occurs in the whole corpus. That table has a fixed bound (finders x 3 ** labelers x
+shapes), so the labelers' reliabilities and the final span classifier are fitted on it directly. A
+third pass applies the classifier as a column expression. No Python runs on the executors, and texts
+are shuffled only for a very large gazetteer.
 """
 
 import logging
@@ -13,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nodeprop.llm.frames import unwrap
+from nodeprop.llm.gazetteer import given_names, with_name_test
 from nodeprop.llm.label_model import PRIOR_RELIABILITY, PRIOR_SHARE, LabelModel
 from nodeprop.llm.labelers import FINDERS, LABELERS, SHAPE_SIZES, candidate_spans
 from nodeprop.llm.logistic import fit_ridge, logit
@@ -33,9 +36,9 @@ class SpanClassifier:
     shape_weights: list[list[float]]
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> "SpanClassifier":
+    def fit(cls, docs: DataFrame, names: DataFrame | None = None) -> "SpanClassifier":
         """Learn from all candidates in `docs`, without labels. With none, the priors remain."""
-        return cls._fit(docs, candidate_spans(F.col("text")))
+        return cls._fit(*_with_candidates(docs, names))
 
     @classmethod
     def _fit(cls, docs: DataFrame, candidates: Column) -> "SpanClassifier":
@@ -45,8 +48,10 @@ class SpanClassifier:
         counts, finders = table[:, :2].T
         votes, shapes = np.split(table[:, 2:], [len(LABELERS)], axis=1)
 
-        # Spans on which every labeler abstains tell nothing about reliabilities or shares.
-        model = LabelModel.fit(finders, votes, counts * votes.any(axis=1), len(FINDERS))
+        # Only a second opinion tells whether a vote is right. Lone votes would wear a labeler's
+        # reliability down as the corpus grows, because shares are bounded.
+        is_compared = np.count_nonzero(votes, axis=1) > 1
+        model = LabelModel.fit(finders, votes, counts * is_compared, len(FINDERS))
         reliabilities = dict(zip(LABELERS, model.reliabilities.tolist()))
         logger.info("reliabilities from %d candidate spans: %s", counts.sum(), reliabilities)
 
@@ -69,9 +74,16 @@ class SpanClassifier:
         return 1 / (1 + F.exp(-odds))
 
 
-def _personal_spans(docs: DataFrame, classifier: SpanClassifier | None, threshold: float) -> Column:
-    candidates = candidate_spans(F.col("text"))
-    classifier = classifier or SpanClassifier._fit(docs, candidates)
+def _with_candidates(docs: DataFrame, names: DataFrame | None) -> tuple[DataFrame, Column]:
+    """The wrapped `docs`, and the expression for their candidate spans."""
+    rows, has_name = with_name_test(docs, given_names(docs) if names is None else names)
+    return rows, candidate_spans(F.col("text"), has_name)
+
+
+def _personal_spans(
+    rows: DataFrame, candidates: Column, classifier: SpanClassifier | None, threshold: float
+) -> Column:
+    classifier = classifier or SpanClassifier._fit(rows, candidates)
 
     def judge(candidate: Column) -> Column:
         finder, well_formed = candidate["finder"], candidate["votes"][LABELERS.index("format")] > 0
@@ -96,25 +108,37 @@ def _personal_spans(docs: DataFrame, classifier: SpanClassifier | None, threshol
 
 
 def find_personal_data(
-    docs: DataFrame, classifier: SpanClassifier | None = None, threshold: float = 0.5
+    docs: DataFrame,
+    classifier: SpanClassifier | None = None,
+    threshold: float = 0.5,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """Add or replace `spans`: kind, start, end (code points), base and chance, ordered by start.
 
     Base spans always count: mail addresses, IPv4 addresses, card numbers of 16 to 19 digits that
     pass Luhn's test, and international phone numbers of 8 to 15 digits. Other candidates count if
     their chance exceeds `threshold` and they lie within no other span. Without a `classifier`, one
-    is fitted on `docs`. Null and empty texts have no spans. Only `text` is read, row by row, so
-    nulls elsewhere and repeated rows pass through.
+    is fitted on `docs`. `names` is the gazetteer, by default `gazetteer.given_names` of `docs`.
+
+    Null and empty texts have no spans, and a text of any length is searched whole. Only `text` is
+    read, so nulls elsewhere and repeated rows pass through. An empty table gives an empty result.
     """
-    return docs.withColumn("spans", _personal_spans(docs, classifier, threshold))
+    rows, candidates = _with_candidates(docs, names)
+    return unwrap(rows, spans=_personal_spans(rows, candidates, classifier, threshold))
 
 
 def mask_personal_data(
-    docs: DataFrame, classifier: SpanClassifier | None = None, threshold: float = 0.5
+    docs: DataFrame,
+    classifier: SpanClassifier | None = None,
+    threshold: float = 0.5,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the spans of `find_personal_data` in `text` by their kind, as in [EMAIL].
 
     Overlapping spans become one mask, named after the first. A null text stays null.
     """
-    spans = _personal_spans(docs, classifier, threshold)
-    return docs.withColumn("text", let(spans, lambda found: mask_spans(F.col("text"), found)))
+    rows, candidates = _with_candidates(docs, names)
+    spans = _personal_spans(rows, candidates, classifier, threshold)
+    masked = let(spans, lambda found: mask_spans(F.col("text"), found))
+    columns = (masked if name.lower() == "text" else F.col("row")[name] for name in docs.columns)
+    return rows.select(*(column.alias(name) for column, name in zip(columns, docs.columns)))

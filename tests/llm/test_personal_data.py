@@ -7,8 +7,9 @@ import re
 import numpy as np
 import pytest
 
-from nodeprop.llm import queries
+from nodeprop.llm import gazetteer, queries
 from nodeprop.llm.frames import read_table
+from nodeprop.llm.gazetteer import given_names, learn_given_names
 from nodeprop.llm.label_model import LabelModel
 from nodeprop.llm.personal_data import SpanClassifier, find_personal_data, mask_personal_data
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -85,6 +86,53 @@ def test_masks_what_the_labelers_support_and_leaves_the_rest(spark):
     assert [row.text for row in sorted(masked.collect())] == [*MASKED.values(), *CLEAN]
 
 
+TAUGHT = ["Amara", "Kevin", "Nancy", "Oliver", "Søren", "Thandiwe", "Ximena", "Yusuf", "Zoë"]
+FAMILIES = ["Grant", "Okafor", "Walsh", "Miller", "Lindqvist", "Tanaka"]
+
+
+def labelled_mentions():
+    """Texts, each with the person that it names, if any. No given name is a built-in one."""
+    titled = [f"{given} {family}" for given in TAUGHT for family in FAMILIES[:2]]
+    plain = [f"{given} {family}" for given in [*TAUGHT, "Unseen"] for family in FAMILIES[2:]]
+    texts = {f"Dear Dr. {name}, welcome.": name for name in titled}
+    texts |= {f"We thank {name} for the figures.": name for name in plain}
+    others = ["Dear Valued Customer, welcome.", "Dear The Editors,", "Dear The Board,"]
+    others += [f"See The {letter}ox Gazette today." for letter in "BCDFGHJKLMNPQRSTVWXYZ"]
+    others += ["at Nancy Miller Hospital", "in Green Valley", "to Port Oliver", None, ""]
+    return texts | dict.fromkeys(others)
+
+
+def test_names_are_learned_from_different_titled_people_only(spark):
+    texts = [*labelled_mentions(), *["Dear Valued Customer, welcome."] * 50, *ODD_TEXTS]
+    learned = learn_given_names(documents(spark, enumerate(texts)))
+    assert sorted(name for (name,) in learned.collect()) == TAUGHT
+
+
+@pytest.mark.parametrize("inline_bytes", [gazetteer.INLINE_BYTES, 0], ids=["inline", "joined"])
+def test_learned_names_are_found_without_a_cue(spark, as_if_large, monkeypatch, inline_bytes):
+    monkeypatch.setattr(gazetteer, "INLINE_BYTES", inline_bytes)
+    people = labelled_mentions()
+    rows = [*enumerate(people), *[(None, "We thank Kevin Walsh for the figures.")] * 70]
+    found = find_personal_data(documents(spark, rows))
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    results = found.collect()
+    assert len(results) == len(rows)
+    named = {(row.text, row.text[span.start : span.end]) for row in results for span in row.spans}
+    # Recall is 54 of 58 people, of whom the cues alone show 18 and the base rules none.
+    taught = {(text, name) for text, name in people.items() if name and "Unseen" not in name}
+    assert len(taught) == 54 and taught <= named
+    # Precision is 54 of 57. The false spans rest on a cue, and none on the gazetteer.
+    assert {span for _, span in named - taught} == {"Valued Customer", "The Editors", "The Board"}
+
+
+def test_a_callers_names_join_the_gazetteer(spark):
+    texts = ["We thank Amara Okafor.", "We thank Jane Roe.", "We thank Kevin Walsh."]
+    docs = documents(spark, enumerate(texts))
+    listed = documents(spark, [(" AMARA",), ("amara",), (None,), ("O'x')",), ("",)], "name string")
+    masked = mask_personal_data(docs, names=given_names(docs, listed))
+    assert [row.text for row in sorted(masked.collect())] == [*["We thank [NAME]."] * 2, texts[2]]
+
+
 def test_empty_table_leaves_the_priors(spark):
     classifier = SpanClassifier.fit(documents(spark, []))
     assert list(classifier.reliabilities.values()) == pytest.approx([0.85] * 5)
