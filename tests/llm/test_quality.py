@@ -1,20 +1,74 @@
+import math
 import random
+import re
+import zlib
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from nodeprop.llm import queries
 from nodeprop.llm.frames import read_table
 from nodeprop.llm.logistic import fit_lasso, sigmoid
-from nodeprop.llm.quality import fit_quality_rules, keep_good_documents, quality_score
+from nodeprop.llm.quality import (
+    CHARACTER_CLASSES,
+    fit_quality_rules,
+    keep_good_documents,
+    quality_score,
+    text_statistics,
+)
 from nodeprop.llm.rule_ensemble import RuleEnsemble
 from tests.helpers import rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
 LABELS = "doc_id long, quality int"
 
 
+def plain_statistics(text):
+    def ratio(part, whole):
+        return part / max(whole, 1)
+
+    def line_share(pattern):
+        return ratio(sum(bool(re.search(pattern, line, re.ASCII)) for line in lines), len(lines))
+
+    words, lines = words_of(text), [line for line in text.split("\n") if line]
+    return {
+        "n_words": len(words),
+        "chars_per_word": ratio(len(text), len(words)),
+        "words_per_line": ratio(len(words), len(lines)),
+        "distinct_word_share": ratio(len(set(words)), len(words)),
+        "vocabulary_growth": ratio(math.log1p(len(set(words))), math.log1p(len(words))),
+        "distinct_line_share": ratio(len(set(lines)), len(lines)),
+        "ended_line_share": line_share(r"[.!?。]\W?$"),
+        "cut_line_share": line_share(r"(\.\.\.|…)$"),
+        "bullet_line_share": line_share("^[-*•]"),
+    } | {
+        name: ratio(len(regex.findall(f"[{members}]", text)), len(text))
+        for name, members in CHARACTER_CLASSES.items()
+    }
+
+
+def test_statistics_equal_plain_python(spark):
+    texts = [*ODD_TEXTS, "- One, 2!\n\n* two…\n• $3 [x]...\nEnd.\"\n", "Many words.\n" * 200_000]
+    measured = documents(spark, enumerate(texts)).select("text", text_statistics(F.col("text")))
+    for text, statistics in measured.collect():
+        assert statistics.asDict() == pytest.approx(plain_statistics(text or ""))
+
+
+def test_query_scores_equal_the_rules_in_plain_python(spark, small_dir):
+    docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
+    rules = fit_quality_rules(docs, labels.where(~queries.is_held_out()))
+    texts = dict(docs.select("doc_id", "text").collect())
+    for doc_id, *found in queries.quality_scores(spark, small_dir).collect():
+        statistics = plain_statistics(texts.pop(doc_id) or "")
+        fired = [rule for rule in rules.weights if all(each.holds(statistics) for each in rule)]
+        score = 1 / (1 + math.exp(-rules.intercept - sum(map(rules.weights.get, fired))))
+        held_out = zlib.crc32(str(doc_id).encode()) % 5 == 0
+        assert found == [held_out, pytest.approx(score), int(score >= 0.3)]
+    assert rules.weights and not texts
+
+
 def test_compiled_rules_learn_an_interaction(spark):
     points = np.random.default_rng(15).random((4000, 4))
     labels = ((points[:, 0] > 0.3) & (points[:, 1] <= 0.6)) | (points[:, 2] > 0.9)

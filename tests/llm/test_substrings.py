@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from nodeprop import session
 from nodeprop.llm import parcels, queries, queries_sql
+from nodeprop.llm.frames import read_table
 from nodeprop.llm.parcels import in_parcels, repeated_records
 from nodeprop.llm.substrings import (
     _cut_texts,
@@ -135,12 +137,18 @@ def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
 
-def test_query_equals_its_sql(spark, medium_dir):
+def test_query_equals_its_sql_and_brute_force(spark, medium_dir):
     # Unmerged partitions make repeats meet across blocks as well as within them.
     with session.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = queries.substring_dedup(spark, medium_dir)
     assert_matches_sql(found, medium_dir, queries_sql.WORDS_LEFT_WITHOUT_REPEATS)
 
+    rows = read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
+    assert sorted(found.collect()) == sorted(
+        (*counts, sha256(" ".join(kept).encode()).hexdigest())
+        for *counts, kept in brute_force(rows, 20)
+    )
+
 
 short_text = st.lists(st.sampled_from("abc"), max_size=25).map(" ".join)
 few_words = st.lists(short_text, min_size=1, max_size=4)
