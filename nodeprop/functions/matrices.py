@@ -33,8 +33,8 @@ def pack(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
-def unpack(column: ArrowColumn, dtype=np.float64) -> np.ndarray:
-    """One matrix row per packed value; nulls give no row."""
+def _value_bytes(column: ArrowColumn, dtype) -> list[np.ndarray]:
+    """The contents of each chunk of a binary column that has any."""
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     pieces = []
     for chunk in chunks:
@@ -42,12 +42,32 @@ def unpack(column: ArrowColumn, dtype=np.float64) -> np.ndarray:
         start, end = np.frombuffer(offsets, np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
         if end > start:
             pieces.append(np.frombuffer(data[start:end], dtype))
+    return pieces
+
+
+def unpack(column: ArrowColumn, dtype=np.float64) -> np.ndarray:
+    """One matrix row per packed value; nulls give no row."""
+    pieces = _value_bytes(column, dtype)
     n_rows = len(column) - column.null_count
     if not pieces:
         return np.empty((n_rows, 0), dtype)
     return (pieces[0] if len(pieces) == 1 else np.concatenate(pieces)).reshape(n_rows, -1)
 
 
+def pack_records(records: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """One binary value per run of contiguous `records`; the runs begin at `firsts`."""
+    offsets = np.append(firsts, len(records)) * records.itemsize
+    data = pa.py_buffer(records.view(np.uint8))
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], data]
+    return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+
+
+def unpack_records(column: ArrowColumn, record: np.dtype) -> np.ndarray:
+    """The records of all values, end to end."""
+    pieces = _value_bytes(column, np.uint8) or [np.empty(0, np.uint8)]
+    return (pieces[0] if len(pieces) == 1 else np.concatenate(pieces)).view(record)
+
+
 def map_vectors(vector: Column, transform: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a row-wise matrix function to an array column, one Arrow batch at a time."""
 

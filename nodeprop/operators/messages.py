@@ -17,14 +17,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nodeprop.functions.integers import ceil_div, floor_div
 from nodeprop.functions.matrices import pack, unpack
 from nodeprop.functions.segments import LocalEdges, Segments
-from nodeprop.functions.vectors import no_numbers
 from nodeprop.operators.graph import Graph, relation_number
 from nodeprop.operators.locality import Cells
 from nodeprop.operators.pooling import Pooling
@@ -38,10 +36,8 @@ Update = Callable[[pa.Table, list[np.ndarray]], dict[str, pa.Array]]
 # Loops of exchanges cut their lineage after this many hops.
 HOPS_PER_PLAN = 5
 
-# Relation numbers of the routes that bring a node's own columns to its home tile, and that bring a
-# guest's message to a tile.
-_OWN, _GUEST = -1, -2
-_EVERY_HOP = -1
+# The relation number of the routes that bring a node's own columns to its home tile.
+_OWN = -1
 _SMALLEST_TILE = 8_000
 _EDGE_BYTES = 64
 _ROUTE_BYTES = 40
@@ -51,19 +47,6 @@ _TILE_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Guests:
-    """Nodes whose messages a cell gets in a single hop, without an edge.
-
-    `visits` has the columns hop, cell, seat and node_idx. Before a tile's nodes are updated,
-    `receive` takes their own columns, the tile's ascending seats and a message for each, and
-    returns own columns to replace.
-    """
-
-    visits: DataFrame
-    receive: Callable[[pa.Table, np.ndarray, np.ndarray], dict[str, pa.Array]]
-
-
 def _index_edges(edges: pa.Table, to_targets: bool) -> pa.Table:
     """One row with a relation's nodes, destinations first, and its edges as positions in them."""
     ends, nodes = pd.factorize(np.concatenate([edges["dst"], edges["src"]]))
@@ -95,22 +78,12 @@ def _index_tile(edges: pa.Table) -> pa.Table:
     return pa.concat_tables(rows)
 
 
-def _pool_tile(
-    tile: pa.Table, delivered: pa.Table, pooling: Pooling, receive: Callable | None
-) -> pa.Table:
+def _pool_tile(tile: pa.Table, delivered: pa.Table, pooling: Pooling) -> pa.Table:
     """Turn the delivered messages into partial results; the nodes' own rows pass through."""
     relation, slot = delivered["rel"].to_numpy(), delivered["slot"].to_numpy()
     messages = unpack(delivered["message"], pooling.dtype)
     message_row = np.cumsum(relation != _OWN) - 1
-    own = delivered.filter(relation == _OWN).drop_columns("slot")
-    if receive:
-        lists, own = delivered["seats"].combine_chunks(), own.drop_columns("seats")
-        seats, guests = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
-        order = np.argsort(seats)
-        changes = receive(own, seats[order], messages[message_row[guests[order]]]) if own else {}
-        own = pa.table(dict(zip(own.column_names, own.columns)) | changes)
-
-    results = [own]
+    results = [delivered.filter(relation == _OWN).drop_columns("slot")]
     for part in tile.to_pylist():
         rows = np.flatnonzero(relation == part["rel"])
         rows = rows[np.argsort(slot[rows])]
@@ -164,39 +137,47 @@ def _find_hubs(graph: Graph, n_tiles: int) -> DataFrame | None:
     return None if hubs.isEmpty() else hubs
 
 
-class TiledGraph:
-    """A graph prepared for passing messages.
+def _hashed(node: str, n_tiles: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(n_tiles)).cast("int")
 
-    `message_bytes`, the size of one node's message along one relation, decides how many edges go in
-    a tile. The condition `targets` marks the graph's nodes to which an exchange can be restricted;
-    without it every node is a target. Each of the `cells`, which `guests` need, stays in one tile.
+
+@dataclass(frozen=True)
+class Tiles:
+    """A graph's edges in `count` tiles, stored as `rows` of _TILE_SCHEMA.
+
+    If they were cut along cells, `of_cell` gives the tile for a column `cell`.
     """
 
-    def __init__(
-        self,
+    rows: DataFrame
+    count: int
+    n_routes: int
+    has_split_hubs: bool
+    of_cell: Column | None
+
+    @classmethod
+    def cut(
+        cls,
         graph: Graph,
         message_bytes: int,
         targets: Column | None = None,
         cells: Cells | None = None,
-        guests: Guests | None = None,
-    ):
-        self._n_relations, self._guests = graph.n_relations, guests
-        self._n_tiles = _count_tiles(graph, message_bytes)
-        hubs = _find_hubs(graph, self._n_tiles)
-        self._has_split_hubs = hubs is not None
+    ) -> "Tiles":
+        """See `TiledGraph` for the arguments. Each of the `cells` stays in one tile."""
+        n_tiles, of_cell = _count_tiles(graph, message_bytes), None
+        hubs = _find_hubs(graph, n_tiles)
 
         edges, piece = graph.edges.withColumn("rel", relation_number(graph.relations)), F.lit(0)
-        if self._has_split_hubs:
+        if hubs is not None:
             edges = lookup(edges, hubs, ["dst"], "left", profile=graph.edges)
             piece = F.pmod(F.xxhash64("src"), F.coalesce("pieces", F.lit(1)))
         if cells is None and graph.clusters is not None:
-            cells = Cells.cut(graph, self._n_tiles)
+            cells = Cells.cut(graph, n_tiles)
         if cells is None:
-            nodes = graph.nodes.withColumn("tile", self._hashed("node_idx"))
-            edges = edges.withColumn("tile", self._hashed("dst"))
+            nodes = graph.nodes.withColumn("tile", _hashed("node_idx", n_tiles))
+            edges = edges.withColumn("tile", _hashed("dst", n_tiles))
         else:
-            self._tile_of_cell = floor_div(F.col("cell") * self._n_tiles, cells.count).cast("int")
-            nodes = cells.nodes.withColumn("tile", self._tile_of_cell)
+            of_cell = floor_div(F.col("cell") * n_tiles, cells.count).cast("int")
+            nodes = cells.nodes.withColumn("tile", of_cell)
             homes = nodes.selectExpr("node_idx AS dst", "tile")
             edges = lookup(edges, homes, ["dst"], profile=graph.edges)
         homeward = nodes.select(
@@ -206,14 +187,42 @@ class TiledGraph:
             F.col("node_idx").alias("dst"),
             F.lit(targets).eqNullSafe(True).alias("is_target"),
         )
-        tile = ((F.col("tile") + piece) % self._n_tiles).cast("int")
+        tile = ((F.col("tile") + piece) % n_tiles).cast("int")
         placed = edges.withColumn("tile", tile).drop("pieces")
         placed = placed.unionByName(homeward, allowMissingColumns=True)
 
-        indexed = self._by_tile(placed).applyInArrow(_index_tile, _TILE_SCHEMA)
-        tiles, size = checkpoint_and_measure(indexed, n_routes=F.sum(F.size("nodes")))
-        # Routes that change with every hop would have to be broadcast anew for each.
-        small_routes = not guests and fits_broadcast(tiles, (size["n_routes"] or 0) * _ROUTE_BYTES)
+        indexed = group_evenly(placed, "tile", n_tiles).applyInArrow(_index_tile, _TILE_SCHEMA)
+        rows, size = checkpoint_and_measure(indexed, n_routes=F.sum(F.size("nodes")))
+        return cls(rows, n_tiles, size["n_routes"] or 0, hubs is not None, of_cell)
+
+    @property
+    def edges(self) -> DataFrame:
+        """A row for each tile and relation, with all its edges."""
+        return self.rows.where(f"NOT to_targets AND rel <> {_OWN}")
+
+    @property
+    def homes(self) -> DataFrame:
+        """(tile, node_idx): where each node is updated."""
+        own = self.rows.where(f"NOT to_targets AND rel = {_OWN}")
+        return own.select("tile", F.explode("nodes").alias("node_idx"))
+
+    def group(self, rows: DataFrame) -> GroupedData:
+        return group_evenly(rows, "tile", self.count)
+
+
+class TiledGraph:
+    """A graph prepared for passing messages.
+
+    `message_bytes`, the size of one node's message along one relation, decides how many edges go in
+    a tile. The condition `targets` marks the graph's nodes to which an exchange can be restricted;
+    without it every node is a target.
+    """
+
+    def __init__(self, graph: Graph, message_bytes: int, targets: Column | None = None):
+        self._n_relations = graph.n_relations
+        self._tiles = Tiles.cut(graph, message_bytes, targets)
+        tiles = self._tiles.rows
+        small_routes = fits_broadcast(tiles, self._tiles.n_routes * _ROUTE_BYTES)
         self._to_all = self._to_targets = self._scope(tiles.where("NOT to_targets"), small_routes)
         if targets is not None:
             self._to_targets = self._scope(tiles.where("to_targets"), small_routes)
@@ -225,7 +234,6 @@ class TiledGraph:
         update: Update,
         schema: str,
         to_targets: bool = False,
-        hop: int = 0,
     ) -> DataFrame:
         """Pool the messages into every node, or every target, and `update` it with them.
 
@@ -234,9 +242,6 @@ class TiledGraph:
         """
         n_relations = self._n_relations
         routes, edges = self._to_targets if to_targets else self._to_all
-        receive = self._guests and self._guests.receive
-        if receive:
-            routes = routes.where(F.col("hop").isin(_EVERY_HOP, hop))
         size = f"int(length(message) div {n_relations})"
         sent = f"substring(message, greatest(rel, 0) * {size} + 1, {size})"
         # Only a node's own row carries its columns. Null arrays would be slow to convert to Arrow.
@@ -248,26 +253,26 @@ class TiledGraph:
         delivered = routes.join(nodes, "node_idx").selectExpr(
             "tile",
             "slot",
-            *(["seats"] if receive else []),
             "node_idx",
             "rel",
             f"if(rel = {_OWN}, null, {sent}) AS message",
             *(f"if(rel = {_OWN}, {name}, {blank}) AS {name}" for name, blank in blanks.items()),
         )
-        tiles = edges.cogroup(self._by_tile(delivered))
+        tiles = edges.cogroup(self._tiles.group(delivered))
 
         def pool(tile, rows):
-            return _pool_tile(tile, rows.drop_columns("tile"), pooling, receive)
+            return _pool_tile(tile, rows.drop_columns("tile"), pooling)
 
         def finish(rows):
             return _update_tile(rows, pooling, n_relations, update)
 
         schema = f"node_idx bigint, {schema}"
-        if not self._has_split_hubs:
+        if not self._tiles.has_split_hubs:
             return tiles.applyInArrow(lambda tile, rows: finish(pool(tile, rows)), schema)
-        passed_on = delivered.drop("tile", "slot", "seats").schema.toNullable()
-        partials = tiles.applyInArrow(pool, passed_on).withColumn("tile", self._hashed("node_idx"))
-        return self._by_tile(partials).applyInArrow(finish, schema)
+        passed_on = delivered.drop("tile", "slot").schema.toNullable()
+        home = _hashed("node_idx", self._tiles.count)
+        partials = tiles.applyInArrow(pool, passed_on).withColumn("tile", home)
+        return self._tiles.group(partials).applyInArrow(finish, schema)
 
     def _scope(self, tiles: DataFrame, small_routes: bool) -> tuple[DataFrame, GroupedData]:
         """The routes that tell each node which of `tiles` need it, and the tiles' edges."""
@@ -275,27 +280,6 @@ class TiledGraph:
         edges = tiles.where(F.col("rel") != _OWN).withColumn("n_nodes", F.size("nodes"))
         if small_routes:
             routes = routes.hint("broadcast")
-        elif self._guests:
-            # Sorted by hop, the files let a scan skip the guests of all other hops.
-            routes = bucketed_table(self._with_guests(routes), ["node_idx"], order=["hop"])
-            routes = routes.hint("shuffle_hash")
         else:
             routes = bucketed_table(routes, ["node_idx"]).hint("merge")
-        return routes, self._by_tile(edges.drop("nodes"))
-
-    def _with_guests(self, routes: DataFrame) -> DataFrame:
-        """Add a route for each hop, tile and guest, however many `seats` it has in that tile."""
-        placed = self._guests.visits.withColumn("tile", self._tile_of_cell)
-        visits = placed.groupBy("hop", "tile", "node_idx").agg(
-            F.collect_list("seat").alias("seats"),
-            F.lit(_GUEST).alias("rel"),
-            F.lit(0).alias("slot"),
-        )
-        lasting = routes.withColumns({"hop": F.lit(_EVERY_HOP), "seats": no_numbers()})
-        return lasting.unionByName(visits)
-
-    def _hashed(self, node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(self._n_tiles)).cast("int")
-
-    def _by_tile(self, rows: DataFrame) -> GroupedData:
-        return group_evenly(rows, "tile", self._n_tiles)
+        return routes, self._tiles.group(edges.drop("nodes"))
