@@ -1,5 +1,7 @@
 """Joins and expansions that stay balanced when one key holds a large share of all rows."""
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -30,10 +32,13 @@ class HotKeys:
     """The keys that hold too many of a table's rows, and into how many pieces each is cut.
 
     If the table is `counted` already, `rows` has one row per key, with the column `count`.
+    `piece_rows` asks for smaller pieces than the session's, as suits rows that cost much.
     """
 
-    def __init__(self, rows: DataFrame, keys: list[str], counted: bool = False):
-        limit = hot_key_rows(rows.sparkSession)
+    def __init__(
+        self, rows: DataFrame, keys: list[str], counted: bool = False, piece_rows: float = math.inf
+    ):
+        limit = min(hot_key_rows(rows.sparkSession), piece_rows)
         counts = (rows if counted else rows.groupBy(*keys).count()).where(F.col("count") > limit)
         pieces = F.least(ceil_div(F.col("count"), limit), F.lit(MAX_PIECES))
         largest = counts.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
