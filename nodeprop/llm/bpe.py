@@ -3,7 +3,8 @@
 1. *Explode.* Each block of documents becomes its distinct pre-tokens ("words") and, for every
    position, the number of the word there. Blocks are stored bucketed, and never move again.
 2. *Shuffle and encode.* Words travel to the bucket of their hash, where each is merged once. As a
-   block sends a word only once, the most frequent word weighs no more than any other.
+   block sends a word only once, the most frequent word weighs no more than any other. The number of
+   buckets follows from a sketch of the corpus's vocabulary.
 3. *Join back and reassemble.* The ids return to the block and are gathered by position.
 
 A row per position would shuffle several times the corpus, so each message between a block and a
@@ -11,6 +12,7 @@ bucket is one row of packed arrays.
 """
 
 import base64
+import math
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -46,14 +48,17 @@ from nodeprop.sources.workspace import bucketed_table
 
 BLOCK_BYTES = 16 * 2**20
 MAX_VOCABULARY = 2**20
-# A bucket with more distinct words merges some of them again rather than run out of memory.
+# Buckets are planned for half as many distinct words. Beyond this, a task would merge some again
+# rather than run out of memory.
 REMEMBERED_WORDS = 2**20
+# So many smallest hashes give the number of distinct words with a standard error of 6%.
+SKETCH_HASHES = 256
 _ROWS_AT_ONCE = 512
 
 _ENCODED = "doc_id long, ids array<int>"
 _BLOCKS = """
-    doc_ids array<long>, n_positions binary, positions binary, word_buckets binary,
-    requests array<struct<bucket: int, lengths: binary, letters: binary>>
+    doc_ids array<long>, n_positions binary, positions binary,
+    lengths binary, letters binary, hashes binary, sketch array<long>
 """
 
 
@@ -110,7 +115,8 @@ def encode_documents(
 
     No token is special. Null and empty texts have no ids. Rows are told apart by position, so null
     and repeated doc_ids pass through. Other columns are ignored. Bytes that are not UTF-8 count as
-    U+FFFD. `block_bytes` bounds a task's memory and does not change the result.
+    U+FFFD. `block_bytes` bounds a task's memory and does not change the result; a longer text makes
+    its block as large as it needs. An empty table gives no rows.
     """
     reunited = _blocks_with_ids(docs, vocabulary, block_bytes)
     return reunited.applyInArrow(
@@ -152,49 +158,72 @@ def encode_and_decode(
 
 def _blocks_with_ids(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int):
     """Each exploded block, cogrouped with the ids of its words."""
-    spark = docs.sparkSession
-    n_buckets = shuffle_partitions(spark)
-    explode = partial(_explode_blocks, n_buckets=n_buckets, block_bytes=block_bytes)
+    explode = partial(_explode_blocks, block_bytes=block_bytes)
     exploded = ids_and_texts(docs).mapInArrow(explode, _BLOCKS)
     numbered = exploded.withColumn("block", F.monotonically_increasing_id())
     blocks = bucketed_table(numbered, ["block"], gather=False)
+    n_buckets = _count_buckets(blocks)
+    blocks = blocks.drop("sketch").withColumn("n_buckets", F.lit(n_buckets))
 
-    requests = blocks.select("block", F.inline("requests")).repartitionById(n_buckets, "bucket")
-    answers = requests.mapInArrow(
-        partial(_encode_words, ranks=spark.sparkContext.broadcast(vocabulary.ranks)),
+    requests = blocks.drop("doc_ids", "n_positions", "positions").mapInArrow(
+        _deal_words, "block long, bucket int, lengths binary, letters binary"
+    )
+    answers = requests.repartitionById(n_buckets, "bucket").mapInArrow(
+        partial(_encode_words, ranks=docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)),
         "block long, bucket int, lengths binary, ids binary",
     )
-    return blocks.drop("requests").groupBy("block").cogroup(answers.groupBy("block"))
+    return blocks.drop("lengths", "letters").groupBy("block").cogroup(answers.groupBy("block"))
 
 
-def _explode_blocks(batches: Batches, n_buckets: int, block_bytes: int) -> Batches:
+def _explode_blocks(batches: Batches, block_bytes: int) -> Batches:
     for block in text_blocks(batches, block_bytes):
         words, positions = _pretokenize(block["text"])
         # Workers are reused, and would otherwise keep the hash tables' memory for later stages.
         pa.default_memory_pool().release_unused()
-        hashes = map(xxhash.xxh32_intdigest, python_values(words))
-        buckets = np.fromiter(hashes, np.int64) % n_buckets
-        order = np.argsort(buckets, kind="stable")
-        letters, offsets = string_bytes(words.take(order))
-        requests = [
-            {
-                "bucket": bucket,
-                "lengths": compress(np.diff(offsets[first : stop + 1])),
-                "letters": compress(letters[offsets[first] : offsets[stop]], np.uint8),
-            }
-            for bucket, (first, stop) in enumerate(pairwise(offsets_of(np.bincount(buckets))))
-            if stop > first
-        ]
-        request = pa.struct({"bucket": pa.int32(), "lengths": pa.binary(), "letters": pa.binary()})
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(words)), np.uint64)
+        hashes, (letters, offsets) = (digests >> 1).astype(np.int64), string_bytes(words)
         yield pa.record_batch({
             "doc_ids": list_array([0, block.num_rows], block["doc_id"]),
             "n_positions": [compress(positions.value_lengths().to_numpy())],
             "positions": [compress(positions.flatten().to_numpy())],
-            "word_buckets": [compress(buckets)],
-            "requests": pa.array([requests], pa.list_(request)),
+            "lengths": [compress(np.diff(offsets))],
+            "letters": [compress(letters, np.uint8)],
+            "hashes": [compress(hashes % 2**31)],
+            "sketch": pa.array([np.sort(hashes)[:SKETCH_HASHES]], pa.list_(pa.int64())),
         })
 
 
+def _count_buckets(blocks: DataFrame) -> int:
+    """Enough for each to remember its words, by a k-minimum-values estimate of their number."""
+    hashes = blocks.select(F.explode("sketch").alias("hash")).distinct()
+    smallest = hashes.orderBy("hash").take(SKETCH_HASHES)
+    n_words = len(smallest)
+    if n_words == SKETCH_HASHES:
+        n_words = (SKETCH_HASHES - 1) * 2**63 / smallest[-1].hash
+    return max(math.ceil(2 * n_words / REMEMBERED_WORDS), shuffle_partitions(blocks.sparkSession))
+
+
+def _deal_words(batches: Batches) -> Batches:
+    """For each block and bucket, the words that the block sends there."""
+    for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        buckets = expand(block["hashes"]) % block["n_buckets"]
+        words = _expand_words(block["lengths"], block["letters"])
+        letters, offsets = string_bytes(words.take(np.argsort(buckets, kind="stable")))
+        used, sizes = np.unique(buckets, return_counts=True)
+        bounds = [offsets[first : stop + 1] for first, stop in pairwise(offsets_of(sizes))]
+        if bounds:
+            yield pa.record_batch({
+                "block": np.full(len(used), block["block"]),
+                "bucket": used,
+                "lengths": [compress(np.diff(own)) for own in bounds],
+                "letters": [compress(letters[own[0] : own[-1]], np.uint8) for own in bounds],
+            })
+
+
+def _expand_words(lengths: bytes, letters: bytes) -> pa.Array:
+    return binary_array(offsets_of(expand(lengths)), expand(letters, np.uint8))
+
+
 def _pretokenize(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     """The distinct pre-tokens, and per text the number of the one at each position."""
     chunks, first_chunks = cut_into_chunks(texts)
@@ -221,8 +250,7 @@ def _encode_words(batches: Batches, ranks: Broadcast) -> Batches:
     for batch in batches:
         lengths, ids = [], []
         for sizes, letters in zip(batch["lengths"], batch["letters"]):
-            offsets = offsets_of(expand(sizes.as_py()))
-            words = binary_array(offsets, expand(letters.as_py(), np.uint8))
+            words = _expand_words(sizes.as_py(), letters.as_py())
             encoded = list(map(packed_ids, python_values(words)))
             lengths.append(compress(np.fromiter(map(len, encoded), np.int64) // 4))
             ids.append(compress(np.frombuffer(b"".join(encoded), np.int32)))
@@ -237,7 +265,8 @@ def _reassemble(block: pa.Table, answers: pa.Table) -> Batches:
 
     answers = answers.sort_by("bucket")
     as_sent = list_array(offsets_of(numbers(answers, "lengths")), numbers(answers, "ids"))
-    of_word = as_sent.take(np.argsort(np.argsort(numbers(block, "word_buckets"), kind="stable")))
+    buckets = numbers(block, "hashes") % block["n_buckets"][0].as_py()
+    of_word = as_sent.take(np.argsort(np.argsort(buckets, kind="stable")))
     positions = list_array(offsets_of(numbers(block, "n_positions")), numbers(block, "positions"))
     documents = pa.table({"doc_id": block["doc_ids"][0].values, "words": positions})
     for rows in documents.to_batches(_ROWS_AT_ONCE):

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nodeprop.llm import queries
+from nodeprop.llm import bpe, queries
 from nodeprop.llm.bpe import decode_documents, encode_documents
 from nodeprop.llm.elias_fano import EliasFano
 from nodeprop.llm.frames import read_table
@@ -85,6 +85,17 @@ def test_only_words_and_their_ids_are_shuffled(spark, vocabulary):
     assert encoded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
 
 
+@pytest.mark.parametrize("n_words", [4000, 12_000])
+def test_buckets_grow_with_the_distinct_words(spark, vocabulary, by_ranks, monkeypatch, n_words):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 500)
+    texts = [" ".join(map(str, range(first, n_words, 4))) for first in range(4)] * 3
+    encoded = encode_documents(documents(spark, enumerate(texts)), vocabulary, block_bytes=2000)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    (n_buckets,) = regex.findall(r"Exchange \w+\(.*bucket#\d+\)*, (\d+)\)", plan)
+    assert int(n_buckets) == pytest.approx(n_words / 250, rel=0.25)
+    assert dict(encoded.collect()) == dict(enumerate(map(by_ranks, texts)))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_text(spark, tmp_path, vocabulary, rows):
     docs = documents(spark, rows)
