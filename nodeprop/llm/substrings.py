@@ -12,6 +12,7 @@ first decide what belongs in the reference and which shards a passage has to vis
    the words themselves, so a hash collision never removes anything.
 """
 
+import logging
 from functools import partial
 from itertools import pairwise
 
@@ -40,6 +41,8 @@ from nodeprop.llm.suffix_automaton import SuffixAutomaton
 from nodeprop.llm.words import Words, sequence_hashes, word_starts
 from nodeprop.operators.skew import HotKeys
 
+logger = logging.getLogger(__name__)
+
 PASSAGE_WINDOWS = 512
 MAX_BROADCAST_SHARD_BYTES = 8 * 2**20
 
@@ -63,7 +66,8 @@ def remove_repeated_passages(
     visitors are sent, once per piece of a much visited shard. Neither setting changes the result.
 
     Null, empty and short texts, and rows without doc_id, come back unchanged. Rows that share a
-    doc_id count as one document, so a repeated row gets the same result each time.
+    doc_id count as one document, so a repeated row gets the same result each time. A text of any
+    length is read whole, and matched in passages of bounded size. An empty table gives no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -302,6 +306,19 @@ def _busiest_automata(reference: DataFrame, loads: DataFrame, n_shards: int) ->
     return {row.shard: unpack_arrays(row.automaton) for row in small.collect()}
 
 
+def _crowded_shards(loads: DataFrame, is_broadcast: Column) -> HotKeys:
+    """Cut the shards that are not broadcast into pieces of at most twice their mean visits.
+
+    Each piece builds its automaton anew, so this adds at most half to the number of builds.
+    """
+    travelling = F.when(~is_broadcast, F.col("count"))
+    mean, n_travelling, n_visits = loads.agg(
+        F.ceil(F.avg(travelling)), F.sum(travelling), F.sum("count")
+    ).first()
+    logger.info("%d of %d visits travel to their shard", n_travelling or 0, n_visits or 0)
+    return HotKeys(loads.where(~is_broadcast), ["shard"], counted=True, piece_rows=2 * (mean or 1))
+
+
 def _repeated_spans(
     passages: DataFrame, reference: DataFrame, visits: DataFrame, width: int, broadcast_shards: int
 ) -> DataFrame:
@@ -322,7 +339,7 @@ def _repeated_spans(
         return pa.Table.from_batches(found) if found else pa.table({})
 
     visitors = passages.join(visits, "passage")
-    hot = HotKeys(loads, ["shard"], counted=True)
+    hot = _crowded_shards(loads, is_broadcast)
     shards = hot.copy_to_pieces(reference.where(~is_broadcast)).groupBy("shard", "_salt")
     travellers = hot.salt(visitors.where(~is_broadcast)).groupBy("shard", "_salt")
     in_place = visitors.where(is_broadcast).mapInArrow(stream_in_place, _SPANS)

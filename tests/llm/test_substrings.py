@@ -8,12 +8,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nodeprop import session
 from nodeprop.llm import parcels, queries, queries_sql
 from nodeprop.llm.frames import read_table
 from nodeprop.llm.parcels import in_parcels, repeated_records
 from nodeprop.llm.substrings import (
+    _crowded_shards,
     _cut_texts,
     _first_holders,
     _minimizer_runs,
@@ -74,6 +76,14 @@ def test_removal_equals_brute_force(spark, as_if_large, monkeypatch, width, broa
         assert all(a.end <= b.start for a, b in zip(row.removed_spans, row.removed_spans[1:]))
 
 
+def test_a_crowded_shard_is_split_far_below_the_sessions_limit(spark):
+    visits = spark.range(9000).selectExpr("id AS passage", "if(id < 6000, id % 2, id % 30) shard")
+    is_broadcast = F.col("shard") == 0
+    hot = _crowded_shards(visits.groupBy("shard").count(), is_broadcast)
+    pieces = hot.salt(visits.where(~is_broadcast)).groupBy("shard", "_salt").count().toPandas()
+    assert pieces["count"].sum() == 5900 and pieces["count"].max() < 500 and len(pieces) < 1.5 * 29
+
+
 def test_a_block_spreads_a_frequent_minimizer_over_many_keys():
     passage = prose(random.Random(2), 200)
 
