@@ -51,10 +51,14 @@ def test_a_biased_step_is_one_join_with_an_index_that_stays_in_place(spark, odd_
     assert scans_in_place(embedding.random_walks(spark, odd_dir, options)) == 3
 
 
-def test_embedding_epochs_never_shuffle_the_routes(spark, as_if_large):
+def test_embedding_epochs_have_no_join_and_share_one_shuffle_of_the_routes(spark, as_if_large):
     pairs = spark.createDataFrame([(1, 2, 3), (2, 1, 3)], "center long, context long, n long")
     visits = pairs.selectExpr("center AS node_idx", "n AS visits")
-    assert scans_in_place(SkipGram(pairs, visits, n_epochs=3).vectors(2)) == 3
+    vectors = SkipGram(pairs, visits, n_epochs=3).vectors(2)
+    assert len(vectors.collect()) == 2
+    plan = vectors._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # One for each epoch, two that place the first states, and one for the edges and routes.
+    assert "Join" not in plan and plan.count("- Exchange ") == 3 + 2 + 1
 
 
 def test_batches_never_shuffle_the_nodes_or_their_edges(spark, odd_dir, as_if_large):
