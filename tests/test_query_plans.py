@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from nodeprop.operators.features import with_embeddings
 from nodeprop.operators.skipgram import SkipGram
 from nodeprop.plans import batches, embedding, graph, monitoring
-from nodeprop.session import settings
+from nodeprop.session import TASK_BYTES, settings
 from nodeprop.sources.stores import embedding_store
 from nodeprop.sources.tables import Tables
 from tests.test_training import batch_writer
@@ -54,7 +54,9 @@ def test_a_biased_step_is_one_join_with_an_index_that_stays_in_place(spark, odd_
 def test_embedding_epochs_have_no_join_and_share_one_shuffle_of_the_routes(spark, as_if_large):
     pairs = spark.createDataFrame([(1, 2, 3), (2, 1, 3)], "center long, context long, n long")
     visits = pairs.selectExpr("center AS node_idx", "n AS visits")
-    vectors = SkipGram(pairs, visits, n_epochs=3).vectors(2)
+    # Tasks this small cut even two nodes' graph into several tiles, as on a large graph.
+    with settings(spark, {TASK_BYTES: "64"}):
+        vectors = SkipGram(pairs, visits, n_epochs=3).vectors(2)
     assert len(vectors.collect()) == 2
     plan = vectors._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     # One for each epoch, two that place the first states, and one for the edges and routes.
