@@ -9,10 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from nodeprop.functions.matrices import pack, packed, unpack
+from nodeprop.operators.features import with_features
+from nodeprop.operators.full_batch import WholeGraphLoss
 from nodeprop.operators.graph import Graph
 from nodeprop.operators.messages import TiledGraph
 from nodeprop.operators.pooling import EdgeSum
+from nodeprop.plans import scoring
+from nodeprop.plans.graph import load_graph
 from nodeprop.session import TASK_BYTES, settings
+from nodeprop.sources.tables import Tables
 from nodeprop.sources.workspace import checkpoint, temporary_table
 from tests.helpers import assert_close
 
@@ -81,3 +86,13 @@ def test_storing_rows_releases_their_shuffles(spark, store):
     stored = store(rows)
     assert shuffle_files(spark) <= before and spark.conf.getAll == session
     assert sorted(stored.collect()) == sorted(rows.collect())
+
+
+def test_a_gradient_leaves_no_shuffles_behind(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    network, weights = scoring.stored_model(tables, "plain_sage")
+    nodes = with_features(tables.papers.withColumn("label", F.lit(3)), tables.features)
+    objective = WholeGraphLoss(network, load_graph(tables), nodes)
+    before = shuffle_files(spark)
+    loss, gradients = objective.evaluate(weights)
+    assert loss > 0 and gradients and shuffle_files(spark) <= before
