@@ -14,6 +14,8 @@ from nodeprop.operators.full_batch import WholeGraphLoss
 from nodeprop.operators.graph import Graph
 from nodeprop.operators.messages import TiledGraph
 from nodeprop.operators.pooling import EdgeSum
+from nodeprop.operators.sampling import NeighborSampler
+from nodeprop.operators.subgraphs import sampled_logits
 from nodeprop.plans import scoring
 from nodeprop.plans.graph import load_graph
 from nodeprop.session import TASK_BYTES, settings
@@ -96,3 +98,21 @@ def test_a_gradient_leaves_no_shuffles_behind(spark, odd_dir):
     before = shuffle_files(spark)
     loss, gradients = objective.evaluate(weights)
     assert loss > 0 and gradients and shuffle_files(spark) <= before
+
+
+def test_sampled_batches_that_gather_much_are_scored_in_waves(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    network, weights = scoring.stored_model(tables, "plain_sage")
+    sampler = NeighborSampler(load_graph(tables))
+    nodes = with_features(tables.papers, tables.features)
+
+    def scored():
+        return sampled_logits(network, weights, sampler, nodes, tables.papers, (5, 5), 4)
+
+    expected = scored().toArrow().sort_by("node_idx")
+    with settings(spark, {TASK_BYTES: str(2**16)}):
+        in_waves = scored()
+        with shuffled_bytes(spark) as written:
+            found = in_waves.toArrow().sort_by("node_idx")
+    assert written == [0] and found["node_idx"] == expected["node_idx"]
+    assert_close(found["logits"].to_pylist(), expected["logits"].to_pylist())
