@@ -1,5 +1,6 @@
 """The graphs that are built from citations, and their degrees."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nodeprop.domain import N_CLASSES, RELATIONS
-from nodeprop.operators.skew import HotKeys, fits_broadcast, lookup, repeat_rows
+from nodeprop.operators.skew import HotKeys, deal_evenly, fits_broadcast, lookup, repeat_rows
+from nodeprop.session import cores, task_bytes
 from nodeprop.sources.workspace import checkpoint, checkpoint_and_measure
 
 # 2**11 registers give a distinct count with a standard error of 2.3%.
@@ -187,19 +189,58 @@ def incoming_class_counts(
     )
 
 
+def _union_size() -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+
+
+def _unite_in_parts(edges: DataFrame, sketches: DataFrame, n_parts: int) -> DataFrame:
+    """(dst, n, estimate): how many of the `sketches` reach each node, and their union's size.
+
+    The receivers are dealt into parts, and a sketch travels to a part only once.
+    """
+    # The edges go both ways, so a paper receives as many sketches as it sends.
+    hubs = HotKeys(sketches.selectExpr("src AS dst", "count"), ["dst"], counted=True)
+    part = F.pmod(F.xxhash64("dst", "_salt"), F.lit(n_parts)).cast("int").alias("part")
+    routes = hubs.salt(edges).select("src", part, "dst").repartition("src", "part")
+    receivers = routes.groupBy("src", "part").agg(F.collect_list("dst").alias("receivers"))
+    parcels = receivers.join(sketches.drop("count").hint("merge"), "src").drop("src")
+    heard = (
+        deal_evenly(parcels, "part", n_parts)
+        .select("part", F.explode("receivers").alias("dst"), "sketch")
+        .groupBy("part", "dst")
+        .agg(F.count("*").alias("n"), F.hll_union_agg("sketch").alias("sketch"))
+    )
+
+    # Only a hub lies in several parts, so no other paper's union has to travel on.
+    is_split = F.col("is_hot")
+    pieces = hubs.mark(heard).select(
+        "dst",
+        "n",
+        F.when(is_split, F.col("sketch")).alias("sketch"),
+        F.when(~is_split, F.hll_sketch_estimate("sketch")).alias("estimate"),
+    )
+    estimate = F.coalesce(F.max("estimate"), _union_size())
+    return pieces.groupBy("dst").agg(F.sum("n").alias("n"), estimate.alias("estimate"))
+
+
 def reach_within_two_hops(citations: DataFrame, papers: DataFrame) -> DataFrame:
     """Per paper, how many papers lie within one link (exact) and two links (estimated).
 
     Listing the two-hop pairs takes the square of a hub's degree. Instead every paper sends a
-    fixed-size HyperLogLog sketch of its neighbours along its edges.
+    fixed-size HyperLogLog sketch of its neighbours along its edges, in parts if those copies do
+    not fit in one task. An estimate varies slightly with the order in which its sketches arrive.
     """
+    spark = papers.sparkSession
     edges = checkpoint(training_edges(citations, papers, one_loop=True))
-    sketches = edges.groupBy("src").agg(F.hll_sketch_agg("dst", SKETCH_BITS).alias("sketch"))
-    one_hop = F.count("*")
-    two_hops = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch")), one_hop)
-    return (
-        HotKeys(edges, ["src"])
-        .join(edges, sketches.hint("merge"))
-        .groupBy(F.col("dst").alias("node_idx"))
-        .agg(one_hop.alias("one_hop"), two_hops.alias("two_hops"))
+    sketch = F.hll_sketch_agg("dst", SKETCH_BITS).alias("sketch")
+    sketches, sizes = checkpoint_and_measure(
+        edges.groupBy("src").agg(F.count("*").alias("count"), sketch),
+        n_bytes=F.sum(F.col("count") * F.length("sketch")),
     )
+    n_parts = math.ceil((sizes["n_bytes"] or 0) / task_bytes(spark))
+    if n_parts > 1:
+        reach = _unite_in_parts(edges, sketches, max(n_parts, cores(spark)))
+    else:
+        heard = HotKeys(edges, ["src"]).join(edges, sketches.drop("count").hint("merge"))
+        reach = heard.groupBy("dst").agg(F.count("*").alias("n"), _union_size().alias("estimate"))
+    return reach.selectExpr("dst AS node_idx", "n AS one_hop", "greatest(estimate, n) AS two_hops")

@@ -48,6 +48,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self._pieces.num_rows > 0
 
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add `is_hot`: whether the row's key is cut into pieces."""
+        is_hot = F.col("_pieces").isNotNull()
+        return self._with_pieces(rows).withColumn("is_hot", is_hot).drop("_pieces")
+
     def salt(self, rows: DataFrame) -> DataFrame:
         """Add `_salt`, which deals the rows of a hot key to its pieces by their content."""
         piece = F.when(F.col("_pieces") > 1, F.pmod(F.xxhash64(*rows.columns), "_pieces"))
