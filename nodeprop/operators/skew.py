@@ -104,6 +104,19 @@ def lookup(
     return HotKeys(profile, keys).join(facts, dimension, how)
 
 
+def lookup_wide(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """`lookup` for stored `facts` with wide rows, which are neither stored again nor sorted.
+
+    They stream past a hash table of the narrow dimension, so none of them is spilled.
+    """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+    if not (hot := HotKeys(facts, keys)):
+        return facts.join(dimension.hint("shuffle_hash"), keys, how)
+    copies = hot.copy_to_pieces(dimension).hint("shuffle_hash")
+    return hot.salt(facts).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def deal_evenly(rows: DataFrame, number: str, n_groups: int) -> DataFrame:
     """Partition by a column of numbers below `n_groups`, dealing them to the tasks in turn.
 

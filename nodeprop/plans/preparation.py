@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from nodeprop.domain import FEATURE_WIDTH
 from nodeprop.functions.labels import is_labelled
 from nodeprop.functions.vectors import no_numbers, or_zeros
-from nodeprop.operators.features import join_vectors, usable_features
+from nodeprop.operators.features import usable_features
 from nodeprop.operators.graph import degrees
 from nodeprop.operators.numbering import number_sorted
-from nodeprop.operators.skew import lookup, repeat_rows
+from nodeprop.operators.skew import lookup, lookup_wide, repeat_rows
 from nodeprop.session import together
 from nodeprop.sources.csv_files import write_csv
 from nodeprop.sources.stores import write_table
@@ -53,11 +53,17 @@ def number_papers(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def renumber_features(records: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each paper's only usable vector, or zeros if it has none or several; and the rejected."""
-    single = _per_id(usable_features(records)).where(F.col("count") == 1)
-    feat = or_zeros(F.col("feat"), FEATURE_WIDTH).alias("feat")
-    features = join_vectors(ids, single, ["paper_id"]).select("node_idx", feat)
-    unknown = records.select("paper_id").distinct().join(ids, "paper_id", "left_anti")
-    return features, _rejected(records, unknown, "unknown_id")
+    has_id, is_single = F.col("paper_id").isNotNull(), F.col("count").eqNullSafe(1)
+    counts = usable_features(records).groupBy("paper_id").count()
+    owners = temporary_table(ids.join(counts, "paper_id", "left"))
+    # Both results are read from this table, so the vectors are shuffled only once.
+    placed = temporary_table(lookup_wide(records.where(has_id), owners, ["paper_id"], "left"))
+    found = usable_features(placed.where(is_single))
+    chosen = found.unionByName(owners.where(~is_single), allowMissingColumns=True)
+    features = chosen.select("node_idx", or_zeros(F.col("feat"), FEATURE_WIDTH).alias("feat"))
+    unknown = placed.where(F.col("node_idx").isNull()).select(*records.columns)
+    problem = F.when(has_id, "unknown_id").otherwise("null_id")
+    return features, unknown.union(records.where(~has_id)).withColumn("problem", problem)
 
 
 def renumber_citations(records: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,6 +134,8 @@ def prepared_papers(spark: SparkSession, folder: str) -> DataFrame:
         .join(references, "node_idx", "left")
         .withColumn("cites", F.coalesce("cites", no_numbers()))
     )
-    return join_vectors(described, tables.features).select(
+    # Hashing the narrow side spares sorting, and so spilling, the vectors.
+    joined = described.hint("shuffle_hash").join(tables.features, "node_idx", "left")
+    return joined.select(
         "paper_id", "node_idx", "split", "label", "feat", "cites", "out_deg", "in_deg"
     )

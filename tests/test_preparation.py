@@ -1,12 +1,15 @@
 """The raw records here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from nodeprop.cli import main
-from nodeprop.plans.preparation import RAW_SCHEMAS, prepare, prepared_papers
+from nodeprop.plans.preparation import RAW_SCHEMAS, prepare, prepared_papers, renumber_features
 from nodeprop.sources.csv_files import read_csv_columns
 from nodeprop.sources.tables import SCHEMAS
+from nodeprop.sources.workspace import temporary_table
 from tests.helpers import rows_of
+from tests.test_shuffle_volume import shuffled_bytes
 
 ODD_ID = ' a,"b"\n'
 
@@ -60,3 +63,14 @@ def test_no_records_give_empty_tables_and_raw_tables_are_never_replaced(spark, t
         prepare(spark, tmp_path, f"{tmp_path}/")
     prepare(spark, tmp_path, f"{tmp_path}/out")
     assert prepared_papers(spark, f"{tmp_path}/out").count() == 0
+
+
+def test_vectors_are_shuffled_once_for_both_results(spark, as_if_large):
+    numbers = spark.range(2000).selectExpr("id AS node_idx", "string(id) AS paper_id")
+    feat = F.array_repeat(F.lit(0), 300)
+    feat = F.transform(feat, lambda _, at: F.sin(F.col("node_idx") * 300 + at).cast("float"))
+    records = temporary_table(numbers.select("paper_id", feat.alias("feat")))
+    with shuffled_bytes(spark) as written:
+        features, rejected = renumber_features(records, numbers.where("node_idx >= 100"))
+        assert (len(features.toArrow()), len(rejected.toArrow())) == (1900, 100)
+    assert written[0] < 1.5 * 2000 * 300 * 4
