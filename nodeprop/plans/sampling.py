@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from nodeprop.domain import FEATURE_WIDTH
 from nodeprop.functions.labels import in_split, labelled_in
-from nodeprop.operators.features import with_features
 from nodeprop.operators.graph import Graph
 from nodeprop.operators.propagation import average_sources
 from nodeprop.operators.sampling import TRAINING_FANOUTS, NeighborSampler, drawn_edges, scoring_plan
@@ -51,7 +50,7 @@ def sampled_neighbor_mean(
     graph = Graph.store(_draw_for_all(tables, fanout, seed).select("src", "dst"), tables.papers)
     sources = F.sort_array(F.collect_list("src")).alias("sources")
     drawn = graph.edges.groupBy(F.col("dst").alias("node_idx")).agg(sources)
-    means = average_sources(graph, with_features(drawn, tables.features), FEATURE_WIDTH)
+    means = average_sources(graph, drawn, FEATURE_WIDTH, tables.features)
     return means.select(
         "node_idx", F.size("sources").alias("n_sampled"), "sources", F.col("x").alias("mean")
     )
