@@ -42,12 +42,15 @@ def _all_pools(layer: Layer, pooled: list[np.ndarray], kept: np.ndarray) -> list
 
 
 def _sender(blocks: Blocks, layer: Layer, h: np.ndarray, out_edges: pa.Array, n_sent: int) -> dict:
-    """The columns with which nodes whose vectors are `h` enter `layer`."""
+    """The columns with which nodes whose vectors are `h` enter `layer`.
+
+    Where the own terms include `h` itself, it travels alone and the others are derived on arrival.
+    """
     messages = [message(blocks, layer, block)(h)[0] for block in layer.conv_blocks[:n_sent]]
     if layer.out_degree_power:
         shares = from_arrays(out_edges) ** -layer.out_degree_power
         messages = [sent * shares[:, [relation]] for relation, sent in enumerate(messages)]
-    own = _kept_terms(blocks, layer, h, n_sent)
+    own = h if layer.residual else _kept_terms(blocks, layer, h, n_sent)
     return {"message": pack(np.hstack(messages)), "own": pack(own), "out_edges": out_edges}
 
 
@@ -136,6 +139,8 @@ class GraphScorer:
         def finish(layer: Layer):
             def advance(own, pooled):
                 blocks, kept = Blocks(weights), unpack(own["own"])
+                if layer.residual:
+                    kept = _kept_terms(blocks, layer, kept, len(pooled))
                 h, _ = update(blocks, layer, _all_pools(layer, pooled, kept), kept)
                 if layer == layers[-1]:
                     return {"logits": to_arrays(head(blocks, network)(h)[0])}

@@ -27,3 +27,7 @@ def vectors_shuffled_per_paper(spark, data_dir: str, model: str) -> float:
 
 def test_messages_along_the_loops_are_not_shuffled(spark, medium_dir):
     assert vectors_shuffled_per_paper(spark, medium_dir, "relation_attn") < 16.5
+
+
+def test_the_own_terms_of_a_later_layer_are_not_shuffled(spark, medium_dir):
+    assert vectors_shuffled_per_paper(spark, medium_dir, "relation_sage") < 13
