@@ -2,8 +2,11 @@
 
 import numpy as np
 
+from nodeprop.models.architectures import network_named
+from nodeprop.operators.features import InputScaling
 from nodeprop.operators.inference import GraphScorer
 from nodeprop.plans import scoring
+from nodeprop.plans.features import input_parts
 from nodeprop.plans.graph import load_graph
 from nodeprop.sources.tables import Tables
 from tests.brute_force import DenseNetwork, dense
@@ -31,3 +34,15 @@ def test_messages_along_the_loops_are_not_shuffled(spark, medium_dir):
 
 def test_the_own_terms_of_a_later_layer_are_not_shuffled(spark, medium_dir):
     assert vectors_shuffled_per_paper(spark, medium_dir, "relation_sage") < 13
+
+
+def test_inputs_are_assembled_where_they_are_projected(spark, medium_dir):
+    assert vectors_shuffled_per_paper(spark, medium_dir, "label_sage") < 9.5
+
+
+def test_a_scaling_from_separate_tables_equals_that_of_the_joined_ones(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    *_, found = scoring.scorer_inputs(tables, network_named("label_sage"), "train")
+    expected = InputScaling.fit(input_parts(tables), None, "none")
+    assert_close([found.means, found.deviations], [expected.means, expected.deviations], 1e-12)
+    assert [each == 0 for each in found.deviations] == [each == 0 for each in expected.deviations]
