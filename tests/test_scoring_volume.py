@@ -5,7 +5,7 @@ import numpy as np
 from nodeprop.models.architectures import network_named
 from nodeprop.operators.features import InputScaling
 from nodeprop.operators.inference import GraphScorer
-from nodeprop.plans import scoring
+from nodeprop.plans import layers, scoring
 from nodeprop.plans.features import input_parts
 from nodeprop.plans.graph import load_graph
 from nodeprop.sources.tables import Tables
@@ -46,3 +46,14 @@ def test_a_scaling_from_separate_tables_equals_that_of_the_joined_ones(spark, da
     expected = InputScaling.fit(input_parts(tables), None, "none")
     assert_close([found.means, found.deviations], [expected.means, expected.deviations], 1e-12)
     assert [each == 0 for each in found.deviations] == [each == 0 for each in expected.deviations]
+
+
+def vectors_shuffled_by_layer(spark, data_dir: str, job) -> float:
+    outputs = job(spark, data_dir)
+    with shuffled_bytes(spark) as written:
+        n_papers = len(outputs.toArrow())
+    return written[0] / (n_papers * VECTOR_BYTES)
+
+
+def test_weighing_three_relations_shuffles_only_two(spark, medium_dir):
+    assert vectors_shuffled_by_layer(spark, medium_dir, layers.relation_attention_layer) < 6.8
