@@ -57,3 +57,7 @@ def vectors_shuffled_by_layer(spark, data_dir: str, job) -> float:
 
 def test_weighing_three_relations_shuffles_only_two(spark, medium_dir):
     assert vectors_shuffled_by_layer(spark, medium_dir, layers.relation_attention_layer) < 6.8
+
+
+def test_merging_three_relations_shuffles_only_two(spark, medium_dir):
+    assert vectors_shuffled_by_layer(spark, medium_dir, layers.relation_layer_merged) < 6.8
