@@ -61,3 +61,7 @@ def test_weighing_three_relations_shuffles_only_two(spark, medium_dir):
 
 def test_merging_three_relations_shuffles_only_two(spark, medium_dir):
     assert vectors_shuffled_by_layer(spark, medium_dir, layers.relation_layer_merged) < 6.8
+
+
+def test_edge_counts_are_joined_before_the_features_are(spark, medium_dir):
+    assert vectors_shuffled_per_paper(spark, medium_dir, "label_conv") < 10
