@@ -7,7 +7,9 @@ as many chunks as there are bands or blocks, so it needs no special care.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from nodeprop.functions.matrices import from_planes, to_planes
+from nodeprop.functions.segments import LocalEdges
 from nodeprop.operators.graph import Graph, relation_number
 from nodeprop.operators.skew import deal_evenly, lookup
 from nodeprop.session import cores, task_bytes
@@ -49,6 +52,29 @@ def open_chunk(edges: bytes | pa.Buffer) -> list[np.ndarray]:
     return np.split(numbers[1:], numbers[:1])
 
 
+class HeldChunks:
+    """The chunks of a band with `n_slots`, kept in an empty `file` to be read many times."""
+
+    def __init__(self, file: BinaryIO, n_slots: int):
+        self._file, self._n_slots, self._lengths = file, n_slots, {}
+
+    def add(self, block: int, edges: pa.Buffer) -> None:
+        self._lengths[block] = self._file.write(edges)
+
+    def __iter__(self) -> Iterator[tuple[int, LocalEdges]]:
+        """Each block with the edges into it."""
+        self._file.seek(0)
+        for block, length in self._lengths.items():
+            sizes, src = open_chunk(self._file.read(length))
+            dst = np.repeat(np.arange(len(sizes)), sizes)
+            yield block, LocalEdges(src, dst, self._n_slots, len(sizes))
+
+
+def count_copies(n_slices: int, n_cores: float) -> int:
+    """Among how many tasks, each with a copy of the chunks, a band's slices are shared out."""
+    return math.ceil(n_slices / math.ceil(n_slices / math.ceil(n_cores)))
+
+
 def _list_nodes(nodes: pa.Table) -> pa.Table:
     nodes = nodes.sort_by("node_idx")
     block, ids = nodes["block"][0].as_py(), nodes["node_idx"].to_numpy()
@@ -96,9 +122,10 @@ class Layout:
 def plan_layout(graph: Graph, message_bytes: int, input_bytes: int = 0) -> Layout:
     """The cut that shuffles least among those that fit in memory and keep the cores busy.
 
-    Each slice adds a copy of the edges, and each band adds partial results. A band's slice is
-    planned at half a task's bytes. A block, with `input_bytes` for each of its nodes, is planned at
-    an eighth, as it is copied on its way in and out.
+    Each band adds partial results, and each slice adds a number to every one of them. The edges are
+    copied at most once for each core. A band's slice is planned at half a task's bytes. A block,
+    with `input_bytes` for each of its nodes, is planned at an eighth, as it is copied on its way in
+    and out.
     """
     spark = graph.edges.sparkSession
     room, n_rows = task_bytes(spark), graph.n_edges + graph.n_nodes
@@ -110,8 +137,10 @@ def plan_layout(graph: Graph, message_bytes: int, input_bytes: int = 0) -> Layou
         for_cores = busy / (n_slices * graph.n_relations)
         n_bands = math.ceil(max(for_cores, 2 * graph.n_nodes * slice_bytes / room))
         n_partials = min(n_bands * graph.n_nodes * graph.n_relations, graph.n_edges)
-        n_shuffled = n_slices * _SLOT_BYTES * (graph.n_edges + n_partials)
-        return n_shuffled + n_partials * message_bytes, n_bands, n_partials, slice_bytes
+        n_copies = min(n_slices, math.ceil(cores(spark) / (n_bands * graph.n_relations)))
+        n_shuffled = n_copies * _SLOT_BYTES * (graph.n_edges + n_partials)
+        n_shuffled += n_partials * (message_bytes + n_slices * _NUMBER_BYTES)
+        return n_shuffled, n_bands, n_partials, slice_bytes
 
     widths = {math.ceil(n_numbers / n_slices) for n_slices in range(1, n_numbers + 1)}
     _, n_bands, n_partials, slice_bytes = min(cut(_NUMBER_BYTES * width) for width in widths)

@@ -6,7 +6,7 @@ edges of one task then have few sources in common. So `TiledGraph` brings the ed
 narrow, to the vectors (see `bands`):
 
 * a block cuts its nodes' messages into slices of columns, and sends each slice once;
-* a task holds one slice of one band, and pools it along that band's chunks as they stream by;
+* a task gets a band's chunks once, and pools several slices of that band along them in turn;
 * a block merges its nodes' partial results, at most one from each band, and updates the nodes.
 
 Only packed parcels are shuffled, never single edges. `Tiles` groups the edges by destination
@@ -14,10 +14,13 @@ instead, for work that needs both ends' whole vectors in one place.
 """
 
 import math
+import tempfile
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -27,15 +30,16 @@ from pyspark.sql import functions as F
 
 from nodeprop.functions.integers import ceil_div, floor_div
 from nodeprop.functions.matrices import from_planes, to_planes, unpack
-from nodeprop.functions.segments import LocalEdges, Segments
+from nodeprop.functions.segments import Segments
 from nodeprop.operators.bands import (
     EDGE_BYTES,
     NO_ROW,
     OWN,
     SMALLEST_TASK,
     Bands,
+    HeldChunks,
     Layout,
-    open_chunk,
+    count_copies,
     plan_layout,
 )
 from nodeprop.operators.features import with_features
@@ -64,8 +68,8 @@ _WIDE_MESSAGES = 2048
 
 _PREPARED_AT_ONCE = 2048
 
-# A lane is one slice of one relation's messages. The kinds are in the order in which a band's task
-# needs a block's parcels.
+# A lane is one slice of one relation's messages. Chunks serve all lanes of a task, and sort first.
+_EVERY_LANE = -1
 _PARCELS = "block int, band int, lane int, kind int, content binary"
 _MESSAGES, _ASKED, _CHUNK, _COLUMNS, _PARTIALS, _POOLED = range(6)
 
@@ -253,30 +257,36 @@ class _Hop:
         return pa.Table.from_batches(parcels)
 
     def pool(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn chunks into partial results. A band's messages in a lane come before its chunks."""
-        lanes, dtype = self.lanes, self.pooling.dtype
-        held, messages, asked = None, None, []
-        for block, band, lane, kind, content in (p for batch in batches for p in _opened(batch)):
-            part = lanes[lane][1]
+        """Turn chunks and messages, in the order of their `task` and lane, into partial results."""
+        rows = (row for batch in batches for row in zip(batch["task"].to_pylist(), _opened(batch)))
+        for _, of_task in groupby(rows, itemgetter(0)):
+            with tempfile.TemporaryFile() as file:
+                chunks = HeldChunks(file, self.longest * self.layout.blocks_per_band)
+                for (band, lane), parcels in groupby(map(itemgetter(1), of_task), itemgetter(1, 2)):
+                    if lane == _EVERY_LANE:
+                        for block, *_, content in parcels:
+                            chunks.add(block, content)
+                    else:
+                        yield from self._pool_lane(band, lane, parcels, chunks)
+
+    def _pool_lane(
+        self, band: int, lane: int, parcels: Iterator[tuple], chunks: HeldChunks
+    ) -> Iterator[pa.RecordBatch]:
+        (_, part), dtype, asked = self.lanes[lane], self.pooling.dtype, {}
+        width = len(part.sent)
+        messages = np.empty((self.longest, self.layout.blocks_per_band, width), dtype)
+        for block, _, _, kind, content in parcels:
             if kind == _MESSAGES:
-                width = len(part.sent)
-                if held != (band, lane):
-                    held, by_slot = (band, lane), None
-                    messages = np.empty((self.longest, self.layout.blocks_per_band, width), dtype)
                 sent = np.frombuffer(content, dtype).reshape(-1, width)
                 messages[: len(sent), block // self.layout.n_bands] = sent
             elif kind == _ASKED:
-                asked = [np.frombuffer(content, dtype)]
-            elif kind == _CHUNK:
-                sizes, src = open_chunk(content)
-                by_slot = messages.reshape(-1, len(part.sent))
-                dst = np.repeat(np.arange(len(sizes)), sizes)
-                edges = LocalEdges(src, dst, len(by_slot), len(sizes))
-                partials = np.asarray(part.pooling.partial(edges, by_slot, *asked), float)
-                yield _parcel(block, band, lane, _PARTIALS, to_planes(partials))
-                asked = []
+                asked[block] = [np.frombuffer(content, dtype).copy()]
             else:
                 yield _parcel(block, band, lane, kind, content.to_pybytes())
+        by_slot = messages.reshape(-1, width)
+        for block, edges in chunks:
+            partials = part.pooling.partial(edges, by_slot, *asked.pop(block, []))
+            yield _parcel(block, band, lane, _PARTIALS, to_planes(np.asarray(partials, float)))
 
     def _merged(self, lists: pa.Table, parcels: pa.Table) -> dict[int, np.ndarray]:
         """The block's pooled messages in each lane that brought any."""
@@ -462,15 +472,21 @@ class TiledGraph:
     def _pool(self, hop: _Hop, parcels: DataFrame, wave: int = 0, n_waves: int = 1) -> DataFrame:
         """The partial results of the lanes of one wave. The nodes' own columns pass through."""
         n_bands, n_slices = hop.layout.n_bands, len(hop.slices)
+        n_cores = cores(parcels.sparkSession) / (n_bands * hop.n_relations)
+        n_copies = count_copies(math.ceil(n_slices / n_waves), n_cores)
+
+        def task(relation: Column, copy: Column) -> Column:
+            return ((relation * n_copies + copy) * n_bands + F.col("band")).cast("int")
+
         chunks = self._bands.rows.where(f"rel <> {OWN} AND to_targets = {hop.to_targets}")
-        lanes = F.sequence(F.col("rel") * n_slices, (F.col("rel") + 1) * n_slices - 1)
-        copies = chunks.select("block", "band", F.explode(lanes), F.lit(_CHUNK), "edges")
-        task = (floor_div(F.col("lane"), n_waves) * n_bands + F.col("band")).cast("int")
-        given = parcels.union(copies).where(f"lane % {n_waves} = {wave}").withColumn("task", task)
-        n_tasks = math.ceil(len(hop.lanes) / n_waves) * n_bands
+        tasks = F.explode(F.array(*(task(F.col("rel"), F.lit(n)) for n in range(n_copies))))
+        copies = chunks.select("block", "band", F.lit(_EVERY_LANE), F.lit(_CHUNK), "edges", tasks)
+        lane = F.col("lane")
+        of_lane = task(floor_div(lane, n_slices), floor_div(lane % n_slices, n_waves) % n_copies)
+        given = parcels.where(lane % n_waves == wave).withColumn("task", of_lane).union(copies)
         return (
-            deal_evenly(given, "task", n_tasks)
-            .sortWithinPartitions("task", F.col("kind") != _MESSAGES, "block", "kind")
+            deal_evenly(given, "task", hop.n_relations * n_copies * n_bands)
+            .sortWithinPartitions("task", "lane")
             .mapInArrow(hop.pool, _PARCELS)
         )
 
