@@ -65,3 +65,12 @@ def test_merging_three_relations_shuffles_only_two(spark, medium_dir):
 
 def test_edge_counts_are_joined_before_the_features_are(spark, medium_dir):
     assert vectors_shuffled_per_paper(spark, medium_dir, "label_conv") < 10
+
+
+def test_the_outputs_of_batches_in_one_part_are_not_shuffled(spark, small_dir, capsys):
+    outputs = scoring.conv_on_train_blocks(spark, small_dir, batch_size=16)
+    outputs.explain()
+    after_scoring, _ = capsys.readouterr().out.split("FlatMapCoGroupsInArrow")
+    assert "Exchange" not in after_scoring and "Sort" not in after_scoring
+    keys = outputs.select("batch_id", "layer", "node_idx").collect()
+    assert len(set(keys)) == len(keys) > 0
