@@ -9,7 +9,7 @@ narrow, to the vectors (see `bands`):
 * a task gets a band's chunks once, and pools several slices of that band along them in turn;
 * a block merges its nodes' partial results, at most one from each band, and updates the nodes.
 
-Only packed parcels are shuffled, never single edges. `Tiles` groups the edges by destination
+Only compressed parcels are shuffled, never single edges. `Tiles` groups the edges by destination
 instead, for work that needs both ends' whole vectors in one place.
 """
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from nodeprop.domain import FEATURE_WIDTH
 from nodeprop.functions.integers import ceil_div, floor_div
-from nodeprop.functions.matrices import from_planes, to_planes, unpack
+from nodeprop.functions.matrices import compress, decompress, from_planes, to_planes, unpack
 from nodeprop.functions.segments import Segments
 from nodeprop.operators.bands import (
     EDGE_BYTES,
@@ -280,7 +280,7 @@ class _Hop:
             parcels += [_parcel(block, band, n, _RULES, rules) for n in range(len(self.lanes))]
         for lane, (relation, part) in enumerate(self.lanes):
             sent = messages[relation][:, part.sent]
-            parcels.append(_parcel(block, band, lane, _MESSAGES, sent.tobytes()))
+            parcels.append(_parcel(block, band, lane, _MESSAGES, compress(sent)))
             for (other_band, its_relation), rows in positions.items():
                 if part.asked is not None and its_relation == relation:
                     asked = messages[relation][receiving[rows], part.asked]
@@ -316,7 +316,7 @@ class _Hop:
         messages = np.empty((self.longest, self.layout.blocks_per_band, width), dtype)
         for block, _, _, kind, content in parcels:
             if kind == _MESSAGES:
-                sent = np.frombuffer(content, dtype).reshape(-1, width)
+                sent = decompress(content, dtype)
                 messages[: len(sent), block // self.layout.n_bands] = sent
             elif kind == _ASKED:
                 asked[block] = [np.frombuffer(content, dtype).copy()]
@@ -329,7 +329,7 @@ class _Hop:
         by_slot = messages.reshape(-1, width)
         for block, edges in chunks.edges(self.to_targets):
             partials = part.pooling.partial(edges, by_slot, *asked.pop(block, []))
-            yield _parcel(block, band, lane, _PARTIALS, to_planes(np.asarray(partials, float)))
+            yield _parcel(block, band, lane, _PARTIALS, compress(np.asarray(partials, float)))
 
     def _merged(self, lists: pa.Table, parcels: pa.Table) -> dict[int, np.ndarray]:
         """The block's pooled messages in each lane that brought any."""
@@ -345,7 +345,7 @@ class _Hop:
             if relation not in owners:
                 rows = np.concatenate([positions[band, relation] for band in bands])
                 owners[relation] = Segments(rows, len(ids))
-            partials = [from_planes(by_band[band], len(positions[band, relation])) for band in bands]
+            partials = [decompress(by_band[band]) for band in bands]
             pooled[lane] = part.pooling.finish(owners[relation], np.concatenate(partials))
         return pooled
 

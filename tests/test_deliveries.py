@@ -52,3 +52,7 @@ def test_two_feature_vectors_of_one_node_are_reported(spark):
 
 def test_features_are_shuffled_compressed(spark, medium_dir):
     assert vectors_shuffled_by_layer(spark, medium_dir, layers.relation_attention_layer) < 5.4
+
+
+def test_messages_and_partial_results_are_shuffled_compressed(spark, medium_dir):
+    assert vectors_shuffled_by_layer(spark, medium_dir, layers.relation_layer_merged) < 4.8
