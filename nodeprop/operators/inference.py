@@ -3,7 +3,8 @@
 `nodes` has one row per paper with node_idx, the input vector `x` and, for networks that see labels,
 the label `code`. Vectors are projected before they are sent, so only narrow rows are shuffled.
 A scorer can take the table `features` in place of `x`, and then shuffles it only once, to where
-the vectors are projected. A `scaling` turns it, and any other parts in `nodes`, into inputs there.
+the vectors are projected. So do the `embeddings` of one variant. A `scaling` turns them, and any
+degrees in `nodes`, into inputs there.
 """
 
 from collections.abc import Callable
@@ -119,6 +120,7 @@ class GraphScorer:
         weights: Weights,
         nodes: DataFrame,
         features: DataFrame | None,
+        embeddings: DataFrame | None,
         scaling: InputScaling | None,
         steps: list,
         schema: str,
@@ -130,10 +132,10 @@ class GraphScorer:
             given, prepare = given.drop("in_edges"), None
         else:
             needed = ["node_idx", "out_edges"] + ["code"] * network.sees_labels
-            if scaling is not None and "in_deg" in nodes.columns:
-                needed += ["emb", "out_deg", "in_deg"]
+            if embeddings is not None:
+                needed += ["out_deg", "in_deg"]
             counted = with_needed_counts(nodes, self.graph, network).select(*needed)
-            given = self._tiled.with_features(counted, features)
+            given = self._tiled.with_features(counted, features, embeddings)
             prepare = partial(_first_sender, network, weights, n_sent, scaling=scaling)
         has_own_terms = first.conv == Conv.MEAN or first.n_mapped > 0
         wide_own = has_own_terms or n_sent < network.n_relations
@@ -144,6 +146,7 @@ class GraphScorer:
         weights: Weights,
         nodes: DataFrame,
         features: DataFrame | None = None,
+        embeddings: DataFrame | None = None,
         scaling: InputScaling | None = None,
     ) -> DataFrame:
         """(node_idx, logits) of the targets."""
@@ -163,8 +166,8 @@ class GraphScorer:
             return advance
 
         steps = [(pooling_of(layer), finish(layer)) for layer in layers]
-        schema = "logits array<double>"
-        return self._exchanges(weights, nodes, features, scaling, steps, schema, to_targets=True)
+        inputs = nodes, features, embeddings, scaling
+        return self._exchanges(weights, *inputs, steps, "logits array<double>", to_targets=True)
 
     def first_convolution(
         self,
@@ -172,6 +175,7 @@ class GraphScorer:
         nodes: DataFrame,
         columns: dict[str, Callable],
         features: DataFrame | None = None,
+        embeddings: DataFrame | None = None,
         scaling: InputScaling | None = None,
     ) -> DataFrame:
         """Vector columns for all papers, each a function of the outputs [paper, branch, width]."""
@@ -184,4 +188,4 @@ class GraphScorer:
 
         schema = ", ".join(f"{name} array<double>" for name in columns)
         steps = [(pooling_of(layer), describe)]
-        return self._exchanges(weights, nodes, features, scaling, steps, schema)
+        return self._exchanges(weights, nodes, features, embeddings, scaling, steps, schema)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from nodeprop.domain import FEATURE_WIDTH
+from nodeprop.domain import EMBEDDING_WIDTH, FEATURE_WIDTH
 from nodeprop.functions.integers import ceil_div, floor_div
 from nodeprop.functions.matrices import compress, decompress, from_planes, to_planes, unpack
 from nodeprop.functions.segments import Segments
@@ -44,7 +44,7 @@ from nodeprop.operators.bands import (
     plan_layout,
 )
 from nodeprop.operators.deliveries import split_parcels, with_delivered, with_parcels
-from nodeprop.operators.features import usable_features
+from nodeprop.operators.features import usable_embeddings, usable_features
 from nodeprop.operators.graph import Graph, relation_number
 from nodeprop.operators.locality import Cells
 from nodeprop.operators.pooling import Pooling, Slice, SlicedPooling
@@ -74,7 +74,7 @@ _WIDE_MESSAGES = 2048
 
 _PREPARED_AT_ONCE = 2048
 
-_DELIVERED_WIDTHS = {"x": FEATURE_WIDTH}
+_DELIVERED_WIDTHS = {"x": FEATURE_WIDTH, "emb": EMBEDDING_WIDTH}
 
 # A lane is one slice of one relation's messages. Chunks serve all lanes of a task, and sort first.
 _EVERY_LANE = -1
@@ -443,14 +443,20 @@ class TiledGraph:
         """Whether the pools of a slice are complete in its task, which can then send them on."""
         return self._bands.layout.n_bands == 1 and self._graph.n_relations == 1
 
-    def with_features(self, nodes: DataFrame, features: DataFrame) -> DataFrame:
+    def with_features(
+        self, nodes: DataFrame, features: DataFrame, embeddings: DataFrame | None = None
+    ) -> DataFrame:
         """The `nodes` for an exchange that prepares their messages from the text features `x`.
 
-        These are zeros where they are absent or unusable, and reach the blocks compressed.
+        The `embeddings` of one variant add `emb`. Vectors are zeros where they are absent or
+        unusable, and reach the blocks compressed.
         """
         with_block = self._bands.with_block
         usable = usable_features(features).withColumnRenamed("feat", "x")
-        return self._bands.deal(with_parcels(with_block(nodes.drop("x")), with_block(usable), "x"))
+        rows = with_parcels(with_block(nodes.drop("x")), with_block(usable), "x")
+        if embeddings is not None:
+            rows = with_parcels(rows, with_block(usable_embeddings(embeddings)), "emb")
+        return self._bands.deal(rows)
 
     def exchange(
         self,

@@ -9,13 +9,7 @@ from nodeprop.domain import VARIANTS
 from nodeprop.functions.labels import in_split, label_code, labelled_in
 from nodeprop.functions.vectors import argmax, cross_entropy
 from nodeprop.models.architectures import Network, Weights, network_named, uses_structure
-from nodeprop.operators.features import (
-    InputScaling,
-    assemble,
-    fit_scaling,
-    with_embeddings,
-    with_features,
-)
+from nodeprop.operators.features import InputScaling, assemble, fit_scaling, with_features
 from nodeprop.operators.inference import GraphScorer
 from nodeprop.operators.sampling import TRAINING_FANOUTS, NeighborSampler, scoring_plan
 from nodeprop.operators.splits import shuffled_batches
@@ -46,16 +40,15 @@ def network_inputs(tables: Tables, network: Network, *visible_splits: str) -> Da
 
 def scorer_inputs(
     tables: Tables, network: Network, *visible_splits: str
-) -> tuple[DataFrame, DataFrame, InputScaling | None]:
-    """`network_inputs` for a `GraphScorer`: the nodes, the features to add, and their scaling."""
+) -> tuple[DataFrame, DataFrame, DataFrame | None, InputScaling | None]:
+    """`network_inputs` for a `GraphScorer`: the nodes, features, embeddings and their scaling."""
     code = label_code(labelled_in(*visible_splits)).alias("code")
     nodes = tables.papers.select("node_idx", code)
     if not uses_structure(network.name):
-        return nodes, tables.features, None
+        return nodes, tables.features, None, None
     chosen = tables.embeddings.where(F.col("variant") == VARIANTS[0])
     scaling = fit_scaling(nodes, tables.features, chosen)
-    parts = with_embeddings(nodes.join(citation_degrees(tables), "node_idx"), chosen, VARIANTS[:1])
-    return parts, tables.features, scaling
+    return nodes.join(citation_degrees(tables), "node_idx"), tables.features, chosen, scaling
 
 
 def _publish(

@@ -10,7 +10,7 @@ from nodeprop.operators.graph import Graph
 from nodeprop.operators.propagation import average_sources
 from nodeprop.plans import layers
 from tests.helpers import in_id_order
-from tests.test_scoring_volume import vectors_shuffled_by_layer
+from tests.test_scoring_volume import vectors_shuffled_by_layer, vectors_shuffled_per_paper
 
 RANDOM = np.random.default_rng(0)
 MATRICES = {
@@ -56,3 +56,7 @@ def test_features_are_shuffled_compressed(spark, medium_dir):
 
 def test_messages_and_partial_results_are_shuffled_compressed(spark, medium_dir):
     assert vectors_shuffled_by_layer(spark, medium_dir, layers.relation_layer_merged) < 4.8
+
+
+def test_embeddings_go_straight_to_their_blocks(spark, medium_dir):
+    assert vectors_shuffled_per_paper(spark, medium_dir, "label_sage") < 7.3
