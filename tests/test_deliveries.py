@@ -60,3 +60,7 @@ def test_messages_and_partial_results_are_shuffled_compressed(spark, medium_dir)
 
 def test_embeddings_go_straight_to_their_blocks(spark, medium_dir):
     assert vectors_shuffled_per_paper(spark, medium_dir, "label_sage") < 7.3
+
+
+def test_a_normalized_network_gets_its_inputs_compressed(spark, medium_dir):
+    assert vectors_shuffled_per_paper(spark, medium_dir, "label_conv") < 7.5
