@@ -64,3 +64,7 @@ def test_embeddings_go_straight_to_their_blocks(spark, medium_dir):
 
 def test_a_normalized_network_gets_its_inputs_compressed(spark, medium_dir):
     assert vectors_shuffled_per_paper(spark, medium_dir, "label_conv") < 7.5
+
+
+def test_an_attention_layer_is_shuffled_compressed(spark, medium_dir):
+    assert vectors_shuffled_by_layer(spark, medium_dir, layers.attention_layer) < 5.2
