@@ -68,3 +68,12 @@ def test_a_normalized_network_gets_its_inputs_compressed(spark, medium_dir):
 
 def test_an_attention_layer_is_shuffled_compressed(spark, medium_dir):
     assert vectors_shuffled_by_layer(spark, medium_dir, layers.attention_layer) < 5.2
+
+
+def test_an_array_that_cannot_hold_nulls_is_carried_along(spark):
+    nodes = spark.range(4).toDF("node_idx")
+    graph = Graph.store(nodes.selectExpr("node_idx AS src", "node_idx AS dst"), nodes)
+    listed = nodes.groupBy("node_idx").agg(F.collect_list("node_idx").alias("of"))
+    features = nodes.withColumn("feat", F.array_repeat(F.lit(1).cast("float"), FEATURE_WIDTH))
+    means = average_sources(graph, listed, FEATURE_WIDTH, features)
+    assert {row["node_idx"]: row["of"] for row in means.collect()} == {n: [n] for n in range(4)}
